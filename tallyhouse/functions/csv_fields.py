@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import as_column
 
+# Stands before each field while quotes are undone. It holds a line end, so no line can contain it.
+_FIELD_MARK = "\r\n\x1f"
+
 
 def split_fields(line: Column | str, separator: str) -> Column:
     """The line's field values with their quoting undone, or null when the quoting is broken.
@@ -25,15 +28,11 @@ def split_fields(line: Column | str, separator: str) -> Column:
         raise ValueError(f"a separator is one character other than the double quote, not {separator!r}")
     line, escaped = as_column(line), re.escape(separator)
     # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-    field = f'"(?:[^"]++|"")*+"|[^"{escaped}]*+'
-    well_formed = line.rlike(rf"\A(?:{field})(?:{escaped}(?:{field}))*+\z")
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){escaped}"))
-    return F.when(~line.contains('"'), F.split(line, escaped)).when(well_formed, F.transform(raw_fields, _unquote))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    field = f'{escaped}(?:"((?:[^"]++|"")*+)"|([^"{escaped}]*+))'
+    delimited = F.concat(F.lit(separator), line)
+    unquoted = F.replace(F.regexp_replace(delimited, field, f"{_FIELD_MARK}$1$2"), F.lit('""'), F.lit('"'))
+    quoted_fields = F.split(F.substr(unquoted, F.lit(len(_FIELD_MARK) + 1)), _FIELD_MARK)
+    return F.when(~line.contains('"'), F.split(line, escaped)).when(delimited.rlike(rf"\A(?:{field})++\z"), quoted_fields)
 
 
 @dataclass(frozen=True)

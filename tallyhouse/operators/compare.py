@@ -146,7 +146,7 @@ def unsettled_rows(source: DataFrame, target: DataFrame, key: str, bounds: KeyRa
         crowded = tally_by(rows.where(hot.holds_row()), source.columns)
         tallied = tallied.unionByName(aggregate_and_join(crowded, [key], variants))
     settled = (F.least(*COPIES) > 0) & (F.greatest(*VARIANTS) == 1)
-    return stage(tallied.where(~settled))
+    return stage(tallied.where(~settled).hint("rebalance"))
 
 
 def on_both_sides() -> Column:

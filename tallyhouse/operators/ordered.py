@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions import as_column
 from tallyhouse.operators.skew import SAMPLES_PER_PART, part_sample
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -99,64 +99,61 @@ class Ordering:
 
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]):
         self.by, self.order = list(by), list(order)
-        self._group = F.struct(*by) if by else F.lit(0)
-        self._place = F.struct(self._group.alias("group"), F.struct(*order).alias("position"))
-        cuts = self._choose_cuts(rows)
-        cuts_type = ArrayType(rows.select(self._place).schema[0].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_JSON))
+        self._group_hash = F.xxhash64(F.lit(0), *by)
+        places = rows.select(*by, *order)
+        cuts = self._choose_cuts(places)
+        # As constants, the cuts slice a recomputed task's rows exactly as they sliced the lost task's.
+        as_json = F.lit(f"[{','.join(place for place, _ in cuts)}]")
+        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(places.schema), _EXACT_JSON))
+        self._cut_groups = sorted({group for _, group in cuts})
         self.cut_count = len(cuts)
 
-    def _choose_cuts(self, rows: DataFrame) -> list[str]:
-        """One place per part of each large group. They become a constant, so a retried task slices the same way."""
-        sample = part_sample(rows.select(*self.by, *self.order))
+    def _choose_cuts(self, places: DataFrame) -> list[Row]:
+        """One place per part of each large group, with the group's hash: at most a few per shuffle partition."""
+        sample = part_sample(places)
         if sample is None:
             return []
-        places = sample.select(self._place.alias("place"))
-        rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        cuts = places.withColumn("rank", rank).where(F.col("rank") % SAMPLES_PER_PART == 0)
-        return [row[0] for row in cuts.select(F.to_json("place", _EXACT_JSON)).collect()]
-
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, by binary search."""
-        strides = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self._cuts, passed + stride - 1) <= self._place, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def scan(self, rows: DataFrame, **steps: Step) -> DataFrame:
-        """Add one column per step to ``rows``: the rows this ordering was made for, or a part of them."""
-        if not self.cut_count:
-            window = Window.partitionBy(self._group if not self.by else self.by).orderBy(*self.order)
-            return rows.withColumns({name: step.within(step.value, window) for name, step in steps.items()})
-
-        sliced = rows.withColumn(_SLICE, self._slice_number())
-        window = Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
+        rank = F.row_number().over(Window.partitionBy(self._group_hash).orderBy(*self.order))
+        cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % SAMPLES_PER_PART == 0)
+        return cuts.select(F.to_json(F.struct(*places.columns), _EXACT_JSON), self._group_hash).collect()
+
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``: how many cuts lie at or before the row, found by binary search."""
+        passed, place = F.col(SLICE), F.struct(*self.by, *self.order)
+        rows = rows.withColumn(SLICE, F.lit(0))
+        for power in reversed(range(self.cut_count.bit_length())):
+            reaches = F.get(self._cuts, passed + (2**power - 1)) <= place
+            rows = rows.withColumn(SLICE, passed + F.when(reaches, 2**power).otherwise(0))
+        return rows
+
+    def scan(self, sliced: DataFrame, **steps: Step) -> DataFrame:
+        """Add one column per step to sliced rows. Scanning the result again, or a part of it, adds no shuffle."""
+        window = Window.partitionBy(SLICE, *self.by).orderBy(*self.order)
         within = sliced.withColumns({name: step.within(step.value, window) for name, step in steps.items()})
-        joined = within.withColumn("_group", self._group).join(
-            F.broadcast(self._from_other_slices(sliced, steps)), [_SLICE, "_group"], "left"
-        )
+        if not self.cut_count:
+            return within
+        key = F.struct(SLICE, *self.by)
+        joined = within.withColumn("_key", key).join(F.broadcast(self._from_other_slices(sliced, steps)), "_key", "left")
         combined = {name: step.combine(F.col(name), F.col("_others")[name]) for name, step in steps.items()}
-        return joined.withColumns(combined).drop(_SLICE, "_group", "_others")
+        return joined.withColumns(combined).drop("_key", "_others")
 
     def _from_other_slices(self, sliced: DataFrame, steps: dict[str, Step]) -> DataFrame:
         """What its other slices contribute to each slice of a cut group: at most two rows per cut."""
-        cut_before, cut_after = (F.get(self._cuts, F.col(_SLICE) + offset)["group"] for offset in (-1, 0))
         position = F.struct(*self.order)
         summaries = (
-            sliced.where((self._group == cut_before) | (self._group == cut_after))
-            .groupBy(_SLICE, self._group.alias("_group"))
+            sliced.where(self._group_hash.isin(self._cut_groups))
+            .groupBy(SLICE, *self.by)
             .agg(*[step.summarize(step.value, position).alias(name) for name, step in steps.items()])
         )
-        window = Window.partitionBy("_group").orderBy(_SLICE)
+        window = Window.partitionBy(self._group_hash, *self.by).orderBy(SLICE)
         others = F.struct(*[step.across(F.col(name), window).alias(name) for name, step in steps.items()])
-        return summaries.select(_SLICE, "_group", others.alias("_others"))
+        return summaries.select(F.struct(SLICE, *self.by).alias("_key"), others.alias("_others"))
 
 
 def scan_in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str], **steps: Step) -> DataFrame:
     """Add one column per step, as in ``scan_in_order(rows, ["payer"], ["time"], balance=running_sum("amount"))``."""
-    return Ordering(rows, by, order).scan(rows, **steps)
+    ordering = Ordering(rows, by, order)
+    return ordering.scan(ordering.slice(rows), **steps).drop(SLICE)
 
 
 def assign_surrogate_key(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
@@ -171,7 +168,7 @@ def collapse_runs(rows: DataFrame, by: Sequence[str], order: Sequence[str], same
     run's first row, which is null for a group's last run.
     """
     ordering = Ordering(rows, by, order)
-    marked = ordering.scan(rows, _row=row_number(), _rows=group_sum(F.lit(1)), _before=previous(*same))
+    marked = ordering.scan(ordering.slice(rows), _row=row_number(), _rows=group_sum(F.lit(1)), _before=previous(*same))
     starts = marked.where(~F.struct(*same).eqNullSafe(F.col("_before")))
     runs = ordering.scan(starts, run_no=row_number(), _next=following("_row"), next_run=following(*order))
     end = F.coalesce("_next._row", F.col("_rows") + 1)

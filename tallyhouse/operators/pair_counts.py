@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import null_default
-from tallyhouse.operators.compare import Rule, pairs_of_copies, tally_by
+from tallyhouse.operators.compare import COPIES, SIDES, Rule, pairs_of_copies, tally_by
 from tallyhouse.operators.ordered import running_sum, scan_in_order
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.sources.scratch import stage
@@ -34,23 +34,25 @@ def agreeing_pairs(tallied: DataFrame, key: str, rule: Rule) -> DataFrame:
 
 
 def _meet_null_patterns(tallied: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Repeat each row for every pattern of nulls under its key, once as the source and once as the target.
+    """Repeat each side's rows once for every pattern of nulls that the other side has under the key.
 
     "Null matches anything" is no equality, so it cannot be grouped on. Between two given patterns it is one:
     equality on the columns that both know. Every pair meets under exactly one combination of patterns.
     """
     own = sum(F.isnull(name).cast("bigint") * (1 << bit) for bit, name in enumerate(columns))
-    with_patterns = with_group_aggregates(tallied, [key], {"_patterns": F.collect_set(own)})
-    met = with_patterns.withColumn("_other", F.explode("_patterns")).withColumn("_as_source", F.explode(F.lit([True, False])))
-    as_source, other = F.col("_as_source"), F.col("_other")
-    return met.withColumns(
-        {
-            "source_nulls": F.when(as_source, own).otherwise(other),
-            "target_nulls": F.when(as_source, other).otherwise(own),
-            "source_copies": F.when(as_source, F.col("source_copies")).otherwise(0),
-            "target_copies": F.when(as_source, 0).otherwise(F.col("target_copies")),
-        }
-    )
+    patterns = {f"{side}_patterns": F.collect_set(F.when(F.col(f"{side}_copies") > 0, own)) for side in SIDES}
+    tallied = with_group_aggregates(tallied, [key], patterns)
+
+    def meetings(side: str, other: str) -> Column:
+        def meet(pattern: Column) -> Column:
+            values = {f"{side}_nulls": own, f"{side}_copies": F.col(f"{side}_copies")}
+            values |= {f"{other}_nulls": pattern, f"{other}_copies": F.lit(0).cast("bigint")}
+            return F.struct(*[values[name].alias(name) for name in sorted(values)])
+
+        return F.when(F.col(f"{side}_copies") > 0, F.transform(f"{other}_patterns", meet)).otherwise(F.array())
+
+    kept = tallied.drop(*COPIES, *patterns).columns
+    return tallied.select(*kept, F.inline(F.concat(meetings("source", "target"), meetings("target", "source"))))
 
 
 def pairs_within(tallied: DataFrame, key: str, same: Sequence[str], number: str, tolerance: float) -> DataFrame:

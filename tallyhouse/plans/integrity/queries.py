@@ -1,31 +1,40 @@
-"""Primary and foreign key reports on a folder of input tables. They change nothing and block no load."""
+"""Row counts and key reports on a folder of input tables. They change nothing and block no load."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators import reshape
 from tallyhouse.operators.constraints import check_constraints, find_orphans
-from tallyhouse.operators.reshape import union_labelled
-from tallyhouse.sources.datasets import scan_table
+from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
+from tallyhouse.plans.reconciliation.schemas import EXPORT_LINES, GCP, KEY, LOCAL, TABLES
+from tallyhouse.plans.users.schemas import COMPANIES, RESPONSES, USERS
+
+INPUTS = [RESPONSES, USERS, COMPANIES, DELIVERIES, LINES, PRODUCTION, *TABLES.values(), EXPORT_LINES]
 
 # The tables whose key nothing enforces.
-PRIMARY_KEYS = {"application_record_local": "id", "application_record_gcp": "id", "payments": "payment_id"}
+PRIMARY_KEYS = {TABLES[LOCAL]: KEY, TABLES[GCP]: KEY, PRODUCTION: "payment_id"}
 
 # The tables that point to a user: the pointing column and the table's own key.
-USER_CHILDREN = {"empresas": ("usuario_id", "id"), "payments": ("user_id", "payment_id")}
+USER_CHILDREN = {COMPANIES: ("usuario_id", "id"), PRODUCTION: ("user_id", "payment_id")}
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in every input table."""
+    return reshape.count_rows({table.name: table.scan(spark, data_dir) for table in INPUTS})
 
 
 def key_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and repeated keys, which would multiply a comparison or a total."""
-    reports = {name: check_constraints(scan_table(spark, data_dir, name), key) for name, key in PRIMARY_KEYS.items()}
-    return union_labelled(reports, "table_name")
+    reports = {table.name: check_constraints(table.scan(spark, data_dir), key) for table, key in PRIMARY_KEYS.items()}
+    return reshape.union_labelled(reports, "table_name")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users that company rows or payments point to but that are not stored."""
-    users = scan_table(spark, data_dir, "usuarios")
+    users = USERS.scan(spark, data_dir)
     reports = {
-        name: find_orphans(scan_table(spark, data_dir, name), users, foreign_key, "id", own_key)
-        for name, (foreign_key, own_key) in USER_CHILDREN.items()
+        table.name: find_orphans(table.scan(spark, data_dir), users, foreign_key, "id", own_key)
+        for table, (foreign_key, own_key) in USER_CHILDREN.items()
     }
-    return union_labelled(reports, "child_table").withColumnRenamed("key_value", "user_id")
+    return reshape.union_labelled(reports, "child_table").withColumnRenamed("key_value", "user_id")

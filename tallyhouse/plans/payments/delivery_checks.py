@@ -7,10 +7,10 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import midnight, seconds_between
+from tallyhouse.functions.dates import date_stamp, day_name, midnight, seconds_between
 from tallyhouse.functions.numbers import money_total, total
 from tallyhouse.operators.reshape import calendar
-from tallyhouse.plans.payments.deliveries import ARRIVAL_ORDER, lines_of
+from tallyhouse.plans.payments.deliveries import ARRIVAL_ORDER, lines_of, route, with_record_counts
 from tallyhouse.plans.payments.lines import is_data_line, valid_payments
 from tallyhouse.sources.scratch import stage
 
@@ -19,6 +19,20 @@ LOOK_EVERY_SECONDS = 300
 WAIT_SECONDS = 7200
 
 
+def plan_routes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """Where each delivery would go, whether it is its date's current one, and its size. Nothing is parsed or written."""
+    last_of_date = F.max(F.struct(*ARRIVAL_ORDER)).over(Window.partitionBy("run_date"))
+    return with_record_counts(deliveries, lines).select(
+        "delivery_id",
+        "run_date",
+        day_name("run_date").alias("day_name"),
+        date_stamp("run_date").alias("run_key"),
+        route().alias("route"),
+        (F.struct(*ARRIVAL_ORDER) == last_of_date).alias("is_current"),
+        "records",
+    )
+
+
 def audit_arrivals(
     deliveries: DataFrame, lines: DataFrame, look_every: int = LOOK_EVERY_SECONDS, wait: int = WAIT_SECONDS
 ) -> DataFrame:
@@ -28,17 +42,16 @@ def audit_arrivals(
         seconds = seconds_between(midnight("run_date"), arrival)
         return F.when(seconds <= 0, 0).otherwise(F.ceil(seconds / look_every) * look_every)
 
-    sizes = lines.where(is_data_line()).groupBy("delivery_id").count()
     in_time = first_look_after("arrived_at") <= wait
     days = (
         calendar(deliveries, "run_date")
-        .join(deliveries.join(sizes, "delivery_id", "left"), "run_date", "left")
+        .join(with_record_counts(deliveries, lines), "run_date", "left")
         .groupBy("run_date")
         .agg(
             F.count("delivery_id").alias("deliveries"),
             F.min("arrived_at").alias("first_arrival"),
-            total(F.when(in_time, F.col("count"))).alias("records_in_time"),
-            total(F.when(~in_time, F.col("count"))).alias("records_after"),
+            total(F.when(in_time, F.col("records"))).alias("records_in_time"),
+            total(F.when(~in_time, F.col("records"))).alias("records_after"),
         )
     )
     waited = first_look_after("first_arrival")

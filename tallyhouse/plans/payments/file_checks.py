@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordered import running_sum, scan_in_order
-from tallyhouse.plans.payments.lines import classify_lines, is_data_line
+from tallyhouse.plans.payments.lines import FIELDS, classify_lines, is_data_line, valid_payments
 
 
 def count_file_records(lines: DataFrame) -> DataFrame:
@@ -46,3 +46,9 @@ def rejoin_broken_records(lines: DataFrame) -> DataFrame:
         )
     )
     return records.where(F.col("last_line_no") > F.col("first_line_no")).drop("record_no")
+
+
+def recover_payments(lines: DataFrame) -> DataFrame:
+    """The valid payments among the rejoined records. Read line by line, all of them end up in quarantine."""
+    records = rejoin_broken_records(lines).withColumnsRenamed({"first_line_no": "line_no", "record_text": "line_text"})
+    return valid_payments(records).select("file_id", "line_no", *FIELDS)

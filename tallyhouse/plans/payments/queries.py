@@ -10,24 +10,21 @@ from tallyhouse.plans.payments import delivery_checks, file_checks, intake, ledg
 from tallyhouse.plans.payments.intake import PaymentTables
 from tallyhouse.plans.payments.payer_sketches import estimate_payers, store_daily_sketches
 from tallyhouse.plans.payments.risk_model import score_late_risk
-from tallyhouse.sources.datasets import scan_table, scan_tables
+from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
+from tallyhouse.plans.users.schemas import COMPANIES, USERS
 from tallyhouse.sources.tables import Store
 
 FIRST_SCORED_RUN = dt.date(2023, 12, 1)
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return scan_tables(spark, data_dir, "payment_deliveries", "payment_lines")
-
-
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "payments")
+    return [DELIVERIES.scan(spark, data_dir), LINES.scan(spark, data_dir)]
 
 
 def _tables_with_history(spark: SparkSession, data_dir: str) -> PaymentTables:
     """A scratch store whose production table starts as the input's, which is never written to."""
     tables = PaymentTables(Store.scratch(spark))
-    tables.production.ensure(_payments(spark, data_dir))
+    tables.production.ensure(PRODUCTION.scan(spark, data_dir))
     return tables
 
 
@@ -64,18 +61,28 @@ def payments_weekend_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_merge_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of one row per payment after the weekday deliveries were merged in."""
-    history = _payments(spark, data_dir)
+    history = PRODUCTION.scan(spark, data_dir)
     return ledger.merge_into_ledger(*_delivered(spark, data_dir), history, Store.scratch(spark)).read()
 
 
 def payment_file_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's lines after the header, beside the number that parse."""
-    return file_checks.count_file_records(scan_table(spark, data_dir, "payment_lines"))
+    return file_checks.count_file_records(LINES.scan(spark, data_dir))
 
 
 def payments_rejoin_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that quoted line breaks spread over several lines."""
-    return file_checks.rejoin_broken_records(scan_table(spark, data_dir, "payment_lines"))
+    return file_checks.rejoin_broken_records(LINES.scan(spark, data_dir))
+
+
+def payments_recovered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments that can be loaded after all once their broken lines are joined."""
+    return file_checks.recover_payments(LINES.scan(spark, data_dir))
+
+
+def route_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route and the size of every delivery, superseded ones included."""
+    return delivery_checks.plan_routes(*_delivered(spark, data_dir))
 
 
 def payments_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,45 +102,45 @@ def payments_redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered counts and amounts against production, by day."""
-    return production_checks.control_totals(*_delivered(spark, data_dir), _payments(spark, data_dir))
+    return production_checks.control_totals(*_delivered(spark, data_dir), PRODUCTION.scan(spark, data_dir))
 
 
 def payments_volume_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business days with far more or fewer payments than usual."""
-    return production_checks.monitor_volume(_payments(spark, data_dir))
+    return production_checks.monitor_volume(PRODUCTION.scan(spark, data_dir))
 
 
 def payments_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that look charged twice."""
-    return reports.double_charges(_payments(spark, data_dir))
+    return reports.double_charges(PRODUCTION.scan(spark, data_dir))
 
 
 def payer_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payer's payments in order, with a running total."""
-    return reports.statements(*scan_tables(spark, data_dir, "payments", "usuarios"))
+    return reports.statements(PRODUCTION.scan(spark, data_dir), USERS.scan(spark, data_dir))
 
 
 def payments_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals by the payer's current company."""
-    return reports.totals_by_company(*scan_tables(spark, data_dir, "payments", "empresas"))
+    return reports.totals_by_company(PRODUCTION.scan(spark, data_dir), COMPANIES.scan(spark, data_dir))
 
 
 def payment_delay_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's dues collected by each day of delay."""
-    return reports.delay_curve(_payments(spark, data_dir))
+    return reports.delay_curve(PRODUCTION.scan(spark, data_dir))
 
 
 def late_payer_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payers whose most recent payments were late."""
-    return reports.late_payers(*scan_tables(spark, data_dir, "payments", "usuarios"))
+    return reports.late_payers(PRODUCTION.scan(spark, data_dir), USERS.scan(spark, data_dir))
 
 
 def distinct_payers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct payers per day, per month and overall, from stored daily sketches."""
-    return estimate_payers(store_daily_sketches(_payments(spark, data_dir), Store.scratch(spark)).read())
+    return estimate_payers(store_daily_sketches(PRODUCTION.scan(spark, data_dir), Store.scratch(spark)).read())
 
 
 def late_payment_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each recent payment is late, learned from the earlier ones."""
-    scored, _ = score_late_risk(_payments(spark, data_dir), FIRST_SCORED_RUN)
+    scored, _ = score_late_risk(PRODUCTION.scan(spark, data_dir), FIRST_SCORED_RUN)
     return scored

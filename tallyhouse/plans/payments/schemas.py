@@ -1,18 +1,24 @@
 """The tables of the payments job."""
 
+from tallyhouse.sources.datasets import Dataset
+
 # One row per delivery of the daily export. A run date may get none, or several that correct each other.
-DELIVERIES = "delivery_id bigint, run_date date, arrived_at timestamp_ntz"
+DELIVERIES = Dataset("payment_deliveries", "delivery_id bigint, run_date date, arrived_at timestamp_ntz")
 
 # One row per physical line of a delivered file. Line 1 is the header.
-LINES = "file_id bigint, line_no bigint, delivery_id bigint, line_text string"
+LINES = Dataset("payment_lines", "file_id bigint, line_no bigint, delivery_id bigint, line_text string")
 
 PAYMENT = (
     "payment_id bigint, user_id bigint, amount decimal(12,2), due_date date, paid_at timestamp_ntz, "
     "channel string, memo string"
 )
-PRODUCTION = f"{PAYMENT}, run_date date"
-QUARANTINE = "file_id bigint, line_no bigint, reason string, line_text string, run_date date"
-ARCHIVE = "archive_name string, file_id bigint, line_no bigint, line_text string, run_key string"
+PRODUCTION = Dataset("payments", f"{PAYMENT}, run_date date")
+QUARANTINE = Dataset(
+    "payments_quarantine", "file_id bigint, line_no bigint, reason string, line_text string, run_date date"
+)
+ARCHIVE = Dataset(
+    "payments_archive", "archive_name string, file_id bigint, line_no bigint, line_text string, run_key string"
+)
 
 # Of several delivered lines for one payment, the greatest in this order counts.
 DELIVERY_ORDER = ["run_date", "file_id", "line_no"]

@@ -30,12 +30,22 @@ from tallyhouse.plans.reconciliation.schemas import GCP, INCOME, KEY, LOCAL
 # Incomes less than half a cent apart differ only by rounding noise.
 INCOME_TOLERANCE = 0.005
 
+_LABELS = {"source": LOCAL, "target": GCP}
+
 
 def _contested(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """The tally of the keys that have at least one differing pair."""
     return unsettled_rows(source, target, key).where(on_both_sides())
 
 
+def side_by_side(source: DataFrame, target: DataFrame, rule: Rule, key: str = KEY) -> DataFrame:
+    """One row per pair that differs under the rule, with the rule's columns as ``local_*`` and ``gcp_*``."""
+    used = [key, *rule.columns]
+    pairs = differing_pairs(unsettled_rows(source.select(used), target.select(used), key), key, rule)
+    columns = [F.col(side)[name].alias(f"{label}_{name}") for name in rule.columns for side, label in _LABELS.items()]
+    return repeat_rows(pairs, "copies").select(key, *columns)
+
+
 def differing_cells(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """One row per pair and column in which it differs, with both values as text or as numbers."""
     columns = source.drop(key).columns

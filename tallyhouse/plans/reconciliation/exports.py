@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyhouse.operators.reshape import count_rows, union_labelled
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.reconciliation.runs import preview_findings, reconcile
 from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, GCP, LOCAL, SEPARATORS, TABLES
+from tallyhouse.session import run_together
 from tallyhouse.sources.csv_lines import good_rows, infer_column_types, malformed_lines, parse_lines
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Store, Table
@@ -30,27 +32,34 @@ def split_by_side(lines: DataFrame) -> dict[str, DataFrame]:
     return {side: lines.where(F.col("side") == side).drop("side") for side in SEPARATORS}
 
 
-def _parse(side: str, lines: DataFrame) -> DataFrame:
-    return parse_lines(lines, SEPARATORS[side], APPLICATIONS, header_name=str.upper)
+def parse_exports(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each side's data lines, bound to the application columns by their file's upper-case header."""
+    return {side: parse_lines(lines, SEPARATORS[side], APPLICATIONS, str.upper) for side, lines in exports.items()}
 
 
 def export_rows(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each side's well-formed lines as typed rows."""
-    return {side: good_rows(_parse(side, lines)) for side, lines in exports.items()}
+    return {side: good_rows(lines) for side, lines in parse_exports(exports).items()}
+
+
+def malformed_export_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines of ``parse_exports`` that gave no row, with their side and fault."""
+    malformed = union_labelled({side: malformed_lines(lines) for side, lines in parsed.items()}, "side")
+    return malformed.select("side", "file_id", "line_no", "fault", "line_text")
 
 
 def load_exports(exports: Mapping[str, DataFrame], store: Store) -> dict[str, DataFrame]:
     """Replace each side's table, schema included, and the quarantine; log the row counts and return the tables."""
-    parsed = {side: _parse(side, lines) for side, lines in exports.items()}
-    malformed = union_labelled({side: malformed_lines(lines) for side, lines in parsed.items()}, "side")
-    Table(store, QUARANTINE_TABLE).replace(malformed)
-    loaded = {}
-    for side, lines in parsed.items():
-        table = Table(store, TABLES[side])
-        table.replace(good_rows(lines))
-        loaded[side] = table.read()
+    parsed = parse_exports(exports)
+    tables = {side: Table(store, TABLES[side].name) for side in parsed}
+    run_together(
+        store.spark,
+        partial(Table(store, QUARANTINE_TABLE).replace, malformed_export_lines(parsed)),
+        *[partial(tables[side].replace, good_rows(lines)) for side, lines in parsed.items()],
+    )
+    loaded = {side: table.read() for side, table in tables.items()}
     for side, rows in count_rows(loaded).collect():
-        log.info("%s: %d rows", TABLES[side], rows)
+        log.info("%s: %d rows", TABLES[side].name, rows)
     return loaded
 
 

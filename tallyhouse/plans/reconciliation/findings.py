@@ -17,7 +17,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.evidence import delimited_payload, row_json
 from tallyhouse.functions.numbers import plain_decimal
 from tallyhouse.functions.text import null_default
-from tallyhouse.operators.compare import KeyRange, Rule, align_types, differing_pairs, missing_rows, unsettled_rows
+from tallyhouse.operators.compare import (
+    KeyRange,
+    Rule,
+    align_types,
+    differing_pairs,
+    missing_rows,
+    on_both_sides,
+    summarize_keys,
+    unsettled_rows,
+)
+from tallyhouse.operators.pair_counts import agreeing_pairs
 from tallyhouse.plans.reconciliation.schemas import (
     DESCRIPTIONS,
     DIVERGENT,
@@ -111,3 +121,11 @@ def count_findings(keys: DataFrame, key: str = KEY) -> DataFrame:
         finding_type(in_source, in_target).alias(FINDING_TYPE), F.col(key).alias(FINDING_KEY), total.alias("total")
     )
     return counts.where(F.col("total") > 0)
+
+
+def count_findings_under(source: DataFrame, target: DataFrame, rule: Rule, key: str = KEY) -> DataFrame:
+    """The ``total`` of findings per type and key under any rule. No pair is formed, however crowded a key is."""
+    unsettled = unsettled_rows(source, target, key)
+    keys = summarize_keys(unsettled, key).join(agreeing_pairs(unsettled.where(on_both_sides()), key, rule), key, "left")
+    differing = F.col("source_rows") * F.col("target_rows") - F.col("pairs")
+    return count_findings(keys.withColumn("unequal_pairs", differing), key)

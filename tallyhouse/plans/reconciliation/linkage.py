@@ -2,7 +2,7 @@
 
 The model is that of Fellegi and Sunter (1969). A pair of records is described by the set of columns in which it
 differs. How often a column differs between two versions of one record is learned from the records that do match by
-key; how often it agrees by chance, from the unmatched records' value frequencies; and the number of true links, by
+key; how often it agrees by chance, from the unmatched records' value frequencies; and the share of true links, by
 expectation maximization.
 
 No pair is ever formed. Records that agree outside a set of columns fall into one group when those columns are
@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evidence import row_json
-from tallyhouse.functions.numbers import total
-from tallyhouse.operators.compare import COPIES, VARIANTS, on_both_sides, tally, tally_by, unsettled_rows
+from tallyhouse.operators.compare import COPIES, VARIANTS, on_both_sides, stack_sides, tally, tally_by, unsettled_rows
 from tallyhouse.operators.keyed import greatest_per_key
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.reconciliation.schemas import KEY
@@ -68,57 +67,50 @@ def link_records(
     all_pairs = agreeing[tuple(columns)]
     verdicts = weigh_patterns(
         observed={pattern: _pairs_with_exactly(pattern, agreeing) for pattern in patterns},
-        all_pairs=all_pairs,
         kept=_survival_rates(source, target, unsettled, key),
         chance={name: (agreeing[others] + 0.5) / (all_pairs + 1) for name, others in all_but.items()},
-        most_links=min(records.agg(*map(total, COPIES)).first()),
     )
     return _mutual_best(records, key, columns, verdicts, min_probability)
 
 
 def weigh_patterns(
-    observed: Mapping[Pattern, float],
-    all_pairs: float,
-    kept: Mapping[str, float],
-    chance: Mapping[str, float],
-    most_links: int,
+    observed: Mapping[Pattern, int], kept: Mapping[str, float], chance: Mapping[str, float]
 ) -> list[Verdict]:
     """The verdict on each pattern, weakest first.
 
-    ``kept`` and ``chance`` give each column's rate of agreement within a link and between strangers. Related
-    columns make strangers agree more often than their product says, so a pattern's expected links are set
-    against its observed pairs whenever those are more than expected.
+    ``kept`` and ``chance`` give each column's rate of agreement within a link and between strangers. The share of
+    links among the ``observed`` pairs is fitted to those near pairs alone. That also absorbs the excess of
+    look-alike strangers that related columns, such as occupation and income, bring.
     """
 
-    def likelihood(pattern: Pattern, agreement: Mapping[str, float]) -> float:
-        return math.prod(1 - rate if name in pattern else rate for name, rate in agreement.items())
+    def likelihoods(agreement: Mapping[str, float]) -> dict[Pattern, float]:
+        return {
+            pattern: math.prod(1 - rate if name in pattern else rate for name, rate in agreement.items())
+            for pattern in observed
+        }
 
     # A column on which strangers agree as often as links do is evidence of nothing.
-    chance = {name: min(rate, kept[name]) for name, rate in chance.items()}
+    if_linked, if_strangers = likelihoods(kept), likelihoods({name: min(chance[name], kept[name]) for name in kept})
 
-    def probability(pattern: Pattern, links: float) -> float:
-        expected_links = links * likelihood(pattern, kept)
-        expected_pairs = expected_links + (all_pairs - links) * likelihood(pattern, chance)
-        return expected_links / max(expected_pairs, observed[pattern]) if expected_links else 0.0
+    def probability(pattern: Pattern, link_share: float) -> float:
+        link = link_share * if_linked[pattern] / sum(if_linked.values())
+        return link / (link + (1 - link_share) * if_strangers[pattern] / sum(if_strangers.values()))
 
-    links = float(most_links)
+    share = 0.5
     for _ in range(EM_ITERATIONS):
-        explained = sum(pairs * probability(pattern, links) for pattern, pairs in observed.items())
-        links = min(most_links, explained / sum(likelihood(pattern, kept) for pattern in observed))
+        links = sum(pairs * probability(pattern, share) for pattern, pairs in observed.items())
+        share = (links + 0.5) / (sum(observed.values()) + 1)
 
     verdicts = [
-        Verdict(pattern, math.log2(likelihood(pattern, kept) / likelihood(pattern, chance)), probability(pattern, links))
+        Verdict(pattern, math.log2(if_linked[pattern] / if_strangers[pattern]), probability(pattern, share))
         for pattern in observed
     ]
     return sorted(verdicts, key=lambda verdict: (verdict.weight, -len(verdict.pattern), verdict.pattern))
 
 
 def _one_per_side(tallied: DataFrame) -> DataFrame:
-    """A tally in which a row that both sides have is two records."""
-    in_source = tallied.where(F.col("source_copies") > 0).withColumn("target_copies", F.lit(0))
-    return in_source.union(tallied.where(F.col("target_copies") > 0).withColumn("source_copies", F.lit(0))).withColumns(
-        {copies: F.signum(copies).cast("bigint") for copies in COPIES}
-    )
+    """A tally in which every row is one record of one side."""
+    return stack_sides(*[tallied.where(F.col(copies) > 0).drop(*COPIES) for copies in COPIES])
 
 
 def _pairs_agreeing_outside(records: DataFrame, columns: Sequence[str], patterns: list[Pattern]) -> dict[Pattern, int]:

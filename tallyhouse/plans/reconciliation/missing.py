@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.compare import COPIES, filter_key_range, on_both_sides, tally, unsettled_rows
 from tallyhouse.operators.ordered import running_sum, scan_in_order
+from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.reconciliation.findings import finding_type
 from tallyhouse.plans.reconciliation.schemas import FINDING_TYPE, KEY
 from tallyhouse.sources.scratch import stage
 
 
+def rows_missing_from(other: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
+    """The ``rows``, repeats included, whose non-null key ``other`` lacks. Only the keys of ``other`` are read."""
+    known = stage(filter_key_range(other.select(key), key).distinct())
+    return lookup(filter_key_range(rows, key), known, [key], "left_anti", spread_by=rows.columns)
+
+
 def missing_runs(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The stretches of one side's keys that the other side lacks altogether, such as a lost batch.
 

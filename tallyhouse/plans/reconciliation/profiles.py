@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -89,13 +90,25 @@ def distribution_drift(source: DataFrame, target: DataFrame) -> DataFrame:
 def percentiles_by_group(
     tables: Mapping[str, DataFrame], group: str, number: str, percentiles: Sequence[int] = PERCENTILES
 ) -> DataFrame:
-    """Approximate percentiles of a column per table and group, each one a value that really occurs."""
+    """Approximate percentiles of a column per table and group, each one a value that really occurs.
+
+    NaN ranks above all numbers. The sketch cannot order it, so it goes in as infinity and is told apart by count.
+    """
     fractions = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx(number, fractions, PERCENTILE_ACCURACY)
+    estimates = F.percentile_approx(F.nanvl(number, F.lit(math.inf)), fractions, PERCENTILE_ACCURACY)
+    real = F.when(~F.isnan(number), F.col(number))
     groups = (
         union_labelled(tables, "side")
         .where(F.isnotnull(number))
         .groupBy("side", group)
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count(real).alias("numbers"),
+            F.max(real).alias("greatest"),
+            F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("estimates"),
+        )
     )
-    return groups.select("*", F.explode("values").alias("pct", number)).select("side", group, "pct", "row_count", number)
+    among_numbers = F.col("row_count") * F.col("pct") <= F.col("numbers") * 100
+    value = F.when(among_numbers, F.least("estimate", "greatest")).otherwise(math.nan)
+    points = groups.select("*", F.explode("estimates").alias("pct", "estimate"))
+    return points.select("side", group, "pct", "row_count", value.alias(number))

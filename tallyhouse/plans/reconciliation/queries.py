@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.compare import KeyRange, compare_keys
+from tallyhouse.operators.compare import KeyRange, Rule, compare_keys
 from tallyhouse.operators.reshape import union_labelled
 from tallyhouse.plans.reconciliation import (
     bags,
@@ -18,9 +18,17 @@ from tallyhouse.plans.reconciliation import (
     runs,
     screening,
 )
-from tallyhouse.plans.reconciliation.findings import count_findings
-from tallyhouse.plans.reconciliation.schemas import FINDING_KEY, FINDING_TYPE, GCP, INCOME, KEY, LOCAL, TABLES
-from tallyhouse.sources.datasets import scan_table
+from tallyhouse.plans.reconciliation.findings import COLUMN_RULE, count_findings, count_findings_under
+from tallyhouse.plans.reconciliation.schemas import (
+    EXPORT_LINES,
+    FINDING_KEY,
+    FINDING_TYPE,
+    GCP,
+    INCOME,
+    KEY,
+    LOCAL,
+    TABLES,
+)
 from tallyhouse.sources.tables import Store, Table
 
 # The ranges of the two standing validation requests.
@@ -31,7 +39,7 @@ SCRATCH_NAMESPACE = "tallyhouse_scratch"
 
 
 def _sides(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {side: scan_table(spark, data_dir, name) for side, name in TABLES.items()}
+    return {side: table.scan(spark, data_dir) for side, table in TABLES.items()}
 
 
 def _copies(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -39,7 +47,7 @@ def _copies(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def _exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return exports.split_by_side(scan_table(spark, data_dir, "application_csv_lines"))
+    return exports.split_by_side(EXPORT_LINES.scan(spark, data_dir))
 
 
 def snapshots_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +56,11 @@ def snapshots_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_labelled(exports.load_exports(_exports(spark, data_dir), store), "side")
 
 
+def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that a load sets aside, each with its fault."""
+    return exports.malformed_export_lines(exports.parse_exports(_exports(spark, data_dir)))
+
+
 def export_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each export file, and where files disagree."""
     return exports.detect_column_types(_exports(spark, data_dir))
@@ -89,6 +102,39 @@ def findings_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported.read().select("list_pos", FINDING_TYPE, FINDING_KEY)
 
 
+def column_findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many column-wise findings there are of each type, largest first."""
+    return runs.summarize_findings(count_findings_under(*_copies(spark, data_dir), COLUMN_RULE), weight="total")
+
+
+def preview_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten column-wise findings by type and id, without the run's stamps."""
+    return runs.preview_findings(reconcile_columns(spark, data_dir))
+
+
+def missing_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local rows whose id the cloud copy lacks, ready to be sent again."""
+    local, gcp = _copies(spark, data_dir)
+    return missing.rows_missing_from(gcp, local)
+
+
+def missing_in_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the cloud copy whose id the source lacks."""
+    local, gcp = _copies(spark, data_dir)
+    return missing.rows_missing_from(local, gcp)
+
+
+def diff_whole_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that differ in any column, with both sides' typed values."""
+    local, gcp = _copies(spark, data_dir)
+    return divergences.side_by_side(local, gcp, Rule(exact=local.drop(KEY).columns))
+
+
+def diff_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that differ under the column-wise rule, with both sides' six typed values."""
+    return divergences.side_by_side(*_copies(spark, data_dir), COLUMN_RULE)
+
+
 def findings_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which findings of the stored copies the later exports resolve or keep, and which are new."""
     exported = exports.export_rows(_exports(spark, data_dir))
@@ -99,7 +145,7 @@ def findings_between_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_changes_replicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed at the source since it was stored, and whether the cloud export has it."""
     exported = exports.export_rows(_exports(spark, data_dir))
-    return changes.replicated_changes(scan_table(spark, data_dir, TABLES[LOCAL]), exported[LOCAL], exported[GCP])
+    return changes.replicated_changes(TABLES[LOCAL].scan(spark, data_dir), exported[LOCAL], exported[GCP])
 
 
 def divergent_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +180,7 @@ def reconcile_range_narrowing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a verified repair of the cloud copy did under each id."""
-    return bags.repair_target(*_copies(spark, data_dir), Table(Store.scratch(spark), TABLES[GCP]))
+    return bags.repair_target(*_copies(spark, data_dir), Table(Store.scratch(spark), TABLES[GCP].name))
 
 
 def missing_id_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +235,7 @@ def reconcile_sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def occupation_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed occupation for every local application."""
-    scored, _ = models.impute_occupations(scan_table(spark, data_dir, TABLES[LOCAL]))
+    scored, _ = models.impute_occupations(TABLES[LOCAL].scan(spark, data_dir))
     return scored
 
 

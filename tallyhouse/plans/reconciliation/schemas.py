@@ -1,8 +1,9 @@
 """The tables and the vocabulary of reconciliation. Findings are worded in Portuguese, for the team that reads them."""
 
+from tallyhouse.sources.datasets import Dataset
+
 # The names of the source and of its cloud copy, in table names and in reports.
 LOCAL, GCP = "local", "gcp"
-TABLES = {LOCAL: "application_record_local", GCP: "application_record_gcp"}
 SEPARATORS = {LOCAL: ";", GCP: ","}
 
 KEY = "id"
@@ -11,6 +12,10 @@ APPLICATIONS = (
     "id bigint, code_gender string, flag_own_car string, flag_own_realty string, amt_income_total double, "
     "name_income_type string, days_birth bigint, occupation_type string"
 )
+TABLES = {side: Dataset(f"application_record_{side}", APPLICATIONS) for side in (LOCAL, GCP)}
+
+# One row per physical line of either side's CSV export. Line 1 of each file is its header.
+EXPORT_LINES = Dataset("application_csv_lines", "file_id bigint, line_no bigint, side string, line_text string")
 
 FINDINGS_TABLE = "tb_inconsistencias_aplicacoes"
 FINDING_TYPE, FINDING_KEY = "tipo_inconsistencia", "id_registro"

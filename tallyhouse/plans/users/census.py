@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import is_object, json_type
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.plans.users.responses import scan_json_envelope
+from tallyhouse.plans.users.responses import raw_records
 from tallyhouse.sources.scratch import stage
 
 _SIGHTINGS = ["occurrences", "first_seen", "last_seen"]
@@ -19,7 +19,7 @@ def field_census(responses: DataFrame) -> DataFrame:
     Every record that is an object counts, complete or not. Nested objects are followed to any depth, one pass
     per level over what is left; arrays are not entered.
     """
-    elements = scan_json_envelope(responses).select("fetched_at", F.explode("elements").alias("object"))
+    elements = raw_records(responses).withColumnRenamed("raw", "object")
     objects = elements.where(is_object("object")).select(
         F.lit(None).cast("string").alias("field_path"),
         "object",

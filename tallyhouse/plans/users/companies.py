@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import tidy_name
 from tallyhouse.operators.keyed import greatest_per_key
 from tallyhouse.operators.ordered import assign_surrogate_key, collapse_runs
+from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.users.schemas import JOB_DETAILS
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Store, Table
@@ -18,6 +19,12 @@ def current_jobs(companies: DataFrame, *columns: str) -> DataFrame:
     return greatest_per_key(companies.select("usuario_id", "id", *columns), ["usuario_id"], ["id"]).drop("id")
 
 
+def join_users(companies: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
+    """The company rows whose user is stored, each with these columns of that user."""
+    people = users.select(F.col("id").alias("usuario_id"), *columns)
+    return lookup(companies, people, ["usuario_id"], "inner", spread_by=["id"]).withColumnRenamed("id", "empresa_id")
+
+
 def with_clean_name(companies: DataFrame) -> DataFrame:
     """The rows that name a company, with the name freed of case and stray spaces in ``clean_name``."""
     return companies.where(F.trim("nome_empresa") != "").withColumn("clean_name", tidy_name("nome_empresa"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percentage, ratio
 from tallyhouse.functions.text import contains_any, contains_word
 from tallyhouse.operators.ordered import previous, scan_in_order
-from tallyhouse.operators.skew import lookup, with_group_aggregates
-from tallyhouse.plans.users.companies import current_jobs
+from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.plans.users.companies import current_jobs, join_users
 from tallyhouse.plans.users.indicators import IT_KEYWORDS, in_it_department, is_woman, is_young
 from tallyhouse.plans.users.schemas import JOB_DETAILS
 from tallyhouse.sources.scratch import stage
@@ -17,12 +17,13 @@ from tallyhouse.sources.scratch import stage
 
 def it_staff(users: DataFrame, companies: DataFrame) -> DataFrame:
     """Each company row in an IT department with its stored user, and the first keyword that caught it."""
-    people = users.select(F.col("id").alias("usuario_id"), "nome", "idade")
-    staff = lookup(companies.where(in_it_department()), people, ["usuario_id"], "inner", spread_by=["id"])
+    staff = join_users(companies.where(in_it_department()), users, "nome", "idade")
     keyword = F.coalesce(*[F.when(contains_any("departamento", [word]), word) for word in IT_KEYWORDS])
     return staff.select(
-        F.col("id").alias("empresa_id"),
-        *people.columns,
+        "empresa_id",
+        "usuario_id",
+        "nome",
+        "idade",
         *JOB_DETAILS,
         keyword.alias("keyword"),
         is_young().eqNullSafe(True).alias("under_40"),
@@ -31,12 +32,12 @@ def it_staff(users: DataFrame, companies: DataFrame) -> DataFrame:
 
 def audit_it_keywords(users: DataFrame, companies: DataFrame) -> DataFrame:
     """Each department that counts as IT: whether a keyword is a whole word of it, and its weight in the indicator."""
-    staff = it_staff(users, companies)
+    staff = join_users(companies.where(in_it_department()), users, "idade")
     departments = stage(
         staff.groupBy("departamento").agg(
             F.count("*").alias("company_rows"),
             F.count_distinct("usuario_id").alias("users"),
-            F.count_if("under_40").alias("under_40_rows"),
+            F.count_if(is_young()).alias("under_40_rows"),
         )
     )
     return departments.select(

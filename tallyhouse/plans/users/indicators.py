@@ -18,7 +18,7 @@ from tallyhouse.functions.numbers import percentage, ratio, total
 from tallyhouse.functions.text import contains_any, equals_ignoring_case
 from tallyhouse.operators.keyed import greatest_per_key
 from tallyhouse.operators.reshape import union_all
-from tallyhouse.operators.skew import lookup
+from tallyhouse.plans.users.companies import join_users
 from tallyhouse.plans.users.load import UserTables, load_users
 from tallyhouse.plans.users.schemas import LOAD_ORDER
 from tallyhouse.sources.scratch import stage
@@ -121,9 +121,8 @@ def load_and_refresh(responses: DataFrame, tables: UserTables) -> DataFrame:
 
 def indicators_per_company(users: DataFrame, companies: DataFrame) -> DataFrame:
     """The unrounded indicators for each ``nome_empresa``. A user counts once per company, a company row each time."""
-    people = users.select(F.col("id").alias("usuario_id"), "idade", "genero")
-    staff = lookup(companies, people, ["usuario_id"], "inner", spread_by=["id"]).withColumn("in_it", in_it_department())
-    person, department = ["nome_empresa", *people.columns], ["nome_empresa", "departamento"]
+    staff = join_users(companies, users, "idade", "genero").withColumn("in_it", in_it_department())
+    person, department = ["nome_empresa", "usuario_id", "idade", "genero"], ["nome_empresa", "departamento"]
     members = staff.groupingSets([person, department], *person, "departamento").agg(
         F.count_if("in_it").alias("it_rows")
     )

@@ -17,6 +17,7 @@ from tallyhouse.operators.keyed import upsert_by_key
 from tallyhouse.operators.ordered import assign_surrogate_key
 from tallyhouse.plans.users import schemas
 from tallyhouse.plans.users.responses import ACCEPTED, records_of, validate_responses
+from tallyhouse.session import run_together
 from tallyhouse.sources.tables import Store, Table
 
 log = logging.getLogger(__name__)
@@ -26,15 +27,15 @@ class UserTables:
     """The tables of the user job in one store."""
 
     def __init__(self, store: Store):
-        self.users = Table(store, schemas.USERS_TABLE, schemas.USERS)
-        self.companies = Table(store, schemas.COMPANIES_TABLE, schemas.COMPANIES)
-        self.indicators = Table(store, schemas.INDICATORS_TABLE, schemas.INDICATORS)
+        self.spark = store.spark
+        self.users = Table(store, schemas.USERS.name, schemas.USERS.schema)
+        self.companies = Table(store, schemas.COMPANIES.name, schemas.COMPANIES.schema)
+        self.indicators = Table(store, schemas.INDICATORS.name, schemas.INDICATORS.schema)
         self.loaded_responses = Table(store, "loaded_responses")
 
     def ensure(self, users: DataFrame | None = None, companies: DataFrame | None = None) -> UserTables:
         """Create the user and company tables where absent, empty or from rows that were loaded elsewhere."""
-        self.users.ensure(users)
-        self.companies.ensure(companies)
+        run_together(self.spark, lambda: self.users.ensure(users), lambda: self.companies.ensure(companies))
         return self
 
 
@@ -73,12 +74,15 @@ def load_users(responses: DataFrame, tables: UserTables) -> LoadReport:
 
 
 def _apply(tables: UserTables, tag: str) -> None:
-    """Bring both tables up to a recorded load. The user table is written last, so its tag means done."""
-    if tag in tables.users.tags():
-        return
+    """Bring both tables up to a recorded load. A table that already has the tag is not written again."""
     records = records_of(tables.loaded_responses.read_tagged(tag))
-    append_companies(records, tables.companies, tag)
-    tables.users.replace(upsert_by_key(tables.users.read(), records, ["id"], schemas.LOAD_ORDER), tag)
+    if (tag in tables.users.tags() and tag in tables.companies.tags()) or records.isEmpty():
+        return
+    run_together(
+        tables.spark,
+        lambda: tables.users.replace(upsert_by_key(tables.users.read(), records, ["id"], schemas.LOAD_ORDER), tag),
+        lambda: append_companies(records, tables.companies, tag),
+    )
 
 
 def append_companies(records: DataFrame, companies: Table, tag: str = "") -> None:

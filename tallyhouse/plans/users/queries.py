@@ -3,39 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.users import census, companies, departments, duplicates, history, indicators, responses
 from tallyhouse.plans.users.load import UserTables, append_companies, load_users, with_company_rows
-from tallyhouse.plans.users.schemas import COMPANIES_TABLE, USERS_TABLE
+from tallyhouse.plans.users.schemas import COMPANIES, RESPONSES, USER_DETAILS, USERS
 from tallyhouse.plans.users.title_model import score_it_segment
-from tallyhouse.sources.datasets import scan_table, scan_tables
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Store
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, data_dir, "user_responses")
-
-
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.accepted_records(_responses(spark, data_dir))
+    return responses.accepted_records(RESPONSES.scan(spark, data_dir))
 
 
 def _stored(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return scan_tables(spark, data_dir, USERS_TABLE, COMPANIES_TABLE)
+    return [USERS.scan(spark, data_dir), COMPANIES.scan(spark, data_dir)]
 
 
 def users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the responses on top of the stored tables; return each user with their number of company rows."""
     tables = UserTables(Store.scratch(spark)).ensure(*_stored(spark, data_dir))
-    load_users(_responses(spark, data_dir), tables)
+    load_users(RESPONSES.scan(spark, data_dir), tables)
     return with_company_rows(tables.users.read(), tables.companies.read())
 
 
 def companies_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table after one row per accepted record was appended under consecutive ids."""
     table = UserTables(Store.scratch(spark)).companies
-    table.ensure(scan_table(spark, data_dir, COMPANIES_TABLE))
+    table.ensure(COMPANIES.scan(spark, data_dir))
     append_companies(stage(_records(spark, data_dir)), table)
     return table.read()
 
@@ -47,27 +43,42 @@ def indicators_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_load_then_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw responses through empty tables to the four indicators."""
-    return indicators.load_and_refresh(_responses(spark, data_dir), UserTables(Store.scratch(spark)))
+    return indicators.load_and_refresh(RESPONSES.scan(spark, data_dir), UserTables(Store.scratch(spark)))
+
+
+def scan_json_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of every readable response as JSON text, loadable or not."""
+    return responses.raw_records(RESPONSES.scan(spark, data_dir)).withColumn("raw", F.to_json("raw"))
+
+
+def user_records_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of accepted responses under the tables' column names, user and company side by side."""
+    return _records(spark, data_dir)
+
+
+def join_parent_child(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company row with its stored user."""
+    return companies.join_users(COMPANIES.scan(spark, data_dir), USERS.scan(spark, data_dir), *USER_DETAILS)
 
 
 def user_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response can be loaded, why not, and how many records it holds."""
-    return responses.audit_responses(_responses(spark, data_dir))
+    return responses.audit_responses(RESPONSES.scan(spark, data_dir))
 
 
 def user_required_fields_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every required field that makes a record unloadable."""
-    return responses.check_required_fields(_responses(spark, data_dir))
+    return responses.check_required_fields(RESPONSES.scan(spark, data_dir))
 
 
 def user_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types that the records carry, and since when."""
-    return census.field_census(_responses(spark, data_dir))
+    return census.field_census(RESPONSES.scan(spark, data_dir))
 
 
 def users_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each incoming record does to the stored users."""
-    return history.change_feed(_records(spark, data_dir), scan_table(spark, data_dir, USERS_TABLE))
+    return history.change_feed(_records(spark, data_dir), USERS.scan(spark, data_dir))
 
 
 def user_employment_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,30 +113,30 @@ def department_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How people move between departments."""
-    return departments.count_moves(scan_table(spark, data_dir, COMPANIES_TABLE))
+    return departments.count_moves(COMPANIES.scan(spark, data_dir))
 
 
 def companies_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company table without the repeats of reloads."""
-    return companies.compact_companies(scan_table(spark, data_dir, COMPANIES_TABLE), Store.scratch(spark)).read()
+    return companies.compact_companies(COMPANIES.scan(spark, data_dir), Store.scratch(spark)).read()
 
 
 def company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One keyed row per company."""
-    return companies.build_company_dimension(scan_table(spark, data_dir, COMPANIES_TABLE), Store.scratch(spark)).read()
+    return companies.build_company_dimension(COMPANIES.scan(spark, data_dir), Store.scratch(spark)).read()
 
 
 def user_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users grouped by chains of shared emails and phones."""
-    return duplicates.contact_clusters(scan_table(spark, data_dir, USERS_TABLE))
+    return duplicates.contact_clusters(USERS.scan(spark, data_dir))
 
 
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company names grouped by chains of single typos."""
-    return duplicates.name_clusters(scan_table(spark, data_dir, COMPANIES_TABLE))
+    return duplicates.name_clusters(COMPANIES.scan(spark, data_dir))
 
 
 def it_segment_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each company row is in IT, judged by its job title."""
-    scored, _ = score_it_segment(scan_table(spark, data_dir, COMPANIES_TABLE))
+    scored, _ = score_it_segment(COMPANIES.scan(spark, data_dir))
     return scored

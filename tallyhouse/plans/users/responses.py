@@ -36,7 +36,7 @@ _USER_SHAPE = ", ".join(f"{key}: variant" for key in USER_FIELDS)
 RECORD_SHAPE = f"struct<{_USER_SHAPE}, company: struct<{_COMPANY_SHAPE}>>"
 
 
-def scan_json_envelope(responses: DataFrame, element_type: str = "variant") -> DataFrame:
+def open_envelopes(responses: DataFrame, element_type: str = "variant") -> DataFrame:
     """Each response with the ``elements`` of its array, or with the ``fault`` that keeps it from having one.
 
     An absent or null ``users`` key is no fault and gives no elements.
@@ -60,6 +60,11 @@ def scan_json_envelope(responses: DataFrame, element_type: str = "variant") -> D
     return opened.select("response_id", "fetched_at", fault.alias("fault"), elements.alias("elements"))
 
 
+def raw_records(responses: DataFrame) -> DataFrame:
+    """One row per element of every readable array, complete or not, as the variant ``raw``."""
+    return open_envelopes(responses).select("response_id", "fetched_at", F.posexplode("elements").alias("record_pos", "raw"))
+
+
 def _required_values(record: Column) -> dict[str, tuple[Column, list[str]]]:
     """For each required path, the value in a ``RECORD_SHAPE`` and the JSON types it may have."""
     own = {key: (record[key], [kind] if key == "id" else [kind, NULL_TYPE]) for key, kind in USER_FIELDS.items()}
@@ -92,7 +97,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
     Only an accepted response has rows. The counts are null when the body yields no array to count.
     """
-    checked = compute_once(scan_json_envelope(responses, RECORD_SHAPE), rows=F.transform("elements", _as_row))
+    checked = compute_once(open_envelopes(responses, RECORD_SHAPE), rows=F.transform("elements", _as_row))
     bad_records = F.array_size(F.filter("rows", F.isnull))
     outcome = F.coalesce("fault", F.when(bad_records > 0, "bad_record").otherwise(ACCEPTED))
     return checked.select(
@@ -125,8 +130,7 @@ def check_required_fields(responses: DataFrame) -> DataFrame:
 
     An element that is no object is reported once, as ``record``; a company that is no object hides its fields.
     """
-    elements = scan_json_envelope(responses).select("response_id", F.posexplode("elements").alias("record_pos", "raw"))
-    records = compute_once(elements, record=F.col("raw").try_cast(RECORD_SHAPE))
+    records = compute_once(raw_records(responses), record=F.col("raw").try_cast(RECORD_SHAPE))
     record = F.col("record")
     has_company = record["company"].isNotNull()
 

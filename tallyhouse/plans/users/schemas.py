@@ -1,18 +1,18 @@
 """The tables of the user job. Their names are Portuguese, as in the systems that read them."""
 
-RESPONSES = "response_id bigint, fetched_at timestamp_ntz, http_status int, body string"
+from tallyhouse.sources.datasets import Dataset
 
-USERS_TABLE = "usuarios"
-USERS = "id bigint, nome string, email string, idade bigint, genero string, telefone string"
+# One row per call to the user directory. Status and body are null after a timeout.
+RESPONSES = Dataset("user_responses", "response_id bigint, fetched_at timestamp_ntz, http_status int, body string")
+
+USERS = Dataset("usuarios", "id bigint, nome string, email string, idade bigint, genero string, telefone string")
 USER_DETAILS = ["nome", "email", "idade", "genero", "telefone"]
 
 # One row per user record ever loaded, not one per company.
-COMPANIES_TABLE = "empresas"
-COMPANIES = "id bigint, usuario_id bigint, nome_empresa string, cargo string, departamento string"
+COMPANIES = Dataset("empresas", "id bigint, usuario_id bigint, nome_empresa string, cargo string, departamento string")
 JOB_DETAILS = ["nome_empresa", "cargo", "departamento"]
 
-INDICATORS_TABLE = "indicadores"
-INDICATORS = "nm_indicador string, vlr_indicador double"
+INDICATORS = Dataset("indicadores", "nm_indicador string, vlr_indicador double")
 
 # The order in which records take effect.
 LOAD_ORDER = ["fetched_at", "response_id", "record_pos"]

@@ -16,6 +16,7 @@ from tallyhouse.functions.csv_fields import TEXT, Form, split_fields
 from tallyhouse.operators.reshape import compute_once
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.files import scan_lines
+from tallyhouse.sources.scratch import stage
 
 # Field values that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN")
@@ -30,8 +31,9 @@ FORMS = {"bigint": WHOLE_NUMBER, "double": PLAIN_DECIMAL, "string": TEXT}
 
 
 def _headers(lines: DataFrame, separator: str) -> DataFrame:
-    first_lines = lines.where(F.col("line_no") == 1)
-    return first_lines.select("file_id", split_fields("line_text", separator).alias("names")).dropna()
+    """``(file_id, names)`` for the files whose header splits. Staged, so the lines are searched for them once."""
+    first_lines = compute_once(lines.where(F.col("line_no") == 1), names=split_fields("line_text", separator))
+    return stage(first_lines.select("file_id", "names").dropna())
 
 
 def _data_lines(lines: DataFrame, separator: str, layouts: DataFrame) -> DataFrame:
@@ -56,11 +58,11 @@ def parse_lines(
     layouts = _headers(lines, separator).select("file_id", F.size("names").alias("width"), positions.alias("at"))
     fields = F.col("fields")
 
-    def text_at(position: Column) -> Column:
-        text = F.get(fields, position)
+    def text_of(column: int) -> Column:
+        text = F.get(fields, F.col("at")[column])
         return F.when(~text.isin(*null_tokens), text)
 
-    bound = compute_once(_data_lines(lines, separator, layouts), texts=F.transform("at", text_at))
+    bound = compute_once(_data_lines(lines, separator, layouts), texts=F.array(*map(text_of, range(len(forms)))))
     texts = {name: F.col("texts")[index] for index, name in enumerate(forms)}
     typed = compute_once(bound, row=F.struct(*[form.read(texts[name]).alias(name) for name, form in forms.items()]))
 

@@ -1,7 +1,9 @@
-"""Input tables kept side by side in one folder, each as ``<name>.parquet``: a file or a folder of files."""
+"""Input tables in Parquet, read with a declared schema."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import folders
@@ -10,19 +12,29 @@ from tallyhouse.sources import folders
 MAX_FILE_AGE = "36500d"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+@dataclass(frozen=True)
+class Dataset:
+    """A table's name and DDL schema. In a folder of inputs it is ``<name>.parquet``: a file or a folder of files."""
+
+    name: str
+    schema: str
+
+    def path(self, data_dir: str) -> str:
+        """Where the table lies in a folder of inputs."""
+        return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
 
+    def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table in a folder of inputs."""
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
+        """The table in a folder of inputs, as a stream of its files."""
+        return stream_parquet(spark, self.path(data_dir), self.schema, files_per_batch)
 
 
-def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [scan_table(spark, data_dir, name) for name in names]
+def scan_table(spark: SparkSession, location: str) -> DataFrame:
+    """Any table: a Parquet path if ``location`` holds a slash, else a name in the catalog such as ``sales.orders``."""
+    return spark.read.parquet(location) if "/" in location else spark.table(location)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -36,8 +48,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
     return reader.parquet(path)
-
-
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table as a stream of its files."""
-    return stream_parquet(spark, table_path(data_dir, name), scan_table(spark, data_dir, name).schema.toDDL())

@@ -151,11 +151,12 @@ class PartitionedTable:
         self.spark, self.schema, self.partition_by = store.spark, schema, list(partition_by)
         self.path = store.path(name)
 
-    def ensure(self, initial_rows: DataFrame | None = None) -> None:
+    def ensure(self, initial_rows: DataFrame | None = None) -> PartitionedTable:
         """Create the folder if it is absent, and fill it with ``initial_rows`` if it has no partition yet."""
         folders.create(self.spark, self.path)
         if initial_rows is not None and not self.partitions():
             self.append(initial_rows)
+        return self
 
     def read(self) -> DataFrame:
         """All rows. A filter on a partition column skips the other folders."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
 from tallyhouse.plans.reconciliation.schemas import TABLES
 from tallyhouse.plans.users.indicators import list_indicators
-from tallyhouse.plans.users.schemas import COMPANIES_TABLE, USERS_TABLE
-from tallyhouse.sources.datasets import scan_table, scan_tables, stream_table
+from tallyhouse.plans.users.schemas import COMPANIES, RESPONSES, USERS
 from tallyhouse.sources.tables import Store
 from tallyhouse.streaming import payments, users
 from tallyhouse.streaming.reconciliation import LiveReconciliation
@@ -16,42 +16,42 @@ from tallyhouse.streaming.reconciliation import LiveReconciliation
 def users_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest record after all responses have landed."""
     store = Store.scratch(spark)
-    users.upsert_users(stream_table(spark, data_dir, "user_responses"), store).awaitTermination()
+    users.upsert_users(RESPONSES.stream(spark, data_dir), store).awaitTermination()
     return users.live_users(store).read().drop("record_pos")
 
 
 def indicators_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four indicators after all responses were applied to the stored tables."""
     live = users.LiveIndicators(Store.scratch(spark))
-    stored = scan_tables(spark, data_dir, USERS_TABLE, COMPANIES_TABLE)
-    live.start(stream_table(spark, data_dir, "user_responses"), *stored).awaitTermination()
+    stored = USERS.scan(spark, data_dir), COMPANIES.scan(spark, data_dir)
+    live.start(RESPONSES.stream(spark, data_dir), *stored).awaitTermination()
     return list_indicators(live.indicators)
 
 
 def payments_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was loaded, quarantined and archived of each arriving file."""
     router = payments.ArrivalRouter(Store.scratch(spark))
-    lines = stream_table(spark, data_dir, "payment_lines")
-    router.follow_lines(lines, lambda: scan_table(spark, data_dir, "payment_deliveries")).awaitTermination()
+    lines = LINES.stream(spark, data_dir)
+    router.follow_lines(lines, lambda: DELIVERIES.scan(spark, data_dir)).awaitTermination()
     return router.report()
 
 
 def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment once, corrections included."""
     store = Store.scratch(spark)
-    payments.pass_on_once(stream_table(spark, data_dir, "payment_lines"), store).awaitTermination()
+    payments.pass_on_once(LINES.stream(spark, data_dir), store).awaitTermination()
     return payments.unique_payments(store)
 
 
 def payments_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by hour of payment and channel."""
     store = Store.scratch(spark)
-    payments.total_by_hour(stream_table(spark, data_dir, "payments"), store).awaitTermination()
+    payments.total_by_hour(PRODUCTION.stream(spark, data_dir), store).awaitTermination()
     return payments.hourly_totals(store).read()
 
 
 def reconcile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings still open after all rows have reached both copies."""
     live = LiveReconciliation(Store.scratch(spark))
-    live.start(*[stream_table(spark, data_dir, name) for name in TABLES.values()]).awaitTermination()
+    live.start(*[table.stream(spark, data_dir) for table in TABLES.values()]).awaitTermination()
     return live.open_findings.read()

@@ -13,6 +13,7 @@ from tallyhouse.plans.users import indicators, schemas
 from tallyhouse.plans.users.load import UserTables
 from tallyhouse.plans.users.responses import accepted_records
 from tallyhouse.plans.users.schemas import LOAD_ORDER
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.tables import Store, Table
 from tallyhouse.streaming.runner import UpsertTable, batch_tag, start
@@ -22,7 +23,7 @@ _LOAD_ORDER_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, record_pos i
 
 def live_users(store: Store) -> UpsertTable:
     """The table that ``upsert_users`` maintains: each user with the place of their record in the load order."""
-    return UpsertTable(store, "usuarios_live", f"{schemas.USERS}, {_LOAD_ORDER_SCHEMA}", ["id"])
+    return UpsertTable(store, "usuarios_live", f"{schemas.USERS.schema}, {_LOAD_ORDER_SCHEMA}", ["id"])
 
 
 def upsert_users(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -59,9 +60,13 @@ class LiveIndicators:
         """Follow ``responses``. The stored ``users`` and ``companies`` are read on the first start only."""
         stored = users.select("id", F.lit(True).alias("is_user"), "idade", "genero")
         unplaced = {name: F.lit(None) for name in LOAD_ORDER}
-        self._people.ensure(stored.join(indicators.it_rows_per_user(companies), "id", "full").withColumns(unplaced))
-        self._departments.ensure(companies.select("departamento").dropna().distinct())
-        self._sums.ensure(indicators.indicator_sums(users, companies))
+        people = stored.join(indicators.it_rows_per_user(companies), "id", "full").withColumns(unplaced)
+        run_together(
+            self.store.spark,
+            lambda: self._people.ensure(people),
+            lambda: self._departments.ensure(companies.select("departamento").dropna().distinct()),
+            lambda: self._sums.ensure(indicators.indicator_sums(users, companies)),
+        )
         self.indicators.ensure(indicators.stack_indicators(self._sums.read()))
         records = accepted_records(responses).select("id", "idade", "genero", "departamento", *LOAD_ORDER)
         return start(records.writeStream.foreachBatch(self.apply), self.store, "live_indicators", every)

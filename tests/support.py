@@ -1,12 +1,15 @@
 """Helpers shared by the tests."""
 
+import io
 import math
-from contextlib import contextmanager
+import os
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,3 +68,49 @@ def settings(spark, values):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def physical_plan(result):
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+def components_by_hand(nodes, edges):
+    """The smallest node that each node is connected to."""
+    members = {node: {node} for node in nodes}
+    for one, other in edges:
+        small, large = sorted([members[one], members[other]], key=len)
+        if small is not large:
+            large |= small
+            members.update(dict.fromkeys(small, large))
+    return {node: min(group) for node, group in members.items()}
+
+
+def data_files(path):
+    """The Parquet files under a folder, with the time each was written."""
+    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
+def failing(result):
+    """The same frame, except that computing it fails, as a job that is stopped midway does."""
+    return result.where(F.raise_error("stopped midway").isNull())
+
+
+class Landing:
+    """A landing folder of payment files, filled one delivery after another."""
+
+    def __init__(self, root):
+        root.mkdir(exist_ok=True)
+        self.root, self.path, self.deliveries = root, str(root), 0
+
+    def deliver(self, run_date, *files):
+        """Land the next delivery, a second after the one before. Each file is a list of lines."""
+        self.deliveries += 1
+        folder = self.root / f"run_date={run_date}" / f"delivery_id={self.deliveries}"
+        folder.mkdir(parents=True)
+        for number, lines in enumerate(files):
+            file = folder / f"part-{number}.csv"
+            file.write_text("".join(f"{line}\n" for line in lines))
+            os.utime(file, (self.deliveries, self.deliveries))

@@ -148,7 +148,12 @@ def reconcile(
 
 @command
 def reconcile_exports(
-    store: Store, local: str, gcp: str, variant: str = "columns", first_id: int | None = None, last_id: int | None = None
+    store: Store,
+    local: str,
+    gcp: str,
+    variant: str = "columns",
+    first_id: int | None = None,
+    last_id: int | None = None,
 ) -> DataFrame:
     """Load both CSV exports, compare them and replace the stored findings."""
     lines = {LOCAL: scan_lines(store.spark, local), GCP: scan_lines(store.spark, gcp)}
@@ -166,8 +171,9 @@ def export_findings(store: Store, source: str, target: str, key: str = KEY) -> D
 def repair(store: Store, source: str | None = None, target: str | None = None, key: str = KEY) -> DataFrame:
     """Write the cloud copy repaired from the source. By default both are the store's own tables."""
     local, gcp = Table(store, TABLES[LOCAL].name), Table(store, TABLES[GCP].name)
-    copies = [scan_table(store.spark, given) if given else own.read() for given, own in ((source, local), (target, gcp))]
-    return bags.repair_target(*copies, gcp, key).groupBy("repair_action").count()
+    truth = scan_table(store.spark, source) if source else local.read()
+    copy = scan_table(store.spark, target) if target else gcp.read()
+    return bags.repair_target(truth, copy, gcp, key).groupBy("repair_action").count()
 
 
 @command
@@ -236,8 +242,8 @@ def build_parser() -> argparse.ArgumentParser:
         parameters = inspect.signature(function).parameters
         for option, parameter in parameters.items():
             if option in OPTIONS:
-                presence = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
-                subcommand.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option], **presence)
+                flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
+                subcommand.add_argument(flag, required=required, default=parameter.default, **OPTIONS[option])
         if "store" in parameters:
             subcommand.add_argument("--namespace", help="also show the written tables to SQL in this schema")
     return parser

@@ -32,7 +32,8 @@ def split_fields(line: Column | str, separator: str) -> Column:
     delimited = F.concat(F.lit(separator), line)
     unquoted = F.replace(F.regexp_replace(delimited, field, f"{_FIELD_MARK}$1$2"), F.lit('""'), F.lit('"'))
     quoted_fields = F.split(F.substr(unquoted, F.lit(len(_FIELD_MARK) + 1)), _FIELD_MARK)
-    return F.when(~line.contains('"'), F.split(line, escaped)).when(delimited.rlike(rf"\A(?:{field})++\z"), quoted_fields)
+    well_formed = delimited.rlike(rf"\A(?:{field})++\z")
+    return F.when(~line.contains('"'), F.split(line, escaped)).when(well_formed, quoted_fields)
 
 
 @dataclass(frozen=True)

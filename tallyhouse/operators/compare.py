@@ -140,11 +140,11 @@ def unsettled_rows(source: DataFrame, target: DataFrame, key: str, bounds: KeyRa
     rows = stack_sides(filter_key_range(source, key, bounds), filter_key_range(target, key, bounds))
     variants = {name: F.count_if(F.col(copies) > 0) for name, copies in zip(VARIANTS, COPIES)}
     hot = HotKeys.find(rows, [key])
-    ordinary = tally_by(rows.where(~hot.holds_row()).repartition(key), source.columns)
-    tallied = aggregate_in_place(ordinary, [key], variants)
+    ordinary_rows, hot_rows = hot.split(rows)
+    # One shuffle by key serves both the tally and the counts. Hot keys are shuffled by the whole row instead.
+    tallied = aggregate_in_place(tally_by(ordinary_rows.repartition(key), source.columns), [key], variants)
     if hot:
-        crowded = tally_by(rows.where(hot.holds_row()), source.columns)
-        tallied = tallied.unionByName(aggregate_and_join(crowded, [key], variants))
+        tallied = tallied.unionByName(aggregate_and_join(tally_by(hot_rows, source.columns), [key], variants))
     settled = (F.least(*COPIES) > 0) & (F.greatest(*VARIANTS) == 1)
     return stage(tallied.where(~settled).hint("rebalance"))
 
@@ -166,7 +166,9 @@ def differing_pairs(unsettled: DataFrame, key: str, rule: Rule) -> DataFrame:
 
     A key with many distinct rows is cut into a grid of blocks, which spreads its pairs over the cluster.
     """
-    distinct = tally_by(unsettled.where(on_both_sides()), list(dict.fromkeys([key, *rule.columns, *VARIANTS])))
+    distinct = unsettled.where(on_both_sides())
+    if ignored := distinct.drop(key, *rule.columns, *COPIES, *VARIANTS).columns:
+        distinct = tally_by(distinct, distinct.drop(*ignored, *COPIES).columns)
     cell = [key, "source_block", "target_block"]
 
     def blocks(side: str) -> Column:
@@ -182,6 +184,6 @@ def differing_pairs(unsettled: DataFrame, key: str, rule: Rule) -> DataFrame:
         )
 
     # A fixed number of tasks: judged by their small input, these would be merged into one.
-    spread = rows_of("source", "target").repartition(shuffle_partitions(unsettled), *cell)
+    spread = rows_of("source", "target").repartition(shuffle_partitions(unsettled.sparkSession), *cell)
     pairs = spread.join(rows_of("target", "source"), cell).where(rule.differs(F.col("source"), F.col("target")))
     return pairs.select(key, *SIDES, pairs_of_copies().alias("copies"))

@@ -9,41 +9,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys, with_group_aggregates
+from tallyhouse.operators.skew import HotKeys, aggregate_in_place, lookup, part_rows, with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 
+def connected_by_groups(memberships: DataFrame, node: str, hot: HotKeys | None = None) -> DataFrame:
+    """``(node, root)`` for every node that shares a group, named by the other columns, with another node.
+
+    A group's members are never paired. Its smallest member leads it, only leaders are linked, through the nodes
+    that are in several groups, and the members follow their leader at the end.
+    """
+    group = memberships.drop(node).columns
+    led = with_group_aggregates(memberships, group, {"leader": F.min(node), "last": F.max(node)}, hot)
+    shared = led.where(F.col("leader") < F.col("last")).select(node, "leader").distinct()
+    anchored = stage(aggregate_in_place(shared, [node], {"anchor": F.min("leader")}))
+    roots = connected_components(anchored, "leader", "anchor").withColumnRenamed("node", "anchor")
+    followers = lookup(anchored.where(F.col("leader") == F.col("anchor")), roots, ["anchor"], "left")
+    return followers.select(node, F.coalesce("root", "anchor").alias("root"))
+
+
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``(node, root)`` for every linked node except the roots; a root is the smallest node of its component."""
     ends = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
     )
     links = stage(ends.distinct())
-    while not _only_stars(links):
-        hot = HotKeys.find(_both_ways(links), ["node"])
-        links = stage(_small_star(_large_star(links, hot), hot))
-    return links.withColumnRenamed("neighbour", "root")
+    hub_degree = part_rows(edges.sparkSession, 2 * links.count())
+    while True:
+        unfinished, hubs = _inspect(links, hub_degree)
+        if not unfinished:
+            return links.withColumnRenamed("neighbour", "root")
+        links = stage(_small_star(_large_star(links, hubs), hubs))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("neighbour", "node"))
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
-    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("neighbour").alias("smallest"))
-    return nodes.where((F.col("smallest") < F.col("node")) & (F.col("links") > 1)).isEmpty()
+def _inspect(links: DataFrame, hub_degree: float) -> tuple[int, HotKeys]:
+    """How many nodes are not yet the root or a leaf of a star, and which nodes have very many links."""
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
+    degree = F.col("degree")
+    unfinished, hubs = nodes.agg(
+        F.count_if((F.col("smallest") < F.col("node")) & (degree > 1)),
+        F.collect_list(F.when(degree > hub_degree, F.xxhash64("node"))),
+    ).first()
+    return unfinished, HotKeys(["node"], hubs)
 
 
-def _large_star(links: DataFrame, hot: HotKeys) -> DataFrame:
+def _large_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node's larger neighbours to the smallest node it knows."""
-    known = with_group_aggregates(_both_ways(links), ["node"], {"smallest": F.min("neighbour")}, hot)
+    known = with_group_aggregates(_both_ways(links), ["node"], {"smallest": F.min("neighbour")}, hubs)
     larger = known.where(F.col("neighbour") > F.col("node"))
     return larger.select("neighbour", F.least("node", "smallest")).toDF("node", "neighbour")
 
 
-def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
+def _small_star(links: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    known = with_group_aggregates(links, ["node"], {"smallest": F.min("neighbour")}, hot)
+    known = with_group_aggregates(links, ["node"], {"smallest": F.min("neighbour")}, hubs)
     moved = F.when(F.col("neighbour") == F.col("smallest"), F.col("node")).otherwise(F.col("neighbour"))
     return known.select(moved, "smallest").toDF("node", "neighbour").distinct()

@@ -26,7 +26,9 @@ def upsert_by_key(
     """Insert or wholly replace rows of ``current`` with each key's greatest ``batch`` row by ``order``.
 
     Nulls in the batch replace stored values, keys outside the batch stay, and the result has the columns of
-    ``current``. ``action`` names an extra column that says ``inserted``, ``replaced`` or ``kept``. One shuffle.
+    ``current``. Where ``current`` repeats a key, its greatest row stands for it: by ``order``, then by its other
+    columns from the left. ``action`` names an extra column that says ``inserted``, ``replaced`` or ``kept``.
+    All of it takes one shuffle.
     """
     both = current.withColumn("_incoming", F.lit(False)).unionByName(
         batch.withColumn("_incoming", F.lit(True)).select(*dict.fromkeys([*current.columns, *order]), "_incoming"),

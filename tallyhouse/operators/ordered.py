@@ -26,7 +26,12 @@ _EXACT_JSON = {
 
 @dataclass(frozen=True)
 class Step:
-    """A window function in the parts that let it run slice by slice."""
+    """A window function in the parts that let it run slice by slice.
+
+    ``within`` computes it from ``value`` over the rows of one slice. ``summarize`` reduces a slice to one value,
+    given each row's position. ``across`` computes, over the summaries in order, what the other slices contribute.
+    ``combine`` joins the two; its second argument is null where they contribute nothing.
+    """
 
     value: Column
     within: Callable[[Column, WindowSpec], Column]
@@ -70,14 +75,20 @@ def group_sum(value: Column | str) -> Step:
     def whole(column: Column, window: WindowSpec) -> Column:
         return F.sum(column).over(_up_to(window, Window.unboundedFollowing))
 
-    return Step(as_column(value), whole, lambda column, _: F.sum(column), whole, lambda own, all_: F.coalesce(all_, own))
+    return Step(
+        as_column(value),
+        within=whole,
+        summarize=lambda column, _: F.sum(column),
+        across=whole,
+        combine=lambda own, all_slices: F.coalesce(all_slices, own),
+    )
 
 
 def _neighbour(columns: Sequence[Column | str], shift: Callable, edge_row: Callable) -> Step:
     def shifted(column: Column, window: WindowSpec) -> Column:
         return shift(column).over(window)
 
-    return Step(F.struct(*columns), shifted, edge_row, shifted, F.coalesce)
+    return Step(F.struct(*columns), within=shifted, summarize=edge_row, across=shifted, combine=F.coalesce)
 
 
 def previous(*columns: Column | str) -> Step:
@@ -132,8 +143,8 @@ class Ordering:
         within = sliced.withColumns({name: step.within(step.value, window) for name, step in steps.items()})
         if not self.cut_count:
             return within
-        key = F.struct(SLICE, *self.by)
-        joined = within.withColumn("_key", key).join(F.broadcast(self._from_other_slices(sliced, steps)), "_key", "left")
+        others = F.broadcast(self._from_other_slices(sliced, steps))
+        joined = within.withColumn("_key", F.struct(SLICE, *self.by)).join(others, "_key", "left")
         combined = {name: step.combine(F.col(name), F.col("_others")[name]) for name, step in steps.items()}
         return joined.withColumns(combined).drop("_key", "_others")
 

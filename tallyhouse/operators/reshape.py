@@ -51,11 +51,9 @@ def repeat_rows(rows: DataFrame, copies: str, index: str = "copy_no") -> DataFra
     A row with very many copies is dealt out in chunks first, so that no task expands it alone.
     """
     count, one = F.col(copies), F.lit(1).cast("bigint")
-    few = rows.where(count.between(1, COPIES_PER_CHUNK)).withColumn("_first", one)
-    many = rows.where(count > COPIES_PER_CHUNK).withColumn(
-        "_first", F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK))
-    )
-    chunks = few.union(many.repartition(shuffle_partitions(rows), *many.columns))
+    firsts = F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK))
+    chunks = rows.where(count > 0).withColumn("_first", firsts)
+    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
     last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), count)
     return chunks.withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")
 

@@ -1,11 +1,12 @@
 """Joins and group aggregates that stay parallel when one key holds a large share of the rows.
 
-Samples here only decide how rows are spread over tasks. Results are the same whichever keys are found hot.
+The rows are split in two. Those of ordinary keys are shuffled as usual. Those of the few hot keys stay where they
+are, spread over the tasks that read them, and what they need is broadcast to them. A sample decides which keys are
+hot; the results are the same whichever it picks.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,63 +15,60 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-# No key is split into parts smaller than this many rows.
+# A part is the most rows of one key that go to one task. It is never smaller than this setting.
 MIN_PART_ROWS_SETTING = "spark.tallyhouse.minPartRows"
 DEFAULT_MIN_PART_ROWS = 2000
 
-PARTS_PER_SHUFFLE_PARTITION = 2
+# Several parts per task even out the load. Beyond ENOUGH_PARTS there is one per task.
+PARTS_PER_TASK = 8
+ENOUGH_PARTS = 4096
 SAMPLES_PER_PART = 32
 
 _BYTES_PER_FIELD = 16
-_SALT = "_salt"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def part_sample(rows: DataFrame) -> DataFrame | None:
-    """A sample in which ``SAMPLES_PER_PART`` rows stand for one part, a task's fair share of ``rows``.
+def part_rows(spark: SparkSession, row_count: int) -> float:
+    """The size of a part of a table. The number of parts follows the number of tasks, not the data."""
+    tasks = shuffle_partitions(spark)
+    parts = max(tasks, min(PARTS_PER_TASK * tasks, ENOUGH_PARTS))
+    return max(row_count / parts, int(spark.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS))))
 
-    Its size follows the number of shuffle partitions, not the data. None when all rows fit in one part.
-    """
-    smallest_part = int(rows.sparkSession.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS)))
-    count = rows.count()
-    part_rows = max(count / (PARTS_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)), smallest_part)
-    return rows.sample(min(1.0, SAMPLES_PER_PART / part_rows), seed=0) if count > part_rows else None
+
+def part_sample(rows: DataFrame) -> DataFrame | None:
+    """A sample in which ``SAMPLES_PER_PART`` rows stand for one part; None when all rows fit in one."""
+    row_count = rows.count()
+    size = part_rows(rows.sparkSession, row_count)
+    return rows.sample(min(1.0, SAMPLES_PER_PART / size), seed=0) if row_count > size else None
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill more than one part, by hash, with the number of parts each needs.
-
-    Every such key takes a whole part, so there are at most a few per shuffle partition.
-    """
+    """The hashes of the keys that fill more than one part. There cannot be more of them than there are parts."""
 
     columns: Sequence[str]
-    parts: Mapping[int, int]
+    hashes: Sequence[int] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
         """Estimate the hot keys from a sample of the key columns. Null is a key like any other."""
         sample = part_sample(rows.select(*columns))
         if sample is None:
-            return cls(columns, {})
+            return cls(columns)
         counts = sample.groupBy(F.xxhash64(*columns)).count().where(F.col("count") > SAMPLES_PER_PART)
-        return cls(columns, {key: math.ceil(count / SAMPLES_PER_PART) for key, count in counts.collect()})
+        return cls(columns, [key for key, _ in counts.collect()])
 
     def __bool__(self) -> bool:
-        return bool(self.parts)
-
-    def holds_row(self) -> Column:
-        """Whether the row's key is hot. Never null."""
-        return F.xxhash64(*self.columns).isin(list(self.parts)) if self else F.lit(False)
+        return bool(self.hashes)
 
-    def parts_of_row(self) -> Column:
-        """The number of parts for the row's key: 1 unless it is hot."""
-        by_key = F.create_map(*[F.lit(number).cast("bigint") for pair in self.parts.items() for number in pair])
-        return F.when(self.holds_row(), by_key[F.xxhash64(*self.columns)]).otherwise(1)
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and the rows of hot ones."""
+        is_hot = F.xxhash64(*self.columns).isin(list(self.hashes)) if self else F.lit(False)
+        return rows.where(~is_hot), rows.where(is_hot)
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -91,24 +89,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with one row per key.
 
-    A table that measures small enough is broadcast. Otherwise each hot key is salted: its rows are dealt over
-    several tasks by the ``spread_by`` columns, which should tell them apart, and its table row goes to each task.
-    The salt is a hash, so a recomputed task deals its rows the same way. Both inputs are read more than once.
+    A table that measures small enough is broadcast. Of a larger one only the rows of hot keys are, one for each,
+    and the rest is joined by a shuffle. Both inputs are read more than once.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup keeps or drops rows of its left side; {how!r} does more")
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
+        return rows.join(F.broadcast(table), on, how)
     hot = HotKeys.find(rows, on)
     if not hot:
-        return rows.join(table, list(on), how)
-    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), hot.parts_of_row()))
-    same_types = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    repeated = same_types.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), hot.parts_of_row() - 1)))
-    return salted.join(repeated, [*on, _SALT], how).drop(_SALT)
+        return rows.join(table, on, how)
+    ordinary_rows, hot_rows = hot.split(rows)
+    # Equal values hash alike only when their types are the same.
+    _, hot_entries = hot.split(table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on}))
+    return ordinary_rows.join(table, on, how).unionByName(hot_rows.join(F.broadcast(hot_entries), on, how))
 
 
 def aggregate_in_place(rows: DataFrame, by: Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
@@ -132,5 +129,6 @@ def with_group_aggregates(
     Pass ``hot`` when the hot keys are already known, to save the sampling pass.
     """
     hot = HotKeys.find(rows, by) if hot is None else hot
-    ordinary = aggregate_in_place(rows.where(~hot.holds_row()), by, aggregates)
-    return ordinary.unionByName(aggregate_and_join(rows.where(hot.holds_row()), by, aggregates)) if hot else ordinary
+    ordinary_rows, hot_rows = hot.split(rows)
+    ordinary = aggregate_in_place(ordinary_rows, by, aggregates)
+    return ordinary.unionByName(aggregate_and_join(hot_rows, by, aggregates)) if hot else ordinary

@@ -20,7 +20,7 @@ WAIT_SECONDS = 7200
 
 
 def plan_routes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """Where each delivery would go, whether it is its date's current one, and its size. Nothing is parsed or written."""
+    """Where each delivery would go, whether it is its date's current one, and its size. Nothing is written."""
     last_of_date = F.max(F.struct(*ARRIVAL_ORDER)).over(Window.partitionBy("run_date"))
     return with_record_counts(deliveries, lines).select(
         "delivery_id",
@@ -124,8 +124,10 @@ def redelivery_changes(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     ).dropna(how="all", subset=["previous_id", "next_id"])
 
     def role(later: str, earlier: str, sign: int) -> Column:
-        return F.struct(F.col(later).alias("delivery_id"), F.col(earlier).alias("previous_id"), F.lit(sign).alias("sign"))
+        compared = F.col(later).alias("delivery_id"), F.col(earlier).alias("previous_id")
+        return F.struct(*compared, F.lit(sign).alias("sign"))
 
+    # A line counts for its own delivery against the one before, and against the one after.
     roles = F.array(role("delivery_id", "previous_id", 1), role("next_id", "delivery_id", -1))
     payment = ["delivery_id", "payment_id", "run_date", "previous_id"]
     texts = (

@@ -25,16 +25,17 @@ def control_totals(deliveries: DataFrame, lines: DataFrame, payments: DataFrame)
     for name in ("file", "stored"):
         sums.append(F.count_if(origin == name).alias(f"{name}_rows"))
         sums.append(money_total(F.when(origin == name, F.col("amount"))).alias(f"{name}_amount"))
-    days = union_labelled(sources, "origin").groupBy("run_date").agg(*sums, F.bool_or(origin == "delivery").alias("came"))
+    delivered = F.bool_or(origin == "delivery").alias("delivered")
+    days = union_labelled(sources, "origin").groupBy("run_date").agg(*sums, delivered)
 
     balanced = (F.col("file_rows") == F.col("stored_rows")) & (F.col("file_amount") == F.col("stored_amount"))
     status = (
-        F.when(~F.col("came"), "no_file")
+        F.when(~F.col("delivered"), "no_file")
         .when(balanced, "balanced")
         .when(F.col("stored_rows") == 0, "not_loaded")
         .otherwise("unbalanced")
     )
-    return days.withColumn("status", status).drop("came")
+    return days.withColumn("status", status).drop("delivered")
 
 
 def monitor_volume(payments: DataFrame) -> DataFrame:

@@ -89,14 +89,16 @@ def delay_curve(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payment_count"), money_total("amount").alias("total_amount"))
     )
     month, collected = Window.partitionBy("due_month"), F.sum("total_amount")
-    return points.withColumn("cumulative_share", ratio(collected.over(month.orderBy("days_late")), collected.over(month)))
+    share = ratio(collected.over(month.orderBy("days_late")), collected.over(month))
+    return points.withColumn("cumulative_share", share)
 
 
 def late_payers(payments: DataFrame, users: DataFrame) -> DataFrame:
     """The payers whose last payment was late, with the streak of late payments it ends and how to reach them."""
     dues = stage(settled_dues(payments, "user_id").dropna(subset="user_id").drop("due_date"))
     position = F.struct(*PAYMENT_ORDER)
-    marked = with_group_aggregates(dues, ["user_id"], {"last_in_time": F.max(F.when(F.col("days_late") == 0, position))})
+    last_in_time = F.max(F.when(F.col("days_late") == 0, position))
+    marked = with_group_aggregates(dues, ["user_id"], {"last_in_time": last_in_time})
     in_streak = F.isnull("last_in_time") | (position > F.col("last_in_time"))
     payers = marked.groupBy("user_id").agg(
         F.count("*").alias("payment_count"),

@@ -46,7 +46,7 @@ def score_late_risk(payments: DataFrame, first_scored_run: dt.date) -> tuple[Dat
     else:
         model = _fit_average_payer(past)
         shifts = stage(_payer_shifts(_with_expectation(past, model)))
-        scored = _with_expectation(lookup(upcoming, shifts, ["user_id"], "left", spread_by=["payment_id"]), model)
+        scored = _with_expectation(lookup(upcoming, shifts, ["user_id"], "left"), model)
         scored = scored.withColumn("late_probability", _shifted(F.col("expected"), F.coalesce("shift", F.lit(0.0))))
 
     scored = stage(scored.select("payment_id", "user_id", "is_late", "late_probability"))

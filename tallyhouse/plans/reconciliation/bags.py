@@ -63,8 +63,8 @@ def repair_target(source: DataFrame, target: DataFrame, repaired: Table, key: st
     ``target`` may be ``repaired.read()``: the old rows stay readable until the new ones are complete.
     """
     plan = stage(plan_repair(source, target, key))
-    kept = lookup(target, plan.select(key), [key], "left_anti", spread_by=target.columns)
-    copied = lookup(source, plan.select(key), [key], "left_semi", spread_by=source.columns)
+    kept = lookup(target, plan.select(key), [key], "left_anti")
+    copied = lookup(source, plan.select(key), [key], "left_semi")
     repaired.replace(kept.unionByName(copied).select(*target.columns))
     if not plan_repair(source, repaired.read(), key).isEmpty():
         raise RuntimeError(f"{repaired.path} still differs from the source; did the source change during the repair?")

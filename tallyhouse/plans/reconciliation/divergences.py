@@ -68,7 +68,8 @@ def differing_cells(source: DataFrame, target: DataFrame, key: str = KEY) -> Dat
 def mismatch_rates(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """For every column, how many pairs hold two different values or a null on one side, and under how many keys."""
     columns = source.drop(key).columns
-    values = tally_by(to_cells(_contested(source, target, key), [key, *COPIES], columns), [key, "column_name", *CELL_SLOTS])
+    cells = to_cells(_contested(source, target, key), [key, *COPIES], columns)
+    values = tally_by(cells, [key, "column_name", *CELL_SLOTS])
     null = F.isnull("text") & F.isnull("whole") & F.isnull("real")
     source_known, target_known = (total(F.when(~null, F.col(copies))) for copies in COPIES)
     source_null, target_null = (total(F.when(null, F.col(copies))) for copies in COPIES)

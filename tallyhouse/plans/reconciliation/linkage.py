@@ -137,8 +137,8 @@ def _survival_rates(source: DataFrame, target: DataFrame, unsettled: DataFrame,
     columns = source.drop(key).columns
     shared = tally(source.select(key).dropna(), target.select(key).dropna()).where(F.least(*COPIES) > 0).count()
     edited = unsettled.where((F.col("source_variants") == 1) & (F.col("target_variants") == 1))
-    versions = edited.groupBy(key).agg(*[(F.min(F.struct(name)) != F.max(F.struct(name))).alias(name) for name in columns])
-    changes = versions.agg(*map(F.count_if, columns)).first()
+    differs = [(F.min(F.struct(name)) != F.max(F.struct(name))).alias(name) for name in columns]
+    changes = edited.groupBy(key).agg(*differs).agg(*map(F.count_if, columns)).first()
     return {name: 1 - (count + 0.5) / (shared + PRIOR_MATCHES) for name, count in zip(columns, changes)}
 
 

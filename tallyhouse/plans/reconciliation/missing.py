@@ -16,7 +16,7 @@ from tallyhouse.sources.scratch import stage
 def rows_missing_from(other: DataFrame, rows: DataFrame, key: str = KEY) -> DataFrame:
     """The ``rows``, repeats included, whose non-null key ``other`` lacks. Only the keys of ``other`` are read."""
     known = stage(filter_key_range(other.select(key), key).distinct())
-    return lookup(filter_key_range(rows, key), known, [key], "left_anti", spread_by=rows.columns)
+    return lookup(filter_key_range(rows, key), known, [key], "left_anti")
 
 
 def missing_runs(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:

@@ -50,6 +50,7 @@ def summarize_findings(findings: DataFrame, weight: Column | str | None = None)
     totals = findings.groupBy(FINDING_TYPE).agg(
         (F.count("*") if weight is None else F.sum(weight)).alias("total_inconsistencias")
     )
+    # One row per type is left, three at most.
     ranking = Window.orderBy(F.desc("total_inconsistencias"), FINDING_TYPE)
     return totals.withColumn("list_pos", F.row_number().over(ranking)).orderBy("list_pos")
 
@@ -66,7 +67,7 @@ def filter_finding_type(findings: DataFrame, kind: str) -> DataFrame:
 
 def preview_findings(findings: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first findings in listing order, without the run's stamps."""
-    return findings.select(FINDING_TYPE, FINDING_KEY, "descricao", "dados_local", "dados_gcp").orderBy(LISTING_ORDER).limit(rows)
+    return findings.drop("data_validacao", "data_processamento").orderBy(LISTING_ORDER).limit(rows)
 
 
 def export_sorted(

@@ -22,7 +22,7 @@ def current_jobs(companies: DataFrame, *columns: str) -> DataFrame:
 def join_users(companies: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """The company rows whose user is stored, each with these columns of that user."""
     people = users.select(F.col("id").alias("usuario_id"), *columns)
-    return lookup(companies, people, ["usuario_id"], "inner", spread_by=["id"]).withColumnRenamed("id", "empresa_id")
+    return lookup(companies, people, ["usuario_id"]).withColumnRenamed("id", "empresa_id")
 
 
 def with_clean_name(companies: DataFrame) -> DataFrame:

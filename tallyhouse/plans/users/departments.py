@@ -72,7 +72,9 @@ def count_moves(companies: DataFrame) -> DataFrame:
     """How often people go from one department to another, and each move's share of the departures."""
     placed = companies.dropna(subset="departamento").select("usuario_id", "id", "departamento")
     steps = scan_in_order(placed, ["usuario_id"], ["id"], before=previous("departamento")).select(
-        "usuario_id", F.col("before.departamento").alias("from_department"), F.col("departamento").alias("to_department")
+        "usuario_id",
+        F.col("before.departamento").alias("from_department"),
+        F.col("departamento").alias("to_department"),
     )
     moves = (
         steps.where(F.col("from_department") != F.col("to_department"))

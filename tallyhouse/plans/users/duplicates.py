@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import digits_only, fold_case
-from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.operators.components import connected_by_groups
+from tallyhouse.operators.skew import HotKeys, with_group_aggregates
 from tallyhouse.plans.users.companies import with_clean_name
 from tallyhouse.sources.scratch import stage
 
@@ -27,8 +27,7 @@ def contact_clusters(users: DataFrame) -> DataFrame:
     email = F.when(F.col("email").contains("@"), fold_case(F.trim("email")))
     phone = F.nullif(digits_only("telefone"), F.lit(""))
     contacts = stage(users.select("id", F.explode(F.array(email, phone)).alias("contact")).dropna())
-    links = with_group_aggregates(contacts, ["contact"], {"first_user": F.min("id")})
-    members = _with_cluster(users.select("id"), links, "first_user")
+    members = _with_cluster(users.select("id"), connected_by_groups(contacts, "id"))
     return with_group_aggregates(members, ["cluster_id"], {"cluster_size": F.count("*")})
 
 
@@ -38,16 +37,12 @@ def name_clusters(companies: DataFrame) -> DataFrame:
     A typo inserts, deletes or replaces one character.
     """
     spellings = companies.groupBy("nome_empresa").agg(F.count("*").alias("rows"), F.min("id").alias("id"))
-    names = stage(
-        with_clean_name(spellings).groupBy("clean_name").agg(F.sum("rows").alias("company_rows"), F.min("id").alias("id"))
-    )
-    links = with_group_aggregates(_typo_patterns(names), ["hole", "rest"], {"first_name": F.min("id")})
-    preference = F.struct(-F.col("company_rows"), "clean_name")
-    clustered = with_group_aggregates(
-        _with_cluster(names, links, "first_name"),
-        ["cluster_id"],
-        {"preferred": F.min(preference), "cluster_size": F.count("*")},
-    )
+    per_name = with_clean_name(spellings).groupBy("clean_name")
+    names = stage(per_name.agg(F.sum("rows").alias("company_rows"), F.min("id").alias("id")))
+    # The names of one pattern differ in one character, so the alphabet bounds their number and none is hot.
+    roots = connected_by_groups(_typo_patterns(names), "id", HotKeys(["hole", "rest"]))
+    per_cluster = {"preferred": F.min(F.struct(-F.col("company_rows"), "clean_name")), "cluster_size": F.count("*")}
+    clustered = with_group_aggregates(_with_cluster(names, roots), ["cluster_id"], per_cluster)
     return clustered.select(
         "clean_name", "company_rows", F.col("preferred.clean_name").alias("canonical_name"), "cluster_size"
     )
@@ -67,7 +62,6 @@ def _typo_patterns(names: DataFrame) -> DataFrame:
     return patterns.withColumn("rest", F.when(F.length(rest) < DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)))
 
 
-def _with_cluster(nodes: DataFrame, links: DataFrame, linked_to: str) -> DataFrame:
+def _with_cluster(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """``nodes`` with the smallest ``id`` they are connected to, as ``cluster_id``."""
-    roots = connected_components(links, "id", linked_to).withColumnRenamed("node", "id")
     return stage(nodes.join(roots, "id", "left").select(*nodes.columns, F.coalesce("root", "id").alias("cluster_id")))

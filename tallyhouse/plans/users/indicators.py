@@ -137,9 +137,8 @@ def indicators_per_day(records: DataFrame) -> DataFrame:
     A day is not recomputed from all earlier records. Each user's day adds their new state and takes back the one
     before, and the daily changes are then accumulated. Both windows hold one row per calendar day at most.
     """
-    records = stage(
-        records.select("id", F.to_date("fetched_at").alias("as_of_date"), *LOAD_ORDER, "idade", "genero", "departamento")
-    )
+    day = F.to_date("fetched_at").alias("as_of_date")
+    records = stage(records.select("id", day, *LOAD_ORDER, "idade", "genero", "departamento"))
     user_days = greatest_per_key(records, ["id", "as_of_date"], LOAD_ORDER, it_rows=F.count_if(in_it_department()))
     history = Window.partitionBy("id").orderBy("as_of_date")
     state = F.struct("idade", "genero", F.sum("it_rows").over(history).alias("it_rows"))

@@ -62,7 +62,8 @@ def open_envelopes(responses: DataFrame, element_type: str = "variant") -> DataF
 
 def raw_records(responses: DataFrame) -> DataFrame:
     """One row per element of every readable array, complete or not, as the variant ``raw``."""
-    return open_envelopes(responses).select("response_id", "fetched_at", F.posexplode("elements").alias("record_pos", "raw"))
+    element = F.posexplode("elements").alias("record_pos", "raw")
+    return open_envelopes(responses).select("response_id", "fetched_at", element)
 
 
 def _required_values(record: Column) -> dict[str, tuple[Column, list[str]]]:

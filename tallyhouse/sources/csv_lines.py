@@ -37,7 +37,7 @@ def _headers(lines: DataFrame, separator: str) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, separator: str, layouts: DataFrame) -> DataFrame:
-    data = lookup(lines.where(F.col("line_no") > 1), layouts, ["file_id"], "left", spread_by=["line_no"])
+    data = lookup(lines.where(F.col("line_no") > 1), layouts, ["file_id"], "left")
     return compute_once(data, fields=split_fields("line_text", separator))
 
 
@@ -100,7 +100,8 @@ def infer_column_types(lines: DataFrame, separator: str, null_tokens: Sequence[s
     """
     headers = _headers(lines, separator)
     data = _data_lines(lines, separator, headers.select("file_id", F.size("names").alias("width")))
-    values = data.where(F.size("fields") == F.col("width")).select("file_id", F.posexplode("fields").alias("at", "text"))
+    full_lines = data.where(F.size("fields") == F.col("width"))
+    values = full_lines.select("file_id", F.posexplode("fields").alias("at", "text"))
     names = headers.select("file_id", F.posexplode("names").alias("at", "column_name"))
 
     text = F.col("text")

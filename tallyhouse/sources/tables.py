@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
 
-_WRITE_FOLDER = re.compile(r"(?P<number>\d{8})-(?P<kind>all|add)-(?P<tag>\w*)-[0-9a-f]+")
+_COMPLETE_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{8})-(?P<kind>all|add)-(?P<tag>\w*)-[0-9a-f]+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
@@ -34,6 +34,10 @@ class Store:
     root: str
     namespace: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.namespace is not None and not re.fullmatch(r"\w+(\.\w+)?", self.namespace):
+            raise ValueError(f"a namespace is a plain schema name, with or without a catalog, not {self.namespace!r}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, namespace: str | None = None) -> Store:
         """An empty store that lasts as long as the application."""
@@ -55,7 +59,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 
 class _Write(NamedTuple):
-    folder: str
+    path: str
     number: int
     replaces: bool
     tag: str
@@ -105,12 +109,12 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders whose data files the current rows no longer use, for a retention policy to expire."""
         current = self._current()
-        return [f"{self.path}/{write.folder}" for write in self._writes() if write not in current]
+        return [write.path for write in self._writes() if write not in current]
 
     def _writes(self) -> list[_Write]:
         markers = folders.matching(self.store.spark, f"{self.path}/*/_SUCCESS")
-        names = [_WRITE_FOLDER.fullmatch(marker.path.split("/")[-2]) for marker in markers]
-        return [_Write(name[0], int(name["number"]), name["kind"] == "all", name["tag"]) for name in names if name]
+        found = filter(None, (_COMPLETE_WRITE.fullmatch(marker.path) for marker in markers))
+        return [_Write(match["path"], int(match["number"]), match["kind"] == "all", match["tag"]) for match in found]
 
     def _current(self) -> list[_Write]:
         writes = self._writes()
@@ -121,7 +125,7 @@ class Table:
         if not writes:
             raise FileNotFoundError(f"no complete write of {self.name} under {self.path}")
         reader = self.store.spark.read
-        paths = [f"{self.path}/{write.folder}" for write in writes]
+        paths = [write.path for write in writes]
         return reader.schema(self.schema).parquet(*paths) if self.schema else reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str]) -> None:
@@ -138,9 +142,11 @@ class Table:
             self._publish(self.store.namespace)
 
     def _publish(self, namespace: str) -> None:
-        current = ",".join(write.folder for write in self._current())
-        files = f"{self.path}/{{{current}}}".replace("`", "``")
-        self.store.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        """Create the namespace if it is absent, and point the table's view at the current writes."""
+        parents, _, names = zip(*(write.path.rpartition("/") for write in self._current()))
+        files = f"{parents[0]}/{{{','.join(names)}}}".replace("`", "``")
+        location = self.store.path("_namespace").replace("'", "\\'")
+        self.store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
         self.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS SELECT * FROM parquet.`{files}`")
 
 

@@ -37,7 +37,7 @@ class LiveReconciliation:
         self._seen.append(tally_by(batch, columns), tag)
 
         touched = self._seen.read_tagged(tag).select(self.key).distinct()
-        affected = lookup(self._seen.read(), touched, [self.key], "left_semi", spread_by=columns)
+        affected = lookup(self._seen.read(), touched, [self.key], "left_semi")
         judged = count_findings(summarize_keys(tally_by(affected, columns), self.key), self.key)
         untouched = self.open_findings.read().join(touched.toDF(FINDING_KEY), FINDING_KEY, "left_anti")
         self.open_findings.replace(judged.unionByName(untouched), tag)

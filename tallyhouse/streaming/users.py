@@ -80,9 +80,7 @@ class LiveIndicators:
         with scratch_scope():
             records = stage(batch)
             before = self._people.read(only=records.select("id").distinct())
-            incoming = records.withColumns({"is_user": F.lit(True), "it_rows": indicators.in_it_department().cast("int")})
-            both = union_all([before, incoming.drop("departamento")]).withColumnRenamed("it_rows", "own_it_rows")
-            after = greatest_per_key(both, ["id"], LOAD_ORDER, it_rows=total("own_it_rows")).drop("own_it_rows")
+            after = _updated_people(before, records)
             known = self._departments.read()
             debuts = records.select("departamento").dropna().distinct().join(known, "departamento", "left_anti")
             parts = [
@@ -95,3 +93,10 @@ class LiveIndicators:
             self._departments.replace(known.union(debuts), tag)
             self._people.upsert(after, batch_id)
         self.indicators.replace(indicators.stack_indicators(self._sums.read()), tag)
+
+
+def _updated_people(before: DataFrame, records: DataFrame) -> DataFrame:
+    """Each user's newest values, with all their IT rows counted. A stored user is older than any record."""
+    incoming = records.withColumns({"is_user": F.lit(True), "it_rows": indicators.in_it_department().cast("int")})
+    both = union_all([before, incoming.drop("departamento")]).withColumnRenamed("it_rows", "own_it_rows")
+    return greatest_per_key(both, ["id"], LOAD_ORDER, it_rows=total("own_it_rows")).drop("own_it_rows")

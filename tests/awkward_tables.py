@@ -5,6 +5,7 @@ Values come from short lists, so ties, repeats and nulls are frequent, and one k
 
 import datetime as dt
 import json
+import math
 import random
 from decimal import Decimal
 
@@ -49,9 +50,11 @@ CLOCK_CHANGE = dt.datetime(2024, 3, 10)
 
 AGES = [None, -1, 0, 25, 39, 40, 41, 999]
 GENDERS = [None, "", "female", "FEMALE", "Female", " female", "female\n", "male"]
-COMPANIES = [None, "", "  ", "Acme", "ACME", " acme ", "Acme  Labs", "acme labs", "Acne", "Acmé", "ACMÉ", "\tAcme", "𝒜cme"]
+COMPANIES = [None, "", "  ", "Acme", "ACME", " acme ", "Acme  Labs", "acme labs"]
+COMPANIES += ["Acne", "Acmé", "ACMÉ", "\tAcme", "𝒜cme"]
 TITLES = [None, "", "Clerk", "CLERK", "Build Engineer"]
-DEPARTMENTS = [None, "", "IT", "it", "İT", "IT/Telecom", "Audit", "Technology", "Engineering", "Sales", "Sales ", "it_2"]
+DEPARTMENTS = [None, "", "IT", "it", "İT", "IT/Telecom", "Audit"]
+DEPARTMENTS += ["Technology", "Engineering", "Sales", "Sales ", "it_2"]
 PAYMENT_HEADER = "payment_id,user_id,amount,due_date,paid_at,channel,memo"
 
 
@@ -223,7 +226,7 @@ def _deliveries(rng):
 
 
 def _application(rng):
-    incomes = [None, 0.0, -0.0, 100.0, 100.004, 100.005, 100.01, 0.0000005, 12345678.9, 1e22, float("nan"), float("inf")]
+    incomes = [None, 0.0, -0.0, 100.0, 100.004, 100.005, 100.01, 0.0000005, 12345678.9, 1e22, math.nan, math.inf]
     return [
         rng.choice([None, "F", "F", "f", "M"]),
         rng.choice([None, "Y", "Y", " Y"]),

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.awkward_tables import APPLICATION
+
 
 def frame(spark, schema, data):
     """A DataFrame from tuples. Going through Arrow starts no Python workers."""
@@ -114,3 +116,9 @@ class Landing:
             file = folder / f"part-{number}.csv"
             file.write_text("".join(f"{line}\n" for line in lines))
             os.utime(file, (self.deliveries, self.deliveries))
+
+
+def application(key, **changes):
+    """An ordinary credit application under this id, with some values changed."""
+    usual = dict(zip(APPLICATION, [key, "F", "Y", "Y", 100.0, "Salaried", -10000, "Clerk"]))
+    return tuple((usual | changes).values())

@@ -12,7 +12,9 @@ from tallyhouse.plans.reconciliation import queries as reconciliation
 from tallyhouse.plans.reconciliation.screening import estimate_overlap, store_overlap_summary
 from tests.support import assert_same_rows, database
 
-SIDES = "(SELECT 'local' AS side, * FROM application_record_local UNION ALL SELECT 'gcp', * FROM application_record_gcp)"
+SIDES = """(
+    SELECT 'local' AS side, * FROM application_record_local UNION ALL SELECT 'gcp', * FROM application_record_gcp
+)"""
 VERDICTS = f"""
     SELECT id, count(*) FILTER (side = 'local') AS l, count(*) FILTER (side = 'gcp') AS g,
            CASE WHEN g = 0 THEN 'AUSENTE_GCP' WHEN l = 0 THEN 'AUSENTE_LOCAL'
@@ -34,7 +36,7 @@ def test_distinct_payers_are_within_five_percent(spark, data_dir):
                count(*), count(DISTINCT user_id)
         FROM payments, unnest(['day', 'month', 'all']) grains(grain) WHERE user_id IS NOT NULL GROUP BY ALL
     """)
-    expected = {(grain, start): (size, pytest.approx(payers, 0.05, 2)) for grain, start, size, payers in exact.fetchall()}
+    expected = {row[:2]: (row[2], pytest.approx(row[3], rel=0.05, abs=2)) for row in exact.fetchall()}
     assert {row[:2]: row[2:] for row in payments.distinct_payers_approx(spark, data_dir).collect()} == expected
 
 
@@ -47,7 +49,8 @@ def test_daily_sketches_can_be_stored_in_overlapping_parts(spark, store, awkward
 
 def test_income_percentiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
     groups = database(data_dir).sql(f"""
-        SELECT side, name_income_type, list(amt_income_total) FROM {SIDES} WHERE amt_income_total IS NOT NULL GROUP BY ALL
+        SELECT side, name_income_type, list(amt_income_total)
+        FROM {SIDES} WHERE amt_income_total IS NOT NULL GROUP BY ALL
     """)
 
     def ordered(value):

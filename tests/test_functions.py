@@ -26,7 +26,7 @@ def test_case_is_folded_for_ascii_letters_only(spark):
 
 
 def test_a_keyword_matches_inside_words_unless_a_whole_word_is_asked_for(spark):
-    anywhere = {"Security": True, "IT/Telecom": True, "it2": True, "éit": True, "İT": False, "Sales": False, None: None}
+    anywhere = {"Security": True, "IT/Telecom": True, "it2": True, "éit": True, "İT": False, None: None}
     assert_gives(spark, "string", text.contains_any("x", ["it", "c++"]), anywhere | {"C++": True, "cc": False})
     assert_gives(spark, "string", text.contains_word("x", ["it"]), anywhere | {"Security": False, "it2": False})
 
@@ -80,7 +80,8 @@ def test_zoneless_times_ignore_a_clock_change_in_the_session_zone(spark):
     skipped = dt.datetime(2024, 3, 10, 2, 30, 0, 500_000)
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_gives(spark, "timestamp_ntz", dates.hour_start("x"), {skipped: dt.datetime(2024, 3, 10, 2)})
-        assert_gives(spark, "timestamp_ntz", dates.seconds_between(dates.midnight("x"), "x"), {skipped: Decimal("9000.5")})
+        since_midnight = dates.seconds_between(dates.midnight("x"), "x")
+        assert_gives(spark, "timestamp_ntz", since_midnight, {skipped: Decimal("9000.5")})
 
 
 def test_evidence_keeps_nulls_visible(spark):

@@ -14,7 +14,7 @@ from tallyhouse.plans.reconciliation import models
 from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, LOCAL, TABLES
 from tallyhouse.plans.users.schemas import COMPANIES
 from tallyhouse.plans.users.title_model import score_it_segment
-from tests.support import assert_same_rows, database, frame, rows
+from tests.support import application, assert_same_rows, database, frame, rows
 
 AWKWARD_CUTOFF = dt.date(2024, 3, 1)
 MATCHED_INCOMES = """
@@ -56,7 +56,8 @@ def test_the_title_model_with_one_answer_or_none_to_learn_from(spark, department
 
 def test_earlier_payments_predict_lateness(spark, sample_dir):
     scored, evaluation = score_late_risk(PRODUCTION.scan(spark, sample_dir), FIRST_SCORED_RUN)
-    assert evaluation.model == pytest.approx(squared_error(*zip(*scored.select("is_late", "late_probability").collect())))
+    outcomes, probabilities = zip(*scored.select("is_late", "late_probability").collect())
+    assert evaluation.model == pytest.approx(squared_error(outcomes, probabilities))
     assert evaluation.rows >= 1000
     assert evaluation.model <= 0.9 * evaluation.baseline
 
@@ -72,7 +73,9 @@ def test_the_risk_of_a_payment_does_not_depend_on_any_scored_outcome(spark, awkw
     assert not honest.where("user_id IS NULL").isEmpty()
 
 
-@pytest.mark.parametrize(("kept", "risk"), [("paid_at::date > due_date", 1.0), ("paid_at::date <= due_date", 0.0), ("false", None)])
+@pytest.mark.parametrize(
+    ("kept", "risk"), [("paid_at::date > due_date", 1.0), ("paid_at::date <= due_date", 0.0), ("false", None)]
+)
 def test_the_risk_with_one_outcome_or_none_to_learn_from(spark, awkward_dir, kept, risk):
     payments = PRODUCTION.scan(spark, awkward_dir).where(f"run_date >= '{AWKWARD_CUTOFF}' OR {kept}")
     scored, _ = score_late_risk(payments, AWKWARD_CUTOFF)
@@ -94,7 +97,8 @@ def test_every_odd_application_gets_an_occupation_seen_in_training(spark, awkwar
     scored, _ = models.impute_occupations(TABLES[LOCAL].scan(spark, awkward_dir))
     splits = database(awkward_dir).sql("""
         SELECT id, occupation_type,
-               CASE WHEN coalesce(occupation_type, '') = '' THEN 'impute' WHEN id % 5 = 0 THEN 'holdout' ELSE 'train' END
+               CASE WHEN coalesce(occupation_type, '') = '' THEN 'impute'
+                    WHEN id % 5 = 0 THEN 'holdout' ELSE 'train' END
         FROM application_record_local
     """)
     found = scored.collect()
@@ -130,6 +134,6 @@ def test_every_odd_pair_of_differing_incomes_is_judged(spark, awkward_dir):
 @pytest.mark.parametrize(("agreed", "verdict"), [([80.0], (pytest.approx(80.0), "gcp")), ([], (None, None))])
 def test_judging_with_one_agreed_income_or_none(spark, agreed, verdict):
     def copy(*incomes):
-        return frame(spark, APPLICATIONS, [(n, None, None, None, income, None, None, None) for n, income in enumerate(incomes)])
+        return frame(spark, APPLICATIONS, [application(n, amt_income_total=x) for n, x in enumerate(incomes)])
 
     assert rows(models.judge_incomes(copy(9000.0, *agreed), copy(90.0, *agreed))) == [(0, 9000.0, 90.0, *verdict)]

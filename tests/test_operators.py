@@ -20,10 +20,8 @@ ROWS = 3000
 def skewed(spark):
     """A third of the rows under one key and a third under null; times tie, and values are often null."""
     rng = random.Random(0)
-    data = [
-        (rng.choice(["hot", None, f"k{rng.randrange(300)}"]), rng.choice([None, 1, 1, 2]), n, rng.choice([None, n - 900]))
-        for n in range(ROWS)
-    ]
+    keys = [rng.choice(["hot", None, f"k{rng.randrange(300)}"]) for _ in range(ROWS)]
+    data = [(key, rng.choice([None, 1, 1, 2]), n, rng.choice([None, n - 900])) for n, key in enumerate(keys)]
     return frame(spark, "key string, time int, n bigint, value bigint", data)
 
 
@@ -33,7 +31,7 @@ def largest_task(result):
 
 def test_hot_keys_are_found_and_ordinary_ones_are_not(skewed, as_if_large):
     hot = skew.HotKeys.find(skewed, ["key"])
-    assert rows(skewed.where(hot.holds_row()).select("key").distinct()) == [(None,), ("hot",)]
+    assert rows(hot.split(skewed)[1].select("key").distinct()) == [(None,), ("hot",)]
     assert not skew.HotKeys.find(skewed, ["n"])
 
 
@@ -44,19 +42,19 @@ def test_long_text_counts_against_the_broadcast_limit(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_join(spark, skewed, as_if_large, how):
+def test_a_split_lookup_equals_a_join(spark, skewed, as_if_large, how):
     table = frame(spark, "key string, name string", [("hot", "a"), ("k1", "b"), (None, "c"), ("unused", "d")])
-    assert_same_rows(skew.lookup(skewed, table, ["key"], how, ["n"]), skewed.join(table, "key", how))
+    assert_same_rows(skew.lookup(skewed, table, ["key"], how), skewed.join(table, "key", how))
 
 
-def test_a_salted_lookup_matches_keys_of_different_widths(spark, skewed, as_if_large):
+def test_a_split_lookup_matches_keys_of_different_widths(spark, skewed, as_if_large):
     table = frame(spark, "time bigint, name string", [(1, "a"), (2**40, "b")])
-    assert_same_rows(skew.lookup(skewed, table, ["time"], "inner", ["n"]), skewed.join(table, "time"))
+    assert_same_rows(skew.lookup(skewed, table, ["time"], "inner"), skewed.join(table, "time"))
 
 
-def test_a_lookup_refuses_joins_that_salting_would_falsify(skewed):
+def test_a_lookup_refuses_joins_that_splitting_would_falsify(skewed):
     with pytest.raises(ValueError, match="full"):
-        skew.lookup(skewed, skewed, ["key"], "full", ["n"])
+        skew.lookup(skewed, skewed, ["key"], "full")
 
 
 def test_group_aggregates_equal_a_window(skewed, as_if_large):
@@ -95,8 +93,8 @@ def test_no_task_holds_a_whole_hot_key(spark, skewed, as_if_large):
     table = frame(spark, "key string, name string", [("hot", "a")])
     with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
         assert largest_task(skewed.join(table, "key", "left")) > ROWS * 0.3
-        assert largest_task(skew.lookup(skewed, table, ["key"], "left", ["n"])) < ROWS * 0.12
-        assert largest_task(ordered.scan_in_order(skewed, ["key"], ["time", "n"], at=ordered.row_number())) < ROWS * 0.12
+        assert largest_task(skew.lookup(skewed, table, ["key"], "left")) < ROWS * 0.12
+        assert largest_task(ordered.scan_in_order(skewed, ["key"], ["n"], at=ordered.row_number())) < ROWS * 0.12
         assert largest_task(ordered.assign_surrogate_key(skewed, "id", ["n"])) < ROWS * 0.12
 
 

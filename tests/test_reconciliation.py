@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import logging
+import operator
 import random
 from decimal import ROUND_HALF_UP, Context, Decimal
 
@@ -15,7 +16,7 @@ from tallyhouse.plans.reconciliation.findings import whole_row_findings
 from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, EXPORT_LINES, TABLES
 from tallyhouse.sources.tables import Store, Table
 from tests.awkward_tables import APPLICATION
-from tests.support import assert_same_rows, data_files, database, failing, frame, physical_plan, rows
+from tests.support import application, assert_same_rows, data_files, database, failing, frame, physical_plan, rows
 
 ONLY_LOCAL, ONLY_GCP, DIFFERENT = "AUSENTE_GCP", "AUSENTE_LOCAL", "DIVERGENCIA_VALORES"
 WORDING = {
@@ -28,10 +29,6 @@ STRICT = ["code_gender", "amt_income_total", "days_birth", "flag_own_car", "flag
 each_table_set = pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
 
 
-def application(key, **changes):
-    return tuple((dict(zip(APPLICATION, [key, "F", "Y", "Y", 100.0, "Salaried", -10000, "Clerk"])) | changes).values())
-
-
 def copies_in(spark, data_dir):
     return [table.scan(spark, data_dir) for table in TABLES.values()]
 
@@ -67,7 +64,8 @@ def piped(kind, row):
     if isinstance(income, float):
         whole, fraction = f"{Decimal(repr(income)).quantize(Decimal('1e-6'), ROUND_HALF_UP, Context(60)):f}".split(".")
         income = f"{whole}.{fraction.rstrip('0') or '0'}"
-    rest = [row["days_birth"], "NULL" if occupation is None else occupation] if kind == DIFFERENT else [row["name_income_type"]]
+    occupation = "NULL" if occupation is None else occupation
+    rest = [row["days_birth"], occupation] if kind == DIFFERENT else [row["name_income_type"]]
     pieces = [row["code_gender"], income, *rest]
     return None if None in pieces else "|".join(map(str, pieces))
 
@@ -79,7 +77,7 @@ def test_whole_row_findings_equal_a_loop_over_all_pairs(spark, request, tables,
         (*row[:3], *[text and json.dumps(json.loads(text)) for text in row[3:5]])
         for row in queries.reconcile_whole_row(spark, data_dir).collect()
     ]
-    assert_same_rows(found, findings_by_hand(data_dir, lambda left, right: left != right, lambda _, row: json.dumps(row)))
+    assert_same_rows(found, findings_by_hand(data_dir, operator.ne, lambda _, row: json.dumps(row)))
 
 
 @each_table_set
@@ -95,7 +93,8 @@ def test_the_preview_is_the_first_ten_findings(spark, awkward_dir):
 
 
 def test_the_variants_disagree_about_nulls_and_other_columns(spark, store):
-    changes = [{"amt_income_total": 200.0}, {"occupation_type": None}, {"code_gender": None}, {"name_income_type": "x"}, {}]
+    seen_by_both = [{"amt_income_total": 200.0}, {"occupation_type": None}]
+    changes = [*seen_by_both, {"code_gender": None}, {"name_income_type": "x"}, {}]
     source = frame(spark, APPLICATIONS, [application(key) for key in range(5)])
     target = frame(spark, APPLICATIONS, [application(key, **change) for key, change in enumerate(changes)])
     assert [row[1] for row in rows(runs.reconcile(source, target, store, "whole_row"))] == [0, 1, 2, 3]
@@ -178,7 +177,8 @@ def test_linkage_finds_planted_links_despite_changed_values_and_leaves_ties_alon
     rekeyed, twin, keyless = range(1000, 1300), applicant(), applicant()
     local = [(key, *values) for key, values in people.items()]
     gcp = [(key + 10_000 * (key in rekeyed), *later_version(values)) for key, values in people.items()]
-    local += [(key, *applicant()) for key in range(2000, 2300)] + [(3000, *twin), (3001, *twin)] + [(None, *keyless)] * 2
+    local += [(key, *applicant()) for key in range(2000, 2300)]
+    local += [(3000, *twin), (3001, *twin), (None, *keyless), (None, *keyless)]
     gcp += [(key, *applicant()) for key in range(4000, 4300)] + [(5000, *twin), (5001, *keyless)]
 
     links = linkage.link_records(frame(spark, APPLICATIONS, local), frame(spark, APPLICATIONS, gcp)).collect()

@@ -38,7 +38,8 @@ def test_csv_files_bind_by_their_own_headers_and_types_are_inferred_from_all(spa
 def test_every_malformed_csv_line_gets_a_fault(spark):
     texts = ["id,name", "1,ok", "2.0,ok", "", '3,"open', "4,a,b", "4.5,a"]
     lines = [(1, number, text) for number, text in enumerate(texts, start=1)] + [(2, 1, 'id,"'), (2, 2, "1,a")]
-    parsed = parse_lines(frame(spark, "file_id int, line_no int, line_text string", lines), ",", "id bigint, name string")
+    table = frame(spark, "file_id int, line_no int, line_text string", lines)
+    parsed = parse_lines(table, ",", "id bigint, name string")
     assert rows(malformed_lines(parsed).drop("line_text")) == [
         (1, 4, "field_count"),
         (1, 5, "bad_quoting"),

@@ -38,7 +38,7 @@ def run_arrivals(spark, store, arriving, complete):
 
 def run_dedup(spark, store, arriving, _):
     payments.pass_on_once(LINES.stream(spark, arriving), store).awaitTermination()
-    return payments.unique_payments(store)
+    return payments.unique_payments(store).read().drop("batch_id")
 
 
 def run_hourly(spark, store, arriving, _):
@@ -105,7 +105,8 @@ def test_a_missing_record_is_withdrawn_when_its_counterpart_arrives(spark, store
     def findings_after(local, gcp):
         for side, data in {"local": local, "gcp": gcp}.items():
             frame(spark, schema, data).write.mode("append").parquet(str(tmp_path / side))
-        live.start(*[stream_parquet(spark, str(tmp_path / side), schema) for side in ("local", "gcp")]).awaitTermination()
+        streams = [stream_parquet(spark, str(tmp_path / side), schema) for side in ("local", "gcp")]
+        live.start(*streams).awaitTermination()
         return rows(live.open_findings.read())
 
     assert findings_after([(1, "a"), (2, "a")], []) == [("AUSENTE_GCP", 1, 1), ("AUSENTE_GCP", 2, 1)]

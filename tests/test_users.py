@@ -74,7 +74,9 @@ def test_a_later_load_skips_seen_responses_and_rewrites_no_company_row(spark, st
     assert companies_before.items() <= data_files(tables.companies.path).items()
 
 
-@pytest.mark.parametrize(("table", "write"), [("loaded_responses", "append"), ("users", "replace"), ("companies", "append")])
+@pytest.mark.parametrize(
+    ("table", "write"), [("loaded_responses", "append"), ("users", "replace"), ("companies", "append")]
+)
 def test_a_load_stopped_at_any_write_is_completed_once_by_the_next(spark, store, monkeypatch, table, write):
     def stop(*_):
         raise InterruptedError
@@ -150,7 +152,8 @@ def test_contact_clusters_equal_a_search_by_hand(spark, request, tables, as_if_l
         edges += [(user_id, first_with.setdefault(contact, user_id)) for contact in contacts if contact]
     roots = components_by_hand([user[0] for user in users], edges)
     sizes = Counter(roots.values())
-    assert_same_rows(queries.user_contact_clusters(spark, data_dir), [(u, root, sizes[root]) for u, root in roots.items()])
+    expected = [(user_id, root, sizes[root]) for user_id, root in roots.items()]
+    assert_same_rows(queries.user_contact_clusters(spark, data_dir), expected)
 
 
 def one_typo_apart(one, other):

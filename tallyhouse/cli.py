@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.operators.compare import KeyRange
+from tallyhouse.operators.reshape import count_rows
 from tallyhouse.plans.payments import intake, ledger
 from tallyhouse.plans.payments.deliveries import scan_landing
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
 from tallyhouse.plans.reconciliation import bags, exports, runs
 from tallyhouse.plans.reconciliation.findings import VARIANTS
-from tallyhouse.plans.reconciliation.schemas import GCP, KEY, LOCAL, TABLES
+from tallyhouse.plans.reconciliation.schemas import DESCRIPTIONS, GCP, KEY, LOCAL, TABLES
 from tallyhouse.plans.users import companies, indicators, load
 from tallyhouse.plans.users.schemas import RESPONSES
 from tallyhouse.session import build_session
+from tallyhouse.sources.csv_lines import scan_csv
 from tallyhouse.sources.datasets import scan_table, stream_parquet
 from tallyhouse.sources.files import scan_lines, scan_response_files, stream_response_files
 from tallyhouse.sources.tables import Store, Table
@@ -42,6 +44,10 @@ OPTIONS = {
     "target": {"help": "its copy: a Parquet path or a name in the catalog"},
     "local": {"help": "the source's CSV export, separated by semicolons"},
     "gcp": {"help": "the cloud copy's CSV export, separated by commas"},
+    "path": {"help": "a CSV file or a folder of them, each with a header"},
+    "separator": {"help": "the character between fields"},
+    "table": {"help": "the name of the table in the store"},
+    "kind": {"choices": list(DESCRIPTIONS), "help": "only findings of this type"},
     "key": {"help": "the whole-number column that identifies a record"},
     "variant": {"choices": list(VARIANTS), "help": "compare every column, or the six chosen ones"},
     "first_id": {"type": int, "help": "least id to compare"},
@@ -131,6 +137,14 @@ def load_exports(store: Store, local: str, gcp: str) -> None:
     exports.load_exports({LOCAL: scan_lines(store.spark, local), GCP: scan_lines(store.spark, gcp)}, store)
 
 
+@command
+def load_csv(store: Store, path: str, table: str, separator: str = ",") -> DataFrame:
+    """Replace a table with any CSV files, inferring the column types from all values."""
+    loaded = Table(store, table)
+    loaded.replace(scan_csv(store.spark, path, separator))
+    return count_rows({table: loaded.read()})
+
+
 @command
 def reconcile(
     store: Store,
@@ -160,6 +174,13 @@ def reconcile_exports(
     return runs.summarize_findings(exports.reconcile_exports(lines, store, KeyRange(first_id, last_id), variant))
 
 
+@command
+def show_findings(store: Store, variant: str = "whole_row", kind: str | None = None) -> DataFrame:
+    """Show the first stored findings by type and id."""
+    findings = runs.findings_table(store, variant).read()
+    return runs.preview_findings(runs.filter_finding_type(findings, kind) if kind else findings)
+
+
 @command
 def export_findings(store: Store, source: str, target: str, key: str = KEY) -> DataFrame:
     """Write all whole-row findings in order, numbered and with a folder per type."""

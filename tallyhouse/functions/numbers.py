@@ -30,6 +30,11 @@ def money_total(amounts: Column | str) -> Column:
     return total(amounts).cast(MONEY_TOTAL)
 
 
+def wide_product(count: Column | str, other_count: Column | str) -> Column:
+    """The exact product of two row counts. A few billion rows on each side already overflow a ``bigint``."""
+    return as_column(count).cast("decimal(18,0)") * as_column(other_count).cast("decimal(18,0)")
+
+
 def floor_to_multiple(number: Column | str, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above a whole number, negative ones included."""
     return as_column(number) - F.pmod(number, F.lit(step))

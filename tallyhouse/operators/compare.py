@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tallyhouse.functions.numbers import wide_product
 from tallyhouse.functions.text import null_default
 from tallyhouse.operators.skew import HotKeys, aggregate_and_join, aggregate_in_place, shuffle_partitions
 from tallyhouse.sources.scratch import stage
@@ -111,8 +112,8 @@ def tally(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def pairs_of_copies() -> Column:
-    """The number of pairs among the copies that one tally row stands for."""
-    return F.col("source_copies") * F.col("target_copies")
+    """The number of pairs among the copies that one tally row stands for, as a decimal."""
+    return wide_product(*COPIES)
 
 
 def summarize_keys(tallied: DataFrame, key: str) -> DataFrame:
@@ -121,7 +122,7 @@ def summarize_keys(tallied: DataFrame, key: str) -> DataFrame:
     return tallied.groupBy(key).agg(
         source_rows.alias("source_rows"),
         target_rows.alias("target_rows"),
-        (source_rows * target_rows - F.sum(pairs_of_copies())).alias("unequal_pairs"),
+        (wide_product(source_rows, target_rows) - F.sum(pairs_of_copies())).cast("bigint").alias("unequal_pairs"),
         F.bool_and(F.col("source_copies") == F.col("target_copies")).alias("balanced"),
     )
 
@@ -186,4 +187,4 @@ def differing_pairs(unsettled: DataFrame, key: str, rule: Rule) -> DataFrame:
     # A fixed number of tasks: judged by their small input, these would be merged into one.
     spread = rows_of("source", "target").repartition(shuffle_partitions(unsettled.sparkSession), *cell)
     pairs = spread.join(rows_of("target", "source"), cell).where(rule.differs(F.col("source"), F.col("target")))
-    return pairs.select(key, *SIDES, pairs_of_copies().alias("copies"))
+    return pairs.select(key, *SIDES, pairs_of_copies().cast("bigint").alias("copies"))

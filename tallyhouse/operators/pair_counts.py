@@ -1,7 +1,7 @@
 """Counting the source and target pairs of a key that agree, without forming a single pair.
 
-Both functions take a tally (see ``compare``) and return ``(key, pairs)``. Their work grows with the number of
-distinct rows, not with the number of pairs.
+Both functions take a tally (see ``compare``) and return ``(key, pairs)``, the count as a decimal. Their work grows
+with the number of distinct rows, not with the number of pairs.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import wide_product
 from tallyhouse.functions.text import null_default
 from tallyhouse.operators.compare import COPIES, SIDES, Rule, pairs_of_copies, tally_by
 from tallyhouse.operators.ordered import running_sum, scan_in_order
@@ -83,4 +84,4 @@ def pairs_within(tallied: DataFrame, key: str, same: Sequence[str], number: str,
         .agg(F.sum("targets").alias("targets"), F.sum("factor").alias("factor"))
     )
     swept = scan_in_order(stage(axis), [key, *same], ["at", "rank"], passed=running_sum("targets"))
-    return swept.groupBy(key).agg(F.sum(F.col("factor") * F.col("passed")).alias("pairs"))
+    return swept.groupBy(key).agg(F.sum(wide_product("factor", "passed")).alias("pairs"))

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date FROM payment_deliveries
+    SELECT unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS run_date
+    FROM payment_deliveries
 ),
 seen AS (
     SELECT *,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from tallyhouse.functions.numbers import ratio, total
+from tallyhouse.functions.numbers import ratio, total, wide_product
 from tallyhouse.functions.text import null_default
 from tallyhouse.operators.compare import (
     COPIES,
@@ -74,7 +74,7 @@ def mismatch_rates(source: DataFrame, target: DataFrame, key: str = KEY) -> Data
     source_known, target_known = (total(F.when(~null, F.col(copies))) for copies in COPIES)
     source_null, target_null = (total(F.when(null, F.col(copies))) for copies in COPIES)
     kinds = {
-        "different_values": source_known * target_known - total(F.when(~null, pairs_of_copies())),
+        "different_values": wide_product(source_known, target_known) - total(F.when(~null, pairs_of_copies())),
         "null_in_local": source_null * target_known,
         "null_in_gcp": source_known * target_null,
     }
@@ -87,7 +87,7 @@ def mismatch_rates(source: DataFrame, target: DataFrame, key: str = KEY) -> Data
         union_all([all_pairs, per_key])
         .groupBy("column_name")
         .agg(
-            *[total(name).alias(name) for name in ("pairs", *kinds)],
+            *[total(name).cast("bigint").alias(name) for name in ("pairs", *kinds)],
             ratio(total(mismatches), total("pairs")).alias("mismatch_rate"),
             F.count_if(mismatches > 0).alias("ids_affected"),
         )
@@ -108,7 +108,7 @@ def variant_gap(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFra
     contested = _contested(source, target, key)
     counts = union_labelled({name: agreeing_pairs(contested, key, rule) for name, rule in steps.items()}, "step")
     left_after = {name: total(F.when(F.col("step") == name, F.col("pairs"))) for name in steps}
-    lost = [(left_after[before] - left_after[step]).alias(step) for before, step in pairwise(steps)]
+    lost = [(left_after[before] - left_after[step]).cast("bigint").alias(step) for before, step in pairwise(steps)]
     return counts.groupBy(key).agg(*lost).unpivot(key, None, "cause", "pairs").where(F.col("pairs") > 0)
 
 
@@ -124,6 +124,7 @@ def split_cosmetic(source: DataFrame, target: DataFrame, key: str = KEY, number:
         for field in others
         if isinstance(field.dataType, StringType)
     }
+    # NaN and infinity are near nothing, not even themselves, so their pairs are never cosmetic.
     comparable = contested.where(F.isnull(number) | (F.abs(number) < float("inf"))).withColumns(
         {**loosened, "unknown": F.isnull(number), number: F.coalesce(number, F.lit(0.0))}
     )
@@ -132,6 +133,6 @@ def split_cosmetic(source: DataFrame, target: DataFrame, key: str = KEY, number:
         pairs_within(comparable, key, [*others.names, "unknown"], number, INCOME_TOLERANCE),
         comparable.select(key, pairs_of_copies().alias("identical_pairs")),
     ]
-    cosmetic = total("pairs") - total("identical_pairs")
+    cosmetic = (total("pairs") - total("identical_pairs")).cast("bigint")
     material = total("unequal_pairs") - cosmetic
     return union_all(counts).groupBy(key).agg(cosmetic.alias("cosmetic_pairs"), material.alias("material_pairs"))

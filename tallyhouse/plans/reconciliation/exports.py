@@ -49,7 +49,10 @@ def malformed_export_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_exports(exports: Mapping[str, DataFrame], store: Store) -> dict[str, DataFrame]:
-    """Replace each side's table, schema included, and the quarantine; log the row counts and return the tables."""
+    """Replace each side's table, schema included, and the quarantine; log the row counts and return the tables.
+
+    The store's folder and its SQL namespace are created if they are absent.
+    """
     parsed = parse_exports(exports)
     tables = {side: Table(store, TABLES[side].name) for side in parsed}
     run_together(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evidence import delimited_payload, row_json
-from tallyhouse.functions.numbers import plain_decimal
+from tallyhouse.functions.numbers import plain_decimal, wide_product
 from tallyhouse.functions.text import null_default
 from tallyhouse.operators.compare import (
     KeyRange,
@@ -127,5 +127,5 @@ def count_findings_under(source: DataFrame, target: DataFrame, rule: Rule, key:
     """The ``total`` of findings per type and key under any rule. No pair is formed, however crowded a key is."""
     unsettled = unsettled_rows(source, target, key)
     keys = summarize_keys(unsettled, key).join(agreeing_pairs(unsettled.where(on_both_sides()), key, rule), key, "left")
-    differing = F.col("source_rows") * F.col("target_rows") - F.col("pairs")
+    differing = (wide_product("source_rows", "target_rows") - F.col("pairs")).cast("bigint")
     return count_findings(keys.withColumn("unequal_pairs", differing), key)

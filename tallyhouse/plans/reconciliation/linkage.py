@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evidence import row_json
-from tallyhouse.operators.compare import COPIES, VARIANTS, on_both_sides, stack_sides, tally, tally_by, unsettled_rows
+from tallyhouse.operators.compare import (
+    COPIES,
+    VARIANTS,
+    on_both_sides,
+    pairs_of_copies,
+    stack_sides,
+    tally,
+    tally_by,
+    unsettled_rows,
+)
 from tallyhouse.operators.keyed import greatest_per_key
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.reconciliation.schemas import KEY
@@ -118,8 +127,7 @@ def _pairs_agreeing_outside(records: DataFrame, columns: Sequence[str], patterns
     hashes = {name: F.xxhash64(name, F.isnull(name)) for name in columns}
     blocks = [F.xxhash64(F.lit(0), *[name for name in columns if name not in pattern]) for pattern in patterns]
     blocked = records.withColumns(hashes).select(*COPIES, F.posexplode(F.array(*blocks)).alias("pattern", "block"))
-    pairs = F.col("source_copies").cast("decimal(18,0)") * F.col("target_copies").cast("decimal(18,0)")
-    counts = dict(tally_by(blocked, ["pattern", "block"]).groupBy("pattern").agg(F.sum(pairs)).collect())
+    counts = dict(tally_by(blocked, ["pattern", "block"]).groupBy("pattern").agg(F.sum(pairs_of_copies())).collect())
     return {pattern: int(counts.get(index, 0)) for index, pattern in enumerate(patterns)}
 
 

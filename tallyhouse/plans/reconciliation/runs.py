@@ -22,6 +22,11 @@ LISTING_ORDER = [FINDING_TYPE, FINDING_KEY, "dados_local", "dados_gcp"]
 PREVIEW_ROWS = 10
 
 
+def findings_table(store: Store, variant: str) -> Table:
+    """The findings of a variant's latest run."""
+    return Table(store, f"{FINDINGS_TABLE}_{variant}", FINDINGS)
+
+
 def reconcile(
     source: DataFrame,
     target: DataFrame,
@@ -33,10 +38,10 @@ def reconcile(
 ) -> DataFrame:
     """Compare the keys within ``bounds``, store the findings, log their count per type, and return the table.
 
-    Each variant has a table of its own. A run replaces all its rows, also those outside the bounds, and also
-    when it finds nothing.
+    Each variant has a table of its own, which the first run creates. A run keeps its schema and replaces all its
+    rows, also those outside the bounds, and also when it finds nothing.
     """
-    table = Table(store, f"{FINDINGS_TABLE}_{variant}", FINDINGS)
+    table = findings_table(store, variant)
     findings = VARIANTS[variant](source, target, key, bounds)
     table.replace(audit_stamp(repeat_rows(findings, "copies"), as_of))
     written = table.read()

@@ -54,8 +54,8 @@ def estimate_overlap(source_summary: DataFrame, target_summary: DataFrame) -> Da
         "in_both": F.theta_intersection("local", "gcp"),
     }
     subjects = shards.sparkSession.tvf.explode(F.lit(SUBJECTS)).toDF("subject")
-    estimates = shards.select("subject", *[F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sets.items()])
-    return subjects.join(estimates, "subject", "left").groupBy("subject").agg(*[total(name).alias(name) for name in sets])
+    estimates = [total(F.theta_sketch_estimate(sketch)).alias(name) for name, sketch in sets.items()]
+    return subjects.join(shards, "subject", "left").groupBy("subject").agg(*estimates)
 
 
 def store_key_filter(table: DataFrame, side: str, store: Store, key: str = KEY) -> DataFrame:

@@ -13,7 +13,8 @@ full_lines AS (
     FROM split_lines JOIN headers USING (side, file_id) WHERE line_no > 1 AND len(fields) = len(header)
 ),
 export_rows AS (
-    SELECT * REPLACE (TRY_CAST(id AS DECIMAL(20, 1))::BIGINT AS id, TRY_CAST(amt_income_total AS DOUBLE) AS amt_income_total,
+    SELECT * REPLACE (TRY_CAST(id AS DECIMAL(20, 1))::BIGINT AS id,
+                      TRY_CAST(amt_income_total AS DOUBLE) AS amt_income_total,
                       TRY_CAST(days_birth AS DECIMAL(20, 1))::BIGINT AS days_birth)
     FROM (
         SELECT side,

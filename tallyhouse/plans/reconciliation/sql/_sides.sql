@@ -3,7 +3,8 @@ both_sides AS (
     SELECT 'local' AS side, * FROM application_record_local UNION ALL SELECT 'gcp', * FROM application_record_gcp
 ),
 balances AS (
-    SELECT * EXCLUDE (side), count(*) FILTER (side = 'local') AS local_copies, count(*) FILTER (side = 'gcp') AS gcp_copies
+    SELECT * EXCLUDE (side),
+           count(*) FILTER (side = 'local') AS local_copies, count(*) FILTER (side = 'gcp') AS gcp_copies
     FROM both_sides GROUP BY ALL
 ),
 column_list(column_name, is_text) AS (

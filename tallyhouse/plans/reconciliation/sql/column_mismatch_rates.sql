@@ -5,7 +5,8 @@ WITH
 ,
 -- include plans/reconciliation/sql/_sides.sql
 , judged AS (
-    SELECT *, local_text IS NULL AND local_number IS NULL AS local_null, gcp_text IS NULL AND gcp_number IS NULL AS gcp_null,
+    SELECT *, local_text IS NULL AND local_number IS NULL AS local_null,
+           gcp_text IS NULL AND gcp_number IS NULL AS gcp_null,
            local_text IS DISTINCT FROM gcp_text OR local_number IS DISTINCT FROM gcp_number AS mismatch
     FROM cells
 )

@@ -6,6 +6,9 @@ here shuffles.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,13 +76,15 @@ def _required_values(record: Column) -> dict[str, tuple[Column, list[str]]]:
     return own | {f"company.{key}": (company[key], [kind, NULL_TYPE]) for key, kind in COMPANY_FIELDS.items()}
 
 
+def _is_incomplete(record: Column) -> Column:
+    fitting = [F.schema_of_variant(value).isin(kinds) for value, kinds in _required_values(record).values()]
+    return ~reduce(operator.and_, fitting).eqNullSafe(True)
+
+
 def _as_row(record: Column) -> Column:
-    """A complete record under the column names of the tables, its company flattened; null for any other."""
-    complete = F.lit(True)
-    for value, kinds in _required_values(record).values():
-        complete &= F.schema_of_variant(value).isin(kinds)
+    """A complete record under the column names of the tables, its company flattened."""
     company = record["company"]
-    row = F.struct(
+    return F.struct(
         record["id"].try_cast("bigint").alias("id"),
         full_name(record["firstName"].cast("string"), record["lastName"].cast("string")).alias("nome"),
         record["email"].cast("string").alias("email"),
@@ -90,7 +95,11 @@ def _as_row(record: Column) -> Column:
         company["title"].cast("string").alias("cargo"),
         company["department"].cast("string").alias("departamento"),
     )
-    return F.when(complete, row)
+
+
+def _with_bad_records(responses: DataFrame) -> DataFrame:
+    opened = open_envelopes(responses, RECORD_SHAPE)
+    return compute_once(opened, bad_records=F.array_size(F.filter("elements", _is_incomplete)).cast("bigint"))
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -98,16 +107,14 @@ def validate_responses(responses: DataFrame) -> DataFrame:
 
     Only an accepted response has rows. The counts are null when the body yields no array to count.
     """
-    checked = compute_once(open_envelopes(responses, RECORD_SHAPE), rows=F.transform("elements", _as_row))
-    bad_records = F.array_size(F.filter("rows", F.isnull))
-    outcome = F.coalesce("fault", F.when(bad_records > 0, "bad_record").otherwise(ACCEPTED))
-    return checked.select(
+    accepted = F.col("bad_records") == 0
+    return _with_bad_records(responses).select(
         "response_id",
         "fetched_at",
-        outcome.alias("outcome"),
-        F.array_size("rows").cast("bigint").alias("records"),
-        bad_records.cast("bigint").alias("bad_records"),
-        F.when(bad_records == 0, F.col("rows")).alias("rows"),
+        F.coalesce("fault", F.when(accepted, ACCEPTED).otherwise("bad_record")).alias("outcome"),
+        F.array_size("elements").cast("bigint").alias("records"),
+        "bad_records",
+        F.when(accepted, F.transform("elements", _as_row)).alias("rows"),
     )
 
 
@@ -117,8 +124,10 @@ def records_of(validated: DataFrame) -> DataFrame:
 
 
 def accepted_records(responses: DataFrame) -> DataFrame:
-    """The records of all responses that can be loaded. Works on streams too."""
-    return records_of(validate_responses(responses))
+    """Like ``records_of``, straight from the responses. Only the fields that are used get converted."""
+    accepted = _with_bad_records(responses).where(F.col("bad_records") == 0)
+    records = accepted.select("*", F.posexplode("elements").alias("record_pos", "record"))
+    return records.withColumn("row", _as_row(F.col("record"))).select(*LOAD_ORDER, "row.*")
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ WITH
 )
 SELECT as_of_date,
        count(*) FILTER (is_user) AS users,
-       count(*) FILTER (in_it AND age_that_day < 40) / nullif(count(*) FILTER (in_it), 0) * 100 AS percentual_ti_menos_40,
+       count(*) FILTER (in_it AND age_that_day < 40) / nullif(count(*) FILTER (in_it), 0) * 100
+           AS percentual_ti_menos_40,
        avg(idade) FILTER (is_user) AS media_idade,
        count(DISTINCT departamento) AS total_departamentos_unicos,
        count(*) FILTER (is_user AND lower(genero) = 'female') / users * 100 AS percentual_mulheres

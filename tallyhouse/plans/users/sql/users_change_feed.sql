@@ -10,11 +10,13 @@ compared AS (
     SELECT *, coalesce(earlier_values, stored_values) AS old_values FROM incoming LEFT JOIN stored USING (id)
 ),
 differences AS (
-    SELECT *, [i FOR i IN range(1, 6) IF old_values IS NOT NULL AND old_values[i] IS DISTINCT FROM new_values[i]] AS changed
+    SELECT *, [i FOR i IN range(1, 6) IF old_values IS NOT NULL AND old_values[i] IS DISTINCT FROM new_values[i]]
+                  AS changed
     FROM compared
 )
 SELECT response_id, record_pos, id,
-       CASE WHEN old_values IS NULL THEN 'insert' WHEN len(changed) > 0 THEN 'update' ELSE 'unchanged' END AS change_type,
+       CASE WHEN old_values IS NULL THEN 'insert' WHEN len(changed) > 0 THEN 'update' ELSE 'unchanged' END
+           AS change_type,
        coalesce(array_to_string([['nome', 'email', 'idade', 'genero', 'telefone'][i] FOR i IN changed], ','), '')
            AS changed_columns,
        len([i FOR i IN changed IF new_values[i] IS NULL])::INTEGER AS erased_columns

@@ -6,6 +6,7 @@ import pytest
 
 from tallyhouse import cli
 from tallyhouse.plans.payments.lines import HEADER
+from tests.awkward_tables import APPLICATION
 from tests.support import Landing
 from tests.test_users import STAFF
 
@@ -64,6 +65,20 @@ def test_exports_are_reconciled_and_repaired(run, store, tmp_path):
     assert run("reconcile", *options, *tables) == []
 
 
+def test_csv_files_with_columns_of_their_own_are_loaded_and_compared_by_both_rules(run, store, tmp_path):
+    header = ",".join([*map(str.upper, APPLICATION), "CNT_CHILDREN"])
+    (tmp_path / "a.csv").write_text(f"{header}\n1,F,Y,N,100,Rent,-9000,,2\n2,M,Y,N,5,Rent,-1,,0\n".replace(",", ";"))
+    (tmp_path / "b.csv").write_text(f"{header}\n1,F,Y,N,100.0,Rent,-9000,NA,3\n")
+    options, tables = ["--store", store.root, "--namespace", "own"], ["--source", "own.a", "--target", "own.b"]
+    assert run("load-csv", *options, "--path", tmp_path / "a.csv", "--table", "a", "--separator", ";") == [["a", "2"]]
+    assert run("load-csv", *options, "--path", tmp_path / "b.csv", "--table", "b") == [["b", "1"]]
+
+    assert len(run("reconcile", *options, *tables)) == 2
+    ((_, key, _, local, gcp),) = run("show-findings", *options, "--kind", "DIVERGENCIA_VALORES")
+    assert (key, json.loads(local)["CNT_CHILDREN"], json.loads(gcp)["CNT_CHILDREN"]) == ("1", 2, 3)
+    assert run("reconcile", *options, *tables, "--variant", "columns") == [["AUSENTE_GCP", "1", "1"]]
+
+
 def test_a_query_writes_its_result(spark, run, tmp_path, awkward_dir):
     run("query", "--name", "count_rows", "--data", awkward_dir, "--output", tmp_path / "counts")
     assert dict(spark.read.parquet(str(tmp_path / "counts")).collect())["empresas"] == 600

@@ -65,6 +65,13 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     assert rows(agreeing_pairs(compare.tally(crowd, crowd), "key", Rule(if_both_known=["a"]))) == [(1, 100_000)]
 
 
+def test_counts_do_not_overflow_when_equal_pairs_exceed_64_bits(spark):
+    copies = [(1, "usual", 3 * 10**11, 3 * 10**11), (1, "edited", 0, 1)]
+    tallied = frame(spark, "key int, a string, source_copies bigint, target_copies bigint", copies)
+    assert compare.summarize_keys(tallied, "key").first().unequal_pairs == 3 * 10**11
+    assert agreeing_pairs(tallied, "key", Rule(exact=["a"])).first().pairs == 9 * 10**22
+
+
 def test_a_million_copies_on_both_sides_are_settled(spark):
     copies = spark.range(1_000_000).select((F.col("id") * 0).alias("key"), F.lit("same").alias("a"))
     assert compare.unsettled_rows(copies, copies, "key").isEmpty()

@@ -109,7 +109,7 @@ def test_a_run_replaces_all_earlier_findings_even_with_none(spark, store):
     first = runs.reconcile(source, target, store)
     for bounds, keys in [(KeyRange(2, 3), [2, 3]), (KeyRange(3, 2), [])]:
         runs.reconcile(source, target, store, bounds=bounds)
-        stored = Table(store, "tb_inconsistencias_aplicacoes_whole_row").read()
+        stored = runs.findings_table(store, "whole_row").read()
         assert ([row[1] for row in rows(stored)], stored.dtypes) == (keys, first.dtypes)
 
 

@@ -40,6 +40,7 @@ OPTIONS = {
     "landing": {"help": "folder of run_date=<date>/delivery_id=<number>/ CSV files"},
     "data": {"help": "folder of input tables, each named <table>.parquet"},
     "dates": {"nargs": "+", "type": dt.date.fromisoformat, "help": "run dates; by default all that have a delivery"},
+    "since": {"type": dt.date.fromisoformat, "help": "the first archived date to read; by default all"},
     "source": {"help": "the source table: a Parquet path or a name in the catalog"},
     "target": {"help": "its copy: a Parquet path or a name in the catalog"},
     "local": {"help": "the source's CSV export, separated by semicolons"},
@@ -118,9 +119,10 @@ def run_payments(
 
 
 @command
-def replay_weekends(store: Store) -> DataFrame:
+def replay_weekends(store: Store, since: dt.date = dt.date.min) -> DataFrame:
     """Add archived weekend payments to production under the following Monday."""
-    return ledger.replay_weekends(intake.PaymentTables(store)).groupBy("run_date").count().orderBy("run_date")
+    added = ledger.replay_weekends(intake.PaymentTables(store), since=since)
+    return added.groupBy("run_date").count().orderBy("run_date")
 
 
 @command

@@ -7,10 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By default Spark leaves null fields out of JSON and cuts timestamps to milliseconds.
+EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def row_json(row: Column | str) -> Column:
     """A struct as a JSON object with every field in order, nulls included."""
-    return F.to_json(row, {"ignoreNullFields": "false"})
+    return F.to_json(row, EXACT_JSON)
 
 
 def delimited_payload(pieces: Sequence[Column], separator: str = "|") -> Column:

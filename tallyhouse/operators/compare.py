@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.numbers import wide_product
 from tallyhouse.functions.text import null_default
-from tallyhouse.operators.skew import HotKeys, aggregate_and_join, aggregate_in_place, shuffle_partitions
+from tallyhouse.operators.skew import HotKeys, aggregate_and_join, aggregate_in_place, tasks_to_produce
 from tallyhouse.sources.scratch import stage
 
 SIDES = ("source", "target")
@@ -83,8 +83,9 @@ def align_types(source: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFr
         types = {source.schema[name].dataType, target.schema[name].dataType}
         if len(types) > 1:
             numeric = all(isinstance(data_type, NumericType) for data_type in types)
-            common = source.select(name).union(target.select(name)).schema[0].dataType if numeric else "string"
-            casts[name] = F.col(name).cast(common)
+            column = F.col(f"`{name}`")
+            common = source.select(column).union(target.select(column)).schema[0].dataType if numeric else "string"
+            casts[name] = column.cast(common)
     return (source.withColumns(casts), target.withColumns(casts)) if casts else (source, target)
 
 
@@ -184,7 +185,7 @@ def differing_pairs(unsettled: DataFrame, key: str, rule: Rule) -> DataFrame:
             F.explode(F.sequence(F.lit(0).cast("bigint"), blocks(other) - 1)).alias(f"{other}_block"),
         )
 
-    # A fixed number of tasks: judged by their small input, these would be merged into one.
-    spread = rows_of("source", "target").repartition(shuffle_partitions(unsettled.sparkSession), *cell)
+    tasks = tasks_to_produce(unsettled.where(F.col("source_copies") > 0), "target_variants")
+    spread = rows_of("source", "target").repartition(tasks, *cell)
     pairs = spread.join(rows_of("target", "source"), cell).where(rule.differs(F.col("source"), F.col("target")))
     return pairs.select(key, *SIDES, pairs_of_copies().cast("bigint").alias("copies"))

@@ -15,13 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions import as_column
+from tallyhouse.functions.evidence import EXACT_JSON, row_json
 from tallyhouse.operators.skew import SAMPLES_PER_PART, part_sample
 
 SLICE = "_slice"
-_EXACT_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 @dataclass(frozen=True)
@@ -115,7 +112,7 @@ class Ordering:
         cuts = self._choose_cuts(places)
         # As constants, the cuts slice a recomputed task's rows exactly as they sliced the lost task's.
         as_json = F.lit(f"[{','.join(place for place, _ in cuts)}]")
-        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(places.schema), _EXACT_JSON))
+        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(places.schema), EXACT_JSON))
         self._cut_groups = sorted({group for _, group in cuts})
         self.cut_count = len(cuts)
 
@@ -126,7 +123,7 @@ class Ordering:
             return []
         rank = F.row_number().over(Window.partitionBy(self._group_hash).orderBy(*self.order))
         cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % SAMPLES_PER_PART == 0)
-        return cuts.select(F.to_json(F.struct(*places.columns), _EXACT_JSON), self._group_hash).collect()
+        return cuts.select(row_json(F.struct(*places.columns)), self._group_hash).collect()
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``: how many cuts lie at or before the row, found by binary search."""

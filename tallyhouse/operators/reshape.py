@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from tallyhouse.operators.skew import shuffle_partitions
+from tallyhouse.operators.skew import tasks_to_produce
 
 COPIES_PER_CHUNK = 10_000
 CELL_SLOTS = {"text": "string", "whole": "bigint", "real": "double"}
@@ -53,7 +53,7 @@ def repeat_rows(rows: DataFrame, copies: str, index: str = "copy_no") -> DataFra
     count, one = F.col(copies), F.lit(1).cast("bigint")
     firsts = F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK))
     chunks = rows.where(count > 0).withColumn("_first", firsts)
-    chunks = chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
+    chunks = chunks.repartition(tasks_to_produce(rows, copies), *chunks.columns)
     last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), count)
     return chunks.withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")
 

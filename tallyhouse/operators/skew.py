@@ -7,6 +7,7 @@ hot; the results are the same whichever it picks.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -27,18 +28,26 @@ SAMPLES_PER_PART = 32
 _BYTES_PER_FIELD = 16
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
+def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def part_rows(spark: SparkSession, row_count: int) -> float:
     """The size of a part of a table. The number of parts follows the number of tasks, not the data."""
-    tasks = shuffle_partitions(spark)
+    tasks = _shuffle_partitions(spark)
     parts = max(tasks, min(PARTS_PER_TASK * tasks, ENOUGH_PARTS))
     return max(row_count / parts, int(spark.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS))))
 
 
+def tasks_to_produce(rows: DataFrame, per_row: str) -> int:
+    """How many tasks to give a step that turns each row into ``per_row`` rows.
+
+    Spark sizes tasks by their input, and would leave a few rows that grow into billions to a single one.
+    """
+    spark, output_rows = rows.sparkSession, rows.agg(F.sum(per_row)).first()[0] or 1
+    return min(_shuffle_partitions(spark), math.ceil(output_rows / part_rows(spark, output_rows)))
+
+
 def part_sample(rows: DataFrame) -> DataFrame | None:
     """A sample in which ``SAMPLES_PER_PART`` rows stand for one part; None when all rows fit in one."""
     row_count = rows.count()

@@ -54,13 +54,18 @@ def whole_row_findings(
 
     When the tables differ in their columns or in the order of them, every pair differs.
     """
-    if source.columns == target.columns:
+    if source.columns == target.columns and _has_plain_columns(source):
         return _findings(unsettled_rows(source, target, key, bounds), key, Rule(source.columns), row_json, row_json)
     as_text = [side.select(key, row_json(F.struct("*")).alias("json")) for side in align_types(source, target)]
     text = itemgetter("json")
     return _findings(unsettled_rows(*as_text, key, bounds), key, Rule(["json"]), text, text)
 
 
+def _has_plain_columns(table: DataFrame) -> bool:
+    """Whether rows can be compared column by column. Maps and dotted names leave only their JSON text to compare."""
+    return not any("." in name or "map<" in data_type for name, data_type in table.dtypes)
+
+
 def column_findings(source: DataFrame, target: DataFrame, key: str = KEY, bounds: KeyRange = KeyRange()) -> DataFrame:
     """The findings under ``COLUMN_RULE``, each with the number of ``copies`` it stands for."""
 

@@ -46,5 +46,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch:
     if len(entries) == 1 and not entries[0].is_folder:
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
+        path = f"{parent}{slash}{folders.one_of([name])}"
     return reader.parquet(path)

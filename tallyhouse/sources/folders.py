@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def one_of(names: Iterable[object]) -> str:
+    """A glob pattern for any of these names."""
+    return "{" + ",".join(map(str, names)) + "}"
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern, by path."""
     file_system, location = _locate(spark, pattern)

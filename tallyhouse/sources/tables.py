@@ -144,7 +144,7 @@ class Table:
     def _publish(self, namespace: str) -> None:
         """Create the namespace if it is absent, and point the table's view at the current writes."""
         parents, _, names = zip(*(write.path.rpartition("/") for write in self._current()))
-        files = f"{parents[0]}/{{{','.join(names)}}}".replace("`", "``")
+        files = f"{parents[0]}/{folders.one_of(names)}".replace("`", "``")
         location = self.store.path("_namespace").replace("'", "\\'")
         self.store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
         self.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS SELECT * FROM parquet.`{files}`")
@@ -179,13 +179,12 @@ class PartitionedTable:
         that gets no rows is left empty.
         """
         column = self.partition_by[0]
-        at_stake = self.partitions() & {str(value) for value in covering}
+        at_stake = [f"{self.path}/{column}={value}" for value in self.partitions() & set(map(str, covering))]
+        old_files = {folder: folders.matching(self.spark, f"{folder}/*") for folder in at_stake}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        if at_stake:
-            values = rows.select(F.col(column).cast("string")).where(F.col(column).isin(*at_stake)).distinct()
-            nothing = no_rows(self.spark, self.schema).drop(column)
-            for value in at_stake - {row[0] for row in values.collect()}:
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+        for folder, files in old_files.items():
+            if folders.matching(self.spark, f"{folder}/*") == files:
+                no_rows(self.spark, self.schema).drop(column).write.mode("overwrite").parquet(folder)
 
     def partitions(self) -> set[str]:
         """The values of the first partition column that have a folder."""

@@ -3,11 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Store
 from tests import awkward_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +30,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Makes a few rows take the paths meant for many: nothing is broadcast, and small keys count as hot."""
-    with settings(spark, {MIN_PART_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import MIN_PART_ROWS_SETTING
 from tests.awkward_tables import APPLICATION
 
+# Makes a few rows take the paths meant for many: no table counts as small, and small keys count as hot.
+AS_IF_LARGE = {MIN_PART_ROWS_SETTING: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def frame(spark, schema, data):
     """A DataFrame from tuples. Going through Arrow starts no Python workers."""

@@ -125,7 +125,7 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark):
     assert_same_rows(upsert_by_key(merged.drop("action"), batch, ["id"], ["seq"]), merged.drop("action"))
 
 
-def test_many_copies_are_expanded_by_many_tasks(spark, monkeypatch):
+def test_many_copies_are_expanded_by_many_tasks(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 10)
     counts = [0, 1, 10, 11, 2005]
     repeated = reshape.repeat_rows(frame(spark, "copies bigint", [(count,) for count in counts]), "copies")

@@ -108,6 +108,11 @@ def test_a_failed_run_leaves_the_loaded_rows(spark, store, landing):
     assert stored(tables.production) == [(FRIDAY, 1)]
 
 
+def test_a_mistyped_landing_folder_is_not_taken_for_an_empty_one(spark, landing):
+    with pytest.raises(FileNotFoundError):
+        scan_landing(spark, f"{landing.path}-typo")
+
+
 def test_a_delivery_id_may_not_be_reused_for_another_date(spark, landing):
     landing.deliver(FRIDAY, [HEADER])
     Landing(landing.root).deliver(MONDAY, [HEADER])
@@ -122,7 +127,8 @@ def test_a_replay_joins_mondays_own_rows_and_adds_nothing_twice(spark, store, la
     tables = PaymentTables(store)
     run_daily(*scan_landing(spark, landing.path), tables)
 
-    added = replay_weekends(tables).select("payment_id", "amount", "archived_date")
+    assert replay_weekends(tables, since=MONDAY).isEmpty()
+    added = replay_weekends(tables, since=SATURDAY).select("payment_id", "amount", "archived_date")
     assert rows(added) == [(1, Decimal("1.00"), SATURDAY), (2, Decimal("2.50"), SUNDAY)]
     assert replay_weekends(tables).isEmpty()
     assert stored(tables.production) == [(MONDAY, payment_id) for payment_id in (1, 2, 3, 4)]

@@ -129,6 +129,16 @@ def test_tables_with_different_columns_differ_in_every_pair(spark):
     assert rows(findings.drop("descricao")) == [(DIFFERENT, 1, '{"code":1,"a":5,"b":6}', '{"code":1,"b":6,"a":5}', 1)]
 
 
+@pytest.mark.parametrize(
+    "column", ["{} AS `net.income`", "map('a', {}) AS source", "array(struct(timestamp_micros({}) AS t)) AS copies"]
+)
+def test_tables_with_unusual_columns_can_be_compared(spark, column):
+    source, target = (spark.range(2).selectExpr("id", column.format(value)) for value in ("id", "1"))
+    (finding,) = whole_row_findings(source, target).collect()
+    assert finding[:2] == (DIFFERENT, 0)
+    assert finding.dados_local != finding.dados_gcp
+
+
 def test_the_sorted_export_reads_in_order_file_by_file_and_by_type(spark, store, awkward_dir, as_if_large):
     exported = runs.export_sorted(*copies_in(spark, awkward_dir), store)
     listed = [row for file in sorted(data_files(exported.path)) for row in pq.ParquetFile(file).read().to_pylist()]

@@ -1,32 +1,49 @@
 """Every query with a SQL definition gives exactly the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyhouse.catalog import all_queries, sql_definition
-from tests.support import assert_same_rows, database, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, database
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
-each_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
+# Each set of tables, and the session settings it is queried under.
+TABLE_SETS = {
+    "sample_dir": {},
+    "awkward_dir": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_dir": {},
+}
 
+QUERIES_AT_ONCE = 5
 
-def assert_matches_sql(spark, query, data_dir):
-    result, expected = query(spark, data_dir), database(data_dir).execute(sql_definition(query))
-    assert result.columns == [column[0] for column in expected.description]
-    assert_same_rows(result, expected.fetchall())
 
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def results(request, spark):
+    """The folder of one set of tables, and the future columns and rows of each selected query on it.
 
-@each_query
-def test_on_sample_tables(spark, query, sample_dir):
-    assert_matches_sql(spark, query, sample_dir)
+    On small tables a query spends its time being planned on one core, so several run at once.
+    """
+    data_dir = request.getfixturevalue(request.param)
 
+    def run(name):
+        session = spark.newSession()
+        for key, value in TABLE_SETS[request.param].items():
+            session.conf.set(key, value)
+        result = DEFINED[name](session, data_dir)
+        return result.columns, result.collect()
 
-@each_query
-def test_on_awkward_tables_with_hot_keys_in_another_time_zone(spark, query, awkward_dir, as_if_large):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(spark, query, awkward_dir)
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield data_dir, {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, query, empty_dir):
-    assert_matches_sql(spark, query, empty_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_a_query_gives_the_rows_of_its_sql(results, name):
+    data_dir, futures = results
+    expected = database(data_dir).execute(sql_definition(DEFINED[name]))
+    columns, found = futures[name].result()
+    assert columns == [column[0] for column in expected.description]
+    assert_same_rows(found, expected.fetchall())

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import fold_case
+from tallyhouse.functions.numbers import ratio
+from tallyhouse.functions.text import fold_case, null_default
 from tallyhouse.operators.learning import Evaluation, squared_error, trait_encoder, traits
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.payments.reports import settled_dues
@@ -25,6 +26,9 @@ from tallyhouse.sources.scratch import stage
 PAYER_VARIANCE = 1.5
 REGULARIZATION = 1e-3
 MAX_ITERATIONS = 15
+LOG_AMOUNT_STEP = 0.25
+
+_CELL = ["channel", "log_amount"]
 
 
 def score_late_risk(payments: DataFrame, first_scored_run: dt.date) -> tuple[DataFrame, Evaluation]:
@@ -35,38 +39,34 @@ def score_late_risk(payments: DataFrame, first_scored_run: dt.date) -> tuple[Dat
             "user_id",
             (F.col("days_late") > 0).alias("is_late"),
             (F.col("run_date") < first_scored_run).alias("is_past"),
-            fold_case("channel").alias("channel"),
-            (F.rint(F.log("amount") * 4) / 4).alias("log_amount"),
+            fold_case(null_default("channel", "")).alias("channel"),
+            (F.rint(F.log("amount") / LOG_AMOUNT_STEP) * LOG_AMOUNT_STEP).alias("log_amount"),
         )
     )
-    past, upcoming = dues.where("is_past"), dues.where(~F.col("is_past"))
-    late_share = past.agg(F.avg(F.col("is_late").cast("double"))).first()[0]
+    is_past, label = F.col("is_past"), F.col("is_late").cast("double").alias("label")
+    cells = stage(dues.groupBy(*_CELL, is_past, label).count().withColumn("traits", traits(channel="channel")))
+    late_share = cells.where(is_past).agg(ratio(F.sum(F.col("label") * F.col("count")), F.sum("count"))).first()[0]
     if late_share is None:
-        scored = upcoming.withColumn("late_probability", F.lit(None).cast("double"))
+        scored = dues.withColumn("late_probability", F.lit(None).cast("double"))
     else:
-        model = _fit_average_payer(past)
-        shifts = stage(_payer_shifts(_with_expectation(past, model)))
-        scored = _with_expectation(lookup(upcoming, shifts, ["user_id"], "left"), model)
+        dues = lookup(dues, stage(_average_payer(cells)), _CELL)
+        scored = lookup(dues.where(~is_past), stage(_payer_shifts(dues.where(is_past))), ["user_id"], "left")
         scored = scored.withColumn("late_probability", _shifted(F.col("expected"), F.coalesce("shift", F.lit(0.0))))
 
     scored = stage(scored.select("payment_id", "user_id", "is_late", "late_probability"))
     return scored, squared_error(scored, "late_probability", "is_late", late_share)
 
 
-def _fit_average_payer(past: DataFrame) -> PipelineModel:
-    """Trains on one weighted row per channel, amount band and outcome, however many payments there are."""
-    examples = past.groupBy("channel", "log_amount", F.col("is_late").cast("double").alias("label")).count()
+def _average_payer(cells: DataFrame) -> DataFrame:
+    """The ``expected`` lateness for each channel and amount band. The model sees counted cells, never payments."""
     stages = [
         trait_encoder("channel_vector"),
         VectorAssembler(inputCols=["channel_vector", "log_amount"], outputCol="features"),
         LogisticRegression(family="binomial", weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS),
     ]
-    return Pipeline(stages=stages).fit(stage(examples.withColumn("traits", traits(channel="channel"))))
-
-
-def _with_expectation(dues: DataFrame, model: PipelineModel) -> DataFrame:
-    predicted = model.transform(dues.withColumn("traits", traits(channel="channel")))
-    return predicted.select(*dues.columns, vector_to_array("probability")[1].alias("expected"))
+    model = Pipeline(stages=stages).fit(cells.where("is_past"))
+    predicted = model.transform(cells.select(*_CELL, "traits").distinct())
+    return predicted.select(*_CELL, vector_to_array("probability")[1].alias("expected"))
 
 
 def _payer_shifts(past: DataFrame) -> DataFrame:

@@ -143,11 +143,10 @@ class Table:
 
     def _publish(self, namespace: str) -> None:
         """Create the namespace if it is absent, and point the table's view at the current writes."""
-        parents, _, names = zip(*(write.path.rpartition("/") for write in self._current()))
-        files = f"{parents[0]}/{folders.one_of(names)}".replace("`", "``")
+        scans = [f"SELECT * FROM parquet.`{write.path.replace('`', '``')}`" for write in self._current()]
         location = self.store.path("_namespace").replace("'", "\\'")
         self.store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
-        self.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS SELECT * FROM parquet.`{files}`")
+        self.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS {' UNION ALL '.join(scans)}")
 
 
 class PartitionedTable:

@@ -5,9 +5,14 @@ import json
 import pytest
 
 from tallyhouse import cli
+from tallyhouse.catalog import all_queries, sql_definition
 from tallyhouse.plans.payments.lines import HEADER
+from tallyhouse.plans.reconciliation.schemas import TABLES
+from tallyhouse.plans.users.schemas import RESPONSES
+from tallyhouse.streaming.payments import hourly_totals, unique_payments
+from tallyhouse.streaming.users import live_users
 from tests.awkward_tables import APPLICATION
-from tests.support import Landing
+from tests.support import Landing, database
 from tests.test_users import STAFF
 
 
@@ -79,6 +84,22 @@ def test_csv_files_with_columns_of_their_own_are_loaded_and_compared_by_both_rul
     assert run("reconcile", *options, *tables, "--variant", "columns") == [["AUSENTE_GCP", "1", "1"]]
 
 
+def test_the_watch_commands_work_off_what_is_there(run, store, awkward_dir):
+    def expected(query):
+        return database(awkward_dir).execute(sql_definition(all_queries()[query])).fetchall()
+
+    run("watch-users", "--store", store.root, "--responses", RESPONSES.path(awkward_dir))
+    run("watch-unique-payments", "--store", store.root, "--data", awkward_dir)
+    run("watch-hourly-totals", "--store", store.root, "--data", awkward_dir)
+    assert live_users(store).read().count() == len(expected("users_upsert_stream"))
+    assert unique_payments(store).read().count() == len(expected("payments_dedup_stream"))
+    assert hourly_totals(store).read().count() == len(expected("payments_hourly_stream"))
+
+    source, target = (table.path(awkward_dir) for table in TABLES.values())
+    shown = run("watch-reconciliation", "--store", store.root, "--source", source, "--target", target)
+    assert sorted(shown) == sorted(list(map(str, row)) for row in expected("findings_summary"))
+
+
 def test_a_query_writes_its_result(spark, run, tmp_path, awkward_dir):
     run("query", "--name", "count_rows", "--data", awkward_dir, "--output", tmp_path / "counts")
     assert dict(spark.read.parquet(str(tmp_path / "counts")).collect())["empresas"] == 600

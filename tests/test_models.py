@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import statistics
+from importlib import resources
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ from tallyhouse.plans.users.title_model import score_it_segment
 from tests.support import application, assert_same_rows, database, frame, rows
 
 AWKWARD_CUTOFF = dt.date(2024, 3, 1)
+DUES = f"""
+    WITH {resources.files("tallyhouse.plans.payments").joinpath("sql/_latest.sql").read_text()}
+    SELECT payment_id, user_id, days_late > 0, run_date FROM dues
+"""
 MATCHED_INCOMES = """
     SELECT id, l.amt_income_total, g.amt_income_total, l.amt_income_total = g.amt_income_total
     FROM application_record_local l JOIN application_record_gcp g USING (id)
@@ -56,9 +61,14 @@ def test_the_title_model_with_one_answer_or_none_to_learn_from(spark, department
 
 def test_earlier_payments_predict_lateness(spark, sample_dir):
     scored, evaluation = score_late_risk(PRODUCTION.scan(spark, sample_dir), FIRST_SCORED_RUN)
+    dues = database(sample_dir).sql(DUES).fetchall()
+    assert_same_rows(scored.drop("late_probability"), [row[:3] for row in dues if row[3] >= FIRST_SCORED_RUN])
+
+    share = statistics.fmean(row[2] for row in dues if row[3] < FIRST_SCORED_RUN)
     outcomes, probabilities = zip(*scored.select("is_late", "late_probability").collect())
+    assert evaluation.rows == len(outcomes) >= 1000
     assert evaluation.model == pytest.approx(squared_error(outcomes, probabilities))
-    assert evaluation.rows >= 1000
+    assert evaluation.baseline == pytest.approx(squared_error(outcomes, [share] * len(outcomes)))
     assert evaluation.model <= 0.9 * evaluation.baseline
 
 

@@ -83,10 +83,12 @@ def export_sorted(
     There is a folder per type, and within it the files hold consecutive ranges in the order of their names.
     """
     findings = stage(whole_row_findings(source, target, key))
-    counted = stage(scan_in_order(findings, [], LISTING_ORDER, last_pos=running_sum("copies")))
+    counted = scan_in_order(findings, [], LISTING_ORDER, last_pos=running_sum("copies"))
     numbered = repeat_rows(counted, "copies").select(
         (F.col("last_pos") - F.col("copies") + F.col("copy_no")).alias("list_pos"), *findings.drop("copies").columns
     )
     table = Table(store, f"{FINDINGS_TABLE}_sorted", f"list_pos bigint, {FINDINGS}")
-    table.replace(audit_stamp(numbered, as_of).orderBy(FINDING_TYPE, "list_pos"), partition_by=[FINDING_TYPE])
+    # Partitioning no rows would leave no file, and so nothing for other readers to take the schema from.
+    folders = [] if findings.isEmpty() else [FINDING_TYPE]
+    table.replace(audit_stamp(numbered, as_of).orderBy(FINDING_TYPE, "list_pos"), partition_by=folders)
     return table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import digits_only, fold_case
 from tallyhouse.operators.components import connected_by_groups
-from tallyhouse.operators.skew import HotKeys, with_group_aggregates
+from tallyhouse.operators.skew import HotKeys, lookup, with_group_aggregates
 from tallyhouse.plans.users.companies import with_clean_name
 from tallyhouse.sources.scratch import stage
 
@@ -40,7 +40,7 @@ def name_clusters(companies: DataFrame) -> DataFrame:
     per_name = with_clean_name(spellings).groupBy("clean_name")
     names = stage(per_name.agg(F.sum("rows").alias("company_rows"), F.min("id").alias("id")))
     # The names of one pattern differ in one character, so the alphabet bounds their number and none is hot.
-    roots = connected_by_groups(_typo_patterns(names), "id", HotKeys(["hole", "rest"]))
+    roots = connected_by_groups(_typo_patterns(_with_similar_lengths(names)), "id", HotKeys(["hole", "rest"]))
     per_cluster = {"preferred": F.min(F.struct(-F.col("company_rows"), "clean_name")), "cluster_size": F.count("*")}
     clustered = with_group_aggregates(_with_cluster(names, roots), ["cluster_id"], per_cluster)
     return clustered.select(
@@ -48,6 +48,16 @@ def name_clusters(companies: DataFrame) -> DataFrame:
     )
 
 
+def _with_similar_lengths(names: DataFrame) -> DataFrame:
+    """The names that are within one character of another's length; no other can be a typo of anything.
+
+    Patterns cost the square of a name's length, so this keeps a page of text pasted as a name from stalling a task.
+    """
+    sized = names.withColumn("length", F.length("clean_name"))
+    nearby = sized.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
+    return lookup(sized, nearby.groupBy("length").count().where(F.col("count") > 1), ["length"], "left_semi")
+
+
 def _typo_patterns(names: DataFrame) -> DataFrame:
     """Each name with a hole in place of each character, and in each gap between characters.
 

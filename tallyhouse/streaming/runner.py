@@ -60,7 +60,7 @@ class UpsertTable:
 
     def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]):
         self.keys = list(keys)
-        self._versions = Table(store, name, f"{schema}, batch_id bigint")
+        self._versions = Table(store, f"{name}_versions", f"{schema}, batch_id bigint")
 
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent."""

@@ -67,7 +67,7 @@ def test_exports_are_reconciled_and_repaired(run, store, tmp_path):
     assert run("export-findings", *options, *tables) == summary
     assert run("reconcile", *options, *tables, "--first-id", 4) == [["AUSENTE_GCP", "1", "1"]]
     assert sorted(run("repair", *options)) == [["insert", "2"], ["replace", "1"]]
-    assert run("reconcile", *options, *tables) == []
+    assert run("reconcile", *options, *tables) == run("export-findings", *options, *tables) == []
 
 
 def test_csv_files_with_columns_of_their_own_are_loaded_and_compared_by_both_rules(run, store, tmp_path):

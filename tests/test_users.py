@@ -175,7 +175,7 @@ def test_name_clusters_equal_a_comparison_of_all_pairs(spark, as_if_large):
     rng = random.Random(0)
     long = "".join(rng.choices("abcdef", k=400))
     names = ["".join(rng.choices("aAbcé𝒜 ", k=rng.randrange(3, 9))) for _ in range(500)]
-    names += [None, "", "  ", "xy", "yx", "q", long, long[:200] + long[201:], long + "zz"]
+    names += [None, "", "  ", "xy", "yx", "q", long, long[:200] + long[201:], long + "zz", "pasted " * 200_000]
     table = frame(spark, COMPANIES.schema, [(n, 1, name, None, None) for n, name in enumerate(names)])
     assert_same_rows(duplicates.name_clusters(table), name_clusters_by_hand(names))
 

@@ -268,7 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
                 flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
                 subcommand.add_argument(flag, required=required, default=parameter.default, **OPTIONS[option])
         if "store" in parameters:
-            subcommand.add_argument("--namespace", help="SQL schema for views on the tables not partitioned by date")
+            subcommand.add_argument("--namespace", help="also keep SQL views on the written tables in this schema")
     return parser
 
 

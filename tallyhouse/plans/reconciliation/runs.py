@@ -14,7 +14,7 @@ from tallyhouse.operators.reshape import repeat_rows
 from tallyhouse.plans.reconciliation.findings import VARIANTS, audit_stamp, whole_row_findings
 from tallyhouse.plans.reconciliation.schemas import FINDING_KEY, FINDING_TYPE, FINDINGS, FINDINGS_TABLE, KEY
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.tables import Store, Table
+from tallyhouse.sources.tables import PartitionedTable, Store, Table
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +87,7 @@ def export_sorted(
     numbered = repeat_rows(counted, "copies").select(
         (F.col("last_pos") - F.col("copies") + F.col("copy_no")).alias("list_pos"), *findings.drop("copies").columns
     )
-    table = Table(store, f"{FINDINGS_TABLE}_sorted", f"list_pos bigint, {FINDINGS}")
-    # Partitioning no rows would leave no file, and so nothing for other readers to take the schema from.
-    folders = [] if findings.isEmpty() else [FINDING_TYPE]
-    table.replace(audit_stamp(numbered, as_of).orderBy(FINDING_TYPE, "list_pos"), partition_by=folders)
+    schema = f"list_pos bigint, {FINDINGS}"
+    table = PartitionedTable(store, f"{FINDINGS_TABLE}_sorted", schema, FINDING_TYPE, keep_order=True)
+    table.replace(audit_stamp(numbered, as_of).orderBy(FINDING_TYPE, "list_pos"))
     return table

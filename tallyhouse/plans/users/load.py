@@ -53,6 +53,7 @@ def load_users(responses: DataFrame, tables: UserTables) -> LoadReport:
     """Apply every accepted response that no earlier load has seen.
 
     Each record inserts or wholly replaces its user, the last in load order winning, and appends one company row.
+    Between loads the later load wins, even with a response that was fetched earlier.
     """
     tables.ensure()
     earlier = tables.loaded_responses.tags()

@@ -1,7 +1,7 @@
 """Output tables on plain Parquet.
 
-Parquet has no transactions, and overwriting a folder that the same job reads destroys it. So a ``Table`` is never
-written in place: each write goes to a new folder, which counts once Spark has marked it with ``_SUCCESS``. A job
+Parquet has no transactions, and overwriting a folder that the same job reads destroys it. So nothing here is written
+in place or deleted: each write goes to a new folder, which counts once Spark has marked it with ``_SUCCESS``. A job
 that stops midway leaves the previous rows readable. Every table expects one writer at a time.
 """
 
@@ -13,21 +13,23 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
 
-_COMPLETE_WRITE = re.compile(r"(?P<path>.*/(?P<number>\d{8})-(?P<kind>all|add)-(?P<tag>\w*)-[0-9a-f]+)/_SUCCESS")
+# A write replaces all rows, replaces some partitions, or adds rows.
+_ALL, _SOME, _ADD = "all", "some", "add"
+_COMPLETE_WRITE = re.compile(r"(?P<path>.*/write=(?P<number>\d{8})-(?P<kind>\w+)-(?P<tag>\w*)-[0-9a-f]+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
 class Store:
     """A folder that holds a job's tables and stream checkpoints.
 
-    With a ``namespace``, every ``Table`` is also kept visible to SQL as ``namespace.name``.
+    With a ``namespace``, every table is also kept visible to SQL as ``namespace.name``.
     """
 
     spark: SparkSession
@@ -61,7 +63,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 class _Write(NamedTuple):
     path: str
     number: int
-    replaces: bool
+    kind: str
     tag: str
 
 
@@ -74,7 +76,7 @@ class Table:
     """
 
     def __init__(self, store: Store, name: str, schema: str | None = None):
-        self.store, self.name, self.schema = store, name, schema
+        self.store, self.spark, self.name, self.schema = store, store.spark, name, schema
         self.path = store.path(name)
 
     def exists(self) -> bool:
@@ -88,108 +90,120 @@ class Table:
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent, empty or with ``initial_rows``. An existing table keeps its rows."""
         if not self.exists():
-            self.replace(no_rows(self.store.spark, self.schema) if initial_rows is None else initial_rows)
+            self.replace(no_rows(self.spark, self.schema) if initial_rows is None else initial_rows)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._scan(self._current())
+        return self._scan(self._live_folders())
 
     def read_tagged(self, tag: str) -> DataFrame:
         """Only the rows of the write that carries ``tag``."""
-        return self._scan([write for write in self._writes() if write.tag == tag])
+        return self._scan([write.path for write in self._writes() if write.tag == tag])
 
-    def replace(self, rows: DataFrame, tag: str = "", partition_by: Sequence[str] = ()) -> None:
+    def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._write(rows, "all", tag, partition_by)
+        self._write(rows, _ALL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, all or none, without rewriting the stored ones."""
-        self._write(rows, "add", tag, ())
+        self._write(rows, _ADD, tag)
 
     def superseded(self) -> list[str]:
-        """The folders whose data files the current rows no longer use, for a retention policy to expire."""
-        current = self._current()
-        return [write.path for write in self._writes() if write not in current]
+        """The folders of the writes that no current row comes from, for a retention policy to expire."""
+        live = self._live_folders()
+        return [write.path for write in self._writes() if not any(folder.startswith(write.path) for folder in live)]
 
     def _writes(self) -> list[_Write]:
-        markers = folders.matching(self.store.spark, f"{self.path}/*/_SUCCESS")
+        markers = folders.matching(self.spark, f"{self.path}/*/_SUCCESS")
         found = filter(None, (_COMPLETE_WRITE.fullmatch(marker.path) for marker in markers))
-        return [_Write(match["path"], int(match["number"]), match["kind"] == "all", match["tag"]) for match in found]
+        return [_Write(match["path"], int(match["number"]), match["kind"], match["tag"]) for match in found]
 
-    def _current(self) -> list[_Write]:
+    def _writes_since_replacement(self) -> list[_Write]:
         writes = self._writes()
-        start = max((position for position, write in enumerate(writes) if write.replaces), default=0)
-        return writes[start:]
+        return writes[max((position for position, write in enumerate(writes) if write.kind == _ALL), default=0) :]
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+    def _live_folders(self) -> list[str]:
+        return [write.path for write in self._writes_since_replacement()]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
             raise FileNotFoundError(f"no complete write of {self.name} under {self.path}")
-        reader = self.store.spark.read
-        paths = [write.path for write in writes]
-        return reader.schema(self.schema).parquet(*paths) if self.schema else reader.parquet(*paths)
+        return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, kind: str, tag: str, subfolders: Sequence[str] = ()) -> None:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
         writes = self._writes()
         if not tag or all(write.tag != tag for write in writes):
             number = writes[-1].number + 1 if writes else 0
-            writer = (conform(rows, self.schema) if self.schema else rows).write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-                f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:12]}", partitionBy=list(partition_by) or None
-            )
-        if self.store.namespace:
-            self._publish(self.store.namespace)
-
-    def _publish(self, namespace: str) -> None:
-        """Create the namespace if it is absent, and point the table's view at the current writes."""
-        scans = [f"SELECT * FROM parquet.`{write.path.replace('`', '``')}`" for write in self._current()]
-        location = self.store.path("_namespace").replace("'", "\\'")
-        self.store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION '{location}'")
-        self.store.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS {' UNION ALL '.join(scans)}")
-
-
-class PartitionedTable:
-    """A table laid out as ``column=value`` folders, for data that is loaded and reloaded one date at a time."""
-
-    def __init__(self, store: Store, name: str, schema: str, partition_by: Sequence[str]):
-        self.spark, self.schema, self.partition_by = store.spark, schema, list(partition_by)
-        self.path = store.path(name)
+            path = f"{self.path}/write={number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:12]}"
+            for name in subfolders:
+                folders.create(self.spark, f"{path}/{name}")
+            writer = self._writer(conform(rows, self.schema) if self.schema else rows).mode("append")
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if namespace := self.store.namespace:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {self.store.path('_namespace')!r}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {namespace}.`{self.name}` AS {self._as_sql(namespace)}")
 
-    def ensure(self, initial_rows: DataFrame | None = None) -> PartitionedTable:
-        """Create the folder if it is absent, and fill it with ``initial_rows`` if it has no partition yet."""
-        folders.create(self.spark, self.path)
-        if initial_rows is not None and not self.partitions():
-            self.append(initial_rows)
-        return self
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
-    def read(self) -> DataFrame:
-        """All rows. A filter on a partition column skips the other folders."""
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def _as_sql(self, namespace: str) -> str:
+        """A query for the current rows."""
+        return " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self._live_folders())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to their partitions."""
-        self._writer(rows).mode("append").parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
-        """Replace the partitions that ``rows`` fall in and leave the others untouched.
+class PartitionedTable(Table):
+    """A table with a ``column=value`` folder per value, for data that is loaded and reloaded one date at a time.
 
-        ``covering`` lists values of the first partition column that the rows stand for in full: a stored one
-        that gets no rows is left empty.
-        """
-        column = self.partition_by[0]
-        at_stake = [f"{self.path}/{column}={value}" for value in self.partitions() & set(map(str, covering))]
-        old_files = {folder: folders.matching(self.spark, f"{folder}/*") for folder in at_stake}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for folder, files in old_files.items():
-            if folders.matching(self.spark, f"{folder}/*") == files:
-                no_rows(self.spark, self.schema).drop(column).write.mode("overwrite").parquet(folder)
+    A filter on the column skips the other folders. Before its first write the table reads as empty. Rows are
+    rebalanced on writing, which gathers a small partition into one file and splits a large one over many tasks,
+    unless ``keep_order`` is set.
+    """
+
+    def __init__(self, store: Store, name: str, schema: str, column: str, keep_order: bool = False):
+        super().__init__(store, name, schema)
+        self.column, self.keep_order = column, keep_order
 
     def partitions(self) -> set[str]:
-        """The values of the first partition column that have a folder."""
-        entries = folders.matching(self.spark, f"{self.path}/{self.partition_by[0]}=*")
-        return {entry.path.rpartition("=")[2] for entry in entries}
+        """The values that the table has a folder for."""
+        return {folder.rpartition("=")[2] for folder in self._live_folders()}
 
-    def _writer(self, rows: DataFrame):
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        return conform(rows, self.schema).hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+    def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, all or none, and leave the others untouched.
+
+        ``covering`` lists the values that the rows stand for in full: a stored one that gets no rows is left empty.
+        """
+        at_stake = self.partitions() & set(map(str, covering))
+        self._write(rows, _SOME, "", subfolders=[f"{self.column}={value}" for value in at_stake])
+
+    def _live_folders(self) -> list[str]:
+        """Of each partition, the folder that last replaced it and those added since."""
+        kinds = {write.path: write.kind for write in self._writes_since_replacement()}
+        live: dict[str, list[str]] = {}
+        for folder in folders.matching(self.spark, f"{self.path}/*/{self.column}=*"):
+            write, _, partition = folder.path.rpartition("/")
+            if write in kinds:
+                earlier = live.get(partition, []) if kinds[write] == _ADD else []
+                live[partition] = [*earlier, folder.path]
+        return [folder for partition in live.values() for folder in partition]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return conform(self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths), self.schema)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return (rows if self.keep_order else rows.hint("rebalance", self.column)).write.partitionBy(self.column)
+
+    def _as_sql(self, namespace: str) -> str:
+        """Registers all writes as one external table, and selects its live partitions."""
+        writes = f"{namespace}.`{self.name}_writes`"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {writes} ({self.schema}, write string) USING parquet "
+            f"PARTITIONED BY (write, {self.column}) LOCATION {folders.matching(self.spark, self.path)[0].path!r}"
+        )
+        self.spark.catalog.recoverPartitions(writes)
+        live = ", ".join(repr(folder.rpartition("/write=")[2]) for folder in self._live_folders()) or "NULL"
+        columns = ", ".join(StructType.fromDDL(self.schema).names)
+        return f"SELECT {columns} FROM {writes} WHERE concat(write, '/{self.column}=', {self.column}) IN ({live})"

@@ -40,7 +40,7 @@ def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment once, corrections included."""
     store = Store.scratch(spark)
     payments.pass_on_once(LINES.stream(spark, data_dir), store).awaitTermination()
-    return payments.unique_payments(store).read().drop("batch_id")
+    return payments.unique_payments(store).read()
 
 
 def payments_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:

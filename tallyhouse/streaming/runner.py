@@ -46,6 +46,14 @@ def batch_tag(batch_id: int) -> str:
     return f"batch_{batch_id}"
 
 
+def already_written(table: Table, batch: DataFrame, batch_id: int) -> bool:
+    """Whether the table has this batch. If so it is still read to its end, as only that commits the stream's state."""
+    written = batch_tag(batch_id) in table.tags()
+    if written:
+        batch.write.format("noop").mode("append").save()
+    return written
+
+
 def is_time_to_fold(batch_id: int) -> bool:
     """Whether this batch should rewrite the appends before it."""
     return (batch_id + 1) % FOLD_EVERY == 0
@@ -75,11 +83,10 @@ class UpsertTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write a batch's changed rows, one per key. Fits ``foreachBatch``."""
+        if already_written(self._versions, changed, batch_id):
+            return
         tag, versions = batch_tag(batch_id), changed.withColumn("batch_id", F.lit(batch_id))
-        if tag in self._versions.tags():
-            # A stateful stream commits its state only when the batch is read to the end.
-            changed.write.format("noop").mode("append").save()
-        elif is_time_to_fold(batch_id):
+        if is_time_to_fold(batch_id):
             self._versions.replace(self._newest(versions.unionByName(self._versions.read())), tag)
         else:
             self._versions.append(versions, tag)

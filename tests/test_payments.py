@@ -84,8 +84,10 @@ def test_a_run_touches_only_the_dates_it_is_given(spark, store, landing):
         landing.deliver(day, [HEADER, line(9)])
     run_daily(*scan_landing(spark, landing.path), tables, [SUNDAY, MONDAY])
     assert stored(tables.production) == [(FRIDAY, 0), (MONDAY, 9)]
-    replaced = {file.parent.name for file in before.keys() - data_files(store.root).keys()}
-    assert replaced == {"run_key=20240114", "run_date=2024-01-15"}
+    assert rows(tables.archive.read().where("line_no = 2").select("line_text")) == [(line(1),), (line(9),)]
+    assert before.items() <= data_files(store.root).items()
+    written = {file.parent.name for file in data_files(store.root).keys() - before.keys()}
+    assert written == {"run_key=20240114", "run_date=2024-01-15"}
 
 
 def test_an_empty_correction_empties_its_date(spark, store, landing):

@@ -14,6 +14,7 @@ from tallyhouse.operators.compare import KeyRange
 from tallyhouse.plans.reconciliation import bags, exports, linkage, queries, runs
 from tallyhouse.plans.reconciliation.findings import whole_row_findings
 from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, EXPORT_LINES, TABLES
+from tallyhouse.plans.users.schemas import USERS
 from tallyhouse.sources.tables import Store, Table
 from tests.awkward_tables import APPLICATION
 from tests.support import application, assert_same_rows, data_files, database, failing, frame, physical_plan, rows
@@ -104,6 +105,17 @@ def test_the_variants_disagree_about_nulls_and_other_columns(spark, store):
     ]
 
 
+def test_swapping_the_sides_swaps_the_missing_types_and_a_keyed_table_agrees_with_itself(spark, awkward_dir):
+    source, target = copies_in(spark, awkward_dir)
+    mirror = {ONLY_LOCAL: ONLY_GCP, ONLY_GCP: ONLY_LOCAL, DIFFERENT: DIFFERENT}
+    swapped = whole_row_findings(target, source).collect()
+    expected = [(mirror[kind], key, gcp, local, copies) for kind, key, _, local, gcp, copies in swapped]
+    assert_same_rows(whole_row_findings(source, target).drop("descricao"), expected)
+
+    users = USERS.scan(spark, awkward_dir)
+    assert whole_row_findings(users, users).isEmpty()
+
+
 def test_a_run_replaces_all_earlier_findings_even_with_none(spark, store):
     source, target = frame(spark, APPLICATIONS, map(application, range(1, 6))), frame(spark, APPLICATIONS, [])
     first = runs.reconcile(source, target, store)

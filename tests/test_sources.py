@@ -109,14 +109,23 @@ def test_a_namespace_is_created_and_follows_every_write(spark, tmp_path):
     assert scan_table(spark, "published.numbers").collect()[0].asDict() == {"letter": "a"}
 
 
-def test_only_covered_partitions_are_replaced_or_emptied(spark, store):
-    schema = "value int, day string"
-    table = PartitionedTable(store, "days", schema, ["day"])
-    table.ensure(frame(spark, schema, [(1, "01"), (2, "02"), (3, "03")]))
-    untouched = data_files(f"{table.path}/day=01")
-    table.replace_partitions(frame(spark, schema, [(20, "02"), (40, "04")]), covering=["02", "03", "04", "05"])
-    assert rows(table.read()) == [(1, "01"), (20, "02"), (40, "04")]
-    assert data_files(f"{table.path}/day=01") == untouched
+def test_only_covered_partitions_are_replaced_or_emptied_and_no_file_is_removed(spark, tmp_path):
+    schema = "day string, value int"
+    table = PartitionedTable(Store(spark, str(tmp_path), namespace="dated"), "days", schema, "day")
+    assert rows(table.read()) == []
+    table.ensure(frame(spark, schema, [("01", 1), ("02", 2), ("03", 3)]))
+    before = data_files(table.path)
+    table.replace_partitions(frame(spark, schema, [("02", 20), ("04", 40)]), covering=["02", "03", "04", "05"])
+    table.append(frame(spark, schema, [("02", 21)]))
+    with pytest.raises(Exception, match="stopped midway"):
+        table.replace_partitions(failing(table.read()), covering=["01"])
+    assert rows(table.read()) == rows(spark.table("dated.days")) == [("01", 1), ("02", 20), ("02", 21), ("04", 40)]
+    assert table.superseded() == []
+
+    table.replace_partitions(frame(spark, schema, []), covering=["01", "02", "04"])
+    assert rows(table.read()) == rows(spark.table("dated.days")) == []
+    assert len(table.superseded()) == 2
+    assert before.items() <= data_files(table.path).items()
 
 
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):

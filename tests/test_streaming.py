@@ -38,7 +38,7 @@ def run_arrivals(spark, store, arriving, complete):
 
 def run_dedup(spark, store, arriving, _):
     payments.pass_on_once(LINES.stream(spark, arriving), store).awaitTermination()
-    return payments.unique_payments(store).read().drop("batch_id")
+    return payments.unique_payments(store).read()
 
 
 def run_hourly(spark, store, arriving, _):
@@ -83,14 +83,14 @@ def test_file_by_file_with_restarts_and_repeated_batches(spark, store, tmp_path,
     assert_same_rows(result, database(awkward_dir).execute(sql_definition(query)).fetchall())
 
 
-@pytest.mark.parametrize("table", ["indicator_departments", "indicator_users", "indicadores"])
+@pytest.mark.parametrize("table", ["indicator_departments", "indicator_users_versions", "indicadores"])
 def test_indicators_survive_a_stop_between_the_writes_of_a_batch(spark, store, awkward_dir, monkeypatch, table):
     write = Table._write
 
-    def write_or_stop(self, result, kind, tag, partition_by):
+    def write_or_stop(self, result, kind, tag):
         if tag and self.name == table:
             raise InterruptedError("stopped midway")
-        write(self, result, kind, tag, partition_by)
+        write(self, result, kind, tag)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped midway"):
         patch.setattr(Table, "_write", write_or_stop)

@@ -43,9 +43,11 @@ class RunSize:
 def deduplicate_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
     """Every document without its later copies of repeated runs.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``, the deleted maximal ``runs`` (``first_line``,
-    ``n_lines``, and the earlier place as ``source_doc_id`` and ``source_line``), and all other input columns inside
-    ``document``. A null or blank text is returned unchanged, and a text of which nothing is left becomes empty.
+    Returns ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed``, the deleted maximal ``runs``
+    (``first_line``, ``n_lines``, and the earlier place as ``source_doc_id`` and ``source_line``), and all other input
+    columns inside ``document``.
+
+    A null or blank text is returned unchanged, and a text of which nothing is left becomes empty.
     Rows without an id are left out; of rows that share one, that with the greatest text counts.
     """
     opened = open_documents(docs)
@@ -67,7 +69,8 @@ def _repeated_stretches(docs: DataFrame, size: RunSize) -> DataFrame:
     """The line ids of each unbroken stretch of lines that occur more than once. No repeat reaches beyond one."""
     split = docs.select("doc_id", F.posexplode(F.split("text", _BREAK_BEFORE_TEXT)).alias("pos", "line"))
     trimmed = compute_once(split, trimmed=F.btrim("line", F.lit(_WHITE_SPACE)))
-    lines = stage(trimmed.select("doc_id", "pos", fingerprint("trimmed").alias("id"), F.length("trimmed").alias("chars")))
+    line_id = [fingerprint("trimmed").alias("id"), F.length("trimmed").alias("chars")]
+    lines = stage(trimmed.select("doc_id", "pos", *line_id))
     repeated = with_group_aggregates(lines.where("chars > 0"), ["id"], {"copies": F.count("*")}).where("copies > 1")
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos"))
     in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct("id", "chars").alias("line"))))
@@ -115,7 +118,8 @@ def _copies_in_intervals(links: DataFrame) -> DataFrame:
         above.alias("above"),
         F.abs(F.col("upper.rank") - F.col("first.rank")).alias("distance"),
     )
-    outwards = scan_in_order(stage(copies), ["source", "depth", "above"], ["distance"], least=running_max(-F.col("lcp")))
+    side_of_interval = ["source", "depth", "above"]
+    outwards = scan_in_order(stage(copies), side_of_interval, ["distance"], least=running_max(-F.col("lcp")))
     return outwards.select("copy.*", (-F.col("least")).alias("n_lines"), "source")
 
 

@@ -103,7 +103,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
     vocabulary = _vocabulary(counts, settings)
     model = _train(training, vocabulary, settings)
     sums = _add_rare_words(_score_in_place(docs, vocabulary, model), counts)
-    all_counts = math.log10(vocabulary.total_tokens + SMOOTHING * (vocabulary.distinct_tokens + 1))
+    all_counts = math.log10(vocabulary.total_tokens / SMOOTHING + vocabulary.distinct_tokens + 1)
     score = F.col("log_counts") + F.col("log_symbols")
     return sums.join(docs.select("doc_id", "held_out"), "doc_id").select(
         "doc_id",
@@ -178,12 +178,16 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, settings: ModelSettings) ->
 
 
 def _score_in_place(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> DataFrame:
-    """Per document all that the broadcast counts can tell, and its ``rare`` words."""
+    """Per document all that the broadcast counts can tell, and its ``rare`` words.
+
+    Smoothed counts are taken as multiples of that of an unseen word, which therefore adds nothing to ``log_counts``.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def score(chunks: Chunks) -> Iterator[list]:
         known = shared.value
-        log_counts, log_symbol_counts = np.log10(known.counts + SMOOTHING), np.log10(known.symbol_counts)
+        log_counts = np.log10(known.counts / SMOOTHING + 1)
+        log_symbol_counts = np.log10(known.symbol_counts / SMOOTHING)
         for ids, texts in chunks:
             tokens = _tokenize(texts)
             contexts, symbols = known.examples(tokens, model.context)
@@ -204,9 +208,9 @@ def _score_in_place(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear)
 
 
 def _add_rare_words(sums: DataFrame, counts: DataFrame) -> DataFrame:
-    counted = sums.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+    counted = sums.select("doc_id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word")
     rare = counted.groupBy("doc_id").agg(
-        F.count("n").alias("rare_n_known"), F.sum(F.log10(F.zeroifnull("n") + SMOOTHING)).alias("rare_log_counts")
+        F.count("n").alias("rare_n_known"), F.sum(F.log10(F.col("n") / SMOOTHING + 1)).alias("rare_log_counts")
     )
     totals = {name: F.col(name) + F.zeroifnull(f"rare_{name}") for name in ("n_known", "log_counts")}
     return sums.drop("rare").join(rare, "doc_id", "left").withColumns(totals)

@@ -117,15 +117,18 @@ class QualityModel:
         return replace(self, cut=float(cuts[np.argmin(np.abs(rejected - share * rejected[-1]))]))
 
 
-def learn_from_preferences(features: DataFrame, preferences: DataFrame, max_pairs: int = 80_000) -> QualityModel:
-    """Fit the weights to rows of ``better_id`` and ``worse_id``; set the cut with ``cut_at_quantile``.
+def learn_from_preferences(
+    features: DataFrame, preferences: DataFrame, reject_share: float, max_pairs: int = 80_000
+) -> QualityModel:
+    """Fit to rows of ``better_id`` and ``worse_id``, and cut off the weakest ``reject_share`` of all documents.
 
-    At most ``max_pairs`` pairs, chosen by hash, are used. Pairs with a null or unknown id are ignored.
+    The weights are fitted on at most ``max_pairs`` pairs, chosen by hash. Pairs with a null or unknown id are ignored.
     """
     better, worse = (features.toDF(f"{side}_id", side) for side in ("better", "worse"))
     pairs = preferences.select("better_id", "worse_id").join(better, "better_id").join(worse, "worse_id")
-    difference = F.zip_with("better", "worse", lambda one, other: one - other)
-    return _fit(_sample(pairs.withColumn("features", difference), F.xxhash64("better_id", "worse_id"), max_pairs))
+    differences = pairs.withColumn("features", F.zip_with("better", "worse", lambda one, other: one - other))
+    model = _fit(_sample(differences, F.xxhash64("better_id", "worse_id"), max_pairs))
+    return model.cut_at_quantile(features, reject_share)
 
 
 def learn_from_labels(features: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> QualityModel:
@@ -140,7 +143,8 @@ def learn_from_labels(features: DataFrame, labels: DataFrame, max_examples: int
     counts = dict(examples.groupBy("quality").count().collect())
     if len(counts) < 2:
         return QualityModel()
-    bad, good = (_sample(examples.where(F.col("quality") == label), F.xxhash64("doc_id"), max_examples) for label in (0, 1))
+    by_label = [examples.where(F.col("quality") == label) for label in (0, 1)]
+    bad, good = (_sample(rows, F.xxhash64("doc_id"), max_examples) for rows in by_label)
     random, pairs = np.random.default_rng(0), _PAIRS_PER_EXAMPLE * max(len(good), len(bad))
     model = _fit(good[random.permutation(pairs) % len(good)] - bad[random.permutation(pairs) % len(bad)])
     return model.cut_at_quantile(examples, counts[0] / sum(counts.values()))

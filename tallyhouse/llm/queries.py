@@ -29,7 +29,12 @@ FOLDS, QUALITY_FOLD, LANGUAGE_MODEL_FOLD = 5, 0, 1
 QUERY_EVERY, NEIGHBOURS = 50, 5
 
 # The crawl's rules: action, host and path.
-URL_RULES = [(BLOCK, "net", "/"), (ALLOW, "example.net", "/en/"), (BLOCK, "example.com", "/de/"), (ALLOW, "org", "/fr/")]
+URL_RULES = [
+    (BLOCK, "net", "/"),
+    (ALLOW, "example.net", "/en/"),
+    (BLOCK, "example.com", "/de/"),
+    (ALLOW, "org", "/fr/"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

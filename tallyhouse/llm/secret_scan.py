@@ -21,9 +21,11 @@ class Form(NamedTuple):
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 # Forms that are reported whatever they hold: a value assigned to a telling name, an access key, a long hex number.
 KNOWN_FORMS = {
-    "assign": Form(r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    "assign": Form(_ASSIGNMENT, group=2, min_length=12),
     "access": Form("AKIA[A-Z0-9]{14,}"),
     "hex": Form("[0-9a-f]{16,}"),
 }

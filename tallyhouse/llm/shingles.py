@@ -120,7 +120,8 @@ def _shared_tokens(docs: DataFrame, words: int, buckets: int, hot: tuple[np.ndar
         for ids, texts in chunks:
             by_id = sorted(zip(ids, _sets_of(texts, words)), key=lambda doc: doc[0], reverse=True)
             ids, sets = zip(*{xxhash.xxh3_128_digest(own): (doc_id, own) for doc_id, own in by_id}.values())
-            if packets := list(_pack(np.repeat(ids, list(map(len, sets))), np.concatenate(sets), buckets, shared.value[0])):
+            owners = np.repeat(ids, list(map(len, sets)))
+            if packets := list(_pack(owners, np.concatenate(sets), buckets, shared.value[0])):
                 yield list(zip(*packets))
 
     def match(packets: pa.Table) -> pa.Table:
@@ -146,8 +147,8 @@ def _pack(owners: np.ndarray, shingles: np.ndarray, buckets: int, hot: np.ndarra
     packed = shingles[order].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_PACKED_BYTES]
     for first, end in pairwise(_run_bounds(targets).tolist()):
         runs = _run_bounds(owners[first:end])
-        lengths = np.diff(runs).astype(np.int32)
-        yield int(targets[first]) + 1, owners[first + runs[:-1]].tobytes(), lengths.tobytes(), packed[first:end].tobytes()
+        doc_ids, lengths = owners[first + runs[:-1]], np.diff(runs).astype(np.int32)
+        yield int(targets[first]) + 1, doc_ids.tobytes(), lengths.tobytes(), packed[first:end].tobytes()
 
 
 def _match_in_bucket(packets: pa.Table, hot_shingles: np.ndarray, hot_tokens: np.ndarray) -> pa.Table:

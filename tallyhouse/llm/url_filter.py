@@ -35,11 +35,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     A rule fits its host and all subdomains where the path starts with its own. The longest wins, and between equally
     long ones an allow. Aliases come from the pages' HTML and from ``redirects``, a crawler's ``url`` and ``target``.
 
-    Returns ``page_id``, ``host``, ``path``, the page's own ``rule`` or null, the ``verdict``, ``alias_group`` (the least
-    address among its aliases) and ``inherited_rule``, if an alias's rule decided. A null URL, or one without ``://``,
-    has an empty host and path and no aliases, and is allowed. A rule without a host or a known action is ignored, and
-    one without a path fits every path. Rows without an id are left out; of rows that share one, that with the greatest
-    URL counts.
+    Returns ``page_id``, ``host``, ``path``, the page's own ``rule`` or null, the ``verdict``, ``alias_group`` (the
+    least address among its aliases) and ``inherited_rule``, if an alias's rule decided.
+
+    A null URL, or one without ``://``, has an empty host and path and no aliases, and is allowed. A rule without a
+    host or a known action is ignored, and one without a path fits every path. Rows without an id are left out; of rows
+    that share one, that with the greatest URL counts.
     """
     url = F.col("url")
     pages = stage(pages.select("page_id", url.cast("string"), declared_aliases(F.col("html")).alias("targets")))
@@ -81,7 +82,7 @@ def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)]))
     url = F.col("url")
-    parts = urls.select("page_id", host_of(url), path_of(url), address_of(url)).toDF("page_id", "host", "path", "address")
+    parts = urls.withColumns({"host": host_of(url), "path": path_of(url), "address": address_of(url)}).drop("url")
     rules = F.broadcast(rules) if fits_broadcast(rules) else rules
     met = parts.withColumn("domain", F.explode(domains)).join(rules, "domain", "left")
     fitting = F.when(F.col("path").startswith(F.col("prefix")), F.col("standing"))

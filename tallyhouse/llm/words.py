@@ -46,7 +46,8 @@ def split_words(texts: Sequence[bytes], table: bytes = LOWER_AT_WHITE_SPACE) ->
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[0::2] + 1, edges[1::2] + 1
     text_starts = offsets([len(text) + 1 for text in texts]) + 1
-    return Words(_hash_ranges(data, starts, ends), np.searchsorted(starts, text_starts), starts, ends, text_starts, data)
+    bounds = np.searchsorted(starts, text_starts)
+    return Words(_hash_ranges(data, starts, ends), bounds, starts, ends, text_starts, data)
 
 
 def _hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

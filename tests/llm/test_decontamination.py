@@ -40,19 +40,21 @@ def test_the_automaton_tracks_the_longest_match():
     items = [(str(n), generator.choices(range(3), k=generator.randrange(1, 15))) for n in range(20)]
     runs = {tuple(own[first:end]) for _, own in items for first in range(15) for end in range(first, 16)}
     stream = generator.choices(range(4), [5, 5, 5, 1], k=500)
-    expected = [max(n for n in range(min(end, 15) + 1) if tuple(stream[end - n : end]) in runs) for end in range(1, 501)]
+    expected = [max(n for n in range(end + 1) if tuple(stream[end - n : end]) in runs) for end in range(1, 501)]
     assert [matched for _, matched in SuffixAutomaton(items, 5).walk(stream)] == expected
 
 
 def test_spans_are_cut_out_and_mostly_copied_documents_rejected(spark):
     item = "one two three four five six seven eight nine ten eleven"
     before, after = "Ünï \U0001f600 " + prose(19, 20) + " (", "). The end."
-    texts = [before + item.upper().replace(" ", ", ") + after, f"{item} more", item[:44], "so Short-Item!", "short", "item"]
+    disguised = item.upper().replace(" ", ", ")
+    texts = [before + disguised + after, f"{item} more", item[:44], "so Short-Item!", "short", "item"]
     result = decontaminate(documents(spark, texts), benchmark(spark, [(10, item), (9, item[4:]), (3, "short item")]))
     found = by_id(result)
     assert "Exchange" not in physical_plan(result)
-    assert found[0][1:8] == (35, 11, 11, ["10", "9"], [(len(before), len(texts[0]) - len(after))], before + after, False)
-    assert [(found[n].text, found[n].rejected) for n in range(1, 4)] == [(" more", True), (texts[2], False), ("so !", True)]
+    span = (len(before), len(before + disguised))
+    assert found[0][1:8] == (35, 11, 11, ["10", "9"], [span], before + after, False)
+    assert [found[n][6:8] for n in range(1, 4)] == [(" more", True), (texts[2], False), ("so !", True)]
     assert (found[4].n_hit, found[5].n_hit) == (0, 0)
 
 
@@ -72,7 +74,8 @@ def test_random_and_odd_texts_match_trying_every_window(spark, part_bytes):
 
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
-    assert decontaminate(documents(spark, ["a b"]), benchmark(spark, [])).first()[:8] == (0, 2, 0, 0, [], [], "a b", False)
+    untouched = decontaminate(documents(spark, ["a b"]), benchmark(spark, [])).first()
+    assert untouched[:8] == (0, 2, 0, 0, [], [], "a b", False)
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

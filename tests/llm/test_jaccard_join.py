@@ -48,8 +48,8 @@ def test_links_and_components_match_comparing_all_pairs(spark, as_if_large, monk
     texts = drifting_copies(size, 300)
     join, sets = JaccardJoin(documents(spark, texts).repartition(3), size, threshold), sets_by_hand(texts, size)
     assert_components_by_hand(join, sets, threshold)
-    between_firsts = [link for link in links_by_hand(sets, threshold) if all(sets.index(sets[n]) == n for n in link[:2])]
-    assert_same_rows(join.pairs(), between_firsts)
+    firsts = set(map(sets.index, sets))
+    assert_same_rows(join.pairs(), [link for link in links_by_hand(sets, threshold) if firsts.issuperset(link[:2])])
 
 
 def test_the_threshold_itself_links_and_odd_texts_have_defined_sets(spark):
@@ -58,7 +58,8 @@ def test_the_threshold_itself_links_and_odd_texts_have_defined_sets(spark):
 
     very_long = prose(9, 60_000)
     edges = [numbered("a", 100), numbered("a", 75), numbered("b", 100), numbered("b", 74)]
-    texts = [*edges, *ODD_TEXTS, None, "", "ONE\n", "one two", "two one", "x x x x x", "x " * 9, very_long, very_long[9000:]]
+    texts = [*edges, *ODD_TEXTS, None, "", "ONE\n", "one two", "two one", "x x x x x", "x " * 9]
+    texts += [very_long, very_long[9000:]]
     join = JaccardJoin(made_awkward(documents(spark, texts)))
     assert_components_by_hand(join, sets_by_hand(texts, 5))
     assert rows(join.pairs())[0] == (0, 1, 0.75)

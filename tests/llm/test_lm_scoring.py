@@ -23,7 +23,8 @@ def assert_counts_by_hand(found, texts, is_held_out):
     for doc_id, own in tokens.items():
         base = sum(math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for token in own)
         known = sum(token in counts for token in own)
-        assert found[doc_id][:6] == (doc_id, is_held_out(doc_id), len(own), known, total, pytest.approx(base, abs=1e-9))
+        assert found[doc_id][:5] == (doc_id, is_held_out(doc_id), len(own), known, total)
+        assert found[doc_id].base_score == pytest.approx(base, rel=1e-12)
         assert -math.inf < found[doc_id].score < 0
 
 

@@ -20,7 +20,7 @@ PLANTED = {
 
 
 def corpus(spark, texts):
-    return frame(spark, DOCUMENTS, [(text, key, None, f"s{key % 4}", text and len(text) or 0) for key, text in texts.items()])
+    return frame(spark, DOCUMENTS, [(text, key, None, f"s{key % 4}", len(text or "")) for key, text in texts.items()])
 
 
 @pytest.fixture(scope="module")

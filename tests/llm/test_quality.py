@@ -24,11 +24,11 @@ def test_preferences_teach_an_order_and_a_quantile_cuts_it(spark):
     docs = documents(spark, [noisy(number, number / 100) for number in range(100)])
     features = document_features(docs)
     pairs = [(a, b) for a in range(0, 100, 2) for b in range(a + 2, 100, 6)] + [(None, 1), (5000, 3), (4, 4)]
-    model = learn_from_preferences(features, frame(spark, "better_id bigint, worse_id bigint", pairs))
+    model = learn_from_preferences(features, frame(spark, "better_id bigint, worse_id bigint", pairs), 0.25)
     unseen = scores(model, features)[1::2]
     assert all(better > worse for better, worse in zip(unseen, unseen[10:]))
 
-    kept = model.cut_at_quantile(features, 0.25).keep(docs)
+    kept = model.keep(docs)
     assert "Exchange" not in physical_plan(kept)
     assert len(by_id(kept)) == 75 and set(range(65)) <= by_id(kept).keys()
 
@@ -55,7 +55,8 @@ def test_tied_documents_stay_on_one_side_of_the_cut(spark):
 @pytest.mark.parametrize("texts, labels", [([], [(0, 1)]), (["a", None], []), (["a", None], [(0, 1), (1, 1)])])
 def test_without_both_labels_every_document_passes(spark, texts, labels):
     features = document_features(documents(spark, texts))
-    assert scores(learn_from_labels(features, frame(spark, LABELS, labels)), features) == pytest.approx([0.5] * len(texts))
+    model = learn_from_labels(features, frame(spark, LABELS, labels))
+    assert scores(model, features) == pytest.approx([0.5] * len(texts))
 
 
 def test_the_query_is_accurate_on_held_out_labels(spark, sample_dir):

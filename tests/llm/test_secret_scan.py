@@ -37,7 +37,7 @@ def drawn(seed, encoding, length):
 
 
 def test_known_forms_match_plain_regular_expressions_on_odd_texts(spark):
-    pieces = ["token", "API_Key", "paſſword", "=", ":", " ", '"', "\n", "AKIA", "ABCDEFG", "0123abcd", "xyz", "\U0001f600"]
+    pieces = ["token", "API_Key", "paſſword", "=", ":", " ", '"', "\n", "AKIA", "ABCDEFG", "0123abcd", "xyz", "𝒜"]
     generator = random.Random(12)
     texts = ["".join(generator.choices(pieces, k=80)) for _ in range(200)] + ODD_TEXTS
     texts += ["token=secret : " + "x" * 12, "a" * 15, "a" * 16, "AKIA" + "Z" * 13, "AKIA" + "Z" * 14]

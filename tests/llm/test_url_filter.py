@@ -30,9 +30,9 @@ def judge_by_hand(url, rules=queries.URL_RULES):
 
 def test_rules_on_odd_urls_and_repeated_rows(spark):
     urls = [None, "", "example.net/en/", "://", "http://a.net", "http://b.net?x=/", "http://net/", "http://internet/"]
-    urls += ["HTTP://WWW.Example.NET/en/x#/de/", "http://example.net/EN/", "http://badexample.net/en/", "a://É.org/fr/"]
+    urls += ["HTTP://WWW.Example.NET/en/x#/de/", "http://example.net/EN/", "http://badexample.net/en/"]
     urls += ["http://example.com/de/?u=http://a.org/fr/", "http://c.net:80/", "x\n://d.net/\ny", "http://tie.example/"]
-    urls += ["http://" + "a." * 20_000 + "net/" + "p" * 100_000]
+    urls += ["a://É.org/fr/", "http://" + "a." * 20_000 + "net/" + "p" * 100_000]
     rules = [*queries.URL_RULES, ("block", "tie.example", "/"), ("allow", "tie.example", "/")]
     ignored = [("block", None, "/"), (None, "com", "/"), ("block", "", "")]
     listed = made_awkward(pages(spark, [(url, None) for url in urls]), "page_id", "url")
@@ -51,7 +51,7 @@ def test_aliases_are_read_from_tags_but_not_from_comments_or_scripts(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     base = "http://a.example/b/c/d?q"
-    references = ["g", "./g/", "/g?x=/../y", "//o.example/g", "?y", "..", "../../../g", "g/./h/../i", "https://o.example"]
+    references = ["g", "./g/", "/g?x=/../y", "//o.example/g", "?y", "..", "../../../g", "g/./h/../i", "ftp://o.example"]
     nowhere = ["", "#top", "mailto:nobody", None]
     listed = frame(spark, "reference string", [(reference,) for reference in references + nowhere])
     found = dict(listed.select("reference", resolve(F.lit(base), F.col("reference"))).collect())
@@ -70,12 +70,14 @@ def test_blocks_spread_to_aliases_unless_one_is_allowed(spark, as_if_large):
         ("http://chain.example/0", None),
         (None, canonical("http://uncrawled.net/a")),
     ] + [(f"http://hub.example/{n}", canonical("http://uncrawled.net/hub")) for n in range(40)]
-    chain = [(f"http://chain.example/{n}", f"{n + 1}") for n in range(12)] + [("http://chain.example/12", "http://end.net/")]
+    chain = [(f"http://chain.example/{n}", f"{n + 1}") for n in range(12)]
+    chain.append(("http://chain.example/12", "http://end.net/"))
     redirects = frame(spark, "url string, target string", [*chain, ("http://chain.example/5", "/0"), (None, None)])
     found = by_id(filter_urls(pages(spark, listed), rule_table(spark, queries.URL_RULES), redirects), "page_id")
     inherited, own, free = ("block", None, "net/"), ("block", "net/", None), ("allow", None, None)
     expected = [inherited, inherited, own, inherited, ("allow", None, "org/fr/"), own, free, inherited, free]
-    assert [(row.verdict, row.rule, row.inherited_rule) for _, row in sorted(found.items())] == expected + [inherited] * 40
+    expected += [inherited] * 40
+    assert [(row.verdict, row.rule, row.inherited_rule) for _, row in sorted(found.items())] == expected
     assert found[0].alias_group == found[1].alias_group == "mirror.example/a"
 
 
@@ -85,5 +87,6 @@ def test_no_pages_or_no_rules(spark):
 
 
 def test_the_query_on_the_sample(spark, sample_dir):
-    expected = [(page_id, *judge_by_hand(url)) for page_id, url in stored(sample_dir, "pages", "page_id", "url").items()]
+    urls = stored(sample_dir, "pages", "page_id", "url")
+    expected = [(page_id, *judge_by_hand(url)) for page_id, url in urls.items()]
     assert [row[:5] for row in rows(queries.url_verdicts(spark, sample_dir))] == sorted(expected)

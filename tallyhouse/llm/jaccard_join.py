@@ -24,7 +24,6 @@ from tallyhouse.llm.corpus import texts_by_id
 from tallyhouse.llm.shingles import log_frequency, shingle_sets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.reshape import compute_once
-from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 TOKENS_PER_BLOCK = 1 << 14
@@ -92,8 +91,10 @@ class JaccardJoin:
         typical = F.aggregate("tokens", F.lit(0.0), lambda total, token: total + log_frequency(token))
         standing = F.struct((typical / F.col("n_shingles")).alias("typical"), F.col("set_id").alias("leader_id"))
         keys = F.array(*map(min_hash, range(_LEADER_TRIES)))
-        keyed = compute_once(self._sets, standing=standing).select("set_id", "standing", F.explode(keys).alias("key"))
-        led = with_group_aggregates(stage(keyed), ["key"], {"best": F.max("standing")})
+        ranked = compute_once(self._sets, standing=standing)
+        keyed = stage(ranked.select("set_id", "standing", F.explode(keys).alias("key")))
+        leaders = stage(keyed.groupBy("key").agg(F.max("standing").alias("best")))
+        led = keyed.join(leaders, "key")
         proposed = led.select("set_id", "best.*").where("set_id != leader_id").distinct()
         followers = (
             proposed.join(self._whole_sets("leader_id", "leader"), "leader_id")

@@ -1,13 +1,14 @@
 """The sets of word shingles of a corpus, reduced to what a similarity join needs.
 
 A shingle that only one document has adds to no intersection, so a set is kept as its size and its **tokens**: its
-shingles that occur elsewhere too, renumbered so that rarer ones sort first. Finding them takes one exchange of all
-shingles, which travel packed, six bytes each, to buckets of a fixed expected size. A shingle is known there by its
-bucket and 48 bits of its hash.
+shingles that occur elsewhere too, renumbered so that rarer ones sort first. To find them, all shingles travel to
+buckets of a fixed expected size, and the tokens travel back to their documents. Both go in compressed packets, at
+about seven bytes each. In its bucket a shingle is known by 48 bits of its hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,11 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import Chunks, map_chunks
-from tallyhouse.llm.words import as_lists, offsets, positions_in, scramble, split_words, sum_between
+from tallyhouse.llm.words import as_lists, offsets, positions_in, scramble, split_words
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
@@ -31,8 +33,8 @@ HOT_SAMPLE_ONE_IN = 256
 HOT_SAMPLE_COUNT = 4
 MAX_HOT_SHINGLES = 1 << 18
 
-_PACKED_BYTES = 6
-_PACKED_BITS = (1 << 8 * _PACKED_BYTES) - 1
+_PACKED_BITS = (1 << 48) - 1
+_PACKETS = "bucket int, packet binary"
 
 # A token is, from its highest bits: log2 of its frequency, its bucket from 1 (0 if hot), its number in the bucket.
 _FREQUENCY_SHIFT, _BUCKET_SHIFT = 56, 28
@@ -41,7 +43,7 @@ _FREQUENCY_SHIFT, _BUCKET_SHIFT = 56, 28
 class ShingleSets(NamedTuple):
     """``members``: ``doc_id``, ``n_shingles`` and ``set_id``, the smallest document with the same non-empty set.
 
-    ``sets``: ``set_id``, ``n_shingles`` and the sorted ``tokens``, for each distinct set that has any.
+    ``sets``: ``set_id``, ``n_shingles`` and the sorted ``tokens``, for each distinct set that is not empty.
     """
 
     members: DataFrame
@@ -52,13 +54,23 @@ def shingle_sets(docs: DataFrame, words: int) -> ShingleSets:
     """The sets of distinct runs of ``words`` words. A shorter text is one shingle, and one without words has none."""
     summary = stage(_summarize(docs, words))
     firsts = with_group_aggregates(summary.drop("sample"), ["digest"], {"first": F.min("doc_id")})
-    set_id = F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id"))
-    members = firsts.select("doc_id", "n_shingles", set_id.alias("set_id"))
-    buckets = (summary.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
-    pieces = _shared_tokens(docs, words, buckets, _hot_shingles(summary))
-    own = members.where("doc_id = set_id").join(pieces, "doc_id")
-    sets = own.groupBy("doc_id", "n_shingles").agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
-    return ShingleSets(members, sets.withColumnRenamed("doc_id", "set_id"))
+    members = firsts.withColumn("set_id", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")))
+
+    needed = (summary.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_PER_BUCKET + 1
+    tasks = min(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = math.ceil(needed / tasks) * tasks
+
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(tasks, "bucket").groupBy("bucket")
+
+    hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(summary))
+    shingles = map_chunks(docs, lambda chunks: _deal(chunks, words, buckets, hot.value[0]), _PACKETS)
+    tokens = by_bucket(shingles).applyInArrow(lambda packets: _match(packets, buckets, *hot.value), _PACKETS)
+    home = F.shiftright(F.col("route") * buckets, 32).cast("int").alias("bucket")
+    owners = members.where("doc_id = set_id AND n_shingles > 0").select("set_id", "n_shingles", home)
+    gathered = by_bucket(owners).cogroup(by_bucket(tokens))
+    sets = gathered.applyInArrow(_gather, "set_id bigint, n_shingles bigint, tokens array<bigint>")
+    return ShingleSets(members.select("doc_id", "n_shingles", "set_id"), sets)
 
 
 def log_frequency(token: Column) -> Column:
@@ -92,11 +104,17 @@ def _summarize(docs: DataFrame, words: int) -> DataFrame:
     def summarize(chunks: Chunks) -> Iterator[list]:
         for ids, texts in chunks:
             sets = list(_sets_of(texts, words))
-            sampled = scramble(ids.astype(np.uint64)) % one_in == 0
+            routes = _routes(ids) >> 32
+            sampled = routes % one_in == 0
             samples = [(own & _PACKED_BITS).view(np.int64) if taken else None for own, taken in zip(sets, sampled)]
-            yield [ids, list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), samples]
+            yield [ids, routes.view(np.int64), list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), samples]
+
+    schema = "doc_id bigint, route bigint, n_shingles bigint, digest binary, sample array<bigint>"
+    return map_chunks(docs, summarize, schema)
 
-    return map_chunks(docs, summarize, "doc_id bigint, n_shingles bigint, digest binary, sample array<bigint>")
+
+def _routes(doc_ids: np.ndarray) -> np.ndarray:
+    return scramble(doc_ids.astype(np.uint64))
 
 
 def _name_tokens(frequencies: np.ndarray, bucket: int) -> np.ndarray:
@@ -112,55 +130,60 @@ def _hot_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles.view(np.uint64), _name_tokens(sampled * HOT_SAMPLE_ONE_IN, 0)
 
 
-def _shared_tokens(docs: DataFrame, words: int, buckets: int, hot: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id`` and some of its ``tokens``, from each bucket. Of equal sets in one chunk only the first is sent."""
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
+def _deal(chunks: Chunks, words: int, buckets: int, hot_shingles: np.ndarray) -> Iterator[list]:
+    """Send every shingle to its bucket. Of equal sets in one chunk only the first is sent."""
+    for ids, texts in chunks:
+        firsts: dict[bytes, tuple] = {}
+        for doc_id, own in sorted(zip(ids, _sets_of(texts, words)), key=lambda doc: doc[0]):
+            firsts.setdefault(xxhash.xxh3_128_digest(own), (doc_id, own))
+        ids, sets = zip(*firsts.values())
+        owners, routes = np.repeat(ids, list(map(len, sets))), np.concatenate(sets)
+        shingles = routes & _PACKED_BITS
+        is_hot = positions_in(shingles, hot_shingles) >= 0
+        routes[is_hot] = _routes(owners[is_hot])
+        yield _pack(routes, buckets, owners, shingles)
 
-    def deal(chunks: Chunks) -> Iterator[list]:
-        for ids, texts in chunks:
-            by_id = sorted(zip(ids, _sets_of(texts, words)), key=lambda doc: doc[0], reverse=True)
-            ids, sets = zip(*{xxhash.xxh3_128_digest(own): (doc_id, own) for doc_id, own in by_id}.values())
-            owners = np.repeat(ids, list(map(len, sets)))
-            if packets := list(_pack(owners, np.concatenate(sets), buckets, shared.value[0])):
-                yield list(zip(*packets))
 
-    def match(packets: pa.Table) -> pa.Table:
-        return _match_in_bucket(packets, *shared.value)
+def _match(packets: pa.Table, buckets: int, hot_shingles: np.ndarray, hot_tokens: np.ndarray) -> pa.Table:
+    """Name the shingles that repeat in one bucket, and send them back as tokens."""
+    owners, shingles = _unpack(packets)
+    distinct, frequencies = np.unique(shingles, return_counts=True)
+    repeated = frequencies > 1
+    tokens = np.concatenate([hot_tokens, _name_tokens(frequencies[repeated], packets["bucket"][0].as_py() + 1)])
+    places = positions_in(shingles, np.concatenate([hot_shingles, distinct[repeated]]))
+    owners, places = owners[places >= 0], places[places >= 0]
+    return pa.table(_pack(_routes(owners), buckets, owners, tokens[places]), names=packets.column_names)
 
-    packets = map_chunks(docs, deal, "bucket bigint, doc_ids binary, lengths binary, shingles binary")
-    return packets.groupBy("bucket").applyInArrow(match, "doc_id bigint, tokens array<bigint>")
 
+def _gather(sets: pa.Table, packets: pa.Table) -> pa.Table:
+    owners, tokens = _unpack(packets)
+    rows = positions_in(owners, sets["set_id"].to_numpy())
+    rows, tokens = rows[rows >= 0], tokens[rows >= 0].view(np.int64)
+    lists = as_lists(tokens[np.lexsort([tokens, rows])], offsets(np.bincount(rows, minlength=len(sets))))
+    return sets.drop_columns("bucket").append_column("tokens", lists)
 
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, and where the last one ends."""
-    return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1], [len(values) > 0]]))
 
+def _pack(routes: np.ndarray, buckets: int, doc_ids: np.ndarray, values: np.ndarray) -> list[pa.Array]:
+    """The columns of ``_PACKETS``. The upper half of a route chooses the bucket of an id and its value.
 
-def _pack(owners: np.ndarray, shingles: np.ndarray, buckets: int, hot: np.ndarray) -> Iterator[tuple]:
-    """Per bucket: the documents that have shingles for it, how many each, and those shingles."""
-    is_hot = positions_in(shingles & _PACKED_BITS, hot) >= 0
-    routes = shingles.copy()
-    routes[is_hot] = scramble(owners[is_hot].view(np.uint64))
+    Ids are stored as differences, and all numbers byte plane by byte plane, so that unused bytes compress away.
+    """
     targets = ((routes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
     order = np.argsort(targets, kind="stable")
-    owners, targets = owners[order], targets[order]
-    packed = shingles[order].astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)[:, :_PACKED_BYTES]
-    for first, end in pairwise(_run_bounds(targets).tolist()):
-        runs = _run_bounds(owners[first:end])
-        doc_ids, lengths = owners[first + runs[:-1]], np.diff(runs).astype(np.int32)
-        yield int(targets[first]) + 1, doc_ids.tobytes(), lengths.tobytes(), packed[first:end].tobytes()
-
-
-def _match_in_bucket(packets: pa.Table, hot_shingles: np.ndarray, hot_tokens: np.ndarray) -> pa.Table:
-    def unpack(column: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packets[column].to_pylist()), dtype)
-
-    packed = unpack("shingles", np.uint8).reshape(-1, _PACKED_BYTES)
-    shingles = np.pad(packed, [(0, 0), (0, 8 - _PACKED_BYTES)]).view("<u8").ravel()
-    distinct, frequencies = np.unique(shingles, return_counts=True)
-    repeated = frequencies > 1
-    tokens = np.concatenate([hot_tokens, _name_tokens(frequencies[repeated], packets["bucket"][0].as_py())])
-    places = positions_in(shingles, np.concatenate([hot_shingles, distinct[repeated]]))
-    kept = sum_between(places >= 0, offsets(unpack("lengths", np.int32)))
-    lists = as_lists(tokens[places[places >= 0]], offsets(kept[kept > 0]))
-    return pa.table({"doc_id": unpack("doc_ids", np.int64)[kept > 0], "tokens": lists})
+    used, counts = np.unique(targets, return_counts=True)
+    pairs = np.column_stack([doc_ids[order].view(np.uint64), values[order].view(np.uint64)])
+    compressor, packets = zstandard.ZstdCompressor(level=1), []
+    for first, end in pairwise(offsets(counts).tolist()):
+        pairs[first + 1 : end, 0] = np.diff(pairs[first:end, 0])
+        packets.append(compressor.compress(pairs[first:end].view(np.uint8).T.tobytes()))
+    return [pa.array(used, pa.int32()), pa.array(packets, pa.binary())]
+
+
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and values in rows of ``_PACKETS``."""
+    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((0, 2), np.uint64)]
+    for packet in packets["packet"].to_pylist():
+        parts.append(np.frombuffer(decompressor.decompress(packet), np.uint8).reshape(16, -1).T.copy().view(np.uint64))
+        np.cumsum(parts[-1][:, 0], out=parts[-1][:, 0])
+    doc_ids, values = (np.concatenate([part[:, column] for part in parts]) for column in (0, 1))
+    return doc_ids.view(np.int64), values

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 # Tasks work on about this much text at a time, whatever the size of Spark's batches. No text is ever cut.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 Chunks = Iterator[tuple[np.ndarray, list[bytes]]]
 
@@ -68,21 +68,26 @@ def share_package(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
-def _in_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
+def _in_chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[tuple[slice, list[bytes]]]:
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // CHUNK_BYTES, prepend=-1)).tolist()
+    starts = np.flatnonzero(np.diff(ends // chunk_bytes, prepend=-1)).tolist()
     for first, end in pairwise([*starts, len(texts)]):
         yield slice(first, end), [text or b"" for text in texts[first:end].cast(pa.large_binary()).to_pylist()]
+    pa.default_memory_pool().release_unused()
 
 
-def map_chunks(docs: DataFrame, function: Callable[[Chunks], Iterable[Sequence]], schema: str) -> DataFrame:
+def map_chunks(
+    docs: DataFrame, function: Callable[[Chunks], Iterable[Sequence]], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Run ``function`` once per task on chunks of ids and UTF-8 texts, null as empty. It yields lists of columns."""
     share_package(docs.sparkSession)
     result = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (
-            (batch["doc_id"][rows].to_numpy(), texts) for batch in batches for rows, texts in _in_chunks(batch["text"])
+            (batch["doc_id"][rows].to_numpy(), texts)
+            for batch in batches
+            for rows, texts in _in_chunks(batch["text"], chunk_bytes)
         )
         for columns in function(chunks):
             yield pa.record_batch(list(columns), schema=result)
@@ -98,7 +103,7 @@ def text_function(
     result = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:
-        chunks = [pa.array(function(chunk), result) for _, chunk in _in_chunks(texts)]
+        chunks = [pa.array(function(chunk), result) for _, chunk in _in_chunks(texts, CHUNK_BYTES)]
         return pa.chunked_array(chunks, result).combine_chunks()
 
     return F.arrow_udf(run, returns)

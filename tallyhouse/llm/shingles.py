@@ -26,6 +26,8 @@ from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 SHINGLES_PER_BUCKET = 1 << 20
+# The shingles of so much text share their packets.
+PACKED_TEXT_BYTES = 4 << 20
 
 # Very frequent shingles would overfill their bucket, so they are spread by document instead. A sample of the
 # documents tells which they are; the sets come out the same whichever it picks.
@@ -64,7 +66,7 @@ def shingle_sets(docs: DataFrame, words: int) -> ShingleSets:
         return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(summary))
-    shingles = map_chunks(docs, lambda chunks: _deal(chunks, words, buckets, hot.value[0]), _PACKETS)
+    shingles = map_chunks(docs, lambda chunks: _deal(chunks, words, buckets, hot.value[0]), _PACKETS, PACKED_TEXT_BYTES)
     tokens = by_bucket(shingles).applyInArrow(lambda packets: _match(packets, buckets, *hot.value), _PACKETS)
     home = F.shiftright(F.col("route") * buckets, 32).cast("int").alias("bucket")
     owners = members.where("doc_id = set_id AND n_shingles > 0").select("set_id", "n_shingles", home)

@@ -27,10 +27,9 @@ def test_words_are_those_of_the_pattern_and_only_equal_ones_hash_alike(table, pa
     assert len(set(zip(spelled, words.hashes))) == len(set(spelled)) == len(set(words.hashes))
 
 
-def test_chunks_hold_every_text_whole(monkeypatch):
-    monkeypatch.setattr(corpus, "CHUNK_BYTES", 10)
+def test_chunks_hold_every_text_whole():
     texts = ["abc", None, "d" * 45, "", "efghijk", "l", "mnop"]
-    chunks = [chunk for _, chunk in corpus._in_chunks(pa.array(texts))]
+    chunks = [chunk for _, chunk in corpus._in_chunks(pa.array(texts), 10)]
     assert len(chunks) > 2
     assert sum(chunks, []) == [(text or "").encode() for text in texts]
 

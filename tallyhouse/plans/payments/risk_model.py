@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import fold_case, null_default
-from tallyhouse.operators.learning import Evaluation, squared_error, trait_encoder, traits
+from tallyhouse.operators.learning import Evaluation, fit_until_converged, squared_error, trait_encoder, traits
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.payments.reports import settled_dues
 from tallyhouse.sources.scratch import stage
@@ -25,7 +24,6 @@ from tallyhouse.sources.scratch import stage
 # The prior variance of a payer's shift in log odds.
 PAYER_VARIANCE = 1.5
 REGULARIZATION = 1e-3
-MAX_ITERATIONS = 15
 LOG_AMOUNT_STEP = 0.25
 
 _CELL = ["channel", "log_amount"]
@@ -59,12 +57,13 @@ def score_late_risk(payments: DataFrame, first_scored_run: dt.date) -> tuple[Dat
 
 def _average_payer(cells: DataFrame) -> DataFrame:
     """The ``expected`` lateness for each channel and amount band. The model sees counted cells, never payments."""
-    stages = [
-        trait_encoder("channel_vector"),
+    past = cells.where("is_past")
+    encoders = [
+        trait_encoder(past, "channel_vector"),
         VectorAssembler(inputCols=["channel_vector", "log_amount"], outputCol="features"),
-        LogisticRegression(family="binomial", weightCol="count", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS),
     ]
-    model = Pipeline(stages=stages).fit(cells.where("is_past"))
+    regression = LogisticRegression(family="binomial", weightCol="count", regParam=REGULARIZATION)
+    model = fit_until_converged(past, encoders, regression)
     predicted = model.transform(cells.select(*_CELL, "traits").distinct())
     return predicted.select(*_CELL, vector_to_array("probability")[1].alias("expected"))
 

@@ -35,9 +35,10 @@ from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.reconciliation.schemas import KEY
 from tallyhouse.sources.scratch import stage
 
-MAX_DIFFERENCES = 2
 MIN_PROBABILITY = 0.5
-EM_ITERATIONS = 200
+EM_TOLERANCE = 1e-9
+# Patterns up to this many bits too weak to be a link are still counted, to learn how many strangers look alike.
+NEAR_MISS_BITS = 6
 # Before any evidence, a column is taken to change in half of one record out of this many.
 PRIOR_MATCHES = 10
 
@@ -55,33 +56,42 @@ class Verdict:
 
 
 def link_records(
-    source: DataFrame,
-    target: DataFrame,
-    key: str = KEY,
-    max_differences: int = MAX_DIFFERENCES,
-    min_probability: float = MIN_PROBABILITY,
+    source: DataFrame, target: DataFrame, key: str = KEY, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
     """One row per two unmatched records that are each other's single best counterpart, and likely enough.
 
-    Exact copies of a row count as one record. A record whose best counterparts tie is left unlinked.
+    Exact copies of a row count as one record. A record whose best counterparts tie is left unlinked. Any number
+    of columns may differ: the learned weights alone decide which patterns are worth looking for.
     """
     columns = source.drop(key).columns
     unsettled = unsettled_rows(source, target, key)
     keyless = tally(source.where(F.isnull(key)), target.where(F.isnull(key)))
     records = stage(_one_per_side(unsettled.where(~on_both_sides()).drop(*VARIANTS).unionByName(keyless)))
 
-    patterns = [pattern for size in range(max_differences + 1) for pattern in combinations(columns, size)]
     all_but = {name: tuple(other for other in columns if other != name) for name in columns}
-    agreeing = _pairs_agreeing_outside(records, columns, [*patterns, *all_but.values(), tuple(columns)])
-    all_pairs = agreeing[tuple(columns)]
-    verdicts = weigh_patterns(
-        observed={pattern: _pairs_with_exactly(pattern, agreeing) for pattern in patterns},
-        kept=_survival_rates(source, target, unsettled, key),
-        chance={name: (agreeing[others] + 0.5) / (all_pairs + 1) for name, others in all_but.items()},
-    )
+    sizes = [count or 0 for count in records.agg(*map(F.sum, COPIES)).first()]
+    agreeing = _pairs_agreeing_outside(records, columns, list(all_but.values()))
+    chance = {name: (agreeing[others] + 0.5) / (math.prod(sizes) + 1) for name, others in all_but.items()}
+    kept = _survival_rates(source, target, unsettled, key)
+
+    # Even if every record of the smaller side had a link, only one pair in as many as the larger side has would be one.
+    needed = min_probability * max(sizes) / 2**NEAR_MISS_BITS
+    patterns = _patterns_reaching(needed, kept, chance)
+    agreeing = _pairs_agreeing_outside(records, columns, patterns)
+    verdicts = weigh_patterns({pattern: _pairs_with_exactly(pattern, agreeing) for pattern in patterns}, kept, chance)
     return _mutual_best(records, key, columns, verdicts, min_probability)
 
 
+def _patterns_reaching(ratio: float, kept: Mapping[str, float], chance: Mapping[str, float]) -> list[Pattern]:
+    """Full agreement, and all patterns with at least this likelihood ratio. Each further difference lowers it."""
+    by_chance = {name: min(chance[name], kept[name]) for name in kept}
+    ratios: dict[Pattern, float] = {(): math.prod(kept[name] / by_chance[name] for name in kept)}
+    for name in kept:
+        factor = min(1.0, (1 - kept[name]) / (1 - by_chance[name]) * by_chance[name] / kept[name])
+        ratios |= {(*pattern, name): own * factor for pattern, own in ratios.items() if own * factor >= ratio}
+    return list(ratios)
+
+
 def weigh_patterns(
     observed: Mapping[Pattern, int], kept: Mapping[str, float], chance: Mapping[str, float]
 ) -> list[Verdict]:
@@ -105,10 +115,10 @@ def weigh_patterns(
         link = link_share * if_linked[pattern] / sum(if_linked.values())
         return link / (link + (1 - link_share) * if_strangers[pattern] / sum(if_strangers.values()))
 
-    share = 0.5
-    for _ in range(EM_ITERATIONS):
+    share, before = 0.5, 0.0
+    while abs(share - before) > EM_TOLERANCE * share:
         links = sum(pairs * probability(pattern, share) for pattern, pairs in observed.items())
-        share = (links + 0.5) / (sum(observed.values()) + 1)
+        share, before = (links + 0.5) / (sum(observed.values()) + 1), share
 
     verdicts = [
         Verdict(pattern, math.log2(if_linked[pattern] / if_strangers[pattern]), probability(pattern, share))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -10,14 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import fold_case, null_default
-from tallyhouse.operators.learning import HOLDOUT, TRAIN, Evaluation, data_split, squared_error
+from tallyhouse.operators.learning import HOLDOUT, TRAIN, Evaluation, data_split, fit_until_converged, squared_error
 from tallyhouse.plans.users.indicators import in_it_department
 from tallyhouse.sources.scratch import stage
 
 WORD_FEATURES = 2**15
 # The penalty per unit of squared weight, on the scale of one training row.
 PRIOR_STRENGTH = 1.0
-MAX_ITERATIONS = 25
 
 
 def score_it_segment(companies: DataFrame) -> tuple[DataFrame, Evaluation]:
@@ -44,10 +42,9 @@ def score_it_segment(companies: DataFrame) -> tuple[DataFrame, Evaluation]:
             weightCol="count",
             regParam=PRIOR_STRENGTH / train_rows,
             standardization=False,
-            maxIter=MAX_ITERATIONS,
         )
         hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES, binary=True)
-        model = Pipeline(stages=[hashing, regression]).fit(examples.withColumn("words", words))
+        model = fit_until_converged(examples.withColumn("words", words), [hashing], regression)
         rows = model.transform(rows.withColumn("words", words))
         probability, train_share = vector_to_array("probability")[1], it_rows / train_rows
     else:

@@ -8,6 +8,7 @@ from importlib import resources
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import learning
 from tallyhouse.plans.payments.queries import FIRST_SCORED_RUN
 from tallyhouse.plans.payments.risk_model import score_late_risk
 from tallyhouse.plans.payments.schemas import PRODUCTION
@@ -102,8 +103,7 @@ def test_occupations_are_predicted_better_than_by_naming_the_commonest(spark, sa
     assert evaluation.model >= evaluation.baseline + 0.15
 
 
-def test_every_odd_application_gets_an_occupation_seen_in_training(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(models, "NAMED_OCCUPATIONS", 2)
+def test_every_odd_application_gets_an_occupation_seen_in_training(spark, awkward_dir, as_if_large):
     scored, _ = models.impute_occupations(TABLES[LOCAL].scan(spark, awkward_dir))
     splits = database(awkward_dir).sql("""
         SELECT id, occupation_type,
@@ -123,6 +123,27 @@ def test_imputing_with_one_occupation_or_none_to_learn_from(spark, occupation, p
     assert scored.first()[3:] == prediction
 
 
+def test_every_one_of_many_occupations_can_be_proposed(spark):
+    data = [application(n, name_income_type=f"kind {n // 10}", occupation_type=f"job {n // 10}") for n in range(1500)]
+    scored, evaluation = models.impute_occupations(frame(spark, APPLICATIONS, data))
+    assert (scored.select("predicted_occupation").distinct().count(), evaluation.model) == (150, 1.0)
+
+
+def test_every_one_of_many_occupations_informs_the_income(spark):
+    def copy(is_garbled):
+        incomes = [[1e4, 1e6][(n // 3 + (is_garbled and n % 3 == 0)) % 2] for n in range(4500)]
+        data = [application(n, amt_income_total=x, occupation_type=f"job {n // 3}") for n, x in enumerate(incomes)]
+        return frame(spark, APPLICATIONS, data)
+
+    assert rows(models.judge_incomes(copy(True), copy(False)).groupBy("likelier_side").count()) == [("gcp", 1500)]
+
+
+def test_a_fit_that_does_not_converge_is_reported(spark, sample_dir, monkeypatch, caplog):
+    monkeypatch.setattr(learning, "ITERATION_LIMIT", 2)
+    score_it_segment(COMPANIES.scan(spark, sample_dir))
+    assert "did not converge" in caplog.text
+
+
 def test_expected_incomes_are_nearer_than_the_median_income(spark, sample_dir):
     judged = models.judge_incomes(*[table.scan(spark, sample_dir) for table in TABLES.values()]).collect()
     median = statistics.median(row[1] for row in database(sample_dir).sql(MATCHED_INCOMES).fetchall() if row[3])

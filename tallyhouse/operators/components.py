@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys, aggregate_in_place, lookup, part_rows, with_group_aggregates
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import Passes, stage
 
 
 def connected_by_groups(memberships: DataFrame, node: str, hot: HotKeys | None = None) -> DataFrame:
@@ -33,13 +33,14 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     ends = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("neighbour")
     )
-    links = stage(ends.distinct())
+    passes = Passes()
+    links = passes.stage(ends.distinct())
     hub_degree = part_rows(edges.sparkSession, 2 * links.count())
     while True:
         unfinished, hubs = _inspect(links, hub_degree)
         if not unfinished:
             return links.withColumnRenamed("neighbour", "root")
-        links = stage(_small_star(_large_star(links, hubs), hubs))
+        links = passes.stage(_small_star(_large_star(links, hubs), hubs))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import stage
+
 
 def check_constraints(rows: DataFrame, key: str) -> DataFrame:
     """The values of ``key`` that break a primary key: null, or in more than one row.
 
-    ``distinct_rows`` counts the different whole rows under the value, so 1 means plain copies.
+    ``distinct_rows`` counts the different whole rows under the value, so 1 means plain copies. Repeats are
+    found from the key column alone, and only their rows are compared.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    repeated = stage(rows.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1").select(key))
+    suspects = lookup(rows, repeated, [key], "left_semi").unionByName(rows.where(F.isnull(key)))
+    distinct = suspects.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     per_key = distinct.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows")
     )

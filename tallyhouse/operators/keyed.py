@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import stage
+
+# Up to this many wanted keys are handed to the scan as a list; more are joined.
+MAX_LISTED_KEYS = 1000
+
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, nulls lowest, with any ``aggregates`` over all its rows.
@@ -25,17 +31,25 @@ def upsert_by_key(
 ) -> DataFrame:
     """Insert or wholly replace rows of ``current`` with each key's greatest ``batch`` row by ``order``.
 
-    Nulls in the batch replace stored values, keys outside the batch stay, and the result has the columns of
-    ``current``. Where ``current`` repeats a key, its greatest row stands for it: by ``order``, then by its other
-    columns from the left. ``action`` names an extra column that says ``inserted``, ``replaced`` or ``kept``.
-    All of it takes one shuffle.
+    ``current`` has one row per key, and the result has its columns. Nulls in the batch replace stored values, and
+    keys outside the batch stay. ``action`` names an extra column that says ``inserted``, ``replaced`` or ``kept``.
+
+    Only the batch is reduced. While its keys are few enough to broadcast, no stored row is shuffled or sorted.
     """
-    both = current.withColumn("_incoming", F.lit(False)).unionByName(
-        batch.withColumn("_incoming", F.lit(True)).select(*dict.fromkeys([*current.columns, *order]), "_incoming"),
-        allowMissingColumns=True,
-    )
-    merged = greatest_per_key(both, keys, ["_incoming", *order], _new=F.min("_incoming"))
+    newest = greatest_per_key(batch.select(*dict.fromkeys([*current.columns, *order])), keys, order)
+    newest = stage(newest.select(current.columns))
+    kept = lookup(current, newest.select(*keys), list(keys), "left_anti")
     if action is None:
-        return merged.select(*current.columns)
-    outcome = F.when(F.col("_new"), "inserted").when(F.col("_incoming"), "replaced").otherwise("kept")
-    return merged.select(*current.columns, outcome.alias(action))
+        return newest.unionByName(kept)
+    stored = lookup(current.select(*keys), newest.select(*keys), list(keys), "left_semi")
+    changed = newest.join(stored.withColumn(action, F.lit("replaced")), list(keys), "left").fillna("inserted", [action])
+    return changed.select(*current.columns, action).unionByName(kept.withColumn(action, F.lit("kept")))
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` stands in ``wanted``. For a few keys, files sorted by key are read only where they lie."""
+    keys = wanted.select(key).distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return lookup(rows, keys, [key], "left_semi")

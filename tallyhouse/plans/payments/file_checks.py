@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordered import running_sum, scan_in_order
+from tallyhouse.operators.ordered import SLICE, Ordering, group_sum, running_sum
 from tallyhouse.plans.payments.lines import FIELDS, classify_lines, is_data_line, valid_payments
 
 
@@ -22,33 +22,46 @@ def count_file_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejoin_broken_records(lines: DataFrame) -> DataFrame:
+def rejoin_broken_records(lines: DataFrame, closed_only: bool = False) -> DataFrame:
     """The records that a line break inside a quoted field spread over several lines, joined again.
 
     A line with an odd number of quotes flips between outside and inside a record. After an odd number of flips a
     line is inside one, and the next flip closes it. So a running count finds all records without reading a file
-    from start to end in one task. ``closed`` is false when the file ends inside the record.
+    from start to end in one task. ``closed`` is false when the file ends inside the record; such a record
+    is as long as the rest of its file, and ``closed_only`` leaves it out before any text is gathered.
     """
     flips = F.regexp_count("line_text", F.lit('"')) % 2
     data = lines.where(is_data_line()).select("file_id", "line_no", "line_text", flips.alias("flips"))
-    counted = scan_in_order(data, ["file_id"], ["line_no"], flips_so_far=running_sum("flips"))
+    ordering = Ordering(data, ["file_id"], ["line_no"])
+    counted = ordering.scan(ordering.slice(data), so_far=running_sum("flips"), in_file=group_sum("flips"))
 
-    so_far = F.col("flips_so_far")
-    in_file_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    records = (
-        counted.where((so_far % 2 == 1) | (F.col("flips") == 1))
-        .groupBy("file_id", F.shiftright(so_far + 1, 1).alias("record_no"))
-        .agg(
-            F.min("line_no").alias("first_line_no"),
-            F.max("line_no").alias("last_line_no"),
-            F.array_join(in_file_order["line_text"], "\n").alias("record_text"),
-            (F.sum("flips") == 2).alias("closed"),
-        )
+    so_far = F.col("so_far")
+    inside = counted.where((so_far % 2 == 1) | (F.col("flips") == 1)).withColumns(
+        {
+            "record_no": F.shiftright(so_far + 1, 1),
+            "closed": (so_far % 2 == 0) | (so_far < F.col("in_file")),
+            "first_line_no": F.col("line_no"),
+            "last_line_no": F.col("line_no"),
+            "record_text": F.col("line_text"),
+        }
+    )
+    record = ["file_id", "record_no", "closed"]
+    records = _join_pieces(_join_pieces(inside.where("closed") if closed_only else inside, [SLICE, *record]), record)
+    columns = ["file_id", "first_line_no", "last_line_no", "record_text", "closed"]
+    return records.where(F.col("last_line_no") > F.col("first_line_no")).select(columns)
+
+
+def _join_pieces(pieces: DataFrame, by: list[str]) -> DataFrame:
+    in_file_order = F.sort_array(F.collect_list(F.struct("first_line_no", "record_text")))
+    return pieces.groupBy(by).agg(
+        F.min("first_line_no").alias("first_line_no"),
+        F.max("last_line_no").alias("last_line_no"),
+        F.array_join(in_file_order["record_text"], "\n").alias("record_text"),
     )
-    return records.where(F.col("last_line_no") > F.col("first_line_no")).drop("record_no")
 
 
 def recover_payments(lines: DataFrame) -> DataFrame:
     """The valid payments among the rejoined records. Read line by line, all of them end up in quarantine."""
-    records = rejoin_broken_records(lines).withColumnsRenamed({"first_line_no": "line_no", "record_text": "line_text"})
-    return valid_payments(records).select("file_id", "line_no", *FIELDS)
+    records = rejoin_broken_records(lines, closed_only=True)
+    as_lines = records.withColumnsRenamed({"first_line_no": "line_no", "record_text": "line_text"})
+    return valid_payments(as_lines).select("file_id", "line_no", *FIELDS)

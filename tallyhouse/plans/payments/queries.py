@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.payments import delivery_checks, file_checks, intake, ledger, production_checks, reports
-from tallyhouse.plans.payments.intake import PaymentTables
 from tallyhouse.plans.payments.payer_sketches import estimate_payers, store_daily_sketches
 from tallyhouse.plans.payments.risk_model import score_late_risk
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
+from tallyhouse.plans.payments.tables import PaymentTables
 from tallyhouse.plans.users.schemas import COMPANIES, USERS
 from tallyhouse.sources.tables import Store
 
@@ -37,7 +37,7 @@ def payments_weekday_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production table after the weekday deliveries replaced the dates they cover."""
     tables = _tables_with_history(spark, data_dir)
     intake.load_weekdays(*_delivered(spark, data_dir), tables)
-    return tables.production.read()
+    return tables.production.read().drop("origin")
 
 
 def payments_weekend_archive(spark: SparkSession, data_dir: str) -> DataFrame:

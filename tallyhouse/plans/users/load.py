@@ -31,7 +31,8 @@ class UserTables:
         self.users = Table(store, schemas.USERS.name, schemas.USERS.schema)
         self.companies = Table(store, schemas.COMPANIES.name, schemas.COMPANIES.schema)
         self.indicators = Table(store, schemas.INDICATORS.name, schemas.INDICATORS.schema)
-        self.loaded_responses = Table(store, "loaded_responses")
+        self.loaded_responses = Table(store, "loaded_responses", "response_id bigint, outcome string")
+        self.latest_load = Table(store, "latest_load")
 
     def ensure(self, users: DataFrame | None = None, companies: DataFrame | None = None) -> UserTables:
         """Create the user and company tables where absent, empty or from rows that were loaded elsewhere."""
@@ -56,17 +57,17 @@ def load_users(responses: DataFrame, tables: UserTables) -> LoadReport:
     Between loads the later load wins, even with a response that was fetched earlier.
     """
     tables.ensure()
-    earlier = tables.loaded_responses.tags()
+    earlier = tables.latest_load.tags()
     if earlier:
         _apply(tables, earlier[-1])
         responses = responses.join(tables.loaded_responses.read(), "response_id", "left_anti")
 
-    tag = f"load_{len(earlier) + 1}"
-    tables.loaded_responses.append(validate_responses(responses), tag)
+    tag = f"load_{len(tables.loaded_responses.tags()) + 1}"
+    tables.latest_load.replace(validate_responses(responses), tag)
     _apply(tables, tag)
 
     accepted = F.col("outcome") == ACCEPTED
-    counts = tables.loaded_responses.read_tagged(tag).agg(
+    counts = tables.latest_load.read().agg(
         F.count("*"), F.count_if(~accepted), total("records"), total(F.when(accepted, F.col("records")))
     )
     report = LoadReport(*counts.first())
@@ -75,15 +76,16 @@ def load_users(responses: DataFrame, tables: UserTables) -> LoadReport:
 
 
 def _apply(tables: UserTables, tag: str) -> None:
-    """Bring both tables up to a recorded load. A table that already has the tag is not written again."""
-    records = records_of(tables.loaded_responses.read_tagged(tag))
-    if (tag in tables.users.tags() and tag in tables.companies.tags()) or records.isEmpty():
-        return
-    run_together(
-        tables.spark,
-        lambda: tables.users.replace(upsert_by_key(tables.users.read(), records, ["id"], schemas.LOAD_ORDER), tag),
-        lambda: append_companies(records, tables.companies, tag),
-    )
+    """Bring the tables up to the latest load. A table that already has its tag is not written again."""
+    validated = tables.latest_load.read()
+    records = records_of(validated)
+
+    def upsert_users() -> None:
+        tables.users.replace(upsert_by_key(tables.users.read(), records, ["id"], schemas.LOAD_ORDER), tag)
+
+    writes = {tables.users: upsert_users, tables.companies: lambda: append_companies(records, tables.companies, tag)}
+    due = [] if records.isEmpty() else [write for table, write in writes.items() if not table.has(tag)]
+    run_together(tables.spark, lambda: tables.loaded_responses.append(validated, tag), *due)
 
 
 def append_companies(records: DataFrame, companies: Table, tag: str = "") -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.sources import folders
 
@@ -37,14 +38,17 @@ def scan_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location) if "/" in location else spark.table(location)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes each file once, however old. Without a batch size a whole backlog is one batch."""
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of every Parquet file that is at ``path`` or arrives there, each file once."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     entries = folders.matching(spark, path)
     if len(entries) == 1 and not entries[0].is_folder:
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{folders.one_of([name])}"
-    return reader.parquet(path)
+    return file_stream(spark, files_per_batch).schema(schema).parquet(path)

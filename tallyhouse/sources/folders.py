@@ -18,7 +18,7 @@ class Entry(NamedTuple):
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +34,21 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(item.getPath().toString(), item.isDirectory(), item.getModificationTime()) for item in found)
 
 
+def paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Only the paths of ``matching``, fetched from the JVM all at once."""
+    file_system, location = _locate(spark, pattern)
+    found = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not found:
+        return []
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(found).mkString("\0").split("\0"))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def create(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

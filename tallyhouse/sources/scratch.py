@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -17,6 +19,10 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until its ``scratch_scope`` or the application ends."""
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     parent = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not parent:
         if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
@@ -25,7 +31,22 @@ def scratch_folder(spark: SparkSession) -> str:
     folder = TemporaryFolder(spark, parent)
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
+
+
+def scratch_namespace(spark: SparkSession) -> str:
+    """A new name for a SQL schema, which is dropped when its ``scratch_scope`` or the program ends."""
+    name = f"tallyhouse_{uuid.uuid4().hex}"
+
+    def drop() -> None:
+        if spark.sparkContext._jsc is not None:
+            spark.sql(f"DROP SCHEMA IF EXISTS {name} CASCADE")
+
+    if scope := _scope.get():
+        scope.callback(drop)
+    else:
+        atexit.register(drop)
+    return name
 
 
 @contextmanager
@@ -42,7 +63,24 @@ def stage(rows: DataFrame) -> DataFrame:
     Use it for a costly result that is read several times. Being Parquet, the table can be counted from its
     footers and read by column, and Spark knows its size when it chooses a join.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+class Passes:
+    """Stages the passes of a loop. Once a pass is written, the one before it is removed."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Like ``stage``; the frame of the previous call can no longer be read afterwards."""
+        previous, self._folder = self._folder, _new_folder(rows.sparkSession)
+        staged = _write_and_read(rows, self._folder.path)
+        if previous:
+            previous.remove()
+        return staged
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

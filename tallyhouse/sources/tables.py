@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,9 +20,12 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import folders
 from tallyhouse.sources.scratch import scratch_folder
 
-# A write replaces all rows, replaces some partitions, or adds rows.
-_ALL, _SOME, _ADD = "all", "some", "add"
-_COMPLETE_WRITE = re.compile(r"(?P<path>.*/write=(?P<number>\d{8})-(?P<kind>\w+)-(?P<tag>\w*)-[0-9a-f]+)/_SUCCESS")
+# A write replaces all rows, replaces some partitions, adds rows, or stands for the writes from some number on.
+_ALL, _SOME, _ADD, _FROM = "all", "some", "add", "from"
+_WRITE = re.compile(r"(?P<path>.*/write=(?P<number>\d{8})-(?P<kind>\w+)-(?P<tag>\w*)-[0-9a-f]+)(?:/_SUCCESS)?")
+
+# ``Table.fold`` leaves a table alone while its rows lie in no more writes than this.
+MAX_LIVE_WRITES = 16
 
 
 @dataclass(frozen=True)
@@ -49,6 +52,16 @@ class Store:
         """The folder of one table."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def tables(self) -> list[Table]:
+        """Every table that has been written to, without its schema: enough to tell which folders count."""
+        found: list[Table] = []
+        for name in sorted({path.split("/")[-2] for path in folders.paths(self.spark, self.path("*/write=*"))}):
+            if partitions := folders.paths(self.spark, self.path(f"{name}/write=*/*=*")):
+                found.append(PartitionedTable(self, name, "", partitions[0].rpartition("/")[2].partition("=")[0]))
+            else:
+                found.append(Table(self, name))
+        return found
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame with the columns of a DDL schema."""
@@ -66,6 +79,17 @@ class _Write(NamedTuple):
     kind: str
     tag: str
 
+    @property
+    def since(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        if self.kind.startswith(_FROM):
+            return int(self.kind.removeprefix(_FROM))
+        return 0 if self.kind == _ALL else self.number
+
+
+def _any_of(writes: Iterable[_Write]) -> str:
+    return "write=" + folders.one_of(write.path.rpartition("/write=")[2] for write in writes)
+
 
 class Table:
     """A table whose rows are its last complete replacement plus the appends since.
@@ -81,12 +105,16 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._writes())
+        return bool(self._live_writes())
 
     def tags(self) -> list[str]:
         """The tags of all complete writes, oldest first."""
         return [write.tag for write in self._writes() if write.tag]
 
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has completed."""
+        return bool(self._writes(tag))
+
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent, empty or with ``initial_rows``. An existing table keeps its rows."""
         if not self.exists():
@@ -94,11 +122,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._scan(self._live_folders())
+        return self._scan(self.live_folders())
 
     def read_tagged(self, tag: str) -> DataFrame:
         """Only the rows of the write that carries ``tag``."""
-        return self._scan([write.path for write in self._writes() if write.tag == tag])
+        return self._scan([write.path for write in self._writes(tag)])
 
     def replace(self, rows: DataFrame, tag: str = "") -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -108,22 +136,50 @@ class Table:
         """Add ``rows``, all or none, without rewriting the stored ones."""
         self._write(rows, _ADD, tag)
 
+    def fold(self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the newest appends as one, through ``combine``, if there are many.
+
+        An older write takes part only once the newer ones together are as large. So each row is rewritten a
+        logarithmic number of times, and small appends never cause a large table to be copied.
+        """
+        live = self._live_writes()
+        if len(live) <= MAX_LIVE_WRITES:
+            return
+        if any(write.kind == _SOME for write in live):
+            raise ValueError(f"{self.name} has replaced partitions, which appends cannot stand for")
+        sizes = [folders.size(self.spark, write.path) for write in live]
+        first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(live) - 2)
+        self._write(combine(self._scan([write.path for write in live[first:]])), f"{_FROM}{live[first].since}", "")
+
+    def live_folders(self) -> list[str]:
+        """The folders that the current rows lie in."""
+        return [write.path for write in self._live_writes()]
+
     def superseded(self) -> list[str]:
         """The folders of the writes that no current row comes from, for a retention policy to expire."""
-        live = self._live_folders()
+        live = self.live_folders()
         return [write.path for write in self._writes() if not any(folder.startswith(write.path) for folder in live)]
 
-    def _writes(self) -> list[_Write]:
-        markers = folders.matching(self.spark, f"{self.path}/*/_SUCCESS")
-        found = filter(None, (_COMPLETE_WRITE.fullmatch(marker.path) for marker in markers))
+    def _matching(self, pattern: str) -> list[_Write]:
+        found = filter(None, map(_WRITE.fullmatch, folders.paths(self.spark, f"{self.path}/{pattern}")))
         return [_Write(match["path"], int(match["number"]), match["kind"], match["tag"]) for match in found]
 
-    def _writes_since_replacement(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((position for position, write in enumerate(writes) if write.kind == _ALL), default=0) :]
-
-    def _live_folders(self) -> list[str]:
-        return [write.path for write in self._writes_since_replacement()]
+    def _writes(self, tag: str = "*") -> list[_Write]:
+        return self._matching(f"write=*-*-{tag}-*/_SUCCESS")
+
+    def _live_writes(self) -> list[_Write]:
+        """The complete writes that no later one stands for. The others are known by name and not looked into."""
+        started = self._matching("write=*")
+        while True:
+            newest: list[_Write] = []
+            for write in reversed(started):
+                if not newest or write.number < newest[-1].since:
+                    newest.append(write)
+            complete = self._matching(f"{_any_of(newest)}/_SUCCESS")
+            unfinished = set(newest) - set(complete)
+            if not unfinished:
+                return complete
+            started = [write for write in started if write not in unfinished]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
@@ -133,9 +189,8 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, tag: str, subfolders: Sequence[str] = ()) -> None:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-        writes = self._writes()
-        if not tag or all(write.tag != tag for write in writes):
-            number = writes[-1].number + 1 if writes else 0
+        if not (tag and self.has(tag)):
+            number = max((write.number + 1 for write in self._matching("write=*")), default=0)
             path = f"{self.path}/write={number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:12]}"
             for name in subfolders:
                 folders.create(self.spark, f"{path}/{name}")
@@ -150,7 +205,7 @@ class Table:
 
     def _as_sql(self, namespace: str) -> str:
         """A query for the current rows."""
-        return " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self._live_folders())
+        return " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in self.live_folders())
 
 
 class PartitionedTable(Table):
@@ -167,7 +222,7 @@ class PartitionedTable(Table):
 
     def partitions(self) -> set[str]:
         """The values that the table has a folder for."""
-        return {folder.rpartition("=")[2] for folder in self._live_folders()}
+        return {folder.rpartition("=")[2] for folder in self.live_folders()}
 
     def replace_partitions(self, rows: DataFrame, covering: Iterable[object] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, all or none, and leave the others untouched.
@@ -177,15 +232,15 @@ class PartitionedTable(Table):
         at_stake = self.partitions() & set(map(str, covering))
         self._write(rows, _SOME, "", subfolders=[f"{self.column}={value}" for value in at_stake])
 
-    def _live_folders(self) -> list[str]:
+    def live_folders(self) -> list[str]:
         """Of each partition, the folder that last replaced it and those added since."""
-        kinds = {write.path: write.kind for write in self._writes_since_replacement()}
+        writes = self._live_writes()
+        kinds = {write.path: write.kind for write in writes}
         live: dict[str, list[str]] = {}
-        for folder in folders.matching(self.spark, f"{self.path}/*/{self.column}=*"):
-            write, _, partition = folder.path.rpartition("/")
-            if write in kinds:
-                earlier = live.get(partition, []) if kinds[write] == _ADD else []
-                live[partition] = [*earlier, folder.path]
+        for folder in folders.paths(self.spark, f"{self.path}/{_any_of(writes)}/{self.column}=*"):
+            write, _, partition = folder.rpartition("/")
+            earlier = live.get(partition, []) if kinds[write] == _ADD else []
+            live[partition] = [*earlier, folder]
         return [folder for partition in live.values() for folder in partition]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:
@@ -204,6 +259,6 @@ class PartitionedTable(Table):
             f"PARTITIONED BY (write, {self.column}) LOCATION {folders.matching(self.spark, self.path)[0].path!r}"
         )
         self.spark.catalog.recoverPartitions(writes)
-        live = ", ".join(repr(folder.rpartition("/write=")[2]) for folder in self._live_folders()) or "NULL"
+        live = ", ".join(repr(folder.rpartition("/write=")[2]) for folder in self.live_folders()) or "NULL"
         columns = ", ".join(StructType.fromDDL(self.schema).names)
         return f"SELECT {columns} FROM {writes} WHERE concat(write, '/{self.column}=', {self.column}) IN ({live})"

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.plans.payments.intake import run_daily
+from tallyhouse.plans.payments.ledger import replay_weekends
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
 from tallyhouse.plans.reconciliation.schemas import TABLES
 from tallyhouse.plans.users.indicators import list_indicators
@@ -36,6 +39,18 @@ def payments_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return router.report()
 
 
+def payments_arrivals_to_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production after the files were streamed in, the weekends replayed and every Monday run again."""
+    router, deliveries = payments.ArrivalRouter(Store.scratch(spark)), DELIVERIES.scan(spark, data_dir)
+    router.tables.production.ensure(PRODUCTION.scan(spark, data_dir))
+    router.follow_lines(LINES.stream(spark, data_dir), lambda: deliveries).awaitTermination()
+    router.note_empty_deliveries(deliveries)
+    replay_weekends(router.tables)
+    mondays = deliveries.where(F.weekday("run_date") == 0)
+    run_daily(mondays, LINES.scan(spark, data_dir), router.tables)
+    return router.tables.production.read()
+
+
 def payments_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving payment once, corrections included."""
     store = Store.scratch(spark)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.operators.compare import COPIES, filter_key_range, stack_sides, summarize_keys, tally_by
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.keyed import with_keys
 from tallyhouse.plans.reconciliation.findings import count_findings
 from tallyhouse.plans.reconciliation.schemas import FINDING_KEY, FINDING_TYPE, KEY
 from tallyhouse.sources.tables import Store, Table
-from tallyhouse.streaming.runner import batch_tag, is_time_to_fold, start
+from tallyhouse.streaming.runner import UpsertTable, append_batch, batch_tag, start
 
 
 class LiveReconciliation:
@@ -18,29 +19,32 @@ class LiveReconciliation:
 
     The rows seen are kept as a tally in a table, not as per-key stream state, which one crowded key would overflow.
     A batch judges again only the keys it touches, so a missing record's finding goes when its counterpart comes.
+    Only findings that change are written; a withdrawn one is written with a total of 0.
     """
 
     def __init__(self, store: Store, key: str = KEY):
         self.store, self.key = store, key
-        self.open_findings = Table(store, "open_findings", f"{FINDING_TYPE} string, {FINDING_KEY} bigint, total bigint")
+        schema = f"{FINDING_TYPE} string, {FINDING_KEY} bigint, total bigint"
+        self.open_findings = UpsertTable(store, "open_findings", schema, [FINDING_KEY], present="total > 0")
         self._seen = Table(store, "rows_seen")
 
     def start(self, source: DataFrame, target: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow two streams of rows with the same columns. Rows without a key are skipped."""
         self.open_findings.ensure()
         rows = filter_key_range(stack_sides(source, target), self.key)
-        return start(rows.writeStream.foreachBatch(self.apply), self.store, "live_reconciliation", every)
+        tables = [self._seen, self.open_findings.versions]
+        return start(rows.writeStream.foreachBatch(self.apply), tables, "live_reconciliation", every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add one batch of stacked rows to the tally and bring the findings of its keys up to date."""
-        tag, columns = batch_tag(batch_id), batch.drop(*COPIES).columns
-        self._seen.append(tally_by(batch, columns), tag)
+        columns = batch.drop(*COPIES).columns
+        added = tally_by(batch, columns).sortWithinPartitions(self.key)
+        append_batch(self._seen, added, batch_id, lambda rows: tally_by(rows, columns).sortWithinPartitions(self.key))
 
-        touched = self._seen.read_tagged(tag).select(self.key).distinct()
-        affected = lookup(self._seen.read(), touched, [self.key], "left_semi")
+        touched = self._seen.read_tagged(batch_tag(batch_id)).select(self.key)
+        affected = with_keys(self._seen.read(), touched, self.key)
         judged = count_findings(summarize_keys(tally_by(affected, columns), self.key), self.key)
-        untouched = self.open_findings.read().join(touched.toDF(FINDING_KEY), FINDING_KEY, "left_anti")
-        self.open_findings.replace(judged.unionByName(untouched), tag)
-
-        if is_time_to_fold(batch_id):
-            self._seen.replace(tally_by(self._seen.read(), columns))
+        finding = F.struct(FINDING_TYPE, "total")
+        before = self.open_findings.read(only=touched.toDF(FINDING_KEY)).select(FINDING_KEY, finding.alias("before"))
+        changed = judged.join(before, FINDING_KEY, "full").where(~finding.eqNullSafe(F.col("before")))
+        self.open_findings.upsert(changed.fillna(0, ["total"]), batch_id)

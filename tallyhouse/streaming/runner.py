@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.operators.keyed import greatest_per_key
+from tallyhouse.operators.keyed import greatest_per_key, with_keys
+from tallyhouse.sources import folders
 from tallyhouse.sources.tables import Store, Table
 
 # State grows with the number of keys, so it is kept on disk and not in the executors' heap.
@@ -19,77 +20,93 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A table that takes one append per batch is rewritten as a whole after this many.
-FOLD_EVERY = 16
+_BATCH = "batch_"
 
 
-def start(writer: DataStreamWriter, store: Store, name: str, every: str | None = None) -> StreamingQuery:
-    """Start a stream on its checkpoint in the store.
+def start(writer: DataStreamWriter, tables: Sequence[Table], name: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that writes to ``tables``, on its checkpoint in their store.
 
     With an interval such as ``"5 minutes"`` it keeps looking for input; without one it works off what is there
     and stops. State settings that the session does not make are made for this stream only.
     """
-    conf = store.spark.conf
+    conf, checkpoint = tables[0].spark.conf, tables[0].store.path(f"checkpoints/{name}")
+    _refuse_forgotten_batches(tables, checkpoint)
     borrowed = {key: value for key, value in STATE_SETTINGS.items() if conf.get(key, None) is None}
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     try:
         for key, value in borrowed.items():
             conf.set(key, value)
-        return writer.option("checkpointLocation", store.path(f"checkpoints/{name}")).start()
+        return writer.option("checkpointLocation", checkpoint).start()
     finally:
         for key in borrowed:
             conf.unset(key)
 
 
+def _refuse_forgotten_batches(tables: Sequence[Table], checkpoint: str) -> None:
+    """A new or rewound checkpoint would reuse batch numbers, and the tables would take new rows for repeats."""
+    names = (path.rpartition("/")[2] for path in folders.paths(tables[0].spark, f"{checkpoint}/offsets/*"))
+    planned = max((int(name) for name in names if name.isdigit()), default=-1)
+    for table in tables:
+        written = max((int(tag.removeprefix(_BATCH)) for tag in table.tags() if tag.startswith(_BATCH)), default=-1)
+        if written > planned:
+            raise RuntimeError(
+                f"{table.name} holds batch {written}, which the checkpoint {checkpoint} does not know; "
+                "restore that checkpoint or use a new store"
+            )
+
+
 def batch_tag(batch_id: int) -> str:
     """The tag under which a batch writes, so that a repeated batch does not write twice."""
-    return f"batch_{batch_id}"
+    return f"{_BATCH}{batch_id}"
 
 
 def already_written(table: Table, batch: DataFrame, batch_id: int) -> bool:
     """Whether the table has this batch. If so it is still read to its end, as only that commits the stream's state."""
-    written = batch_tag(batch_id) in table.tags()
+    written = table.has(batch_tag(batch_id))
     if written:
         batch.write.format("noop").mode("append").save()
     return written
 
 
-def is_time_to_fold(batch_id: int) -> bool:
-    """Whether this batch should rewrite the appends before it."""
-    return (batch_id + 1) % FOLD_EVERY == 0
+def append_batch(
+    table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> None:
+    """Append a batch's rows once. Earlier appends are folded first, so the latest batch keeps a folder of its own."""
+    if not table.has(batch_tag(batch_id)):
+        table.fold(combine)
+    table.append(rows, batch_tag(batch_id))
 
 
 class UpsertTable:
     """A table with one row per key, kept current by a stream.
 
-    A batch appends only the rows it changed, and a reader takes each key's newest row. The cost of rewriting the
-    table is paid once in ``FOLD_EVERY`` batches.
+    A batch appends only the rows it changed, sorted by key, and a reader takes each key's newest row. A row that
+    fails the SQL condition ``present`` marks its key as removed.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]):
-        self.keys = list(keys)
-        self._versions = Table(store, f"{name}_versions", f"{schema}, batch_id bigint")
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], present: str = "true"):
+        self.keys, self.present = list(keys), present
+        self.versions = Table(store, f"{name}_versions", f"{schema}, batch_id bigint")
 
     def ensure(self, initial_rows: DataFrame | None = None) -> None:
         """Create the table if it is absent."""
-        self._versions.ensure(None if initial_rows is None else initial_rows.withColumn("batch_id", F.lit(-1)))
+        self.versions.ensure(None if initial_rows is None else self._as_version(initial_rows, -1))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of those in ``only``."""
-        versions = self._versions.read()
+        """The current rows: all, or those whose first key column has a value that stands in ``only``."""
+        versions = self.versions.read()
         if only is not None:
-            versions = versions.join(only.select(*self.keys), self.keys, "left_semi")
-        return self._newest(versions).drop("batch_id")
+            versions = with_keys(versions, only, self.keys[0]).select(versions.columns)
+        return self._newest(versions).where(self.present).drop("batch_id")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Write a batch's changed rows, one per key. Fits ``foreachBatch``."""
-        if already_written(self._versions, changed, batch_id):
-            return
-        tag, versions = batch_tag(batch_id), changed.withColumn("batch_id", F.lit(batch_id))
-        if is_time_to_fold(batch_id):
-            self._versions.replace(self._newest(versions.unionByName(self._versions.read())), tag)
-        else:
-            self._versions.append(versions, tag)
+        if not already_written(self.versions, changed, batch_id):
+            version = self._as_version(changed, batch_id)
+            append_batch(self.versions, version, batch_id, lambda rows: self._newest(rows).orderBy(self.keys))
+
+    def _as_version(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.withColumn("batch_id", F.lit(batch_id)).sortWithinPartitions(self.keys)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return greatest_per_key(versions, self.keys, ["batch_id"])

@@ -16,7 +16,7 @@ from tallyhouse.plans.users.schemas import LOAD_ORDER
 from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.tables import Store, Table
-from tallyhouse.streaming.runner import UpsertTable, batch_tag, start
+from tallyhouse.streaming.runner import UpsertTable, append_batch, batch_tag, start
 
 _LOAD_ORDER_SCHEMA = "response_id bigint, fetched_at timestamp_ntz, record_pos int"
 
@@ -32,7 +32,8 @@ def upsert_users(responses: DataFrame, store: Store, every: str | None = None) -
     table.ensure()
     records = accepted_records(responses).select("id", *schemas.USER_DETAILS, *LOAD_ORDER)
     newest = greatest_per_key(records, ["id"], LOAD_ORDER)
-    return start(newest.writeStream.outputMode("update").foreachBatch(table.upsert), store, "upsert_users", every)
+    writer = newest.writeStream.outputMode("update").foreachBatch(table.upsert)
+    return start(writer, [table.versions], "upsert_users", every)
 
 
 class LiveIndicators:
@@ -69,7 +70,8 @@ class LiveIndicators:
         )
         self.indicators.ensure(indicators.stack_indicators(self._sums.read()))
         records = accepted_records(responses).select("id", "idade", "genero", "departamento", *LOAD_ORDER)
-        return start(records.writeStream.foreachBatch(self.apply), self.store, "live_indicators", every)
+        tables = [self._sums, self._departments, self._people.versions]
+        return start(records.writeStream.foreachBatch(self.apply), tables, "live_indicators", every)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one batch of records.
@@ -79,7 +81,7 @@ class LiveIndicators:
         tag = batch_tag(batch_id)
         with scratch_scope():
             records = stage(batch)
-            before = self._people.read(only=records.select("id").distinct())
+            before = self._people.read(only=records)
             after = _updated_people(before, records)
             known = self._departments.read()
             debuts = records.select("departamento").dropna().distinct().join(known, "departamento", "left_anti")
@@ -90,7 +92,7 @@ class LiveIndicators:
                 debuts.select(F.lit(1).alias("departments")),
             ]
             self._sums.replace(indicators.add_up(parts), tag)
-            self._departments.replace(known.union(debuts), tag)
+            append_batch(self._departments, debuts, batch_id)
             self._people.upsert(after, batch_id)
         self.indicators.replace(indicators.stack_indicators(self._sums.read()), tag)
 

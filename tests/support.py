@@ -83,6 +83,23 @@ def physical_plan(result):
     return printed.getvalue()
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, after the block, holds the physical plan of every query that ran inside it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier, plans = executions(), []
+    last_id = earlier.next().executionId() if earlier.hasNext() else -1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    newest_first = executions()
+    while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_id:
+        plans.append(execution.physicalPlanDescription())
+
+
 def components_by_hand(nodes, edges):
     """The smallest node that each node is connected to."""
     members = {node: {node} for node in nodes}

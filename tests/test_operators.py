@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -125,6 +126,13 @@ def test_an_upsert_replaces_whole_rows_and_can_be_repeated(spark):
     assert_same_rows(upsert_by_key(merged.drop("action"), batch, ["id"], ["seq"]), merged.drop("action"))
 
 
+def test_a_small_upsert_neither_shuffles_nor_sorts_the_stored_rows(spark):
+    current = spark.range(100_000).selectExpr("id", "'old' AS name")
+    merged = upsert_by_key(current, frame(spark, "id bigint, name string", [(5, "new")]), ["id"], ["name"])
+    assert not re.search(r"Sort|\bExchange", physical_plan(merged))
+    assert rows(merged.groupBy("name").count()) == [("new", 1), ("old", 99_999)]
+
+
 def test_many_copies_are_expanded_by_many_tasks(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 10)
     counts = [0, 1, 10, 11, 2005]

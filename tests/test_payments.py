@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.payments import delivery_checks, queries
 from tallyhouse.plans.payments.deliveries import scan_landing
 from tallyhouse.plans.payments.file_checks import recover_payments
-from tallyhouse.plans.payments.intake import PaymentTables, run_daily
+from tallyhouse.plans.payments.intake import run_daily
 from tallyhouse.plans.payments.ledger import latest_versions, merge_into_ledger, replay_weekends
 from tallyhouse.plans.payments.lines import HEADER, classify_lines
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
-from tests.support import Landing, assert_same_rows, data_files, failing, frame, physical_plan, rows
+from tallyhouse.plans.payments.tables import PaymentTables
+from tests.support import Landing, assert_same_rows, data_files, executed_plans, failing, frame, physical_plan, rows
 
 FRIDAY, SATURDAY, SUNDAY, MONDAY, TUESDAY = (dt.date(2024, 1, day) for day in range(12, 17))
 
@@ -86,7 +87,8 @@ def test_a_run_touches_only_the_dates_it_is_given(spark, store, landing):
     assert stored(tables.production) == [(FRIDAY, 0), (MONDAY, 9)]
     assert rows(tables.archive.read().where("line_no = 2").select("line_text")) == [(line(1),), (line(9),)]
     assert before.items() <= data_files(store.root).items()
-    written = {file.parent.name for file in data_files(store.root).keys() - before.keys()}
+    new_files = data_files(store.root).keys() - before.keys() - data_files(tables.runs.path).keys()
+    written = {file.parent.name for file in new_files}
     assert written == {"run_key=20240114", "run_date=2024-01-15"}
 
 
@@ -137,6 +139,33 @@ def test_a_replay_joins_mondays_own_rows_and_adds_nothing_twice(spark, store, la
     assert rows(tables.quarantine.read().select("run_date", "line_text")) == [(SATURDAY, "broken")]
 
 
+def test_replayed_payments_outlast_a_retry_and_follow_corrections(spark, store, landing):
+    def run(day, *payment_ids):
+        landing.deliver(day, [HEADER, *map(line, payment_ids)])
+        run_daily(*scan_landing(spark, landing.path, [day], current_only=True), tables)
+
+    def origins():
+        return rows(tables.production.read().select("payment_id", "origin"))
+
+    tables = PaymentTables(store)
+    run(SATURDAY, 1, 2)
+    replay_weekends(tables)
+    run(MONDAY, 2, 3)
+    assert origins() == [(1, "replayed"), (2, "delivered"), (3, "delivered")]
+    run(SATURDAY, 4)
+    assert rows(replay_weekends(tables, since=SUNDAY).select("payment_id")) == [(4,)]
+    assert origins() == [(2, "delivered"), (3, "delivered"), (4, "replayed")]
+
+
+def test_a_run_for_one_date_scans_that_delivery_only_and_parses_it_once(spark, store, sample_dir):
+    deliveries, lines = (table.scan(spark, sample_dir) for table in (DELIVERIES, LINES))
+    with executed_plans(spark) as plans:
+        (report,) = run_daily(deliveries, lines, PaymentTables(store), [TUESDAY]).collect()
+    scans = [plan for plan in plans if "payment_lines.parquet" in plan]
+    assert len(scans) == 2 and all(f"EqualTo(delivery_id,{report.delivery_id})" in plan for plan in scans)
+    assert sum("line_text" in plan for plan in scans) == 1
+
+
 def test_merging_again_changes_no_payment_and_a_failed_merge_changes_nothing(spark, store, awkward_dir):
     deliveries, lines, history = (table.scan(spark, awkward_dir) for table in (DELIVERIES, LINES, PRODUCTION))
     ledger = merge_into_ledger(deliveries, lines, history, store)

@@ -4,18 +4,23 @@ import datetime as dt
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.catalog import sql_definition
+from tallyhouse.operators.compare import stack_sides
 from tallyhouse.plans.payments.lines import HEADER
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
 from tallyhouse.plans.reconciliation.schemas import TABLES
 from tallyhouse.plans.users.schemas import COMPANIES, RESPONSES, USERS
+from tallyhouse.sources import tables
 from tallyhouse.sources.datasets import stream_parquet
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Store, Table
 from tallyhouse.streaming import payments, queries, runner, users
 from tallyhouse.streaming.reconciliation import LiveReconciliation
-from tests.support import Landing, assert_same_rows, database, frame, rows
+from tests.support import Landing, assert_same_rows, data_files, database, frame, rows
+
+MISSING_ONCE = ["'AUSENTE_GCP' AS tipo_inconsistencia", "id AS id_registro", "1 AS total"]
 
 
 def run_user_upserts(spark, store, arriving, _):
@@ -71,7 +76,7 @@ def forget_commit(store, batch_id):
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_file_by_file_with_restarts_and_repeated_batches(spark, store, tmp_path, awkward_dir, monkeypatch, query):
-    monkeypatch.setattr(runner, "FOLD_EVERY", 2)
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 1)
     arriving = tmp_path / "arriving"
     for batch_id, part in enumerate([2, 0, 1]):
         for file in Path(awkward_dir).glob(f"*/part-{part}.parquet"):
@@ -134,6 +139,28 @@ def test_a_watched_landing_folder_gives_each_file_once_also_after_a_stop(store,
     ]
 
 
+def test_a_fresh_checkpoint_on_written_tables_is_refused(spark, store, tmp_path):
+    landing = Landing(tmp_path / "landing")
+    landing.deliver(dt.date(2024, 1, 12), [HEADER])
+    payments.ArrivalRouter(store).watch_landing(landing.path).awaitTermination()
+    copy = shutil.copytree(store.root, tmp_path / "tables_only", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(RuntimeError, match="holds batch 0, which the checkpoint"):
+        payments.ArrivalRouter(Store(spark, str(copy))).watch_landing(landing.path)
+
+
+def test_small_batches_on_a_large_state_write_few_rows_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 3)
+    live = LiveReconciliation(store)
+    live.open_findings.ensure(spark.range(50_000).selectExpr(*MISSING_ONCE))
+    live.apply(stack_sides(spark.range(50_000), spark.range(0)), 0)
+    before = data_files(store.root)
+    for batch_id in range(1, 6):
+        live.apply(stack_sides(spark.range(0), spark.range(batch_id, batch_id + 1)), batch_id)
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(store.root).keys() - before.keys()) < 30
+    assert len(live.open_findings.versions.live_folders()) <= 4
+    assert live.open_findings.read().count() == 49_995
+
+
 def test_state_settings_do_not_leak_into_the_session(spark, awkward_dir):
     queries.payments_hourly_stream(spark, awkward_dir)
     assert [spark.conf.get(key, None) for key in runner.STATE_SETTINGS] == [None, None]

@@ -7,22 +7,23 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import all_queries
 from tallyhouse.operators.compare import KeyRange
-from tallyhouse.operators.reshape import count_rows
 from tallyhouse.plans.payments import intake, ledger
-from tallyhouse.plans.payments.deliveries import scan_landing
+from tallyhouse.plans.payments.deliveries import list_deliveries, scan_landing
 from tallyhouse.plans.payments.schemas import DELIVERIES, LINES, PRODUCTION
+from tallyhouse.plans.payments.tables import PaymentTables
 from tallyhouse.plans.reconciliation import bags, exports, runs
 from tallyhouse.plans.reconciliation.findings import VARIANTS
 from tallyhouse.plans.reconciliation.schemas import DESCRIPTIONS, GCP, KEY, LOCAL, TABLES
 from tallyhouse.plans.users import companies, indicators, load
 from tallyhouse.plans.users.schemas import RESPONSES
 from tallyhouse.session import build_session
-from tallyhouse.sources.csv_lines import scan_csv
+from tallyhouse.sources.csv_records import CsvRecords
 from tallyhouse.sources.datasets import scan_table, stream_parquet
 from tallyhouse.sources.files import scan_lines, scan_response_files, stream_response_files
 from tallyhouse.sources.tables import Store, Table
@@ -55,14 +56,15 @@ OPTIONS = {
     "last_id": {"type": int, "help": "greatest id to compare"},
     "every": {"help": "keep watching at this interval, such as '5 minutes'; by default stop when up to date"},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a name shown by list-queries"},
-    "output": {"help": "new folder for the whole result as Parquet; by default its first rows are shown"},
+    "files_per_batch": {"type": int, "help": "work off a backlog in batches of this many files; by default in one"},
 }
+OUTPUT_HELP = f"new folder for the whole result as Parquet; by default its first {SHOWN_ROWS} rows are shown"
 
 COMMANDS: dict[str, Callable[..., DataFrame | None]] = {}
 
 
 def command(function: Callable[..., DataFrame | None]) -> Callable[..., DataFrame | None]:
-    """Make a function a subcommand. Its parameters are its options, and a frame that it returns is shown."""
+    """Make a function a subcommand. Its parameters are its options, and a returned frame is its report."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -71,8 +73,10 @@ def _responses(spark: SparkSession, path: str, json: bool) -> DataFrame:
     return scan_response_files(spark, path) if json else spark.read.schema(RESPONSES.schema).parquet(path)
 
 
-def _response_stream(spark: SparkSession, path: str, json: bool) -> DataFrame:
-    return stream_response_files(spark, path) if json else stream_parquet(spark, path, RESPONSES.schema)
+def _response_stream(spark: SparkSession, path: str, json: bool, files_per_batch: int | None) -> DataFrame:
+    if json:
+        return stream_response_files(spark, path, files_per_batch)
+    return stream_parquet(spark, path, RESPONSES.schema, files_per_batch)
 
 
 def _delivered(
@@ -80,7 +84,9 @@ def _delivered(
 ) -> tuple[DataFrame, DataFrame]:
     if bool(landing) == bool(data):
         raise SystemExit("give either --landing or --data")
-    return scan_landing(spark, landing, dates) if landing else (DELIVERIES.scan(spark, data), LINES.scan(spark, data))
+    if landing:
+        return scan_landing(spark, landing, dates, current_only=True)
+    return DELIVERIES.scan(spark, data), LINES.scan(spark, data)
 
 
 @command
@@ -115,20 +121,20 @@ def run_payments(
     store: Store, landing: str | None = None, data: str | None = None, dates: Sequence[dt.date] | None = None
 ) -> DataFrame:
     """Load weekday deliveries into production and archive weekend ones."""
-    return intake.run_daily(*_delivered(store.spark, landing, data, dates), intake.PaymentTables(store), dates)
+    return intake.run_daily(*_delivered(store.spark, landing, data, dates), PaymentTables(store), dates)
 
 
 @command
 def replay_weekends(store: Store, since: dt.date = dt.date.min) -> DataFrame:
     """Add archived weekend payments to production under the following Monday."""
-    added = ledger.replay_weekends(intake.PaymentTables(store), since=since)
+    added = ledger.replay_weekends(PaymentTables(store), since=since)
     return added.groupBy("run_date").count().orderBy("run_date")
 
 
 @command
 def merge_ledger(store: Store, landing: str | None = None, data: str | None = None) -> DataFrame:
     """Upsert weekday deliveries into the ledger of one row per payment."""
-    history = intake.PaymentTables(store).production.read()
+    history = PaymentTables(store).production.read()
     merged = ledger.merge_into_ledger(*_delivered(store.spark, landing, data), history, store)
     return merged.read().groupBy("merge_action").count()
 
@@ -141,10 +147,9 @@ def load_exports(store: Store, local: str, gcp: str) -> None:
 
 @command
 def load_csv(store: Store, path: str, table: str, separator: str = ",") -> DataFrame:
-    """Replace a table with any CSV files, inferring the column types from all values."""
-    loaded = Table(store, table)
-    loaded.replace(scan_csv(store.spark, path, separator))
-    return count_rows({table: loaded.read()})
+    """Replace a table with any CSV files, inferring the column types, and quarantine what cannot be loaded."""
+    counts = CsvRecords(scan_lines(store.spark, path), separator).load(store, table)
+    return store.spark.sql("SELECT ? AS table_name, ? AS loaded, ? AS quarantined", args=[table, *counts])
 
 
 @command
@@ -178,9 +183,9 @@ def reconcile_exports(
 
 @command
 def show_findings(store: Store, variant: str = "whole_row", kind: str | None = None) -> DataFrame:
-    """Show the first stored findings by type and id."""
+    """List the stored findings by type and id, all or those of one type, without comparing again."""
     findings = runs.findings_table(store, variant).read()
-    return runs.preview_findings(runs.filter_finding_type(findings, kind) if kind else findings)
+    return (runs.filter_finding_type(findings, kind) if kind else findings).orderBy(runs.LISTING_ORDER)
 
 
 @command
@@ -200,53 +205,79 @@ def repair(store: Store, source: str | None = None, target: str | None = None, k
 
 
 @command
-def watch_users(store: Store, responses: str, json: bool = False, every: str | None = None) -> None:
+def watch_users(
+    store: Store, responses: str, json: bool = False, every: str | None = None, files_per_batch: int | None = None
+) -> None:
     """Keep a user table current as responses land."""
-    user_streams.upsert_users(_response_stream(store.spark, responses, json), store, every).awaitTermination()
+    stream = _response_stream(store.spark, responses, json, files_per_batch)
+    user_streams.upsert_users(stream, store, every).awaitTermination()
 
 
 @command
-def watch_indicators(store: Store, responses: str, json: bool = False, every: str | None = None) -> DataFrame:
+def watch_indicators(
+    store: Store, responses: str, json: bool = False, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the indicators current as responses land, starting from the store's users and company rows."""
     tables, live = load.UserTables(store).ensure(), user_streams.LiveIndicators(store)
-    stream = _response_stream(store.spark, responses, json)
+    stream = _response_stream(store.spark, responses, json, files_per_batch)
     live.start(stream, tables.users.read(), tables.companies.read(), every).awaitTermination()
     return indicators.list_indicators(live.indicators)
 
 
 @command
-def watch_payments(store: Store, landing: str, every: str | None = None) -> DataFrame:
+def watch_payments(
+    store: Store, landing: str, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Load or archive each payment file once, as it arrives."""
-    router = payment_streams.ArrivalRouter(store)
-    router.watch_landing(landing, every).awaitTermination()
+    router, landed = payment_streams.ArrivalRouter(store), list_deliveries(store.spark, landing)
+    router.watch_landing(landing, every, files_per_batch).awaitTermination()
+    router.note_empty_deliveries(landed)
     return router.report()
 
 
 @command
-def watch_unique_payments(store: Store, data: str, every: str | None = None) -> None:
+def watch_unique_payments(
+    store: Store, data: str, every: str | None = None, files_per_batch: int | None = None
+) -> None:
     """Pass on each payment in the arriving lines once."""
-    payment_streams.pass_on_once(LINES.stream(store.spark, data), store, every).awaitTermination()
+    payment_streams.pass_on_once(LINES.stream(store.spark, data, files_per_batch), store, every).awaitTermination()
 
 
 @command
-def watch_hourly_totals(store: Store, data: str, every: str | None = None) -> None:
+def watch_hourly_totals(store: Store, data: str, every: str | None = None, files_per_batch: int | None = None) -> None:
     """Keep totals by hour and channel as rows are added to the payments table."""
-    payment_streams.total_by_hour(PRODUCTION.stream(store.spark, data), store, every).awaitTermination()
+    stream = PRODUCTION.stream(store.spark, data, files_per_batch)
+    payment_streams.total_by_hour(stream, store, every).awaitTermination()
 
 
 @command
-def watch_reconciliation(store: Store, source: str, target: str, key: str = KEY, every: str | None = None) -> DataFrame:
+def watch_reconciliation(
+    store: Store, source: str, target: str, key: str = KEY, every: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the open findings current as files are added to two Parquet folders."""
     schema, live = store.spark.read.parquet(source).schema.toDDL(), LiveReconciliation(store, key)
-    live.start(*[stream_parquet(store.spark, path, schema) for path in (source, target)], every).awaitTermination()
+    streams = [stream_parquet(store.spark, path, schema, files_per_batch) for path in (source, target)]
+    live.start(*streams, every).awaitTermination()
     return runs.summarize_findings(live.open_findings.read(), weight="total")
 
 
 @command
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame | None:
+def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     """Run one query on a folder of input tables."""
-    result = all_queries()[name](spark, data)
-    return result.write.parquet(output) if output else result
+    return all_queries()[name](spark, data)
+
+
+@command
+def list_folders(store: Store, table: str | None = None) -> DataFrame:
+    """List the live folders of every table, or of one, and the superseded ones that may be expired."""
+    listed = [
+        (found.name, state, folder)
+        for found in store.tables()
+        if table in (None, found.name)
+        for state, own in {"live": found.live_folders(), "superseded": found.superseded()}.items()
+        for folder in own
+    ]
+    return store.spark.createDataFrame(listed, "table_name string, state string, folder string")
 
 
 @command
@@ -267,6 +298,8 @@ def build_parser() -> argparse.ArgumentParser:
             if option in OPTIONS:
                 flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
                 subcommand.add_argument(flag, required=required, default=parameter.default, **OPTIONS[option])
+        if get_type_hints(function)["return"] is DataFrame:
+            subcommand.add_argument("--output", help=OUTPUT_HELP)
         if "store" in parameters:
             subcommand.add_argument("--namespace", help="also keep SQL views on the written tables in this schema")
     return parser
@@ -278,11 +311,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 
-    function = COMMANDS[options.pop("command")]
+    function, output = COMMANDS[options.pop("command")], options.pop("output", None)
     if "store" in options:
         options["store"] = Store(build_session(), options["store"], options.pop("namespace"))
     elif "spark" in inspect.signature(function).parameters:
         options["spark"] = build_session()
     result = function(**options)
-    if result is not None:
+    if output:
+        result.write.parquet(output)
+    elif result is not None:
         result.show(SHOWN_ROWS, truncate=False)

@@ -9,3 +9,13 @@ from pyspark.sql import functions as F
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def quoted(name: str) -> str:
+    """A column name for SQL, whatever characters it holds."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def named(name: str) -> Column:
+    """The column with exactly this name, even if it holds a dot."""
+    return as_column(quoted(name))

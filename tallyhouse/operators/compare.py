@@ -156,6 +156,12 @@ def on_both_sides() -> Column:
     return F.least(*VARIANTS) > 0
 
 
+def most_copies(unsettled: DataFrame) -> int:
+    """A bound on the ``copies`` of any of the missing rows and differing pairs, found without forming them."""
+    source_copies, target_copies = unsettled.agg(*map(F.max, COPIES)).first()
+    return (source_copies or 1) * (target_copies or 1)
+
+
 def missing_rows(unsettled: DataFrame, key: str) -> DataFrame:
     """``(key, source, target, copies)`` for the rows whose key the other side lacks; that side's struct is null."""
     row = F.struct(*[name for name in unsettled.columns if name not in (*COPIES, *VARIANTS)])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from tallyhouse.operators.skew import tasks_to_produce
+from tallyhouse.sources.scratch import stage
 
 COPIES_PER_CHUNK = 10_000
 CELL_SLOTS = {"text": "string", "whole": "bigint", "real": "double"}
@@ -45,17 +46,24 @@ def calendar(rows: DataFrame, date: str) -> DataFrame:
     return rows.agg(F.sequence(F.min(date), F.max(date)).alias("days")).select(F.explode("days").alias(date))
 
 
-def repeat_rows(rows: DataFrame, copies: str, index: str = "copy_no") -> DataFrame:
-    """Each row as often as its ``copies`` column says, numbered from 1 in ``index``.
+def repeat_rows(rows: DataFrame, copies: str, index: str = "copy_no", at_most: int | None = None) -> DataFrame:
+    """Each row as often as its ``copies`` column says, numbered from 1 in ``index``. ``rows`` are computed once.
 
-    A row with very many copies is dealt out in chunks first, so that no task expands it alone.
+    Rows are expanded where they lie, except those with very many copies, which are dealt out in chunks first.
+    Telling the two apart takes a staged table, unless the caller knows a small bound ``at_most`` on the copies.
     """
     count, one = F.col(copies), F.lit(1).cast("bigint")
-    firsts = F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK))
-    chunks = rows.where(count > 0).withColumn("_first", firsts)
-    chunks = chunks.repartition(tasks_to_produce(rows, copies), *chunks.columns)
-    last = F.least(F.col("_first") + (COPIES_PER_CHUNK - 1), count)
-    return chunks.withColumn(index, F.explode(F.sequence("_first", last))).drop("_first")
+
+    def expand(some: DataFrame, first: Column) -> DataFrame:
+        return some.withColumn(index, F.explode(F.sequence(first, F.least(first + (COPIES_PER_CHUNK - 1), count))))
+
+    if at_most is not None and at_most <= COPIES_PER_CHUNK:
+        return expand(rows.where(count > 0), one)
+    rows = stage(rows.where(count > 0))
+    many = rows.where(count > COPIES_PER_CHUNK)
+    chunks = many.withColumn("_first", F.explode(F.sequence(one, count, one * COPIES_PER_CHUNK)))
+    dealt = expand(chunks.repartition(tasks_to_produce(many, copies), *chunks.columns), F.col("_first"))
+    return expand(rows.where(count <= COPIES_PER_CHUNK), one).union(dealt.drop("_first"))
 
 
 def cell_slot(data_type: DataType) -> str:

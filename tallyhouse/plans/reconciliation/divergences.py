@@ -15,6 +15,7 @@ from tallyhouse.operators.compare import (
     Rule,
     differing_pairs,
     filter_key_range,
+    most_copies,
     on_both_sides,
     pairs_of_copies,
     summarize_keys,
@@ -38,12 +39,17 @@ def _contested(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     return unsettled_rows(source, target, key).where(on_both_sides())
 
 
+def _each_differing_pair(source: DataFrame, target: DataFrame, key: str, rule: Rule) -> DataFrame:
+    unsettled = unsettled_rows(source, target, key)
+    return repeat_rows(differing_pairs(unsettled, key, rule), "copies", at_most=most_copies(unsettled))
+
+
 def side_by_side(source: DataFrame, target: DataFrame, rule: Rule, key: str = KEY) -> DataFrame:
     """One row per pair that differs under the rule, with the rule's columns as ``local_*`` and ``gcp_*``."""
     used = [key, *rule.columns]
-    pairs = differing_pairs(unsettled_rows(source.select(used), target.select(used), key), key, rule)
+    pairs = _each_differing_pair(source.select(used), target.select(used), key, rule)
     columns = [F.col(side)[name].alias(f"{label}_{name}") for name in rule.columns for side, label in _LABELS.items()]
-    return repeat_rows(pairs, "copies").select(key, *columns)
+    return pairs.select(key, *columns)
 
 
 def differing_cells(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -60,9 +66,8 @@ def differing_cells(source: DataFrame, target: DataFrame, key: str = KEY) -> Dat
         ]
         return F.when(~local.eqNullSafe(gcp), F.struct(F.lit(name).alias("column_name"), *values))
 
-    pairs = differing_pairs(unsettled_rows(source, target, key), key, Rule(columns))
-    cells = pairs.select(key, "copies", F.inline(F.array_compact(F.array(*map(cell, columns)))))
-    return repeat_rows(cells, "copies").drop("copies", "copy_no")
+    pairs = _each_differing_pair(source, target, key, Rule(columns))
+    return pairs.select(key, F.inline(F.array_compact(F.array(*map(cell, columns)))))
 
 
 def mismatch_rates(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:

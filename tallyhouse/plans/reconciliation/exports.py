@@ -11,14 +11,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions import named, quoted
+from tallyhouse.functions.text import names_where
 from tallyhouse.operators.compare import KeyRange
 from tallyhouse.operators.reshape import count_rows, union_labelled
 from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.plans.reconciliation.runs import preview_findings, reconcile
-from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, GCP, LOCAL, SEPARATORS, TABLES
+from tallyhouse.plans.reconciliation.schemas import (
+    APPLICATIONS,
+    DIVERGENT,
+    FINDING_KEY,
+    FINDING_TYPE,
+    GCP,
+    LOCAL,
+    SEPARATORS,
+    TABLES,
+)
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_lines import good_rows, infer_column_types, malformed_lines, parse_lines
+from tallyhouse.sources.csv_lines import (
+    column_names,
+    good_rows,
+    header_names,
+    infer_column_types,
+    malformed_lines,
+    parse_lines,
+    read_headers,
+)
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.tables import Store, Table
 
@@ -26,15 +46,35 @@ log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "application_csv_quarantine"
 
+# For each side, the columns to read beyond the known ones, each with its name in the headers.
+ExtraColumns = Mapping[str, Mapping[str, str]]
+
 
 def split_by_side(lines: DataFrame) -> dict[str, DataFrame]:
     """The exports in one table of lines with a ``side`` column. Lines of other sides are ignored."""
     return {side: lines.where(F.col("side") == side).drop("side") for side in SEPARATORS}
 
 
+def _known_columns() -> dict[str, str]:
+    return {name: name.upper() for name in StructType.fromDDL(APPLICATIONS).names}
+
+
+def extra_columns(exports: Mapping[str, DataFrame]) -> ExtraColumns:
+    """The columns that the headers name beyond the known ones. A name gets the same column on both sides."""
+    known = _known_columns()
+    names = {side: header_names(read_headers(lines, SEPARATORS[side])) for side, lines in exports.items()}
+    columns = column_names(sorted(set().union(*names.values()) - set(known.values())), taken=known)
+    return {side: {column: name for name, column in columns.items() if name in own} for side, own in names.items()}
+
+
+def _parse(side: str, lines: DataFrame, extra: Mapping[str, str]) -> DataFrame:
+    schema = ", ".join([APPLICATIONS, *[f"{quoted(column)} string" for column in extra]])
+    return parse_lines(lines, SEPARATORS[side], schema, lambda column: extra.get(column, column.upper()))
+
+
 def parse_exports(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each side's data lines, bound to the application columns by their file's upper-case header."""
-    return {side: parse_lines(lines, SEPARATORS[side], APPLICATIONS, str.upper) for side, lines in exports.items()}
+    return {side: _parse(side, lines, {}) for side, lines in exports.items()}
 
 
 def export_rows(exports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -48,12 +88,20 @@ def malformed_export_lines(parsed: Mapping[str, DataFrame]) -> DataFrame:
     return malformed.select("side", "file_id", "line_no", "fault", "line_text")
 
 
-def load_exports(exports: Mapping[str, DataFrame], store: Store) -> dict[str, DataFrame]:
+def load_exports(
+    exports: Mapping[str, DataFrame], store: Store, extra: ExtraColumns | None = None
+) -> dict[str, DataFrame]:
     """Replace each side's table, schema included, and the quarantine; log the row counts and return the tables.
 
-    The store's folder and its SQL namespace are created if they are absent.
+    The tables have the known columns and, as text, any ``extra`` ones. Each line is parsed once. The store's folder
+    and its SQL namespace are created if they are absent.
     """
-    parsed = parse_exports(exports)
+
+    def parse(side: str) -> DataFrame:
+        lines = _parse(side, exports[side], extra[side] if extra else {})
+        return stage(lines.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text"))))
+
+    parsed = dict(zip(exports, run_together(store.spark, *[partial(parse, side) for side in exports])))
     tables = {side: Table(store, TABLES[side].name) for side in parsed}
     run_together(
         store.spark,
@@ -69,14 +117,33 @@ def load_exports(exports: Mapping[str, DataFrame], store: Store) -> dict[str, Da
 def reconcile_exports(
     exports: Mapping[str, DataFrame], store: Store, bounds: KeyRange = KeyRange(), variant: str = "columns"
 ) -> DataFrame:
-    """Load both exports, compare them, log a preview, and return the stored findings."""
-    loaded = load_exports(exports, store)
-    findings = reconcile(loaded[LOCAL], loaded[GCP], store, variant, bounds)
+    """Load both exports, compare them, log a preview, and return the stored findings.
+
+    The ``whole_row`` variant loads and compares every column that a header names; one that a side lacks is null.
+    """
+    loaded = load_exports(exports, store, extra_columns(exports) if variant == "whole_row" else None)
+    columns = dict.fromkeys(name for table in loaded.values() for name in table.columns)
+
+    def widened(table: DataFrame) -> DataFrame:
+        absent = {name: F.lit(None).cast("string") for name in columns if name not in table.columns}
+        return table.withColumns(absent).select(*map(named, columns))
+
+    findings = reconcile(widened(loaded[LOCAL]), widened(loaded[GCP]), store, variant, bounds)
     for finding in preview_findings(findings).collect():
         log.info("%s", finding)
     return findings
 
 
+def count_by_differing_columns(findings: DataFrame, extra: ExtraColumns) -> DataFrame:
+    """The ``total`` of stored whole-row findings per type, key and the header names in which their evidence differs."""
+    names = _known_columns() | {column: name for own in extra.values() for column, name in own.items()}
+    evidence = {side: F.from_json(f"dados_{side}", "map<string, string>") for side in (LOCAL, GCP)}
+    differs = {name: ~F.col(LOCAL)[column].eqNullSafe(F.col(GCP)[column]) for column, name in names.items()}
+    listed = names_where({name: differs[name] for name in sorted(differs)})
+    differing = F.when(F.col(FINDING_TYPE) == DIVERGENT, listed).otherwise("").alias("differing_columns")
+    return findings.withColumns(evidence).groupBy(FINDING_TYPE, FINDING_KEY, differing).agg(F.count("*").alias("total"))
+
+
 def detect_column_types(exports: Mapping[str, DataFrame]) -> DataFrame:
     """Each file's column types, with ``type_conflict`` where files of either side disagree about a column."""
     types = {side: infer_column_types(lines, SEPARATORS[side]) for side, lines in exports.items()}

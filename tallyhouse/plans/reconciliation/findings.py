@@ -8,12 +8,15 @@ values joined by pipes.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import named
 from tallyhouse.functions.evidence import delimited_payload, row_json
 from tallyhouse.functions.numbers import plain_decimal, wide_product
 from tallyhouse.functions.text import null_default
@@ -23,11 +26,13 @@ from tallyhouse.operators.compare import (
     align_types,
     differing_pairs,
     missing_rows,
+    most_copies,
     on_both_sides,
     summarize_keys,
     unsettled_rows,
 )
 from tallyhouse.operators.pair_counts import agreeing_pairs
+from tallyhouse.operators.reshape import repeat_rows
 from tallyhouse.plans.reconciliation.schemas import (
     DESCRIPTIONS,
     DIVERGENT,
@@ -47,27 +52,89 @@ COLUMN_RULE = Rule(
 Evidence = Callable[[Column], Column]
 
 
-def whole_row_findings(
+@dataclass(frozen=True)
+class Comparison:
+    """The rows that two tables do not agree on, and how to judge and show them. Evidence is always rendered last."""
+
+    unsettled: DataFrame
+    key: str
+    rule: Rule
+    of_missing: Evidence
+    of_divergent: Evidence
+
+    def distinct_findings(self) -> DataFrame:
+        """The findings, each with the number of ``copies`` it stands for."""
+        return self._worded(lambda differences: differences)
+
+    def findings(self) -> DataFrame:
+        """One row per finding."""
+        bound = most_copies(self.unsettled)
+        return self._worded(lambda differences: repeat_rows(differences, "copies", at_most=bound)).drop("copies")
+
+    def counts(self) -> DataFrame:
+        """The ``total`` of findings per type and key. No pair is formed, however crowded a key is."""
+        agreeing = agreeing_pairs(self.unsettled.where(on_both_sides()), self.key, self.rule)
+        keys = summarize_keys(self.unsettled, self.key).join(agreeing, self.key, "left")
+        differing = (wide_product("source_rows", "target_rows") - F.zeroifnull("pairs")).cast("bigint")
+        return count_findings(keys.withColumn("unequal_pairs", differing), self.key)
+
+    def leading_findings(self, count: int) -> DataFrame:
+        """Findings that include the first ``count`` by type and key. Only the keys needed for those are paired."""
+        keys, found = [], 0
+        for _, key, total in self.counts().orderBy(FINDING_TYPE, FINDING_KEY).take(count):
+            if found < count:
+                keys.append(key)
+                found += total
+        narrowed = replace(self, unsettled=self.unsettled.where(F.col(self.key).isin(keys)))
+        enough = narrowed.distinct_findings().withColumn("copies", F.least("copies", F.lit(count)))
+        return repeat_rows(enough, "copies", at_most=count).drop("copies", "copy_no")
+
+    def _worded(self, expand: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        def worded(differences: DataFrame, evidence: Evidence) -> DataFrame:
+            source, target = F.col("source"), F.col("target")
+            kind = finding_type(source.isNotNull(), target.isNotNull())
+            return expand(differences).select(
+                kind.alias(FINDING_TYPE),
+                F.col(self.key).alias(FINDING_KEY),
+                describe_finding(kind, F.col(self.key)).alias("descricao"),
+                F.when(source.isNotNull(), evidence(source)).alias("dados_local"),
+                F.when(target.isNotNull(), evidence(target)).alias("dados_gcp"),
+                "copies",
+            )
+
+        missing = worded(missing_rows(self.unsettled, self.key), self.of_missing)
+        return missing.union(worded(differing_pairs(self.unsettled, self.key, self.rule), self.of_divergent))
+
+
+def compare_whole_rows(
     source: DataFrame, target: DataFrame, key: str = KEY, bounds: KeyRange = KeyRange()
-) -> DataFrame:
-    """The findings on all columns of any two tables, each with the number of ``copies`` it stands for.
-
-    When the tables differ in their columns or in the order of them, every pair differs.
-    """
+) -> Comparison:
+    """Compare all columns of any two tables. When their columns or the order of them differ, every pair differs."""
     if source.columns == target.columns and _has_plain_columns(source):
-        return _findings(unsettled_rows(source, target, key, bounds), key, Rule(source.columns), row_json, row_json)
-    as_text = [side.select(key, row_json(F.struct("*")).alias("json")) for side in align_types(source, target)]
-    text = itemgetter("json")
-    return _findings(unsettled_rows(*as_text, key, bounds), key, Rule(["json"]), text, text)
+        return Comparison(unsettled_rows(source, target, key, bounds), key, Rule(source.columns), row_json, row_json)
+    as_text, text = [_as_json(side, key) for side in align_types(source, target)], itemgetter("json")
+    return Comparison(unsettled_rows(*as_text, key, bounds), key, Rule(["json"]), text, text)
+
+
+def whole_row_findings(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
+    """The findings on all columns, each with the number of ``copies`` it stands for."""
+    return compare_whole_rows(source, target, key).distinct_findings()
 
 
 def _has_plain_columns(table: DataFrame) -> bool:
-    """Whether rows can be compared column by column. Maps and dotted names leave only their JSON text to compare."""
-    return not any("." in name or "map<" in data_type for name, data_type in table.dtypes)
+    """Whether rows can be compared column by column. Maps and awkward names leave only their JSON text to compare."""
+    awkward = re.compile(r"[.`*]|\A(source|target)_(copies|variants|block)\Z", re.IGNORECASE)
+    return not any(awkward.search(name) or "map<" in data_type for name, data_type in table.dtypes)
+
+
+def _as_json(table: DataFrame, key: str) -> DataFrame:
+    """Adding zero makes -0.0 print as the 0.0 that it equals."""
+    numbers = {name: named(name) + F.lit(0).cast(kind) for name, kind in table.dtypes if kind in ("float", "double")}
+    return table.withColumns(numbers).select(key, row_json(F.struct("*")).alias("json"))
 
 
-def column_findings(source: DataFrame, target: DataFrame, key: str = KEY, bounds: KeyRange = KeyRange()) -> DataFrame:
-    """The findings under ``COLUMN_RULE``, each with the number of ``copies`` it stands for."""
+def compare_columns(source: DataFrame, target: DataFrame, key: str = KEY, bounds: KeyRange = KeyRange()) -> Comparison:
+    """Compare under ``COLUMN_RULE``."""
 
     def of_missing(row: Column) -> Column:
         return delimited_payload([row["code_gender"], plain_decimal(row[INCOME]), row["name_income_type"]])
@@ -78,27 +145,10 @@ def column_findings(source: DataFrame, target: DataFrame, key: str = KEY, bounds
 
     used = [key, *COLUMN_RULE.columns, "name_income_type"]
     unsettled = unsettled_rows(source.select(used), target.select(used), key, bounds)
-    return _findings(unsettled, key, COLUMN_RULE, of_missing, of_divergent)
+    return Comparison(unsettled, key, COLUMN_RULE, of_missing, of_divergent)
 
 
-VARIANTS = {"whole_row": whole_row_findings, "columns": column_findings}
-
-
-def _findings(unsettled: DataFrame, key: str, rule: Rule, of_missing: Evidence, of_divergent: Evidence) -> DataFrame:
-    def worded(differences: DataFrame, evidence: Evidence) -> DataFrame:
-        source, target = F.col("source"), F.col("target")
-        kind = finding_type(source.isNotNull(), target.isNotNull())
-        return differences.select(
-            kind.alias(FINDING_TYPE),
-            F.col(key).alias(FINDING_KEY),
-            describe_finding(kind, F.col(key)).alias("descricao"),
-            F.when(source.isNotNull(), evidence(source)).alias("dados_local"),
-            F.when(target.isNotNull(), evidence(target)).alias("dados_gcp"),
-            "copies",
-        )
-
-    missing = worded(missing_rows(unsettled, key), of_missing)
-    return missing.union(worded(differing_pairs(unsettled, key, rule), of_divergent))
+VARIANTS = {"whole_row": compare_whole_rows, "columns": compare_columns}
 
 
 def finding_type(in_source: Column, in_target: Column) -> Column:
@@ -126,11 +176,3 @@ def count_findings(keys: DataFrame, key: str = KEY) -> DataFrame:
         finding_type(in_source, in_target).alias(FINDING_TYPE), F.col(key).alias(FINDING_KEY), total.alias("total")
     )
     return counts.where(F.col("total") > 0)
-
-
-def count_findings_under(source: DataFrame, target: DataFrame, rule: Rule, key: str = KEY) -> DataFrame:
-    """The ``total`` of findings per type and key under any rule. No pair is formed, however crowded a key is."""
-    unsettled = unsettled_rows(source, target, key)
-    keys = summarize_keys(unsettled, key).join(agreeing_pairs(unsettled.where(on_both_sides()), key, rule), key, "left")
-    differing = (wide_product("source_rows", "target_rows") - F.col("pairs")).cast("bigint")
-    return count_findings(keys.withColumn("unequal_pairs", differing), key)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.compare import KeyRange, Rule, compare_keys
 from tallyhouse.operators.reshape import union_labelled
+from tallyhouse.plans.payments.lines import SEPARATOR
+from tallyhouse.plans.payments.schemas import LINES
 from tallyhouse.plans.reconciliation import (
     bags,
     changes,
@@ -18,8 +22,9 @@ from tallyhouse.plans.reconciliation import (
     runs,
     screening,
 )
-from tallyhouse.plans.reconciliation.findings import COLUMN_RULE, count_findings, count_findings_under
+from tallyhouse.plans.reconciliation.findings import COLUMN_RULE, compare_columns, count_findings
 from tallyhouse.plans.reconciliation.schemas import (
+    DIVERGENT,
     EXPORT_LINES,
     FINDING_KEY,
     FINDING_TYPE,
@@ -27,16 +32,17 @@ from tallyhouse.plans.reconciliation.schemas import (
     INCOME,
     KEY,
     LOCAL,
+    SEPARATORS,
     TABLES,
 )
+from tallyhouse.session import run_together
+from tallyhouse.sources.csv_records import CsvRecords
+from tallyhouse.sources.scratch import scratch_namespace
 from tallyhouse.sources.tables import Store, Table
 
 # The ranges of the two standing validation requests.
 REQUESTED_RANGES = {"whole_row": KeyRange(5008804, 5008900), "columns": KeyRange(5008804, 5100000)}
 
-# Where SQL users find the tables of the latest scratch load.
-SCRATCH_NAMESPACE = "tallyhouse_scratch"
-
 
 def _sides(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {side: table.scan(spark, data_dir) for side, table in TABLES.items()}
@@ -52,10 +58,24 @@ def _exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def snapshots_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two typed tables that the CSV exports load into."""
-    store = Store.scratch(spark, SCRATCH_NAMESPACE)
+    store = Store.scratch(spark, scratch_namespace(spark))
     return union_labelled(exports.load_exports(_exports(spark, data_dir), store), "side")
 
 
+def csv_general_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the payment files and both exports as CSV of unknown schema; return what became of every record."""
+    store, separators = Store.scratch(spark), {"payments": SEPARATOR, **SEPARATORS}
+    sources = {"payments": LINES.scan(spark, data_dir), **_exports(spark, data_dir)}
+
+    def load(source: str) -> DataFrame:
+        found = CsvRecords(sources[source], separators[source])
+        found.load(store, source)
+        return found.records.drop("record_text")
+
+    records = run_together(spark, *[partial(load, source) for source in sources])
+    return union_labelled(dict(zip(sources, records)), "source")
+
+
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export lines that a load sets aside, each with its fault."""
     return exports.malformed_export_lines(exports.parse_exports(_exports(spark, data_dir)))
@@ -91,6 +111,18 @@ def reconcile_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.findings_per_key(exports.reconcile_exports(_exports(spark, data_dir), Store.scratch(spark)))
 
 
+def reconcile_exports_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The findings per id between the two raw exports on every column they name, with the columns that differ."""
+    lines = _exports(spark, data_dir)
+    findings = exports.reconcile_exports(lines, Store.scratch(spark), variant="whole_row")
+    return exports.count_by_differing_columns(findings, exports.extra_columns(lines))
+
+
+def filter_finding_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored whole-row finding of the type for differing values, with its evidence."""
+    return runs.filter_finding_type(reconcile_whole_row(spark, data_dir), DIVERGENT)
+
+
 def findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many whole-row findings there are of each type, largest first."""
     return runs.summarize_findings(count_findings(compare_keys(*_copies(spark, data_dir), KEY)), weight="total")
@@ -104,12 +136,13 @@ def findings_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many column-wise findings there are of each type, largest first."""
-    return runs.summarize_findings(count_findings_under(*_copies(spark, data_dir), COLUMN_RULE), weight="total")
+    counts = compare_columns(*_copies(spark, data_dir)).counts()
+    return runs.summarize_findings(counts, weight="total").withColumnRenamed("total_inconsistencias", "total")
 
 
 def preview_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten column-wise findings by type and id, without the run's stamps."""
-    return runs.preview_findings(reconcile_columns(spark, data_dir))
+    return runs.preview_findings(compare_columns(*_copies(spark, data_dir)).leading_findings(runs.PREVIEW_ROWS))
 
 
 def missing_in_target(spark: SparkSession, data_dir: str) -> DataFrame:

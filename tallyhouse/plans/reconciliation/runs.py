@@ -42,10 +42,9 @@ def reconcile(
     rows, also those outside the bounds, and also when it finds nothing.
     """
     table = findings_table(store, variant)
-    findings = VARIANTS[variant](source, target, key, bounds)
-    table.replace(audit_stamp(repeat_rows(findings, "copies"), as_of))
+    table.replace(audit_stamp(VARIANTS[variant](source, target, key, bounds).findings(), as_of))
     written = table.read()
-    for kind, total, _ in summarize_findings(written).collect():
+    for kind, total in sorted(written.groupBy(FINDING_TYPE).count().collect(), key=lambda row: (-row[1], row[0])):
         log.info("%s: %s %d", table.name, kind, total)
     return written
 
@@ -84,7 +83,7 @@ def export_sorted(
     """
     findings = stage(whole_row_findings(source, target, key))
     counted = scan_in_order(findings, [], LISTING_ORDER, last_pos=running_sum("copies"))
-    numbered = repeat_rows(counted, "copies").select(
+    numbered = repeat_rows(counted, "copies", at_most=findings.agg(F.max("copies")).first()[0]).select(
         (F.col("last_pos") - F.col("copies") + F.col("copy_no")).alias("list_pos"), *findings.drop("copies").columns
     )
     schema = f"list_pos bigint, {FINDINGS}"

@@ -6,16 +6,16 @@ order their columns differently, add some or leave some out. Only the headers ar
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.csv_fields import TEXT, Form, split_fields
 from tallyhouse.operators.reshape import compute_once
 from tallyhouse.operators.skew import lookup
-from tallyhouse.sources.files import scan_lines
 from tallyhouse.sources.scratch import stage
 
 # Field values that stand for a missing value, quoted or not.
@@ -30,12 +30,33 @@ WHOLE_NUMBER = Form("bigint", INTEGER.pattern, ignored_suffix=".0")
 FORMS = {"bigint": WHOLE_NUMBER, "double": PLAIN_DECIMAL, "string": TEXT}
 
 
-def _headers(lines: DataFrame, separator: str) -> DataFrame:
+def read_headers(lines: DataFrame, separator: str) -> DataFrame:
     """``(file_id, names)`` for the files whose header splits. Staged, so the lines are searched for them once."""
     first_lines = compute_once(lines.where(F.col("line_no") == 1), names=split_fields("line_text", separator))
     return stage(first_lines.select("file_id", "names").dropna())
 
 
+def header_names(headers: DataFrame) -> list[str]:
+    """The distinct names in ``read_headers``, by the first position that any file gives them."""
+    names = headers.select(F.posexplode("names").alias("at", "name")).groupBy("name").agg(F.min("at"))
+    return [name for name, _ in sorted(names.collect(), key=lambda row: (row[1], row[0]))]
+
+
+def column_names(names: Iterable[str], taken: Iterable[str] = ()) -> dict[str, str]:
+    """A column for each header name. Spark ignores case, so a name that then clashes, or is empty, is numbered."""
+    columns, used = {}, {"", *map(str.lower, taken)}
+    for name in names:
+        candidates = (f"{name}_{number}" if number > 1 else name for number in count(1))
+        columns[name] = next(column for column in candidates if column.lower() not in used)
+        used.add(columns[name].lower())
+    return columns
+
+
+def type_breadth(text: Column) -> Column:
+    """The position in ``FORMS`` of the narrowest type that holds a value; null for null."""
+    return F.when(INTEGER.fits(text), 0).when(PLAIN_DECIMAL.fits(text), 1).when(text.isNotNull(), 2)
+
+
 def _data_lines(lines: DataFrame, separator: str, layouts: DataFrame) -> DataFrame:
     data = lookup(lines.where(F.col("line_no") > 1), layouts, ["file_id"], "left")
     return compute_once(data, fields=split_fields("line_text", separator))
@@ -55,7 +76,7 @@ def parse_lines(
     """
     forms = {field.name: _form(field.dataType.simpleString()) for field in StructType.fromDDL(schema)}
     positions = F.array(*[F.array_position("names", header_name(name)).cast("int") - 1 for name in forms])
-    layouts = _headers(lines, separator).select("file_id", F.size("names").alias("width"), positions.alias("at"))
+    layouts = read_headers(lines, separator).select("file_id", F.size("names").alias("width"), positions.alias("at"))
     fields = F.col("fields")
 
     def text_of(column: int) -> Column:
@@ -98,7 +119,7 @@ def infer_column_types(lines: DataFrame, separator: str, null_tokens: Sequence[s
 
     A column without a single value is ``string``.
     """
-    headers = _headers(lines, separator)
+    headers = read_headers(lines, separator)
     data = _data_lines(lines, separator, headers.select("file_id", F.size("names").alias("width")))
     full_lines = data.where(F.size("fields") == F.col("width"))
     values = full_lines.select("file_id", F.posexplode("fields").alias("at", "text"))
@@ -106,11 +127,10 @@ def infer_column_types(lines: DataFrame, separator: str, null_tokens: Sequence[s
 
     text = F.col("text")
     missing = text.isin(*null_tokens)
-    breadth = F.when(INTEGER.fits(text), 0).when(PLAIN_DECIMAL.fits(text), 1).otherwise(2)
     counts = values.groupBy("file_id", "at").agg(
         F.count_if(missing).alias("null_values"),
         F.count_if(~missing).alias("filled_values"),
-        F.max(F.when(~missing, breadth)).alias("breadth"),
+        F.max(F.when(~missing, type_breadth(text))).alias("breadth"),
     )
     columns = names.join(counts, ["file_id", "at"], "left").fillna({"null_values": 0, "filled_values": 0, "breadth": 2})
     return columns.select(
@@ -121,27 +141,3 @@ def infer_column_types(lines: DataFrame, separator: str, null_tokens: Sequence[s
         "filled_values",
         F.lit(list(FORMS))[F.col("breadth")].alias("inferred_type"),
     )
-
-
-def infer_schema(lines: DataFrame, separator: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
-    """One DDL schema that holds the columns of all files, each with the widest type any file needs for it."""
-    needed = F.when(F.col("filled_values") > 0, F.col("inferred_type"))
-    columns = (
-        infer_column_types(lines, separator, null_tokens)
-        .groupBy("column_name")
-        .agg(F.min("column_pos").alias("position"), F.collect_set(needed).alias("types"))
-        .orderBy("position", "column_name")
-    )
-    return ", ".join(
-        f"`{name.replace('`', '``')}` {max(types, key=list(FORMS).index, default='string')}"
-        for name, _, types in columns.collect()
-    )
-
-
-def scan_csv(
-    spark: SparkSession, path: str, separator: str, schema: str | None = None, null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """The well-formed rows of the CSV files under ``path``. Without a ``schema``, types are inferred."""
-    lines = scan_lines(spark, path)
-    schema = schema or infer_schema(lines, separator, null_tokens)
-    return good_rows(parse_lines(lines, separator, schema, null_tokens=null_tokens))

@@ -7,12 +7,13 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.catalog import all_queries, sql_definition
 from tallyhouse.plans.payments.lines import HEADER
+from tallyhouse.plans.payments.tables import PaymentTables
 from tallyhouse.plans.reconciliation.schemas import TABLES
 from tallyhouse.plans.users.schemas import RESPONSES
 from tallyhouse.streaming.payments import hourly_totals, unique_payments
 from tallyhouse.streaming.users import live_users
 from tests.awkward_tables import APPLICATION
-from tests.support import Landing, database
+from tests.support import Landing, database, rows
 from tests.test_users import STAFF
 
 
@@ -55,6 +56,35 @@ def test_payments_from_a_landing_folder(run, store, tmp_path):
     assert sorted(run("merge-ledger", *options)) == [["inserted", "1"], ["kept", "1"], ["replaced", "1"]]
 
 
+def test_watched_replayed_and_retried_payments_stand_in_production_once(spark, run, store, tmp_path):
+    def deliver(day, *payment_ids):
+        landing.deliver(f"2024-01-{day}", [HEADER, *[f"{n},7,1.00,,,," for n in payment_ids]] if payment_ids else [])
+
+    def in_production():
+        stored = rows(PaymentTables(store).production.read())
+        assert rows(spark.table("paid.payments")) == stored
+        return [row[0] for row in stored]
+
+    landing = Landing(tmp_path / "landing")
+    for delivery in [(11, 8), (11,), (12, 9), (12, 1), (13, 2, 3, "broken"), (15, 3, "broken")]:
+        deliver(*delivery)
+    where, landed = ["--store", store.root, "--namespace", "paid"], ["--landing", landing.path]
+    assert run("watch-payments", *where, *landed, "--files-per-batch", 3, "--output", tmp_path / "report") == []
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 5
+    assert in_production() == [1, 3]
+    assert run("replay-weekends", *where) == [["2024-01-15", "1"]]
+    run("run-payments", *where, *landed, "--dates", "2024-01-15")
+    assert in_production() == [1, 2, 3]
+    assert spark.table("paid.payments_quarantine").count() == 2
+    assert sorted(run("merge-ledger", *where, *landed)) == [["kept", "1"], ["replaced", "2"]]
+
+    deliver(15, 2, 3, 4)
+    run("watch-payments", *where, *landed)
+    assert in_production() == [1, 2, 3, 4]
+    listed = run("list-folders", "--store", store.root, "--table", "payments_replayed")
+    assert [state for _, state, _ in listed] == ["live", "superseded"]
+
+
 def test_exports_are_reconciled_and_repaired(run, store, tmp_path):
     (tmp_path / "local.csv").write_text("ID;AMT_INCOME_TOTAL\n1;100\n2;5\n3;5\n4;5\n")
     (tmp_path / "gcp.csv").write_text("AMT_INCOME_TOTAL,ID\n100.0,1\n6,2\n")
@@ -75,11 +105,12 @@ def test_csv_files_with_columns_of_their_own_are_loaded_and_compared_by_both_rul
     (tmp_path / "a.csv").write_text(f"{header}\n1,F,Y,N,100,Rent,-9000,,2\n2,M,Y,N,5,Rent,-1,,0\n".replace(",", ";"))
     (tmp_path / "b.csv").write_text(f"{header}\n1,F,Y,N,100.0,Rent,-9000,NA,3\n")
     options, tables = ["--store", store.root, "--namespace", "own"], ["--source", "own.a", "--target", "own.b"]
-    assert run("load-csv", *options, "--path", tmp_path / "a.csv", "--table", "a", "--separator", ";") == [["a", "2"]]
-    assert run("load-csv", *options, "--path", tmp_path / "b.csv", "--table", "b") == [["b", "1"]]
+    counts = run("load-csv", *options, "--path", tmp_path / "a.csv", "--table", "a", "--separator", ";")
+    assert counts == [["a", "2", "0"]]
+    assert run("load-csv", *options, "--path", tmp_path / "b.csv", "--table", "b") == [["b", "1", "0"]]
 
     assert len(run("reconcile", *options, *tables)) == 2
-    ((_, key, _, local, gcp),) = run("show-findings", *options, "--kind", "DIVERGENCIA_VALORES")
+    ((_, key, _, local, gcp, *_),) = run("show-findings", *options, "--kind", "DIVERGENCIA_VALORES")
     assert (key, json.loads(local)["CNT_CHILDREN"], json.loads(gcp)["CNT_CHILDREN"]) == ("1", 2, 3)
     assert run("reconcile", *options, *tables, "--variant", "columns") == [["AUSENTE_GCP", "1", "1"]]
 

@@ -5,6 +5,7 @@ import json
 import logging
 import operator
 import random
+import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pyarrow.parquet as pq
@@ -15,9 +16,21 @@ from tallyhouse.plans.reconciliation import bags, exports, linkage, queries, run
 from tallyhouse.plans.reconciliation.findings import whole_row_findings
 from tallyhouse.plans.reconciliation.schemas import APPLICATIONS, EXPORT_LINES, TABLES
 from tallyhouse.plans.users.schemas import USERS
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.tables import Store, Table
+from tests import awkward_tables
 from tests.awkward_tables import APPLICATION
-from tests.support import application, assert_same_rows, data_files, database, failing, frame, physical_plan, rows
+from tests.support import (
+    application,
+    assert_same_rows,
+    data_files,
+    database,
+    executed_plans,
+    failing,
+    frame,
+    physical_plan,
+    rows,
+)
 
 ONLY_LOCAL, ONLY_GCP, DIFFERENT = "AUSENTE_GCP", "AUSENTE_LOCAL", "DIVERGENCIA_VALORES"
 WORDING = {
@@ -88,6 +101,53 @@ def test_column_findings_equal_a_loop_over_all_pairs(spark, request, tables):
     assert_same_rows([row[:5] for row in queries.reconcile_columns(spark, data_dir).collect()], expected)
 
 
+def test_all_findings_of_one_type_come_with_their_evidence(spark, awkward_dir):
+    expected = findings_by_hand(awkward_dir, operator.ne, lambda _, row: json.dumps(row))
+    found = queries.filter_finding_type(spark, awkward_dir).collect()
+    found = [(*row[:3], *[json.dumps(json.loads(text)) for text in row[3:5]]) for row in found]
+    assert_same_rows(found, [finding for finding in expected if finding[0] == DIFFERENT])
+
+
+def test_pairs_are_formed_once_and_no_evidence_is_shuffled(spark, store, awkward_dir):
+    with executed_plans(spark) as plans:
+        runs.reconcile(*copies_in(spark, awkward_dir), store)
+    (pairing,) = [plan for plan in plans if "source_block" in plan]
+    shuffled = re.findall(r"\) Exchange\nInput.*", pairing)
+    assert shuffled and not any("dados_" in columns for columns in shuffled)
+
+
+def test_much_repeated_rows_give_every_one_of_their_findings(spark, store):
+    source = spark.range(30_000).selectExpr("IF(id < 150, 1, 2) AS id", "'a' AS value")
+    findings = runs.reconcile(source, spark.range(200).selectExpr("1 AS id", "'b' AS value"), store)
+    assert rows(runs.findings_per_key(findings)) == [(ONLY_LOCAL, 2, 29_850), (DIFFERENT, 1, 30_000)]
+
+
+def test_exports_are_compared_on_every_column_that_a_header_names(spark, tmp_path):
+    files = {
+        (1, "local"): ["ID;AMT_INCOME_TOTAL;TAG;a.b", "1;-0.0;x;", "2;5;x;", "2;5;x;", "3;5;NA;k", "4;5;x;", "bad;5;;"],
+        (2, "local"): ["ID", "5", "6"],
+        (3, "gcp"): ['"TAG",ID,AMT_INCOME_TOTAL,tag,id', "x,1.0,0,,", "y,2,6,,", ",3,5,,", ",5,,z,9", ",6,,,", ",7,,,"],
+    }
+    lines = [(file, n, side, text) for (file, side), own in files.items() for n, text in enumerate(own, start=1)]
+    data_dir = awkward_tables.write(tmp_path, {"application_csv_lines": lines})
+    assert rows(queries.reconcile_exports_all_columns(spark, data_dir)) == [
+        (ONLY_LOCAL, 4, "", 1),
+        (ONLY_GCP, 7, "", 1),
+        (DIFFERENT, 2, "AMT_INCOME_TOTAL,TAG", 2),
+        (DIFFERENT, 3, "a.b", 1),
+        (DIFFERENT, 5, "id,tag", 1),
+    ]
+
+
+def test_empty_exports_have_no_findings_and_a_scratch_load_leaves_no_schema(spark, empty_dir):
+    assert queries.reconcile_exports_all_columns(spark, empty_dir).collect() == []
+    before = rows(spark.sql("SHOW SCHEMAS"))
+    with scratch_scope():
+        queries.snapshots_csv_load(spark, empty_dir)
+        assert spark.sql("SHOW SCHEMAS").count() == len(before) + 1
+    assert rows(spark.sql("SHOW SCHEMAS")) == before
+
+
 def test_the_preview_is_the_first_ten_findings(spark, awkward_dir):
     expected = rows(findings_by_hand(awkward_dir, columns_differ, piped))[:10]
     assert [tuple(row) for row in queries.preview_findings(spark, awkward_dir).collect()] == expected
@@ -202,6 +262,9 @@ def test_linkage_finds_planted_links_despite_changed_values_and_leaves_ties_alon
     local += [(key, *applicant()) for key in range(2000, 2300)]
     local += [(3000, *twin), (3001, *twin), (None, *keyless), (None, *keyless)]
     gcp += [(key, *applicant()) for key in range(4000, 4300)] + [(5000, *twin), (5001, *keyless)]
+    strong_columns = applicant()[3:]
+    local.append((3002, "F", "Y", "Y", *strong_columns))
+    gcp.append((5002, "M", "N", "N", *strong_columns))
 
     links = linkage.link_records(frame(spark, APPLICATIONS, local), frame(spark, APPLICATIONS, gcp)).collect()
     found = {(link.local_id, link.gcp_id) for link in links}
@@ -209,7 +272,7 @@ def test_linkage_finds_planted_links_despite_changed_values_and_leaves_ties_alon
     assert len(found & planted) >= 0.97 * max(len(planted), len(found))
     assert sum(link.differing_columns != "" for link in links) > 50
     assert len({link.local_id for link in links}) == len({link.gcp_id for link in links}) == len(links)
-    assert (None, 5001) in found
+    assert {(None, 5001), (3002, 5002)} <= found
     assert all(link.gcp_id != 5000 for link in links)
 
 

@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.session import run_together
-from tallyhouse.sources.csv_lines import malformed_lines, parse_lines, scan_csv
+from tallyhouse.sources import tables
+from tallyhouse.sources.csv_lines import malformed_lines, parse_lines
 from tallyhouse.sources.datasets import scan_table
 from tallyhouse.sources.files import scan_lines, scan_response_files
 from tallyhouse.sources.scratch import scratch_folder, scratch_scope, stage
@@ -27,14 +28,6 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         assert numbered.select("file_id").distinct().count() == 2
 
 
-def test_csv_files_bind_by_their_own_headers_and_types_are_inferred_from_all(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('id;net.income;job title;unused\n1;100;"say ""hi""; bye";NA\n2;N/A;NULL;\n')
-    (tmp_path / "b.csv").write_text("job title;id;net.income\n clerk ;3;0.5\ntoo;short\n")
-    table = scan_csv(spark, str(tmp_path), ";")
-    assert dict(table.dtypes) == {"id": "bigint", "job title": "string", "net.income": "double", "unused": "string"}
-    assert rows(table) == [(1, 'say "hi"; bye', 100.0, None), (2, None, None, None), (3, " clerk ", 0.5, None)]
-
-
 def test_every_malformed_csv_line_gets_a_fault(spark):
     texts = ["id,name", "1,ok", "2.0,ok", "", '3,"open', "4,a,b", "4.5,a"]
     lines = [(1, number, text) for number, text in enumerate(texts, start=1)] + [(2, 1, 'id,"'), (2, 2, "1,a")]
@@ -95,6 +88,18 @@ def test_a_write_that_stops_midway_leaves_the_old_rows_and_its_retry_counts_once
     assert rows(table.read()).count((5,)) == 1
 
 
+def test_folding_keeps_the_rows_and_the_tags_in_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LIVE_WRITES", 2)
+    table = Table(store, "numbers", "id bigint")
+    table.ensure(spark.range(100, 100_000))
+    base = table.live_folders()
+    for number in [*range(9), 3]:
+        table.append(spark.range(number, number + 1), f"load_{number}")
+        table.fold()
+    assert table.live_folders()[:-1] == base
+    assert rows(table.read().where("id < 100")) == [(number,) for number in range(9)]
+
+
 def test_reading_a_table_that_was_never_written_says_so(store):
     with pytest.raises(FileNotFoundError, match="absent"):
         Table(store, "absent").read()

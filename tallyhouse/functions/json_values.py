@@ -11,6 +11,20 @@ NULL_TYPE, STRING_TYPE, INTEGER_TYPE = "VOID", "STRING", "BIGINT"
 # Where the document sits in the value that ``parse_sealed`` returns.
 DOCUMENT = "$[0]"
 
+# What the parser cannot read although it is valid: its stack bounds the depth, and the other two are built in.
+MAX_DEPTH, MAX_KEY_LENGTH, MAX_BYTES = 2000, 50_000, 2**27
+# A parsed value takes at most this many times the bytes of its text.
+_GROWTH = 4
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(MAX_BYTES),
+    "maxNumLen": str(MAX_BYTES),
+    "maxNestingDepth": str(MAX_DEPTH + 1),
+}
+_STRING = r'"(?:[^"\\]++|\\.)*+(?:"|\\?\z)'
+
 
 def parse_sealed(text: Column | str) -> Column:
     """Parse the array ``[<text>, <checksum of text>]``; null when that is not JSON.
@@ -18,7 +32,28 @@ def parse_sealed(text: Column | str) -> Column:
     Spark's parser stops after the first value and ignores whatever follows it. With a seal behind the text,
     ``is_single_document`` can tell whether anything did follow.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.from_json(sealed, "variant", _STRICT_JSON)
+
+
+def is_beyond_parser(text: Column | str) -> Column:
+    """Whether the text has the outline of a JSON object and exceeds a limit, so that not parsing proves nothing."""
+
+    def deeper(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(depth, F.greatest(state[1], depth))
+
+    def is_long_key(token: Column) -> Column:
+        return token.endswith(":") & (F.octet_length(token) > MAX_KEY_LENGTH)
+
+    def verdict(depths: Column) -> Column:
+        has_long_key = F.exists(F.regexp_extract_all(text, F.lit(rf"{_STRING}\s*+:?"), 0), is_long_key)
+        too_large = F.octet_length(text) > MAX_BYTES // _GROWTH
+        return (depths[0] == 0) & ((depths[1] > MAX_DEPTH) | too_large | has_long_key)
+
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}|[^"\[\]{{}}]++', ""), "")
+    is_braced = F.regexp_like(text, F.lit(r"(?s)\A\s*+\{.*\}\s*+\z"))
+    return is_braced & F.aggregate(brackets, F.array(F.lit(0), F.lit(0)), deeper, verdict)
 
 
 def is_single_document(sealed: Column | str, text: Column | str) -> Column:

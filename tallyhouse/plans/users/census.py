@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import is_object, json_type
@@ -31,21 +31,24 @@ def field_census(responses: DataFrame) -> DataFrame:
     while not levels or not objects.isEmpty():
         levels.append(stage(_visit_keys(objects)))
         nested = levels[-1].where(F.isnotnull("nested"))
-        objects = nested.select("field_path", F.parse_json("nested").alias("object"), *_SIGHTINGS)
+        objects = nested.select("field_path", F.col("nested").alias("object"), *_SIGHTINGS)
     return _add_up(union_all(levels), "field_path", "json_type")
 
 
 def _visit_keys(objects: DataFrame) -> DataFrame:
-    """The objects' own keys, counted. Values that are objects stay as JSON text in ``nested``."""
+    """The objects' own keys, counted. Of equal values that are objects one stays in ``nested``."""
     keys = objects.lateralJoin(objects.sparkSession.tvf.variant_explode(F.col("object").outer()))
     typed = keys.withColumns({"field_path": F.concat_ws(".", "field_path", "key"), "json_type": json_type("value")})
-    nested = F.when(F.col("json_type") == "object", F.to_json("value"))
-    return _add_up(typed.withColumn("nested", nested), "field_path", "json_type", "nested")
+    nested = F.when(F.col("json_type") == "object", F.col("value"))
+    # The text alone does not tell values apart: a number beyond the range of doubles prints as a string.
+    described = typed.withColumns({"text": F.to_json(nested), "shape": F.schema_of_variant(nested)})
+    return _add_up(described, "field_path", "json_type", "text", "shape", nested=F.first(nested)).drop("text", "shape")
 
 
-def _add_up(visits: DataFrame, *keys: str) -> DataFrame:
+def _add_up(visits: DataFrame, *keys: str, **others: Column) -> DataFrame:
     return visits.groupBy(*keys).agg(
         F.sum("occurrences").alias("occurrences"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
+        *[aggregate.alias(name) for name, aggregate in others.items()],
     )

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import digits_only, fold_case
 from tallyhouse.operators.components import connected_by_groups
-from tallyhouse.operators.skew import HotKeys, lookup, with_group_aggregates
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.skew import HotKeys, with_group_aggregates
 from tallyhouse.plans.users.companies import with_clean_name
 from tallyhouse.sources.scratch import stage
 
-# A pattern longer than its SHA-256 digest is shuffled as the digest.
-DIGEST_LENGTH = 64
+# Patterns cost the square of a text's length. Longer texts are first narrowed to one of so many blocks, repeatedly.
+SHORT_TEXT = 64
+BLOCKS = 16
 
 
 def contact_clusters(users: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def name_clusters(companies: DataFrame) -> DataFrame:
     per_name = with_clean_name(spellings).groupBy("clean_name")
     names = stage(per_name.agg(F.sum("rows").alias("company_rows"), F.min("id").alias("id")))
     # The names of one pattern differ in one character, so the alphabet bounds their number and none is hot.
-    roots = connected_by_groups(_typo_patterns(_with_similar_lengths(names)), "id", HotKeys(["hole", "rest"]))
+    roots = connected_by_groups(_typo_patterns(_short_texts(names)), "id", HotKeys(["context", "hole", "rest"]))
     per_cluster = {"preferred": F.min(F.struct(-F.col("company_rows"), "clean_name")), "cluster_size": F.count("*")}
     clustered = with_group_aggregates(_with_cluster(names, roots), ["cluster_id"], per_cluster)
     return clustered.select(
@@ -48,28 +50,42 @@ def name_clusters(companies: DataFrame) -> DataFrame:
     )
 
 
-def _with_similar_lengths(names: DataFrame) -> DataFrame:
-    """The names that are within one character of another's length; no other can be a typo of anything.
+def _short_texts(names: DataFrame) -> DataFrame:
+    """Short pieces of the names, each with a digest of all that stands around it as its ``context``.
 
-    Patterns cost the square of a name's length, so this keeps a page of text pasted as a name from stalling a task.
+    Two names are one typo apart exactly if they have pieces with one context that are.
     """
-    sized = names.withColumn("length", F.length("clean_name"))
-    nearby = sized.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
-    return lookup(sized, nearby.groupBy("length").count().where(F.col("count") > 1), ["length"], "left_semi")
-
-
-def _typo_patterns(names: DataFrame) -> DataFrame:
-    """Each name with a hole in place of each character, and in each gap between characters.
-
-    A pattern is the position of the ``hole`` and the ``rest`` of the text. Two different names share one exactly
+    texts, short = names.select("id", F.lit("").alias("context"), F.col("clean_name").alias("text")), []
+    while True:
+        short.append(texts.where(F.length("text") <= SHORT_TEXT))
+        long = texts.where(F.length("text") >= SHORT_TEXT)
+        if long.isEmpty():
+            return union_all(short)
+        blocks = with_group_aggregates(stage(_blocks(long)), ["context"], {"names": F.count("*")})
+        texts = stage(blocks.where("names > 1").drop("names"))
+
+
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Each block of each text, cut once to meet texts of its own length and once to meet those one shorter."""
+    text, base, block = F.col("text"), F.col("base"), F.col("block")
+    cuts = texts.withColumn("base", F.explode(F.array(F.length(text), F.length(text) - 1).cast("array<bigint>")))
+    cuts = cuts.withColumn("block", F.explode(F.lit(list(range(BLOCKS)))))
+    before, after = (block * base / BLOCKS).cast("int"), (base - F.floor((block + 1) * base / BLOCKS)).cast("int")
+    context = F.sha2(F.concat_ws(":", "context", base, block, F.left(text, before), F.right(text, after)), 256)
+    middle = text.substr(before + 1, F.length(text) - before - after)
+    return cuts.select("id", context.alias("context"), middle.alias("text"))
+
+
+def _typo_patterns(texts: DataFrame) -> DataFrame:
+    """Each text with a hole in place of each character, and in each gap between characters.
+
+    A pattern is the position of the ``hole`` and the ``rest`` of the text. Two different texts share one exactly
     when they are one typo apart, so no candidate has to be verified and none is missed.
     """
-    name, hole = F.col("clean_name"), F.col("hole")
-    holes = names.select("id", "clean_name", F.explode(F.sequence(F.lit(1), F.length(name) + 1)).alias("hole"))
-    without_character = F.when(hole <= F.length(name), F.overlay(name, F.lit(""), hole, 1))
-    patterns = holes.select("id", "hole", F.explode(F.array(name, without_character)).alias("rest")).dropna()
-    rest = F.col("rest")
-    return patterns.withColumn("rest", F.when(F.length(rest) < DIGEST_LENGTH, rest).otherwise(F.sha2(rest, 256)))
+    text, hole = F.col("text"), F.col("hole")
+    holes = texts.withColumn("hole", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    without_character = F.when(hole <= F.length(text), F.overlay(text, F.lit(""), hole, 1))
+    return holes.select("id", "context", "hole", F.explode(F.array(text, without_character)).alias("rest")).dropna()
 
 
 def _with_cluster(nodes: DataFrame, roots: DataFrame) -> DataFrame:

@@ -42,13 +42,17 @@ RECORD_SHAPE = f"struct<{_USER_SHAPE}, company: struct<{_COMPANY_SHAPE}>>"
 def open_envelopes(responses: DataFrame, element_type: str = "variant") -> DataFrame:
     """Each response with the ``elements`` of its array, or with the ``fault`` that keeps it from having one.
 
-    An absent or null ``users`` key is no fault and gives no elements.
+    An absent or null ``users`` key is no fault and gives no elements. A body that may be valid but is beyond the
+    parser's limits is not called bad: it fails the job, naming the response.
     """
-    # JSON allows a repeated key, and the last one counts. Spark's parser refuses it unless told otherwise.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status, sealed = F.col("http_status"), F.col("sealed")
+    # JSON allows a repeated key, and the last one counts. Spark reads this setting only when the query runs.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = compute_once(responses, sealed=F.when(status < FIRST_ERROR_STATUS, json_values.parse_sealed("body")))
+    unreadable = F.raise_error(F.format_string("response %s is beyond the limits of the JSON parser", "response_id"))
     one_object = json_values.is_single_document(sealed, "body") & json_values.is_object(sealed, json_values.DOCUMENT)
+    is_beyond_parser = (status < FIRST_ERROR_STATUS) & sealed.isNull() & json_values.is_beyond_parser("body")
+    one_object = F.when(is_beyond_parser, unreadable).otherwise(one_object)
     opened = compute_once(
         parsed, one_object=one_object, array=F.try_variant_get(sealed, RECORDS_PATH, f"array<{element_type}>")
     )

@@ -75,7 +75,8 @@ def test_a_later_load_skips_seen_responses_and_rewrites_no_company_row(spark, st
 
 
 @pytest.mark.parametrize(
-    ("table", "write"), [("loaded_responses", "append"), ("users", "replace"), ("companies", "append")]
+    ("table", "write"),
+    [("latest_load", "replace"), ("loaded_responses", "append"), ("users", "replace"), ("companies", "append")],
 )
 def test_a_load_stopped_at_any_write_is_completed_once_by_the_next(spark, store, monkeypatch, table, write):
     def stop(*_):
@@ -109,7 +110,7 @@ def test_json_is_read_by_the_standard(spark):
 
 def test_a_body_is_parsed_once_and_nothing_is_shuffled(spark, awkward_dir):
     plan = physical_plan(accepted_records(RESPONSES.scan(spark, awkward_dir)))
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == 1
     assert "Exchange" not in plan
 
 
@@ -185,3 +186,31 @@ def test_name_clusters_of_the_stored_companies(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     names = [name for (name,) in database(data_dir).sql("SELECT nome_empresa FROM empresas").fetchall()]
     assert_same_rows(queries.company_name_clusters(spark, data_dir), name_clusters_by_hand(names))
+
+
+def test_very_long_names_link_only_when_one_typo_apart(spark):
+    one, unrelated = ("".join(random.Random(seed).choices("abcé", k=200_000)) for seed in (1, 2))
+    names = [one, one[:70_000] + one[70_001:], f"x{one}", f"{one[:-1]}x", unrelated, f"x{unrelated[1:-1]}x"]
+    names += ["y" * length for length in (63, 64, 65, 67)]
+    table = frame(spark, COMPANIES.schema, [(n, 1, name, None, None) for n, name in enumerate(names)])
+    sizes = dict(duplicates.name_clusters(table).select("clean_name", "cluster_size").collect())
+    assert [sizes[name] for name in names] == [4, 4, 4, 4, 1, 1, 3, 3, 3, 1]
+
+
+def with_ignored(key, value):
+    return json.dumps({"users": [record(1)]})[:-1] + f', "{key}": {value}}}'
+
+
+def test_very_large_and_deep_bodies_are_read(spark):
+    bodies = [with_ignored("blob", f'"{"x" * 21_000_000}"'), with_ignored("deep", "[" * 1100 + "]" * 1100)]
+    bodies += [with_ignored("digits", "7" * 2000), with_ignored("users", "[]"), with_ignored("cut", "[" * 5000)]
+    bodies += ["{'users': []}", with_ignored("number", "NaN")]
+    outcomes = [row[1] for row in rows(audit_responses(responses(spark, *bodies)))]
+    assert outcomes == ["accepted"] * 4 + ["bad_json"] * 3
+
+
+@pytest.mark.parametrize(("length", "depth"), [(60_000, 1), (1, 5000)])
+def test_a_valid_body_beyond_the_parser_fails_the_job_by_name(spark, length, depth):
+    landed = responses(spark, [], with_ignored("k" * length, "[" * depth + "]" * depth))
+    with pytest.raises(Exception, match="response 1 is beyond the limits"):
+        accepted_records(landed).collect()

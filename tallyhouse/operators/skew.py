@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-# A part is the most rows of one key that go to one task. It is never smaller than this setting.
+# A part is the most rows of one key that go to one task. It is never smaller than this setting, whose default is
+# lower in a session that asks for partitions too small to hold so many ordinary rows.
 MIN_PART_ROWS_SETTING = "spark.tallyhouse.minPartRows"
 DEFAULT_MIN_PART_ROWS = 2000
 
@@ -25,7 +26,7 @@ PARTS_PER_TASK = 8
 ENOUGH_PARTS = 4096
 SAMPLES_PER_PART = 32
 
-_BYTES_PER_FIELD = 16
+_BYTES_PER_FIELD, _BYTES_PER_ROW = 16, 100
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:
@@ -36,7 +37,8 @@ def part_rows(spark: SparkSession, row_count: int) -> float:
     """The size of a part of a table. The number of parts follows the number of tasks, not the data."""
     tasks = _shuffle_partitions(spark)
     parts = max(tasks, min(PARTS_PER_TASK * tasks, ENOUGH_PARTS))
-    return max(row_count / parts, int(spark.conf.get(MIN_PART_ROWS_SETTING, str(DEFAULT_MIN_PART_ROWS))))
+    fitting = math.ceil(_bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes") / _BYTES_PER_ROW)
+    return max(row_count / parts, int(spark.conf.get(MIN_PART_ROWS_SETTING, str(min(DEFAULT_MIN_PART_ROWS, fitting)))))
 
 
 def tasks_to_produce(rows: DataFrame, per_row: str) -> int:
@@ -80,15 +82,15 @@ class HotKeys:
         return rows.where(~is_hot), rows.where(is_hot)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+def _bytes_setting(spark: SparkSession, name: str) -> int:
+    setting = spark.conf.get(name).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured, uncompressed size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = _bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit <= 0:
         return False
     row_bytes = F.lit(_BYTES_PER_FIELD * len(table.columns)).cast("bigint")

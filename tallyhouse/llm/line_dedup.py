@@ -52,7 +52,9 @@ def deduplicate_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
     """
     opened = open_documents(docs)
     deletions = _deletions(_later_copies(_repeated_stretches(opened, size), size))
-    lines = compute_once(opened.join(deletions, "doc_id", "left"), lines=F.split("text", _BREAK_BEFORE_TEXT))
+    # The deletions grow with the corpus, and Spark's estimate of them leaves out their lists of lines.
+    marked = opened.join(deletions.hint("merge"), "doc_id", "left")
+    lines = compute_once(marked, lines=F.split("text", _BREAK_BEFORE_TEXT))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     rest = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
     return lines.select(

@@ -35,6 +35,10 @@ HOT_SAMPLE_ONE_IN = 256
 HOT_SAMPLE_COUNT = 4
 MAX_HOT_SHINGLES = 1 << 18
 
+# Of a set with this many copies, only the first sends its shingles. Other copies are dropped on the way back.
+HOT_COPIES = 4
+MAX_HOT_SETS = 1 << 16
+
 _PACKED_BITS = (1 << 48) - 1
 _PACKETS = "bucket int, packet binary"
 
@@ -66,7 +70,10 @@ def shingle_sets(docs: DataFrame, words: int) -> ShingleSets:
         return rows.repartitionById(tasks, "bucket").groupBy("bucket")
 
     hot = docs.sparkSession.sparkContext.broadcast(_hot_shingles(summary))
-    shingles = map_chunks(docs, lambda chunks: _deal(chunks, words, buckets, hot.value[0]), _PACKETS, PACKED_TEXT_BYTES)
+    senders = docs.sparkSession.sparkContext.broadcast(_hot_sets(summary))
+    shingles = map_chunks(
+        docs, lambda chunks: _deal(chunks, words, buckets, hot.value[0], senders.value), _PACKETS, PACKED_TEXT_BYTES
+    )
     tokens = by_bucket(shingles).applyInArrow(lambda packets: _match(packets, buckets, *hot.value), _PACKETS)
     home = F.shiftright(F.col("route") * buckets, 32).cast("int").alias("bucket")
     owners = members.where("doc_id = set_id AND n_shingles > 0").select("set_id", "n_shingles", home)
@@ -132,13 +139,22 @@ def _hot_shingles(summary: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return shingles.view(np.uint64), _name_tokens(sampled * HOT_SAMPLE_ONE_IN, 0)
 
 
-def _deal(chunks: Chunks, words: int, buckets: int, hot_shingles: np.ndarray) -> Iterator[list]:
-    """Send every shingle to its bucket. Of equal sets in one chunk only the first is sent."""
+def _hot_sets(summary: DataFrame) -> dict[bytes, int]:
+    """The digests of the most copied sets, each with its first document."""
+    copied = summary.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    hot = copied.where(F.col("copies") >= HOT_COPIES).orderBy(F.desc("copies"), "first").limit(MAX_HOT_SETS)
+    return {bytes(digest): first for digest, first, _ in hot.collect()}
+
+
+def _deal(
+    chunks: Chunks, words: int, buckets: int, hot_shingles: np.ndarray, hot_sets: dict[bytes, int]
+) -> Iterator[list]:
+    """Send every shingle to its bucket. What is sent does not depend on the chunks, so a retry sends the same."""
     for ids, texts in chunks:
-        firsts: dict[bytes, tuple] = {}
-        for doc_id, own in sorted(zip(ids, _sets_of(texts, words)), key=lambda doc: doc[0]):
-            firsts.setdefault(xxhash.xxh3_128_digest(own), (doc_id, own))
-        ids, sets = zip(*firsts.values())
+        sets = [
+            own if hot_sets.get(xxhash.xxh3_128_digest(own), doc_id) == doc_id else own[:0]
+            for doc_id, own in zip(ids, _sets_of(texts, words))
+        ]
         owners, routes = np.repeat(ids, list(map(len, sets))), np.concatenate(sets)
         shingles = routes & _PACKED_BITS
         is_hot = positions_in(shingles, hot_shingles) >= 0

@@ -3,7 +3,7 @@
 1. Documents with equal shingle sets become one set, and similar sets are gathered into groups around a leader.
 2. The matrix holds the union of each group's tokens. A large group has a row for each block of its members.
 3. Every set is a query. Its overlap with a union bounds its similarity to all members, and only rows whose bound
-   reaches the threshold are opened and compared member by member.
+   reaches the threshold are opened and compared with every member.
 
 A query meets only the groups that share one of its rarest tokens, which by the prefix principle loses no link and
 keeps common passages from pairing everything with everything. Grouping affects the cost, never the result.
@@ -15,18 +15,24 @@ one, that with the greatest text counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import texts_by_id
+from tallyhouse.llm.corpus import arrow_schema, texts_by_id
 from tallyhouse.llm.shingles import log_frequency, shingle_sets
+from tallyhouse.llm.token_matrix import Block
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.reshape import compute_once
+from tallyhouse.operators.reshape import compute_once, union_all
+from tallyhouse.operators.skew import with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
-TOKENS_PER_BLOCK = 1 << 14
+# A task meets one block of members with one block of queries. Small sets count as larger, to bound their number.
+TOKENS_PER_BLOCK = 1 << 18
+_LEAST_WEIGHT = 128
 # A set looks for its leader under this many min-hashes.
 _LEADER_TRIES = 4
 
@@ -41,72 +47,58 @@ class JaccardJoin:
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(10_000)
+        self._share_of_sizes = self._threshold / (1 + self._threshold)
         self.members, sets = shingle_sets(texts_by_id(docs), words)
         self._sets = stage(sets.where(_at_least(F.size("tokens"), self._threshold, F.col("n_shingles"))))
-        self._groups = stage(self._form_groups())
+        self._groups = stage(_form_groups(stage(self._find_leaders())))
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document that links lead to.
 
-        A group is connected through its leader. So its members are not compared with each other, and one link into
-        another group is enough: a cluster of near copies costs in proportion to its size.
+        Sets that link to the same leader are not compared with each other, so a tight cluster of near copies costs
+        in proportion to its size. Only its outliers are compared with all members.
         """
-        opened = self._open_blocks(self._meet_groups(F.col("group") != F.col("own_group")))
-        linked = opened.where(F.exists("members", lambda member: self._similar(F.col("query"), member)))
-        links = self._groups.select("set_id", "group").union(linked.select("own_group", "group"))
-        roots = connected_components(links, "set_id", "group").withColumnRenamed("node", "set_id")
-        placed = self.members.join(roots, "set_id", "left")
+        found = self._search(Block.spanning_links, "one bigint, other bigint", skip_connected=True)
+        roots = connected_components(found.union(self._groups.select("set_id", "label")), "one", "other")
+        placed = self.members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         return placed.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets: ``set_id``, a greater ``other_id`` and their ``similarity``."""
-        query, member = F.col("query"), F.col("member")
-
-        def is_partner(other: Column) -> Column:
-            smaller, larger = (F.struct(side["n_shingles"], side["set_id"]) for side in (other, query))
-            return (smaller < larger) & self._similar(query, other)
-
-        opened = self._open_blocks(self._meet_groups(F.lit(True)))
-        found = opened.select(query, F.explode(F.filter("members", is_partner)).alias("member"))
-        overlap, ids = _overlap(query["tokens"], member["tokens"]), (query["set_id"], member["set_id"])
-        similarity = overlap / (query["n_shingles"] + member["n_shingles"] - overlap)
-        return found.select(F.least(*ids), F.greatest(*ids), similarity).toDF("set_id", "other_id", "similarity")
+        return self._search(Block.all_links, "set_id bigint, other_id bigint, similarity double", skip_connected=False)
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to ``sizes`` reach the threshold with this overlap."""
-        return _at_least(overlap, self._threshold / (1 + self._threshold), sizes)
-
-    def _similar(self, one: Column, other: Column) -> Column:
-        return self._is_enough(_overlap(one["tokens"], other["tokens"]), one["n_shingles"] + other["n_shingles"])
+        return _at_least(overlap, self._share_of_sizes, sizes)
 
-    def _whole_sets(self, key: str, name: str) -> DataFrame:
-        return self._sets.select(F.col("set_id").alias(key), F.struct("*").alias(name))
+    def _find_leaders(self) -> DataFrame:
+        """Each set's ``leader``, the most typical set under one of its min-hashes, and its ``label``.
 
-    def _form_groups(self) -> DataFrame:
-        """Each set's ``group``: the most typical set under one of its min-hashes if similar to it, or else itself."""
+        The label is the most typical of those that it really links to, or else the set itself.
+        """
 
         def min_hash(seed: int) -> Column:
             return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, F.lit(seed))))
 
         typical = F.aggregate("tokens", F.lit(0.0), lambda total, token: total + log_frequency(token))
-        standing = F.struct((typical / F.col("n_shingles")).alias("typical"), F.col("set_id").alias("leader_id"))
-        keys = F.array(*map(min_hash, range(_LEADER_TRIES)))
-        ranked = compute_once(self._sets, standing=standing)
-        keyed = stage(ranked.select("set_id", "standing", F.explode(keys).alias("key")))
-        leaders = stage(keyed.groupBy("key").agg(F.max("standing").alias("best")))
-        led = keyed.join(leaders, "key")
-        proposed = led.select("set_id", "best.*").where("set_id != leader_id").distinct()
-        followers = (
-            proposed.join(self._whole_sets("leader_id", "leader"), "leader_id")
-            .join(self._whole_sets("set_id", "follower"), "set_id")
-            .where(self._similar(F.col("follower"), F.col("leader")))
-            .groupBy("set_id")
-            .agg(F.max(F.struct("typical", "leader_id"))["leader_id"].alias("group"))
+        ranked = compute_once(self._sets, standing=F.struct((typical / F.col("n_shingles")).alias("typical"), "set_id"))
+        keys = F.explode(F.array(*map(min_hash, range(_LEADER_TRIES)))).alias("key")
+        keyed = stage(ranked.select("set_id", "n_shingles", "standing", keys))
+        led = keyed.join(stage(keyed.groupBy("key").agg(F.max("standing").alias("best"))), "key")
+        proposed = led.select("set_id", "best", F.col("best.set_id").alias("other_id")).where("set_id != other_id")
+        overlap = F.size(F.array_intersect("tokens", "other_tokens"))
+        linked = (
+            proposed.distinct()
+            .join(self._sets.toDF("other_id", "other_size", "other_tokens"), "other_id")
+            .join(self._sets, "set_id")
+            .where(self._is_enough(overlap, F.col("n_shingles") + F.col("other_size")))
+        )
+        both = union_all([led, linked.select("set_id", "n_shingles", F.col("best").alias("linked"))])
+        return both.groupBy("set_id", "n_shingles").agg(
+            F.max("best")["set_id"].alias("leader"), F.coalesce(F.max("linked")["set_id"], "set_id").alias("label")
         )
-        placed = self._sets.select("set_id", "n_shingles").join(followers, "set_id", "left")
-        return placed.withColumn("group", F.coalesce("group", "set_id"))
 
-    def _meet_groups(self, is_wanted: Column) -> DataFrame:
+    def _meet_groups(self, skip_connected: bool) -> DataFrame:
         """Each set with the groups that may hold a partner no larger than itself.
 
         The rarest token that two linked sets share leaves enough tokens, from itself on, in both of them.
@@ -117,36 +109,81 @@ class JaccardJoin:
         prefixes = (
             self._sets.select("set_id", F.size("tokens").alias("n_tokens"), rarest.alias("rarest"))
             .join(self._groups, "set_id")
-            .select("set_id", "group", size, "n_tokens", F.posexplode("rarest").alias("place", "token"))
+            .select("*", F.posexplode("rarest").alias("place", "token"))
             .withColumn("left", F.col("n_tokens") - F.col("place"))
         )
-        holders = prefixes.where(self._is_enough(left, 2 * size)).groupBy("token", "group")
-        index = holders.agg(F.min(size).alias("smallest"), F.max(left).alias("most_left"))
-        met = prefixes.withColumnRenamed("group", "own_group").join(index, "token")
+        own = F.col("label" if skip_connected else "set_id")
+        holders = prefixes.where(self._is_enough(left, 2 * size)).groupBy("token", "group", "blocks")
+        index = holders.agg(
+            F.min(size).alias("smallest"),
+            F.max(left).alias("most_left"),
+            F.when(F.min(own) == F.max(own), F.min(own)).alias("sole_holder"),
+        )
         may_link = (F.col("smallest") <= size) & self._is_enough(F.least(left, "most_left"), size + F.col("smallest"))
-        return stage(met.where(is_wanted & may_link).select("set_id", "own_group", "group").distinct())
-
-    def _matrix(self, blocks: DataFrame) -> DataFrame:
-        """Per block of the given groups: the ``union`` of its tokens, its ``smallest`` set size and its ``members``."""
-        placed = self._groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-        rows = placed.join(self._whole_sets("set_id", "member"), "set_id").groupBy("group", "block")
-        rows = rows.agg(F.min("n_shingles").alias("smallest"), F.collect_list("member").alias("members"))
-        return stage(rows.withColumn("union", F.array_distinct(F.flatten("members.tokens"))))
-
-    def _open_blocks(self, met: DataFrame) -> DataFrame:
-        """Each ``query`` with the ``members`` of every block whose union overlaps it enough."""
-        sizes = self._groups.groupBy("group").agg(F.ceil(F.sum("n_shingles") / TOKENS_PER_BLOCK).alias("blocks"))
-        blocks = sizes.join(met.select("group").distinct(), "group")
-        queries = met.join(blocks, "group").join(self._whole_sets("set_id", "query"), "set_id")
-        by_block = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        bound = _overlap(F.col("query.tokens"), F.col("union"))
-        rows = by_block.join(self._matrix(blocks), ["group", "block"])
-        return rows.where(self._is_enough(bound, F.col("query.n_shingles") + F.col("smallest")))
+        met = prefixes.drop("group", "blocks").join(stage(index), "token")
+        wanted = met.where(may_link & ~own.eqNullSafe(F.col("sole_holder")))
+        return wanted.select("set_id", "label", size, "group", "blocks").distinct()
 
+    def _matrix(self, groups: DataFrame) -> DataFrame:
+        """Per block of the given groups, the ``union`` of its tokens and its ``members``."""
+        placed = self._groups.join(groups, "group").join(self._sets.drop("n_shingles"), "set_id")
+        members = F.collect_list(F.struct("set_id", "label", "n_shingles", "tokens")).alias("members")
+        rows = placed.groupBy(*groups.columns, "block").agg(members)
+        return rows.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
 
-def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
-    return part.cast("bigint") * share.denominator >= whole * share.numerator
+    def _search(self, find: Callable[[Block, pa.Table], Iterable], schema: str, skip_connected: bool) -> DataFrame:
+        """Let each block of a group meet each batch of the group's queries."""
+        met, result = stage(self._meet_groups(skip_connected)), arrow_schema(schema)
+        asked = stage(met.groupBy("group").agg(F.ceil(_weight() / TOKENS_PER_BLOCK).alias("batches")))
+        queries = met.join(asked, "group").join(self._sets.drop("n_shingles"), "set_id")
+        queries = queries.withColumn("batch", _one_of("batches")).withColumn("block", _each_of("blocks"))
+        blocks = self._matrix(asked).withColumn("batch", _each_of("batches"))
+        share = self._share_of_sizes
+
+        def search(block: pa.Table, batch: pa.Table) -> pa.Table:
+            rows = list(find(Block(block, share), batch)) if len(block) and len(batch) else []
+            return pa.table(list(zip(*rows)), schema=result) if rows else result.empty_table()
+
+        sides = _by_cell(blocks, "union", "members"), _by_cell(queries, "set_id", "label", "n_shingles", "tokens")
+        return sides[0].cogroup(sides[1]).applyInArrow(search, schema)
+
+
+def _by_cell(rows: DataFrame, *columns: str) -> GroupedData:
+    """The columns are named anew, since Spark could not otherwise tell those of the two sides apart."""
+    cell = ["group", "block", "batch"]
+    return rows.select(*cell, *columns).toDF(*cell, *columns).groupBy(cell)
 
 
-def _overlap(one: Column, other: Column) -> Column:
-    return F.size(F.array_intersect(one, other))
+def _form_groups(led: DataFrame) -> DataFrame:
+    """Each set's ``group`` and its ``block`` among the group's ``blocks``.
+
+    The sets that link to their leader form one group of any size. The others under that leader are less alike, and
+    each block of them is a group of its own.
+    """
+    is_close = F.col("is_close")
+    placed = led.withColumn("is_close", F.col("label") == F.col("leader"))
+    weighed = with_group_aggregates(placed, ["leader", "is_close"], {"weight": _weight()})
+    return weighed.withColumn("parts", F.ceil(F.col("weight") / TOKENS_PER_BLOCK)).select(
+        "set_id",
+        "n_shingles",
+        "label",
+        F.xxhash64("leader", F.when(~is_close, _one_of("parts"))).alias("group"),
+        F.when(is_close, _one_of("parts")).otherwise(0).alias("block"),
+        F.when(is_close, F.col("parts")).otherwise(1).alias("blocks"),
+    )
+
+
+def _weight() -> Column:
+    return F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+
+
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("set_id"), F.col(count))
+
+
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
+    return part.cast("bigint") * share.denominator >= whole * share.numerator

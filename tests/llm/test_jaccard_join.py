@@ -44,7 +44,7 @@ def drifting_copies(seed, count):
 def test_links_and_components_match_comparing_all_pairs(spark, as_if_large, monkeypatch, size, threshold):
     monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 1000)
     monkeypatch.setattr(shingles, "HOT_SAMPLE_ONE_IN", 8)
-    monkeypatch.setattr(jaccard_join, "TOKENS_PER_BLOCK", 200)
+    monkeypatch.setattr(jaccard_join, "TOKENS_PER_BLOCK", 500)
     texts = drifting_copies(size, 300)
     join, sets = JaccardJoin(documents(spark, texts).repartition(3), size, threshold), sets_by_hand(texts, size)
     assert_components_by_hand(join, sets, threshold)

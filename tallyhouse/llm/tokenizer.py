@@ -16,7 +16,7 @@ from tallyhouse.llm.words import AT_WHITE_SPACE, Words, as_lists, factorize, off
 
 # A worker remembers the ids of the words it has met, and starts afresh when they are more than this many.
 MAX_REMEMBERED_IDS = 8_000_000
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 128
 
 # A tokenizer that encodes this text and its separate words alike is taken to ignore the white space between words.
 _PROBE = " One word,  two\twords.\r\n\nIt's 12 345\x0b(é)\x0c"
@@ -105,9 +105,11 @@ class _WordEncoder:
             some = new[first : first + _WORDS_PER_CALL]
             ranges = zip(words.starts[some].tolist(), words.ends[some].tolist())
             spelled = [words.data[start:end].decode(errors="replace") for start, end in ranges]
-            encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+            encoded = self._tokenizer.encode(" ".join(spelled), add_special_tokens=False)
+            word_ends = np.cumsum([len(word) + 1 for word in spelled]) - 1
+            owners = np.searchsorted(word_ends, [end for _, end in encoded.offsets])
             new_ids.append(np.array(encoded.ids, np.int32))
-            new_lengths[first : first + len(some)] = np.bincount(np.array(encoded.word_ids, int), minlength=len(some))
+            new_lengths[first : first + len(some)] = np.bincount(owners, minlength=len(some))
         self._known = (
             np.insert(hashes, slots, words.hashes[new]),
             np.insert(starts, slots, len(ids) + offsets(new_lengths)[:-1]),

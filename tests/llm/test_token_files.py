@@ -1,4 +1,5 @@
 import os
+import random
 import struct
 import zlib
 from pathlib import Path
@@ -33,6 +34,14 @@ def test_odd_texts_and_repeated_rows_come_back_as_the_tokenizer_encodes_them(spa
     assert rows(documents(spark, TEXTS).select("doc_id", encoder.count("text"))) == [row[:2] for row in expected]
 
 
+def test_marks_and_odd_spaces_at_the_edges_of_words_change_no_id():
+    pieces = [*" \n aZ9.'sİßΣ\u0301\u0323\u0344\u0958\u1100\u1161\u11a8\u212b\u2000\xa0\x85\x1c\x00𝒜", "<|endoftext|>"]
+    encode, generator = tokenizer._encoder(Path(tokenizer_file()).read_text("utf-8")), random.Random(21)
+    texts = ["".join(generator.choices(pieces, k=generator.randrange(9))) for _ in range(20_000)]
+    ids, bounds = encode([text.encode() for text in texts])
+    assert [[*ids[first:end], 2] for first, end in zip(bounds, bounds[1:])] == encode_by_hand(texts)
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_IDS", 500)
     encode = tokenizer._encoder(Path(tokenizer_file()).read_text("utf-8"))

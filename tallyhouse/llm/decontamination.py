@@ -22,7 +22,7 @@ from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.words import LOWER_AT_PUNCTUATION, Words, positions_in, split_words
 from tallyhouse.operators.reshape import compute_once, union_all
 
-_EDGES = "array<struct<word: int, char: int>>"
+_EDGES = "array<struct<word: int, char: int, byte: int>>"
 _MATCHES = f"struct<n_words: bigint, longest: bigint, items: array<string>, starts: {_EDGES}, ends: {_EDGES}>"
 
 
@@ -59,7 +59,7 @@ def decontaminate(
         F.array_max("found.longest").alias("longest_match"),
         F.sort_array(F.array_distinct(F.flatten("found.items"))).alias("items"),
         F.arrays_zip(F.col("opens.char").alias("start"), F.col("closes.char").alias("end")).alias("spans"),
-        _without(F.col("text"), F.col("opens.char"), F.col("closes.char")).alias("text"),
+        F.when(F.size("opens") > 0, _outside_spans()).otherwise(F.col("text")).alias("text"),
         (n_hit > max_coverage * n_words).alias("rejected"),
         "document",
     )
@@ -73,13 +73,20 @@ def _merge_spans(found: DataFrame) -> DataFrame:
         return F.coalesce(F.get("starts", at)["word"] > F.get("ends", at - 1)["word"], F.lit(True))
 
     opens = F.filter("starts", lambda _, at: gap_before(at))
-    return compute_once(edges, opens=opens, closes=F.filter("ends", lambda _, at: gap_before(at + 1)))
+    closes = F.filter("ends", lambda _, at: gap_before(at + 1))
+    return compute_once(edges, opens=opens, closes=closes)
 
 
-def _without(text: Column, starts: Column, ends: Column) -> Column:
-    froms, tos = F.array_prepend(ends, 0), F.array_append(starts, F.length(text))
-    kept = F.zip_with(froms, tos, lambda start, end: text.substr(start + 1, end - start))
-    return F.when(F.size(starts) > 0, F.array_join(kept, "")).otherwise(text)
+def _outside_spans() -> Column:
+    """The text without its spans. It is cut by bytes, since finding a character takes a walk from the start."""
+
+    def cut(utf8: Column) -> Column:
+        froms, tos = F.array_prepend("closes.byte", 0), F.array_append("opens.byte", F.length(utf8))
+        kept = F.zip_with(froms, tos, lambda start, end: utf8.substr(start + 1, end - start).cast("string"))
+        return F.array_join(kept, "")
+
+    # As the argument of a function the bytes are copied once, not once per span.
+    return F.transform(F.array(F.col("text").cast("binary")), cut)[0]
 
 
 def _matchers(benchmark: DataFrame, window: int, part_bytes: int) -> list[Callable[[str], Column]]:
@@ -148,10 +155,10 @@ class _Matcher:
 
 
 def _edges(words: Words, text: int, spans: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """The start and the end of each span in turn, as a word and a character of its own text."""
+    """The start and the end of each span in turn, as a word, a character and a byte of its own text."""
     byte, char = words.text_starts[text], 0
     for first, end in spans:
         for word, next_byte in ((first, words.starts[first]), (end, words.ends[end - 1])):
             char += len(words.data[byte:next_byte].decode(errors="replace"))
             byte = next_byte
-            yield word - words.bounds[text], char
+            yield word - words.bounds[text], char, byte - words.text_starts[text]

@@ -72,6 +72,11 @@ def test_random_and_odd_texts_match_trying_every_window(spark, part_bytes):
         assert words_of(row.text, WORD) == clean
 
 
+def test_a_very_long_text_with_very_many_spans(spark):
+    found = decontaminate(documents(spark, ["é bad word " * 200_000]), benchmark(spark, [(1, "bad")]))
+    assert found.select("n_hit", "text").first() == (200_000, "é  word " * 200_000)
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     untouched = decontaminate(documents(spark, ["a b"]), benchmark(spark, [])).first()

@@ -127,6 +127,7 @@ def learn_from_preferences(
     better, worse = (features.toDF(f"{side}_id", side) for side in ("better", "worse"))
     pairs = preferences.select("better_id", "worse_id").join(better, "better_id").join(worse, "worse_id")
     differences = pairs.withColumn("features", F.zip_with("better", "worse", lambda one, other: one - other))
+    differences = stage(differences.drop("better", "worse"))
     model = _fit(_sample(differences, F.xxhash64("better_id", "worse_id"), max_pairs))
     return model.cut_at_quantile(features, reject_share)
 
@@ -151,7 +152,9 @@ def learn_from_labels(features: DataFrame, labels: DataFrame, max_examples: int
 
 
 def _sample(rows: DataFrame, order: Column, limit: int) -> np.ndarray:
-    found = rows.orderBy(order).limit(limit).select("features").toArrow()["features"]
+    """The features of the rows with the lowest hashes. Tasks first drop those that are far from being among them."""
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    found = rows.where(order / 2.0**64 + 0.5 <= share).orderBy(order).limit(limit).toArrow()["features"]
     return found.combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
 
 

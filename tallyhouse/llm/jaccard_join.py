@@ -5,7 +5,7 @@
 3. Every set is a query. Its overlap with a union bounds its similarity to all members, and only rows whose bound
    reaches the threshold are opened and compared with every member.
 
-A query meets only the groups that share one of its rarest tokens, which by the prefix principle loses no link and
+A query meets only the blocks that share one of its rarest tokens, which by the prefix principle loses no link and
 keeps common passages from pairing everything with everything. Grouping affects the cost, never the result.
 
 Words lie between ASCII white space, with A to Z lower-cased. A text of fewer words than a shingle is one shingle. A
@@ -15,6 +15,7 @@ one, that with the greatest text counts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from fractions import Fraction
 
@@ -27,7 +28,7 @@ from tallyhouse.llm.shingles import log_frequency, shingle_sets
 from tallyhouse.llm.token_matrix import Block
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.reshape import compute_once, union_all
-from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.operators.skew import lookup, with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 # A task meets one block of members with one block of queries. Small sets count as larger, to bound their number.
@@ -36,6 +37,8 @@ _LEAST_WEIGHT = 128
 # A set looks for its leader under this many min-hashes.
 _LEADER_TRIES = 4
 
+_LINKS = "one bigint, other bigint"
+
 
 class JaccardJoin:
     """The links between documents whose sets of ``words``-word shingles have a similarity of ``threshold`` or more.
@@ -55,17 +58,19 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document that links lead to.
 
-        Sets that link to the same leader are not compared with each other, so a tight cluster of near copies costs
-        in proportion to its size. Only its outliers are compared with all members.
+        Sets that are known to be connected are not compared with each other, so a cluster of near copies costs in
+        proportion to its size. Only a set that links to few of its members, or narrowly to none, may meet them all.
         """
-        found = self._search(Block.spanning_links, "one bigint, other bigint", skip_connected=True)
-        roots = connected_components(found.union(self._groups.select("set_id", "label")), "one", "other")
+        groups = self._gather_loose_clusters()
+        found = self._search(groups, self._meet_blocks(groups, "label"), Block.spanning_links, _LINKS)
+        roots = _roots(groups, found)
         placed = self.members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         return placed.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component_id"))
 
     def pairs(self) -> DataFrame:
         """Every link between two different sets: ``set_id``, a greater ``other_id`` and their ``similarity``."""
-        return self._search(Block.all_links, "set_id bigint, other_id bigint, similarity double", skip_connected=False)
+        met = self._meet_blocks(self._groups, "set_id")
+        return self._search(self._groups, met, Block.all_links, "set_id bigint, other_id bigint, similarity double")
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         """Whether two sets whose sizes add up to ``sizes`` reach the threshold with this overlap."""
@@ -98,46 +103,69 @@ class JaccardJoin:
             F.max("best")["set_id"].alias("leader"), F.coalesce(F.max("linked")["set_id"], "set_id").alias("label")
         )
 
-    def _meet_groups(self, skip_connected: bool) -> DataFrame:
-        """Each set with the groups that may hold a partner no larger than itself.
+    def _gather_loose_clusters(self) -> DataFrame:
+        """The groups, after the sets of a large cluster that miss their leader have been connected through others.
 
-        The rarest token that two linked sets share leaves enough tokens, from itself on, in both of them.
+        Each such stray tries two blocks, one of strays and one of the sets close to its leader. That is repeated for
+        as long as it halves their number, so all passes together cost at most twice the first.
+        """
+        groups, before = self._groups, math.inf
+        while 0 < (strays := groups.agg(F.count("trial_group")).first()[0]) <= before / 2:
+            tried = F.explode(F.array("trial_group", _group_of(F.lit(None)))).alias("group")
+            met = groups.dropna(subset="trial_group").select("set_id", "label", "n_shingles", tried, "block")
+            roots = _roots(groups, self._search(groups, met, Block.spanning_links, _LINKS))
+            groups, before = stage(_form_groups(_relabel(groups, roots))), strays
+        return groups
+
+    def _meet_blocks(self, groups: DataFrame, skip_same: str) -> DataFrame:
+        """Each set with the blocks that may hold a partner no larger than itself and with another ``skip_same``.
+
+        The rarest token that two linked sets share leaves enough tokens, from itself on, in both of them. A token
+        with fewer holders in a group than that has blocks leads to their blocks only; any other leads to all.
         """
-        size, left = F.col("n_shingles"), F.col("left")
+        size, own, share = F.col("n_shingles"), F.col(skip_same), self._share_of_sizes
         needed = F.ceil(size * self._threshold.numerator / self._threshold.denominator)
         rarest = F.slice("tokens", 1, (F.size("tokens") - needed + 1).cast("int"))
+        left = F.col("n_tokens").cast("bigint") - F.col("place")
         prefixes = (
             self._sets.select("set_id", F.size("tokens").alias("n_tokens"), rarest.alias("rarest"))
-            .join(self._groups, "set_id")
+            .join(groups, "set_id")
             .select("*", F.posexplode("rarest").alias("place", "token"))
-            .withColumn("left", F.col("n_tokens") - F.col("place"))
+            .withColumn("largest_partner", F.floor(left * share.denominator / share.numerator) - size)
         )
-        own = F.col("label" if skip_connected else "set_id")
-        holders = prefixes.where(self._is_enough(left, 2 * size)).groupBy("token", "group", "blocks")
-        index = holders.agg(
+        held = prefixes.where(size <= F.col("largest_partner"))
+        index = held.groupBy("token", "group", "blocks").agg(
             F.min(size).alias("smallest"),
-            F.max(left).alias("most_left"),
+            F.max("largest_partner").alias("largest_query"),
             F.when(F.min(own) == F.max(own), F.min(own)).alias("sole_holder"),
+            (F.count("*") < F.col("blocks")).alias("is_scarce"),
         )
-        may_link = (F.col("smallest") <= size) & self._is_enough(F.least(left, "most_left"), size + F.col("smallest"))
-        met = prefixes.drop("group", "blocks").join(stage(index), "token")
-        wanted = met.where(may_link & ~own.eqNullSafe(F.col("sole_holder")))
-        return wanted.select("set_id", "label", size, "group", "blocks").distinct()
-
-    def _matrix(self, groups: DataFrame) -> DataFrame:
-        """Per block of the given groups, the ``union`` of its tokens and its ``members``."""
-        placed = self._groups.join(groups, "group").join(self._sets.drop("n_shingles"), "set_id")
+        may_link = size.between(F.col("smallest"), F.col("largest_query")) & F.expr("smallest <= largest_partner")
+        candidates = prefixes.drop("group", "blocks").join(stage(index), "token")
+        wanted = candidates.where(may_link & ~own.eqNullSafe(F.col("sole_holder")))
+        scarce = F.when(F.col("is_scarce"), F.col("token")).alias("token")
+        met = stage(wanted.select("set_id", "label", size, "group", "blocks", scarce).distinct())
+
+        holding = held.where("blocks > 1").select("token", "group", "block").distinct()
+        to_all = met.where(F.col("token").isNull()).withColumn("block", _each_of("blocks"))
+        return met.join(holding, ["token", "group"]).unionByName(to_all).drop("token", "blocks").distinct()
+
+    def _matrix(self, groups: DataFrame, asked: DataFrame) -> DataFrame:
+        """Per block that is ``asked`` for, the ``union`` of its tokens and its ``members``."""
+        placed = groups.join(asked, ["group", "block"]).join(self._sets.drop("n_shingles"), "set_id")
         members = F.collect_list(F.struct("set_id", "label", "n_shingles", "tokens")).alias("members")
-        rows = placed.groupBy(*groups.columns, "block").agg(members)
+        rows = placed.groupBy(asked.columns).agg(members)
         return rows.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
 
-    def _search(self, find: Callable[[Block, pa.Table], Iterable], schema: str, skip_connected: bool) -> DataFrame:
-        """Let each block of a group meet each batch of the group's queries."""
-        met, result = stage(self._meet_groups(skip_connected)), arrow_schema(schema)
-        asked = stage(met.groupBy("group").agg(F.ceil(_weight() / TOKENS_PER_BLOCK).alias("batches")))
-        queries = met.join(asked, "group").join(self._sets.drop("n_shingles"), "set_id")
-        queries = queries.withColumn("batch", _one_of("batches")).withColumn("block", _each_of("blocks"))
-        blocks = self._matrix(asked).withColumn("batch", _each_of("batches"))
+    def _search(
+        self, groups: DataFrame, met: DataFrame, find: Callable[[Block, pa.Table], Iterable], schema: str
+    ) -> DataFrame:
+        """Search each block with each batch of the queries that ``met`` sends to it."""
+        met, result = stage(met), arrow_schema(schema)
+        asked = stage(met.groupBy("group", "block").agg(F.ceil(_weight() / TOKENS_PER_BLOCK).alias("batches")))
+        queries = met.join(asked, ["group", "block"]).join(self._sets.drop("n_shingles"), "set_id")
+        queries = queries.withColumn("batch", _one_of("batches", "batch"))
+        blocks = self._matrix(groups, asked).withColumn("batch", _each_of("batches"))
         share = self._share_of_sizes
 
         def search(block: pa.Table, batch: pa.Table) -> pa.Table:
@@ -157,28 +185,49 @@ def _by_cell(rows: DataFrame, *columns: str) -> GroupedData:
 def _form_groups(led: DataFrame) -> DataFrame:
     """Each set's ``group`` and its ``block`` among the group's ``blocks``.
 
-    The sets that link to their leader form one group of any size. The others under that leader are less alike, and
-    each block of them is a group of its own.
+    The sets that are connected to their leader form one group of any size. The others under that leader are less
+    alike, and each block of them is a group of its own. If there are several, each set gets one as ``trial_group``.
     """
-    is_close = F.col("is_close")
+    is_close, part = F.col("is_close"), _one_of("parts", "part")
     placed = led.withColumn("is_close", F.col("label") == F.col("leader"))
     weighed = with_group_aggregates(placed, ["leader", "is_close"], {"weight": _weight()})
     return weighed.withColumn("parts", F.ceil(F.col("weight") / TOKENS_PER_BLOCK)).select(
-        "set_id",
-        "n_shingles",
-        "label",
-        F.xxhash64("leader", F.when(~is_close, _one_of("parts"))).alias("group"),
-        F.when(is_close, _one_of("parts")).otherwise(0).alias("block"),
+        *led.columns,
+        _group_of(F.when(~is_close, part)).alias("group"),
+        F.when(is_close, part).otherwise(0).alias("block"),
         F.when(is_close, F.col("parts")).otherwise(1).alias("blocks"),
+        F.when(~is_close & (F.col("parts") > 1), _group_of(_one_of("parts", "trial"))).alias("trial_group"),
+    )
+
+
+def _group_of(part: Column) -> Column:
+    """The group of this part of a leader's strays or, for null, that of the sets close to it."""
+    return F.xxhash64("leader", part)
+
+
+def _roots(groups: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(links.union(groups.select("set_id", "label")), "one", "other")
+
+
+def _relabel(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """Label each set with its root. The root leads it too if their component holds its leader or fills a block."""
+    placed = lookup(groups, roots.toDF("leader", "leader_root"), ["leader"], "left")
+    labelled = placed.join(roots.toDF("set_id", "root"), "set_id", "left").select(
+        "set_id", "n_shingles", "leader", "leader_root", F.coalesce("root", "set_id").alias("label")
     )
+    weighed = with_group_aggregates(stage(labelled), ["label"], {"weight": _weight()})
+    label = F.col("label")
+    follows_root = (label == F.coalesce("leader_root", "leader")) | (F.col("weight") > TOKENS_PER_BLOCK)
+    leader = F.when(follows_root, label).otherwise(F.col("leader"))
+    return stage(weighed.select("set_id", "n_shingles", leader.alias("leader"), label))
 
 
 def _weight() -> Column:
     return F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("set_id"), F.col(count))
+def _one_of(count: str, purpose: str) -> Column:
+    return F.pmod(F.xxhash64("set_id", F.lit(purpose)), F.col(count))
 
 
 def _each_of(count: str) -> Column:

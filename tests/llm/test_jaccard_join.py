@@ -73,6 +73,25 @@ def test_near_copies_form_one_group_and_a_common_passage_meets_nothing(spark):
     assert [row[2] for row in rows(join.components())] == [0] * 500 + list(range(500, 1000))
 
 
+def test_a_loose_cluster_is_connected_without_every_set_meeting_every_block(spark, monkeypatch):
+    generator, base, texts = random.Random(3), prose(12, 200).split(), []
+    for _ in range(600):
+        words = base[: generator.randint(90, 200)]
+        words[generator.randrange(len(words))] = f"edit{generator.randrange(9)}"
+        texts.append(" ".join(words))
+    search, meetings = JaccardJoin._search, []
+
+    def counting_search(join, groups, met, *rest):
+        meetings.append(met.count())
+        return search(join, groups, met, *rest)
+
+    # The cluster fills about twenty blocks.
+    monkeypatch.setattr(jaccard_join, "TOKENS_PER_BLOCK", 4500)
+    monkeypatch.setattr(JaccardJoin, "_search", counting_search)
+    assert_components_by_hand(JaccardJoin(documents(spark, texts)), sets_by_hand(texts, 5))
+    assert 0 < sum(meetings) <= 2 * len(texts)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_documents_or_no_words(spark, texts):
     assert rows(JaccardJoin(documents(spark, texts)).components()) == [(n, 0, n) for n in range(len(texts))]

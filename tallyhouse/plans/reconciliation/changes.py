@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import total
 from tallyhouse.functions.text import names_where
 from tallyhouse.operators.reshape import CELL_SLOTS, to_cells, union_all, union_labelled
-from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.operators.skew import lookup, with_group_aggregates
 from tallyhouse.plans.reconciliation.schemas import FINDING_KEY, FINDING_TYPE, KEY
 from tallyhouse.sources.scratch import stage
 
@@ -31,7 +31,7 @@ def replicated_changes(old: DataFrame, new: DataFrame, copy: DataFrame, key: str
     Repeats do not matter, and empty text counts as null, as it does after a trip through CSV.
     """
     snapshots = {"old": old, "new": new, "copy": copy}
-    rows = (
+    rows = stage(
         union_labelled(snapshots, "snapshot")
         .dropna(subset=key)
         .replace("", None)
@@ -39,8 +39,9 @@ def replicated_changes(old: DataFrame, new: DataFrame, copy: DataFrame, key: str
         .agg(*[F.bool_or(F.col("snapshot") == name).alias(f"in_{name}") for name in snapshots])
     )
     in_old, in_new = F.col("in_old"), F.col("in_new")
-    per_key = {"changed": F.bool_or(in_old != in_new), "replicated": F.bool_and(F.col("in_copy") == in_new)}
-    changed = with_group_aggregates(stage(rows), [key], per_key).where("changed")
+    changed_keys = stage(rows.where(in_old != in_new).select(key).distinct())
+    affected = stage(lookup(rows, changed_keys, [key], "left_semi"))
+    changed = with_group_aggregates(affected, [key], {"replicated": F.bool_and(F.col("in_copy") == in_new)})
 
     columns = old.drop(key).columns
     values = (

@@ -28,7 +28,7 @@ from tallyhouse.llm.shingles import log_frequency, shingle_sets
 from tallyhouse.llm.token_matrix import Block
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.reshape import compute_once, union_all
-from tallyhouse.operators.skew import lookup, with_group_aggregates
+from tallyhouse.operators.skew import fits_broadcast, lookup, with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 # A task meets one block of members with one block of queries. Small sets count as larger, to bound their number.
@@ -150,9 +150,14 @@ class JaccardJoin:
         to_all = met.where(F.col("token").isNull()).withColumn("block", _each_of("blocks"))
         return met.join(holding, ["token", "group"]).unionByName(to_all).drop("token", "blocks").distinct()
 
+    def _with_tokens(self, rows: DataFrame) -> DataFrame:
+        """Add the tokens of each row's set. If the rows measure small, those of all other sets are not shuffled."""
+        rows = stage(rows)
+        return self._sets.drop("n_shingles").join(F.broadcast(rows) if fits_broadcast(rows) else rows, "set_id")
+
     def _matrix(self, groups: DataFrame, asked: DataFrame) -> DataFrame:
         """Per block that is ``asked`` for, the ``union`` of its tokens and its ``members``."""
-        placed = groups.join(asked, ["group", "block"]).join(self._sets.drop("n_shingles"), "set_id")
+        placed = self._with_tokens(groups.join(asked, ["group", "block"]))
         members = F.collect_list(F.struct("set_id", "label", "n_shingles", "tokens")).alias("members")
         rows = placed.groupBy(asked.columns).agg(members)
         return rows.withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
@@ -163,7 +168,7 @@ class JaccardJoin:
         """Search each block with each batch of the queries that ``met`` sends to it."""
         met, result = stage(met), arrow_schema(schema)
         asked = stage(met.groupBy("group", "block").agg(F.ceil(_weight() / TOKENS_PER_BLOCK).alias("batches")))
-        queries = met.join(asked, ["group", "block"]).join(self._sets.drop("n_shingles"), "set_id")
+        queries = self._with_tokens(met.join(asked, ["group", "block"]))
         queries = queries.withColumn("batch", _one_of("batches", "batch"))
         blocks = self._matrix(groups, asked).withColumn("batch", _each_of("batches"))
         share = self._share_of_sizes

@@ -4,13 +4,14 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A to
 hide nothing. Each document's words stream through a suffix automaton of the items, which tracks the longest match
 ending at every word. A match is removed if it reaches the length limit, or covers the whole of a shorter item.
 
-The benchmark is measured and dealt into parts of a fixed expected size, with one broadcast automaton and one pass over
-the documents for each. With a single part no text is shuffled.
+The benchmark is measured and dealt into parts of a fixed expected size, with one broadcast automaton for each. With a
+single part no text is shuffled. Further parts see only the documents that a Bloom filter of all windows lets through,
+so the corpus itself is read twice however many there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,8 +20,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import open_documents, text_function
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
+from tallyhouse.llm.window_screen import window_screen
 from tallyhouse.llm.words import LOWER_AT_PUNCTUATION, Words, positions_in, split_words
 from tallyhouse.operators.reshape import compute_once, union_all
+from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.scratch import stage
 
 _EDGES = "array<struct<word: int, char: int, byte: int>>"
 _MATCHES = f"struct<n_words: bigint, longest: bigint, items: array<string>, starts: {_EDGES}, ends: {_EDGES}>"
@@ -42,14 +46,7 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("a window needs a word")
-    opened = open_documents(docs)
-    first, *others = _matchers(benchmark, window, part_bytes)
-    found = opened.withColumn("found", F.array(first("text")))
-    if others:
-        passes = union_all(opened.select("doc_id", match("text").alias("more")) for match in others)
-        more = passes.groupBy("doc_id").agg(F.collect_list("more").alias("more"))
-        found = found.join(more, "doc_id").withColumn("found", F.concat("found", "more"))
-    merged = _merge_spans(found)
+    merged = _merge_spans(_match_parts(open_documents(docs), benchmark, window, part_bytes))
     lengths = F.zip_with("opens", "closes", lambda start, end: end["word"] - start["word"])
     n_words, n_hit = F.col("found")[0]["n_words"], F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     return merged.select(
@@ -89,18 +86,28 @@ def _outside_spans() -> Column:
     return F.transform(F.array(F.col("text").cast("binary")), cut)[0]
 
 
-def _matchers(benchmark: DataFrame, window: int, part_bytes: int) -> list[Callable[[str], Column]]:
+def _match_parts(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
+    """Add ``found``: the matches with the first part of the benchmark, and with every other part that has any."""
     spark = benchmark.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, F.col("text").cast("string")).where(F.col("text") != "").distinct()
-    parts = (items.agg(F.sum(F.octet_length(F.concat(*items.columns)))).first()[0] or 0) // part_bytes + 1
+    item_bytes = items.agg(F.sum(F.octet_length(F.concat(*items.columns)))).first()[0] or 0
+    parts = item_bytes // part_bytes + 1
+    items = stage(items) if parts > 1 else items
 
-    def matcher(part: int) -> Callable[[str], Column]:
+    def matches(part: int) -> Column:
         own = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).collect()
         shared = spark.sparkContext.broadcast(_Matcher(own, window))
-        return text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)
-
-    return [matcher(part) for part in range(parts)]
+        return text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)("text")
+
+    first = F.array(matches(0))
+    if parts == 1:
+        return docs.withColumn("found", first)
+    suspects = stage(docs.select("doc_id", "text").where(window_screen(items, window, item_bytes)("text")))
+    passes = union_all(suspects.select("doc_id", matches(part).alias("more")) for part in range(1, parts))
+    with_hits = F.collect_list(F.when(F.col("more.longest") > 0, F.col("more"))).alias("more")
+    joined = lookup(docs, stage(passes.groupBy("doc_id").agg(with_hits)), ["doc_id"], "left")
+    return joined.withColumn("found", F.concat(first, F.coalesce("more", F.array())))
 
 
 class _Matcher:

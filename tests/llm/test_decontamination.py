@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
+from tallyhouse.llm.window_screen import window_screen
 from tests.llm.support import ODD_TEXTS, by_id, documents, made_awkward, prose, stored, with_clashing_columns, words_of
-from tests.support import frame, physical_plan
+from tests.support import executed_plans, frame, physical_plan, rows
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -72,6 +74,26 @@ def test_random_and_odd_texts_match_trying_every_window(spark, part_bytes):
         assert words_of(row.text, WORD) == clean
 
 
+def test_the_screen_lets_every_window_through_and_few_clean_texts(spark):
+    items = [(n, prose(n, 2 + n % 30)) for n in range(300)] + [(300, None), (301, "...")]
+    planted = [f"{prose(-n, n % 4)} {' '.join(text.upper().split()[-10:])}" for n, text in items[:300]]
+    texts = [*planted, *[prose(1000 + n, 200) for n in range(300)], *ODD_TEXTS]
+    screen = window_screen(benchmark(spark, items), 10, sum(len(text or "") for _, text in items))
+    passed = by_id(documents(spark, texts).where(screen("text")))
+    assert set(range(300)) <= passed.keys() and len(passed) <= 305
+
+
+def test_the_texts_are_read_twice_however_many_parts_the_benchmark_has(spark, tmp_path, as_if_large):
+    items = [(n, prose(n, 12)) for n in range(12)]
+    texts = [f"{prose(100 + n, 30)} {items[n][1] if n < 12 else ''}" for n in range(40)]
+    documents(spark, texts).write.parquet(str(tmp_path / "corpus"))
+    with executed_plans(spark) as plans:
+        result = decontaminate(spark.read.parquet(str(tmp_path / "corpus")), benchmark(spark, items), part_bytes=150)
+        found = rows(result.select("doc_id", "n_hit", "items"))
+    assert found == [(n, 12, [str(n)]) if n < 12 else (n, 0, []) for n in range(40)]
+    assert len(re.findall(r"/corpus\]\n(?:PushedFilters.*\n)?ReadSchema.*text:string", "".join(plans))) == 2
+
+
 def test_a_very_long_text_with_very_many_spans(spark):
     found = decontaminate(documents(spark, ["é bad word " * 200_000]), benchmark(spark, [(1, "bad")]))
     assert found.select("n_hit", "text").first() == (200_000, "é  word " * 200_000)

@@ -16,7 +16,8 @@ from tallyhouse.functions.text import fold_case, null_default
 from tallyhouse.llm.corpus import one_row_per_id
 from tallyhouse.llm.urls import address_of, declared_aliases, host_of, path_of, resolve
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import fits_broadcast, lookup, with_group_aggregates
+from tallyhouse.operators.reshape import compute_once
+from tallyhouse.operators.skew import lookup, with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,7 +34,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     """Judge rows of ``page_id``, ``url`` and ``html`` by ``rules`` of ``action``, ``host`` and ``path``.
 
     A rule fits its host and all subdomains where the path starts with its own. The longest wins, and between equally
-    long ones an allow. Aliases come from the pages' HTML and from ``redirects``, a crawler's ``url`` and ``target``.
+    long ones an allow, then the greatest name. Aliases come from the pages' HTML and from ``redirects``, a crawler's
+    ``url`` and ``target``.
 
     Returns ``page_id``, ``host``, ``path``, the page's own ``rule`` or null, the ``verdict``, ``alias_group`` (the
     least address among its aliases) and ``inherited_rule``, if an alias's rule decided.
@@ -71,19 +73,24 @@ def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
 
 
 def _apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each URL's parts and its ``own`` winning rule, found by joining on the domains that its host lies in."""
+    """Each URL's parts and its ``own`` winning rule.
+
+    Under each domain that its host lies in, a URL's path is cut to the lengths that the domain's rules have, and each
+    cut is looked up. A host with very many pages and very many rules therefore never pairs them all.
+    """
     domain, prefix = fold_case("host"), null_default("path", "")
     name, allows = F.concat(domain, prefix), F.col("action") == ALLOW
-    rules = rules.where(F.col("action").isin(ALLOW, BLOCK) & (domain != "")).select(
-        domain.alias("domain"),
-        prefix.alias("prefix"),
-        F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("rule")).alias("standing"),
-    )
+    standing = F.max(F.struct(F.length(name).alias("length"), allows.alias("allows"), name.alias("rule")))
+    usable = rules.where(F.col("action").isin(ALLOW, BLOCK) & (domain != ""))
+    rules = stage(usable.groupBy(domain.alias("domain"), prefix.alias("prefix")).agg(standing.alias("standing")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*[F.substring_index("host", ".", -n) for n in range(1, most_labels + 1)]))
     url = F.col("url")
-    parts = urls.withColumns({"host": host_of(url), "path": path_of(url), "address": address_of(url)}).drop("url")
-    rules = F.broadcast(rules) if fits_broadcast(rules) else rules
-    met = parts.withColumn("domain", F.explode(domains)).join(rules, "domain", "left")
-    fitting = F.when(F.col("path").startswith(F.col("prefix")), F.col("standing"))
-    return met.groupBy(parts.columns).agg(F.max(fitting).alias("own"))
+    parts = compute_once(urls, host=host_of(url), path=path_of(url), address=address_of(url)).drop("url")
+    in_domains = lookup(parts.withColumn("domain", F.explode(domains)), lengths, ["domain"], "left")
+    cuts = F.array_distinct(F.transform("lengths", lambda length: F.left("path", length)))
+    asked = in_domains.withColumn("prefix", F.explode_outer(cuts)).drop("lengths")
+    met = lookup(asked, rules, ["domain", "prefix"], "left")
+    return met.groupBy(parts.columns).agg(F.max("standing").alias("own"))

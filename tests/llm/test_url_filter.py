@@ -1,5 +1,6 @@
 """All hosts and pages here are made up for the test."""
 
+import random
 import re
 from urllib.parse import urljoin
 
@@ -11,6 +12,8 @@ from tallyhouse.llm.urls import declared_aliases, resolve
 from tests.llm.support import LOWER_CASE, by_id, made_awkward, stored
 from tests.support import frame, physical_plan, rows
 
+RULES = "action string, host string, path string"
+
 
 def pages(spark, listed):
     return frame(spark, "page_id bigint, url string, html string", [(n, *page) for n, page in enumerate(listed)])
@@ -24,8 +27,9 @@ def judge_by_hand(url, rules=queries.URL_RULES):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = host.translate(LOWER_CASE)
     fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
-    action, *name = max(fitting, key=lambda rule: (len(rule[1] + rule[2]), rule[0] == "allow"), default=["allow"])
-    return host, path, "".join(name) or None, action
+    ranked = [(len(domain + prefix), action == "allow", domain + prefix) for action, domain, prefix in fitting]
+    _, allows, name = max(ranked, default=(0, True, None))
+    return host, path, name, "allow" if allows else "block"
 
 
 def test_rules_on_odd_urls_and_repeated_rows(spark):
@@ -41,6 +45,26 @@ def test_rules_on_odd_urls_and_repeated_rows(spark):
     assert not re.search("Python|Pandas|InArrow", physical_plan(result))
 
 
+def test_nested_rules_that_are_too_many_to_broadcast(spark, as_if_large):
+    generator = random.Random(22)
+
+    def place():
+        labels, steps = (generator.choices(kind, k=generator.randrange(4)) for kind in (["a.", "b."], "x/𝒜"))
+        return "".join([*labels, "example"]), "".join(["/", *steps])
+
+    rules = [(generator.choice(["allow", "block"]), *place()) for _ in range(60)] + [("block", "b.b.example", "")]
+    urls = ["http://" + "".join(place()) for _ in range(300)] + ["http://b.b.example"]
+    result = filter_urls(pages(spark, [(url, None) for url in urls]), frame(spark, RULES, rules))
+    assert [row[1:5] for row in rows(result)] == [judge_by_hand(url, rules) for url in urls]
+
+
+def test_one_host_with_very_many_pages_and_very_many_rules(spark):
+    listed = pages(spark, [(f"http://forum.example/user/{n}/posts", None) for n in range(100_000)])
+    rules = frame(spark, RULES, [("block", "forum.example", f"/user/{n}/") for n in range(0, 100_000, 2)])
+    verdicts = filter_urls(listed, rules).groupBy(F.col("page_id") % 2, "verdict").count()
+    assert rows(verdicts) == [(0, "block", 50_000), (1, "allow", 50_000)]
+
+
 def test_aliases_are_read_from_tags_but_not_from_comments_or_scripts(spark):
     html = """<LINK HREF='/a?x=1&amp;y=2' REL='alternate canonical'/><link rel=stylesheet href=/s.css>
         <!-- <link rel=canonical href=/comment> --><script>"<link rel=canonical href=/script>"</script>

@@ -1,9 +1,10 @@
 """Deleting the later copies of repeated runs of lines, found with a suffix array. No Python runs in a task.
 
 A line is compared without the white space around it, and blank lines belong to the line before them. Lines are
-numbered from 0. A run of lines **counts** if it has ``min_lines`` lines or ``min_chars`` characters. A line is deleted
-exactly if it lies in a run that counts and that also starts at an earlier place: in a document with a smaller id, or
-further up in its own. The first occurrence of every line therefore stays.
+numbered from 0. A run of lines **counts** if it has ``min_lines`` lines or ``min_chars`` characters, or holds
+**boilerplate**: a line of any length that stands in ``min_texts`` different texts. A line is deleted exactly if it lies
+in a run that counts and that also starts at an earlier place: in a document with a smaller id, or further up in its
+own. The first occurrence of every line therefore stays.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from tallyhouse.llm.corpus import fingerprint, open_documents
 from tallyhouse.llm.suffix_array import suffix_array
 from tallyhouse.operators.ordered import running_max, scan_in_order
 from tallyhouse.operators.reshape import compute_once
-from tallyhouse.operators.skew import with_group_aggregates
+from tallyhouse.operators.skew import lookup, with_group_aggregates
 from tallyhouse.sources.scratch import stage
 
 _BREAK_BEFORE_TEXT = r"\n(?=[ \t\r\f\x0B]*+\S)"
@@ -29,15 +30,17 @@ _FIRST_SORT_LINES = 4
 
 @dataclass(frozen=True)
 class RunSize:
-    """How large a repeated run must be. By default a lone short line, such as a heading, may repeat."""
+    """How large a repeated run must be. By default a lone short line may repeat, unless many texts hold it."""
 
     min_lines: int = 2
     min_chars: int = 100
+    min_texts: int = 5
 
     def counts(self, lines: Column) -> Column:
-        """Whether a run, given as an array of line ids, is large enough."""
+        """Whether a run, given as an array of line ids, is large enough or holds boilerplate."""
         chars = F.aggregate(lines, F.lit(0), lambda total, line: total + line["chars"])
-        return (F.size(lines) >= self.min_lines) | (chars >= self.min_chars)
+        has_boilerplate = F.exists(lines, lambda line: line["boilerplate"])
+        return (F.size(lines) >= self.min_lines) | (chars >= self.min_chars) | has_boilerplate
 
 
 def deduplicate_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
@@ -69,15 +72,17 @@ def deduplicate_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
 
 def _repeated_stretches(docs: DataFrame, size: RunSize) -> DataFrame:
     """The line ids of each unbroken stretch of lines that occur more than once. No repeat reaches beyond one."""
-    split = docs.select("doc_id", F.posexplode(F.split("text", _BREAK_BEFORE_TEXT)).alias("pos", "line"))
+    hashed = compute_once(docs.select("doc_id", "text"), text_id=F.xxhash64("text"))
+    split = hashed.select("doc_id", "text_id", F.posexplode(F.split("text", _BREAK_BEFORE_TEXT)).alias("pos", "line"))
     trimmed = compute_once(split, trimmed=F.btrim("line", F.lit(_WHITE_SPACE)))
     line_id = [fingerprint("trimmed").alias("id"), F.length("trimmed").alias("chars")]
-    lines = stage(trimmed.select("doc_id", "pos", *line_id))
+    lines = stage(trimmed.select("doc_id", "text_id", "pos", *line_id))
     repeated = with_group_aggregates(lines.where("chars > 0"), ["id"], {"copies": F.count("*")}).where("copies > 1")
     stretch = F.col("pos") - F.row_number().over(Window.partitionBy("doc_id").orderBy("pos"))
-    in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct("id", "chars").alias("line"))))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", F.struct("id", "chars", "boilerplate").alias("line"))))
     stretches = (
-        repeated.withColumn("stretch", stretch)
+        _mark_boilerplate(stage(repeated), size.min_texts)
+        .withColumn("stretch", stretch)
         .groupBy("doc_id", "stretch")
         .agg(F.min("pos").alias("start"), in_order["line"].alias("symbols"))
         .where(size.counts(F.col("symbols")))
@@ -85,6 +90,13 @@ def _repeated_stretches(docs: DataFrame, size: RunSize) -> DataFrame:
     return stage(stretches.select("doc_id", "start", "symbols", fingerprint(F.to_json("symbols")).alias("digest")))
 
 
+def _mark_boilerplate(lines: DataFrame, min_texts: int) -> DataFrame:
+    """Add ``boilerplate``. Copies of one text count once, so copying a document makes none of its lines common."""
+    holders = lines.where(F.col("copies") >= min_texts).groupBy("id").agg(F.count_distinct("text_id").alias("texts"))
+    common = stage(holders.where(F.col("texts") >= min_texts))
+    return lookup(lines, common, ["id"], "left").withColumn("boilerplate", F.col("texts").isNotNull())
+
+
 def _later_copies(stretches: DataFrame, size: RunSize) -> DataFrame:
     """``doc_id``, ``pos``, ``n_lines`` and ``source``. Of equal stretches only the first enters the suffix array."""
     place = F.struct("doc_id", F.col("start").alias("pos"))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -22,12 +23,14 @@ def keys_of(text):
 def dedup_by_hand(texts, size=RunSize()):
     """Try every run of every length against all runs that started earlier."""
     seen, cleaned = set(), {}
+    holders = Counter(key for text in set(texts.values()) for key in set(keys_of(text or "")))
     for doc_id, text in sorted(texts.items()):
         keys, removed = keys_of(text or ""), set()
         for first in range(0 if keys[0] else 1, len(keys)):
             for end in range(first + 1, len(keys) + 1):
                 run = tuple(keys[first:end])
-                if run in seen and (len(run) >= size.min_lines or sum(map(len, run)) >= size.min_chars):
+                is_large = len(run) >= size.min_lines or sum(map(len, run)) >= size.min_chars
+                if run in seen and (is_large or any(holders[key] >= size.min_texts for key in run)):
                     removed.update(range(first, end))
                 seen.add(run)
         cleaned[doc_id] = text and "\n".join(line for n, line in enumerate(lines_of(text)) if n not in removed)
@@ -68,7 +71,17 @@ def test_later_copies_go_and_the_first_stays(spark):
     assert not re.search("Python|Pandas|InArrow", physical_plan(result))
 
 
-@pytest.mark.parametrize("size", [RunSize(3, 8), RunSize(6, 1000)], ids=str)
+def test_a_short_header_and_footer_of_many_texts_go_and_a_rare_repeat_stays(spark):
+    pages = [f"Home\nbody {n}\nContact us" for n in range(5)]
+    rare = [*["Yes.\ncopied"] * 6, *[f"answer {n}\nYes." for n in range(3)]]
+    found = by_id(deduplicate_lines(documents(spark, [*pages, *rare])))
+    assert [found[n].text for n in range(5)] == [pages[0], "body 1", "body 2", "body 3", "body 4"]
+    assert (found[4].n_removed, found[4].runs) == (2, [(0, 1, 0, 0), (2, 1, 0, 2)])
+    assert [found[n].text for n in range(5, 14)] == [rare[0], *[""] * 5, *rare[6:]]
+
+
+# With 40 texts, a limit of 41 leaves the size of a run alone to decide.
+@pytest.mark.parametrize("size", [RunSize(3, 8, 41), RunSize(6, 1000, 41), RunSize(6, 1000, 32)], ids=str)
 def test_random_runs_match_trying_every_run(spark, size):
     generator = random.Random(2)
     pool = ["a", "b", " b", "", "cccc", "dddddddd"]

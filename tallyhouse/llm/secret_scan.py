@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import texts_by_id
+from tallyhouse.llm.corpus import fingerprint, texts_by_id
 from tallyhouse.llm.randomness import discoveries, run_battery
 from tallyhouse.operators.reshape import compute_once
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import stage
 
 
@@ -49,9 +50,9 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     token = Form(f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_token_length},}}")
     matches = stage(_locate(docs, [*KNOWN_FORMS.values(), token]))
     is_token = F.col("form") == KINDS.index(RANDOM)
-    tested = stage(run_battery(matches.where(is_token), "value").drop("value"))
+    random = _random_tokens(matches.where(is_token), false_discovery_rate)
     place = ["doc_id", "start", "form", "end"]
-    found = matches.where(~is_token).select(place).union(discoveries(tested, false_discovery_rate).select(place))
+    found = matches.where(~is_token).select(place).union(random.select(place))
 
     known_up_to = F.max(F.when(~is_token, F.col("end"))).over(Window.partitionBy("doc_id").orderBy("start", "form"))
     new = found.withColumn("known_up_to", F.zeroifnull(known_up_to)).where(~is_token | F.expr("end > known_up_to"))
@@ -65,6 +66,14 @@ def find_secrets(docs: DataFrame, min_token_length: int = 20, false_discovery_ra
     return docs.select("doc_id").join(listed, "doc_id", "left").select("doc_id", spans.alias("spans"))
 
 
+def _random_tokens(tokens: DataFrame, false_discovery_rate: float) -> DataFrame:
+    """Every occurrence of the values that are discovered. A value is one hypothesis, however often it is copied."""
+    digest = fingerprint("value").alias("digest")
+    tested = stage(run_battery(tokens.select("value").distinct(), "value").select(digest, "length", "evidence"))
+    discovered = stage(discoveries(tested, false_discovery_rate).select("digest"))
+    return lookup(tokens.select("*", digest).drop("value"), discovered, ["digest"], "left_semi")
+
+
 def _locate(docs: DataFrame, forms: list[Form]) -> DataFrame:
     """One row per match, with the number of its ``form``. Its place is the sum of the matches and gaps before it."""
 

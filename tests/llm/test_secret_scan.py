@@ -92,6 +92,20 @@ def test_random_tokens_are_found_and_words_names_and_counters_are_not(spark):
     assert found[len(keys) :] == [[("random", 2, 50_002)], *[[]] * len(ordinary), [("assign", 0, 70)]]
 
 
+def test_a_heavily_copied_word_hides_no_key(spark):
+    texts = [*[drawn(seed, "base62", 24) for seed in range(5)], "electroencephalographers"]
+    found = by_id(find_secrets(documents(spark, [*texts, *texts[-1:] * 20_000])))
+    assert {doc_id: row.spans for doc_id, row in found.items() if row.spans} == {
+        doc_id: [("random", 0, 24)] for doc_id in range(5)
+    }
+
+
+def test_every_copy_of_a_key_is_reported(spark, as_if_large):
+    key = drawn(1, "base62", 40)
+    found = rows(find_secrets(documents(spark, [f"{key} and {key}"] * 30)))
+    assert found == [(doc_id, [("random", 0, 40), ("random", 45, 85)]) for doc_id in range(30)]
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import fingerprint
+from tallyhouse.llm.corpus import fingerprint, one_row_per_id
 from tallyhouse.llm.decontamination import decontaminate
 from tallyhouse.llm.jaccard_join import JaccardJoin
 from tallyhouse.llm.line_dedup import deduplicate_lines
@@ -19,7 +19,7 @@ from tallyhouse.llm.token_files import TokenFiles
 from tallyhouse.llm.tokenizer import TextEncoder
 from tallyhouse.llm.top_k import quantize, search_top_k
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, filter_urls, rule_table
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_folder, stage
 
 TOKENIZER_FILE, END_ID = "word_bpe_49k.json", 2
 
@@ -112,8 +112,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every piece of every document in a training sequence."""
-    return pack_for_training(read_table(spark, data_dir, "documents"))
+    """The place of every piece of every document in a training sequence. Near duplicates never share a sequence."""
+    docs = one_row_per_id(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    # Texts without words are near nothing, so their copies are known by the text itself.
+    blank = F.when(~F.col("text").rlike(r"\S"), F.hex(fingerprint("text"))).alias("blank")
+    sized = stage(docs.select("doc_id", production_encoder(spark).count("text").alias("n_tokens"), "source", blank))
+    cluster = F.coalesce("blank", F.col("component_id").cast("string"))
+    return pack_documents(sized.join(JaccardJoin(docs).components(), "doc_id", "left").withColumn("cluster", cluster))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.packing import best_fit, pack_documents
-from tests.llm.support import made_awkward
+from tests.llm.support import made_awkward, prose
 from tests.support import frame, rows
 
 ITEMS = "doc_id bigint, n_tokens bigint, source string, cluster bigint"
@@ -64,6 +64,17 @@ def test_no_documents(spark):
     assert pack_documents(frame(spark, ITEMS, [])).collect() == []
 
 
+def test_the_query_keeps_near_copies_in_different_sequences(spark, tmp_path):
+    text = prose(1, 40)
+    copies = [text, text, text.upper(), text.replace(" ", "  "), f"{text} w1"]
+    texts = [*copies, "", "", None, prose(2, 40)]
+    docs = frame(spark, "doc_id bigint, text string, source string", [(*row, None) for row in enumerate(texts)])
+    made_awkward(docs).write.parquet(str(tmp_path / "documents.parquet"))
+    ids, bins = zip(*rows(queries.packed_sequences(spark, str(tmp_path)).select("doc_id", "bin_id")))
+    assert ids == tuple(range(len(texts)))
+    assert len(set(bins[:5])) == len(set(bins)) == 5 and bins[5] != bins[6]
+
+
 def test_the_query_packs_the_written_tokens_tightly(spark, sample_dir):
     lengths = dict(queries.token_files(spark, sample_dir).select("doc_id", "n_tokens").collect())
     assert assert_sound(queries.packed_sequences(spark, sample_dir).collect(), lengths, 2048) > 0.98

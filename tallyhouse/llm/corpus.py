@@ -95,6 +95,14 @@ def map_chunks(
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
+def map_texts(
+    texts: pa.Array | pa.ChunkedArray, function: Callable[[list[bytes]], Sequence], result: pa.DataType
+) -> pa.Array:
+    """Inside a task, the values that ``function`` gives for each chunk of UTF-8 texts, null as empty."""
+    chunks = [pa.array(function(chunk), result) for _, chunk in _in_chunks(texts, CHUNK_BYTES)]
+    return pa.chunked_array(chunks, result).combine_chunks()
+
+
 def text_function(
     spark: SparkSession, function: Callable[[list[bytes]], Sequence], returns: str
 ) -> Callable[[Column | str], Column]:
@@ -103,7 +111,6 @@ def text_function(
     result = to_arrow_type(DataType.fromDDL(returns))
 
     def run(texts: pa.Array) -> pa.Array:
-        chunks = [pa.array(function(chunk), result) for _, chunk in _in_chunks(texts, CHUNK_BYTES)]
-        return pa.chunked_array(chunks, result).combine_chunks()
+        return map_texts(texts, function, result)
 
     return F.arrow_udf(run, returns)

@@ -4,9 +4,9 @@ Words are the runs of ASCII letters, digits and non-ASCII characters, with A to
 hide nothing. Each document's words stream through a suffix automaton of the items, which tracks the longest match
 ending at every word. A match is removed if it reaches the length limit, or covers the whole of a shorter item.
 
-The benchmark is measured and dealt into parts of a fixed expected size, with one broadcast automaton for each. With a
-single part no text is shuffled. Further parts see only the documents that a Bloom filter of all windows lets through,
-so the corpus itself is read twice however many there are.
+The benchmark is measured and dealt into parts of a fixed expected size. The automaton of a single part is broadcast,
+and no text is shuffled. Several parts see only the documents that a Bloom filter of all windows lets through: a task
+builds one part's automaton and matches one block of those. The corpus itself is read twice however many there are.
 """
 
 from __future__ import annotations
@@ -15,20 +15,25 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import open_documents, text_function
+from tallyhouse.llm.corpus import arrow_schema, map_texts, open_documents, text_function
 from tallyhouse.llm.suffix_automaton import SuffixAutomaton
 from tallyhouse.llm.window_screen import window_screen
 from tallyhouse.llm.words import LOWER_AT_PUNCTUATION, Words, positions_in, split_words
-from tallyhouse.operators.reshape import compute_once, union_all
+from tallyhouse.operators.reshape import compute_once
 from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.scratch import stage
 
 _EDGES = "array<struct<word: int, char: int, byte: int>>"
 _MATCHES = f"struct<n_words: bigint, longest: bigint, items: array<string>, starts: {_EDGES}, ends: {_EDGES}>"
 
+# A block of documents is this many times as large as a part, so that building the part's automaton pays off.
+_PARTS_PER_BLOCK = 32
+
 
 def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5, part_bytes: int = 1 << 20
@@ -46,15 +51,15 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("a window needs a word")
-    merged = _merge_spans(_match_parts(open_documents(docs), benchmark, window, part_bytes))
+    merged = _merge_spans(_over_all_parts(_match_parts(open_documents(docs), benchmark, window, part_bytes)))
     lengths = F.zip_with("opens", "closes", lambda start, end: end["word"] - start["word"])
-    n_words, n_hit = F.col("found")[0]["n_words"], F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+    n_words, n_hit = F.col("n_words"), F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
     return merged.select(
         "doc_id",
-        n_words.alias("n_words"),
+        "n_words",
         n_hit.cast("bigint").alias("n_hit"),
-        F.array_max("found.longest").alias("longest_match"),
-        F.sort_array(F.array_distinct(F.flatten("found.items"))).alias("items"),
+        "longest_match",
+        "items",
         F.arrays_zip(F.col("opens.char").alias("start"), F.col("closes.char").alias("end")).alias("spans"),
         F.when(F.size("opens") > 0, _outside_spans()).otherwise(F.col("text")).alias("text"),
         (n_hit > max_coverage * n_words).alias("rejected"),
@@ -62,9 +67,19 @@ def decontaminate(
     )
 
 
-def _merge_spans(found: DataFrame) -> DataFrame:
+def _over_all_parts(found: DataFrame) -> DataFrame:
+    """Unpack ``found`` in one step: Spark's column pruning can lose fields that are read beyond a generator."""
+    return compute_once(
+        found,
+        n_words=F.col("found")[0]["n_words"],
+        longest_match=F.array_max("found.longest"),
+        items=F.sort_array(F.array_distinct(F.flatten("found.items"))),
+        **{name: F.sort_array(F.flatten(f"found.{name}")) for name in ("starts", "ends")},
+    )
+
+
+def _merge_spans(edges: DataFrame) -> DataFrame:
     """Add ``opens`` and ``closes``. With starts and ends sorted apart, a gap lies where a start follows an end."""
-    edges = compute_once(found, **{name: F.sort_array(F.flatten(f"found.{name}")) for name in ("starts", "ends")})
 
     def gap_before(at: Column) -> Column:
         return F.coalesce(F.get("starts", at)["word"] > F.get("ends", at - 1)["word"], F.lit(True))
@@ -87,29 +102,50 @@ def _outside_spans() -> Column:
 
 
 def _match_parts(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Add ``found``: the matches with the first part of the benchmark, and with every other part that has any."""
+    """Add ``found``: an entry that every document has, and of several parts one for each that matches."""
     spark = benchmark.sparkSession
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, F.col("text").cast("string")).where(F.col("text") != "").distinct()
     item_bytes = items.agg(F.sum(F.octet_length(F.concat(*items.columns)))).first()[0] or 0
     parts = item_bytes // part_bytes + 1
-    items = stage(items) if parts > 1 else items
-
-    def matches(part: int) -> Column:
-        own = items.where(F.pmod(F.xxhash64(*items.columns), parts) == part).collect()
-        shared = spark.sparkContext.broadcast(_Matcher(own, window))
-        return text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)("text")
-
-    first = F.array(matches(0))
+    # A matcher without items only counts the words.
+    shared = spark.sparkContext.broadcast(_Matcher(items.collect() if parts == 1 else [], window))
+    first = F.array(text_function(spark, lambda texts: shared.value.match(texts), _MATCHES)("text"))
     if parts == 1:
         return docs.withColumn("found", first)
+    items = stage(items)
     suspects = stage(docs.select("doc_id", "text").where(window_screen(items, window, item_bytes)("text")))
-    passes = union_all(suspects.select("doc_id", matches(part).alias("more")) for part in range(1, parts))
-    with_hits = F.collect_list(F.when(F.col("more.longest") > 0, F.col("more"))).alias("more")
-    joined = lookup(docs, stage(passes.groupBy("doc_id").agg(with_hits)), ["doc_id"], "left")
+    passes = _match_in_tasks(suspects, items, window, parts, _PARTS_PER_BLOCK * part_bytes)
+    joined = lookup(docs, stage(passes.groupBy("doc_id").agg(F.collect_list("more").alias("more"))), ["doc_id"], "left")
     return joined.withColumn("found", F.concat(first, F.coalesce("more", F.array())))
 
 
+def _match_in_tasks(docs: DataFrame, items: DataFrame, window: int, parts: int, block_bytes: int) -> DataFrame:
+    """``doc_id`` and ``more``, a value of ``_MATCHES``, for each document and each part that matches it."""
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    tasks = min(parts * blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, more {_MATCHES}"
+    result = arrow_schema(schema).field("more").type
+
+    def one_of(count: int, *columns: str) -> Column:
+        return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def dealt(rows: DataFrame, part: Column, block: Column) -> GroupedData:
+        placed = rows.select("*", part.alias("part"), block.alias("block"))
+        return placed.repartition(tasks, "part", "block").groupBy("part", "block")
+
+    def match(part: pa.Table, block: pa.Table) -> pa.Table:
+        own = zip(part["item_id"].to_pylist(), part["text"].to_pylist()) if len(block) else []
+        more = map_texts(block["text"], _Matcher(list(own), window).match, result)
+        return pa.table({"doc_id": block["doc_id"], "more": more}).filter(pc.greater(more.field("longest"), 0))
+
+    by_part = dealt(items, one_of(parts, *items.columns), each_of(blocks))
+    return by_part.cogroup(dealt(docs, each_of(parts), one_of(blocks, "doc_id"))).applyInArrow(match, schema)
+
+
 class _Matcher:
     """The automaton of one part of the benchmark, and the numbers it knows the words by."""
 

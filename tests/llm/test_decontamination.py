@@ -94,6 +94,23 @@ def test_the_texts_are_read_twice_however_many_parts_the_benchmark_has(spark, tm
     assert len(re.findall(r"/corpus\]\n(?:PushedFilters.*\n)?ReadSchema.*text:string", "".join(plans))) == 2
 
 
+@pytest.mark.parametrize("n_planted", [60, 0])
+def test_the_automata_of_several_parts_are_built_in_tasks(spark, monkeypatch, n_planted):
+    items = [(n, prose(n, 12)) for n in range(12)]
+    texts = [f"{prose(100 + n, 30)} {items[n % 12][1] if n < n_planted else ''}" for n in range(70)]
+    build, built_here = SuffixAutomaton.__init__, []
+
+    def build_and_record(self, own, window):
+        built_here.extend(own)
+        build(self, own, window)
+
+    monkeypatch.setattr(SuffixAutomaton, "__init__", build_and_record)
+    result = decontaminate(documents(spark, texts), benchmark(spark, items), part_bytes=150)
+    found = rows(result.select("doc_id", "n_words", "n_hit", "items"))
+    assert found == [(n, 42, 12, [str(n % 12)]) if n < n_planted else (n, 30, 0, []) for n in range(70)]
+    assert built_here == []
+
+
 def test_a_very_long_text_with_very_many_spans(spark):
     found = decontaminate(documents(spark, ["é bad word " * 200_000]), benchmark(spark, [(1, "bad")]))
     assert found.select("n_hit", "text").first() == (200_000, "é  word " * 200_000)

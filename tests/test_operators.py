@@ -133,6 +133,40 @@ def test_a_small_upsert_neither_shuffles_nor_sorts_the_stored_rows(spark):
     assert rows(merged.groupBy("name").count()) == [("new", 1), ("old", 99_999)]
 
 
+def test_a_large_upsert_reads_the_stored_rows_once_and_sorts_each_side_once(spark, as_if_large):
+    current = spark.range(300).selectExpr("299 - id AS id", "'old' AS name")
+    batch = spark.range(200, 400).selectExpr("id", "'new' AS name")
+    merged = upsert_by_key(current, batch, ["id"], ["name"], action="action")
+    steps = Counter(re.findall(r"\b(Range|Sort|\w+Join) ", physical_plan(merged)))
+    assert steps == {"Range": 1, "Sort": 2, "SortMergeJoin": 1}
+    assert rows(merged) == [
+        *[(n, "old", "kept") for n in range(200)],
+        *[(n, "new", "replaced") for n in range(200, 300)],
+        *[(n, "new", "inserted") for n in range(300, 400)],
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_small_and_large_upserts_treat_nulls_and_repeated_keys_alike(spark, broadcast_limit):
+    schema = "name string, shop int, id int"
+    stored = [("old", 1, 1), ("twice", 1, 2), ("twice", 1, 2), ("no id", 1, None), (None, None, None), ("same", 2, 1)]
+    arrived = [("early", 1, 1, 1), (None, 1, 1, 2), ("new", 1, None, 1), (None, None, None, 1), ("same", 2, 1, 1)]
+    current, batch = frame(spark, schema, stored), frame(spark, f"{schema}, seq int", arrived)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        merged = upsert_by_key(current, batch, ["shop", "id"], ["seq"], action="action")
+        assert merged.columns == ["name", "shop", "id", "action"]
+        assert rows(merged) == [
+            (None, None, None, "inserted"),
+            (None, None, None, "kept"),
+            (None, 1, 1, "replaced"),
+            ("new", 1, None, "inserted"),
+            ("no id", 1, None, "kept"),
+            ("same", 2, 1, "replaced"),
+            ("twice", 1, 2, "kept"),
+            ("twice", 1, 2, "kept"),
+        ]
+
+
 def test_many_copies_are_expanded_by_many_tasks(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(reshape, "COPIES_PER_CHUNK", 10)
     counts = [0, 1, 10, 11, 2005]
